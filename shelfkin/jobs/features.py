@@ -9,7 +9,7 @@ from dataclasses import replace
 from shelfkin.features.definition import FeatureDefinition
 from shelfkin.features.store import merge
 from shelfkin.functions.times import Moment
-from shelfkin.sources.tables import Table, Warehouse, read_path
+from shelfkin.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,6 @@ def write_features(
     table, key = warehouse.table(output_table), definition.key
     if keys:
         key = replace(key, columns=tuple(name for name in keys if name != key.time))
-    merge(table, definition.over(read_path(warehouse.spark, input_path, input_format), start, end), key)
+    merge(table, definition.over(warehouse.read(input_path, input_format), start, end), key)
     log.info("Merged features into %s", table.name)
     return table

@@ -8,12 +8,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfkin.operators.ordering import with_position
 from shelfkin.sources.csv_files import conform, read_dataset, read_text_csv
 from shelfkin.sources.schemas import INVOICE_FIELDS, TRIP_FILE
 from shelfkin.sources.stop_words import read_word_list
 from shelfkin.sources.storage import Journal
 from shelfkin.sources.tables import Table, Warehouse
-from shelfkin.sources.text_files import read_lines, write_lines
+from shelfkin.sources.text_files import read_lines, with_row_numbers, write_lines
 from shelfkin.sources.vector_files import add_headers, read_vector_files
 
 log = logging.getLogger(__name__)
@@ -25,9 +26,16 @@ def _store(table: Table, rows: DataFrame) -> Table:
     return table
 
 
-def import_invoices(warehouse: Warehouse, input_path: str, output_table: str) -> Table:
-    """Load invoice CSV files, keeping all eight fields as text."""
-    return _store(warehouse.table(output_table), read_text_csv(warehouse.spark, input_path, INVOICE_FIELDS))
+def import_invoices(warehouse: Warehouse, input_path: str, output_table: str, numbered: bool = False) -> Table:
+    """Load invoice CSV files, keeping all eight fields as text.
+
+    With ``numbered``, lines get the ``line_id`` that the product jobs need: their place by file name and position.
+    """
+    table, lines = warehouse.table(output_table), read_text_csv(warehouse.spark, input_path, INVOICE_FIELDS)
+    if numbered:
+        placed = with_position(with_row_numbers(lines, "row_no"), ["file_name", "row_no"], "line_id")
+        lines = placed.frame.select("line_id", *INVOICE_FIELDS)
+    return _store(table, lines)
 
 
 def import_stop_words(warehouse: Warehouse, input_path: str, output_table: str) -> Table:

@@ -25,7 +25,7 @@ from shelfkin.search.neighbours import match_lists
 from shelfkin.search.recommend import SIMILAR_ITEMS, refresh_similar_items, similar_items
 from shelfkin.search.rules import MatchRule
 from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS
-from shelfkin.sources.tables import Table, Warehouse, read_path
+from shelfkin.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def train_description_model(
     """Learn word vectors from the stored tokens of every product that was sold; return the new version's number."""
     versions = ModelVersions(warehouse, model_name)
     lookups = [token_lookup(warehouse.table(feature_table).name)]
-    products = with_features(warehouse, product_codes(read_path(warehouse.spark, training_data_path)), lookups)
+    products = with_features(warehouse, product_codes(warehouse.read(training_data_path)), lookups)
     model = WordVectorModel.of(train_skip_gram(products, TOKENS, settings), TOKENS, settings.dimension)
     version = versions.register(PackagedModel(model, asdict(settings), lookups))
     log.info("Registered version %d of model %s with %d words", version, model_name, model.table.rows)
@@ -102,8 +102,7 @@ def listed_matches(stored: DataFrame, *columns: str) -> DataFrame:
 def run_daily(
     warehouse: Warehouse,
     environment: str,
-    input_path: str,
-    input_table: str,
+    invoice_lines: str,
     feature_table: str = "product_features",
     output_table: str = "similar_products",
     model_name: str = MODEL_NAME,
@@ -112,14 +111,13 @@ def run_daily(
 ) -> Table:
     """Update the features, train and deploy a model, and replace the similar products.
 
-    Features and training read the invoice lines at ``input_path``; the products of ``input_table`` are scored.
-    Each step commits as a whole, so after a stop the run can simply be started again.
+    ``invoice_lines`` is a path or a table. Each step commits as a whole, so a stopped run can be started again.
     """
     stage_of(environment)
     versions = ModelVersions(warehouse, model_name)
-    write_features(warehouse, input_path, feature_table, token_features(stop_words))
-    version = train_description_model(warehouse, input_path, feature_table, model_name)
+    write_features(warehouse, invoice_lines, feature_table, token_features(stop_words))
+    version = train_description_model(warehouse, invoice_lines, feature_table, model_name)
     # Word vectors have no target to be checked against.
     validate_model(versions, version, None, rules=(), mode="disabled")
     versions.deploy(version, environment)
-    return find_similar_products(warehouse, environment, input_table, output_table, model_name, run_time)
+    return find_similar_products(warehouse, environment, invoice_lines, output_table, model_name, run_time)

@@ -116,8 +116,7 @@ def similar_products_refresh(spark: SparkSession, data_dir: str, boundary: Momen
 def daily_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output table of a whole daily run: features, training, deployment and similar products."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    path = inputs.path("invoice_lines")
-    table = products.run_daily(warehouse, ENVIRONMENT, path, warehouse.link("invoice_lines", path), stop_words=inputs.stop_words)
+    table = products.run_daily(warehouse, ENVIRONMENT, inputs.path("invoice_lines"), stop_words=inputs.stop_words)
     return table.read().select(
         "stock_code",
         TOKENS,

@@ -8,6 +8,7 @@ from typing import TypeVar
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfkin.runtime import ship_with_tasks
 
@@ -70,7 +71,7 @@ class MatchRule:
         return [F.desc("score") if self.is_similarity else F.asc("score"), F.asc("match_id")]
 
 
-def match_schema(queries: DataFrame, corpus: DataFrame) -> str:
+def match_schema(queries: DataFrame, corpus: DataFrame) -> StructType:
     """The schema of a search result."""
-    query_id, match_id = (rows.schema["id"].dataType.simpleString() for rows in (queries, corpus))
-    return f"query_id {query_id}, match_rank int, match_id {match_id}, score double"
+    query_id, match_id = (rows.schema["id"].dataType for rows in (queries, corpus))
+    return StructType().add("query_id", query_id).add("match_rank", "integer").add("match_id", match_id).add("score", "double")

@@ -22,6 +22,7 @@ from shelfkin.sources.storage import Folder, Journal
 
 # The partition column of appendable tables: the number of the table version that added the row.
 SEGMENT = "segment"
+TABLE_NAME = re.compile(r"(?:(?P<database>[a-z]\w*)\.)?(?P<table>[a-z]\w*)", re.ASCII | re.IGNORECASE)
 
 
 def read_path(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -231,19 +232,21 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table called ``table`` or ``database.table``, whether or not it exists yet."""
-        parts = re.fullmatch(r"(\w+)\.(\w+)", name if "." in name else f"{self.database}.{name}", re.ASCII)
+        parts = TABLE_NAME.fullmatch(name)
         if parts is None:
             raise ValueError(f"Not a table name: {name!r}")
-        database, table = parts[1].lower(), parts[2].lower()
+        database, table = (parts["database"] or self.database).lower(), parts["table"].lower()
         return Table(self.spark, database, table, f"{self.root}/{database}/{table}")
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table of this warehouse or, failing that, any table or view that the session knows."""
-        if name.count(".") < 2:
-            table = self.table(name)
+    def read(self, source: str, file_format: str = "parquet") -> DataFrame:
+        """Read a path, which must contain a slash; or a table of this warehouse; or any table the session knows."""
+        if "/" in source or not source:
+            return read_path(self.spark, source, file_format)
+        if TABLE_NAME.fullmatch(source):
+            table = self.table(source)
             if current := table.snapshot():
                 return table.read(current)
-        return self.spark.table(name)
+        return self.spark.table(source)
 
     def link(self, name: str, path: str, file_format: str = "parquet") -> str:
         """List existing files in the catalogue without copying them, and return the table's full name."""

@@ -17,22 +17,27 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read text files with distinct names, numbering each one's lines from 1.
+def with_row_numbers(scan: DataFrame, name: str) -> DataFrame:
+    """Add ``file_name`` to a plain scan of files with distinct names, and number each file's rows from 1.
 
-    Large files are read in parallel splits. A first pass counts the lines of each split, so no text is sorted.
+    Large files are read in parallel splits. A first pass counts the rows of each split, so nothing is sorted.
     """
-    lines = spark.read.text(path).select(
-        source_file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    rows = scan.withColumns(
+        {
+            "file_name": source_file_name(),
+            "_split": F.col("_metadata.file_block_start"),
+            "_serial": F.monotonically_increasing_id(),
+        }
     )
-    splits = lines.groupBy("file_name", "split").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-    earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
-    shifts = splits.select("file_name", "split", (earlier + 1 - F.col("first")).alias("shift"))
-    numbered = balanced_join(lines, shifts, ["file_name", "split"])
-    return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+    splits = rows.groupBy("file_name", "_split").agg(F.min("_serial").alias("first"), F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.partitionBy("file_name").orderBy("_split")) - F.col("rows")
+    shifts = splits.select("file_name", "_split", (earlier + 1 - F.col("first")).alias("_shift"))
+    numbered = balanced_join(rows, shifts, ["file_name", "_split"])
+    return numbered.select("file_name", (F.col("_serial") + F.col("_shift")).alias(name), *scan.columns)
+
+
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return with_row_numbers(spark.read.text(path), "line_no").withColumnRenamed("value", "line_text")
 
 
 def write_lines(lines: DataFrame, location: str) -> None:
