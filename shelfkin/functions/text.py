@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from shelfkin.functions.binding import let
 
 # Character classes and patterns of the cleaning rules. White space is Unicode's plus the four ASCII separators.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 KEPT_CHARACTERS = r"a-zA-Z\u4e00-\u9fff\p{Nd}^+().?"
 LINK_CHARACTERS = r"a-zA-Z0-9./?:@_=#\-"
 TAG = r"<[^>]*>"
 ENTITY = r"&quot|&nbsp"
 
+_WHITE_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x10000))))
+
 # The only non-ASCII capitals whose lower-case forms hold ASCII letters.
 DOTTED_CAPITAL_I = "\u0130"
 KELVIN_SIGN = "\u212a"
@@ -49,8 +51,7 @@ def blank_symbols(text: Column | str) -> Column:
 
 def tidy_spaces(text: Column | str) -> Column:
     """Trim white space and turn each longer run into one space. A lone tab stays a tab."""
-    collapsed = F.regexp_replace(text, f"[{WHITE_SPACE}]{{2,}}", " ")
-    return F.regexp_replace(collapsed, rf"\A[{WHITE_SPACE}]|[{WHITE_SPACE}]\z", "")
+    return F.btrim(F.regexp_replace(text, f"[{WHITE_SPACE}]{{2,}}", " "), F.lit(_WHITE_SPACE_CHARACTERS))
 
 
 def drop_spaces(text: Column | str) -> Column:

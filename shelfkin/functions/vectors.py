@@ -6,7 +6,7 @@ A dense vector is an array of numbers. A sparse vector is an array of ``(term, w
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def is_sparse(vector_type: T.ArrayType) -> bool:
     return isinstance(vector_type.elementType, T.StructType)
 
 
-def constant(values: Sequence[float], element_type: str = "double") -> Column:
+def constant(values: Iterable, element_type: str = "double") -> Column:
     """A literal array of any length, built with one call to the JVM."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
@@ -78,10 +78,3 @@ def align(left: Column | str, right: Column | str) -> Column:
         return F.struct(F.coalesce(a, F.lit(0.0)).alias("left"), F.coalesce(b, F.lit(0.0)).alias("right"))
 
     return F.map_values(F.map_zip_with(F.map_from_entries(left), F.map_from_entries(right), weights))
-
-
-def vector_sum(vector: str, dimension: int, weight: str | None = None) -> Column:
-    """Aggregate: the element-wise sum of a column of vectors. It is combined map-side like any other sum."""
-    factor = f" * `{weight}`" if weight else ""
-    sums = ", ".join(f"sum(double(`{vector}`[{at}]){factor})" for at in range(dimension))
-    return F.expr(f"array({sums})").cast("array<double>")

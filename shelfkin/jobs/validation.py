@@ -126,7 +126,7 @@ def validate_model(
         rows = predictions if isinstance(predictions, DataFrame) else predictions()
         outcome = _check_rules(compare(rows, target, metrics).collect(), rules)
     except Exception as error:
-        cause, outcome = error, Validation("FAILURE", reason=f"The evaluation failed: {error!r}")
+        cause, outcome = error, Validation("FAILURE", reason=f"The evaluation failed: {type(error).__name__}: {error}")
     versions.note(version, "validation", {"mode": mode, "rules": [asdict(rule) for rule in rules], **asdict(outcome)})
 
     if outcome.status == "FAILURE":

@@ -57,8 +57,8 @@ class TripEncoder:
         return [*slots, *NUMERIC]
 
     def scaled(self, name: str) -> Column:
-        """A numeric input in population standard deviations from its mean. A constant one is only centred."""
-        return (F.col("_inputs")[name] - self.means[name]) / (self.deviations[name] or 1.0)
+        """A numeric input in population standard deviations from its mean; 0 if it was constant in fitting."""
+        return (F.col("_inputs")[name] - self.means[name]) / self.deviations[name] if self.deviations[name] else F.lit(0.0)
 
     def encode(self, trips: DataFrame) -> DataFrame:
         """Add ``features``. An hour or weekday that was not seen in fitting fails the job."""

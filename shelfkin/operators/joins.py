@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.times import floor_time
-from shelfkin.runtime import TASK_ROWS, Sized, frame_of, materialize
+from shelfkin.runtime import BROADCAST_BYTES, TASK_ROWS, Sized, frame_of, materialize
 
 # At most this many of the heaviest keys are split. Any other key is lighter than all of them and joins as usual.
 MAX_HOT_KEYS = 100_000
@@ -33,10 +33,18 @@ def balanced_join(
 
     hot = materialize(_hot_keys(left.frame, right.frame, keys, split_right=how == "inner"))
     if not hot.rows:
-        return left.frame.join(right.frame.hint("merge"), keys, how)
-    left_grid = _on_grid(left.frame, keys, hot.frame, "_left", "_right")
-    right_grid = _on_grid(_with_key_types(right.frame, left.frame, keys), keys, hot.frame, "_right", "_left")
-    return left_grid.join(right_grid.hint("merge"), [*keys, "_left", "_right"], how).drop("_left", "_right")
+        return left.frame.join(right.frame.hint(shuffle_strategy(right)), keys, how)
+    left_grid = _on_grid(left.frame, keys, hot.frame, "_grid_left", "_grid_right")
+    right_grid = _on_grid(_with_key_types(right.frame, left.frame, keys), keys, hot.frame, "_grid_right", "_grid_left")
+    joined = left_grid.join(right_grid.hint(shuffle_strategy(right)), [*keys, "_grid_left", "_grid_right"], how)
+    return joined.drop("_grid_left", "_grid_right")
+
+
+def shuffle_strategy(right: Sized) -> str:
+    """The hint for a shuffled join: a hash join, which sorts nothing, if each task's share of ``right`` is small."""
+    spark = right.frame.sparkSession
+    share = right.bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if share <= BROADCAST_BYTES.of(spark) else "merge"
 
 
 def _with_key_types(rows: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
@@ -47,11 +55,11 @@ def _with_key_types(rows: DataFrame, model: DataFrame, keys: list[str]) -> DataF
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], split_right: bool) -> DataFrame:
     """The hashes of the keys to split, with the number of lanes for each side."""
     budget = TASK_ROWS.of(left.sparkSession)
-    digest = F.xxhash64(*keys).alias("_digest")
+    digest = F.xxhash64(*keys).alias("_grid_digest")
     sides = left.select(digest, F.lit(True).alias("is_left")).unionByName(
         _with_key_types(right, left, keys).select(digest, F.lit(False).alias("is_left"))
     )
-    sizes = sides.groupBy("_digest").agg(
+    sizes = sides.groupBy("_grid_digest").agg(
         F.greatest(F.count_if("is_left"), F.lit(1)).cast("double").alias("left"),
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).cast("double").alias("right"),
     )
@@ -65,9 +73,9 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], split_right: b
         .orderBy(pairs.desc())
         .limit(MAX_HOT_KEYS)
         .select(
-            "_digest",
-            lanes("left", "right").alias("_left_lanes"),
-            (lanes("right", "left") if split_right else F.lit(1).cast("bigint")).alias("_right_lanes"),
+            "_grid_digest",
+            lanes("left", "right").alias("_grid_left_lanes"),
+            (lanes("right", "left") if split_right else F.lit(1).cast("bigint")).alias("_grid_right_lanes"),
         )
     )
 
@@ -75,13 +83,13 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], split_right: b
 def _on_grid(rows: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one lane of its own side and copy it to every lane of the other side."""
     # Stored rows are read in the same order by a retried task, and a serial number also separates exact copies.
-    numbered = rows.withColumns({"_digest": F.xxhash64(*keys), "_serial": F.monotonically_increasing_id()})
+    numbered = rows.withColumns({"_grid_digest": F.xxhash64(*keys), "_grid_serial": F.monotonically_increasing_id()})
     own_lanes, other_lanes = (F.coalesce(f"{side}_lanes", F.lit(1)) for side in (own, other))
     return (
-        numbered.join(F.broadcast(hot), "_digest", "left")
-        .withColumn(own, F.pmod(F.xxhash64("_serial"), own_lanes))
+        numbered.join(F.broadcast(hot), "_grid_digest", "left")
+        .withColumn(own, F.pmod(F.xxhash64("_grid_serial"), own_lanes))
         .withColumn(other, F.explode(F.sequence(F.lit(0), other_lanes - 1)))
-        .drop("_digest", "_serial", f"{own}_lanes", f"{other}_lanes")
+        .drop("_grid_digest", "_grid_serial", f"{own}_lanes", f"{other}_lanes")
     )
 
 

@@ -30,10 +30,10 @@ def with_position(rows: DataFrame, order: Order, name: str, start: int = 0) -> S
     partitions = ranged.frame.rdd.getNumPartitions()
     sizes = dict(ranged.frame.groupBy(F.spark_partition_id()).count().collect()) if partitions > 1 else {}
     shifts = constant(accumulate((sizes.get(number, 0) for number in range(partitions)), initial=start), "bigint")
-    serial = F.col("_serial")
+    serial = F.col("_position_serial")
     position = shifts[F.shiftright(serial, ROW_BITS).cast("int")] + serial % (1 << ROW_BITS)
-    numbered = ranged.frame.withColumn("_serial", F.monotonically_increasing_id()).withColumn(name, position)
-    return replace(ranged, frame=numbered.drop("_serial"), bytes=ranged.bytes + 8 * ranged.rows)
+    numbered = ranged.frame.withColumn("_position_serial", F.monotonically_increasing_id()).withColumn(name, position)
+    return replace(ranged, frame=numbered.drop("_position_serial"), bytes=ranged.bytes + 8 * ranged.rows)
 
 
 def first_per_group(rows: DataFrame, group: Order, order: Order, limit: int | None, rank: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from shelfkin.arrays import contiguous, flatten, positions_in, to_matrix, to_vectors
 from shelfkin.functions.text import tally
-from shelfkin.functions.vectors import constant, divide, vector_sum
+from shelfkin.functions.vectors import constant, divide
 from shelfkin.operators.joins import balanced_join
 from shelfkin.runtime import Sized, materialize, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNKNOWN_WORD = "unk"
+# Spark generates fast code only for aggregates of moderate width, so vectors are summed in slices up to this long.
+SLICE_WIDTH = 36
 
 
 class WordVectors:
@@ -68,11 +71,8 @@ class WordVectors:
     def _embed_by_join(self, rows: DataFrame, tokens: str, fallback_word: str | None, count_unknown: bool) -> DataFrame:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id())).frame
         counts = numbered.select("_row", F.inline(tally(tokens))).withColumnRenamed("term", "word")
-        sums = (
-            balanced_join(counts, self.table, ["word"])
-            .groupBy("_row")
-            .agg(F.sum("count").alias("_known"), vector_sum("vector", self.dimension, "count").alias("_sum"))
-        )
+        known = balanced_join(counts, self.table, ["word"])
+        sums = _sum_vectors(known, ["_row"], self.dimension).select("_row", "known", "vector").toDF("_row", "_known", "_sum")
         found = fallback_word is not None and self.table.frame.where(F.col("word") == fallback_word).first()
         fallback = constant(found.vector if found else [0.0] * self.dimension)
         mean = divide("_sum", F.size(tokens) if count_unknown else "_known")
@@ -110,27 +110,37 @@ def dimension_of(rows: DataFrame, vector: str = "vector") -> int:
     return row[0] if row else 0
 
 
+def _sum_vectors(rows: DataFrame, keys: Sequence[str], dimension: int) -> DataFrame:
+    """Per key: the total ``count``, the ``known`` part of it that has a vector, and the count-weighted ``vector``.
+
+    These are plain sums, which Spark combines before the shuffle, so a key may have any number of rows.
+    """
+    width = math.ceil(dimension / math.ceil(dimension / SLICE_WIDTH)) if dimension else 1
+    sums = ", ".join(f"sum(coalesce(double(get(vector, _start + {at})), 0) * `count`)" for at in range(width))
+    counts = {"count": F.col("count"), "known": F.when(F.isnotnull("vector"), F.col("count")).otherwise(0)}
+    totals = [F.sum(value).alias(name) for name, value in counts.items()] + [F.expr(f"array({sums})").alias("vector")]
+    if width >= dimension:
+        return rows.withColumn("_start", F.lit(0)).groupBy(*keys).agg(*totals)
+
+    slices = rows.withColumn("_start", F.explode(constant(range(0, dimension, width), "int"))).groupBy(*keys, "_start").agg(*totals)
+    whole = F.slice(F.flatten(F.sort_array(F.collect_list(F.struct("_start", "vector")))["vector"]), 1, dimension)
+    return slices.groupBy(*keys).agg(*(F.max(name).alias(name) for name in counts), whole.alias("vector"))
+
+
 def mean_item_vectors(rows: DataFrame, keys: Sequence[str], item: str, item_vectors: DataFrame | Sized) -> DataFrame:
     """Average, for each key, the vectors of the items in its rows.
 
     ``item_vectors`` has the columns ``item`` and ``vector``. The result has ``items``, ``known_items`` and
-    ``vector``, which is null if no item has a vector. Sums are combined map-side, so a key may be of any size.
+    ``vector``, which is null if no item has a vector.
     """
     item_vectors = materialize(item_vectors.select(item, "vector"))
     if item_vectors.broadcastable:
         counted = rows.select(*keys, item, F.lit(1).alias("count"))
     else:
         counted = rows.groupBy(*keys, item).count()
-    sums = (
-        balanced_join(counted, item_vectors, [item], "left")
-        .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("items"),
-            F.sum(F.when(F.isnotnull("vector"), F.col("count")).otherwise(0)).alias("known_items"),
-            vector_sum("vector", dimension_of(item_vectors.frame), "count").alias("vector"),
-        )
-    )
-    return sums.withColumn("vector", F.when(F.col("known_items") > 0, divide("vector", "known_items")))
+    sums = _sum_vectors(balanced_join(counted, item_vectors, [item], "left"), keys, dimension_of(item_vectors.frame))
+    mean = F.when(F.col("known") > 0, divide("vector", "known"))
+    return sums.select(*keys, F.col("count").alias("items"), F.col("known").alias("known_items"), mean.alias("vector"))
 
 
 def first_states(states: DataFrame, key: str, position: str, state: str) -> DataFrame:
@@ -143,14 +153,10 @@ def pool_states(states: DataFrame, key: str, position: str, state: str) -> DataF
 
     Repeated rows count once, and special tokens are part of the mean.
     """
-    sums = (
-        states.select(key, position, state)
-        .dropDuplicates([key, position])
-        .groupBy(key)
-        .agg(
-            F.count("*").cast("int").alias("token_count"),
-            F.min_by(state, position).alias("first_vector"),
-            vector_sum(state, dimension_of(states, state)).alias("mean_vector"),
-        )
+    distinct = states.select(key, position, state).dropDuplicates([key, position])
+    means = ", ".join(f"sum(`{state}`[{at}]) / count(*)" for at in range(dimension_of(states, state)))
+    return distinct.groupBy(key).agg(
+        F.count("*").cast("int").alias("token_count"),
+        F.min_by(state, position).alias("first_vector"),
+        F.expr(f"array({means})").cast("array<double>").alias("mean_vector"),
     )
-    return sums.withColumn("mean_vector", divide("mean_vector", "token_count"))

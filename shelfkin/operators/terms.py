@@ -6,6 +6,7 @@ A corpus is a frame with one row per text and a ``terms`` column made by :func:`
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from shelfkin.functions import text
 from shelfkin.functions.binding import let
 from shelfkin.functions.vectors import norm
-from shelfkin.operators.joins import balanced_join
+from shelfkin.operators.joins import balanced_join, shuffle_strategy
 from shelfkin.operators.ordering import with_position
-from shelfkin.runtime import Sized, materialize
+from shelfkin.runtime import BROADCAST_BYTES, Sized, materialize, row_bytes
 
 
 def count_terms(raw_text: Column | str, stop_words: Iterable[str], ngram_range: tuple[int, int] = (1, 1)) -> Column:
@@ -39,6 +40,27 @@ def vocabulary(corpus: Sized, min_doc_freq: int = 1) -> DataFrame:
     return counted.where(F.col("doc_freq") >= min_doc_freq).withColumn("idf", idf)
 
 
+def _join_vocabulary(entries: DataFrame, known: DataFrame | Sized, how: str = "inner") -> DataFrame:
+    """Add the vocabulary's columns to cheaply recomputed rows with a ``term``.
+
+    If the vocabulary is too large to broadcast, as many of its most frequent terms as fit still are. They cover
+    most rows and every hot key, so only a thin and even tail is shuffled.
+    """
+    known = materialize(known)
+    if known.broadcastable:
+        return entries.join(F.broadcast(known.frame), "term", how)
+    level = F.floor(4 * F.log2("doc_freq"))
+    sizes = sorted(known.frame.groupBy(level).agg(F.sum(row_bytes(known.frame))).collect(), reverse=True)
+    limit = BROADCAST_BYTES.of(entries.sparkSession)
+    fitting = [row[0] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total <= limit]
+    if not fitting:
+        return balanced_join(entries, known, ["term"], how)
+
+    frequent, rare = F.broadcast(known.frame.where(level >= fitting[-1])), known.frame.where(level < fitting[-1])
+    tail = entries.join(frequent, "term", "left_anti").join(rare.hint(shuffle_strategy(known)), "term", how)
+    return entries.join(frequent, "term").unionByName(tail)
+
+
 def term_matrix(corpus: DataFrame, key: str, min_doc_freq: int = 1, indexed: bool = False) -> DataFrame:
     """The document-term matrix as ``(key, term, count, doc_freq, idf)`` rows.
 
@@ -47,7 +69,7 @@ def term_matrix(corpus: DataFrame, key: str, min_doc_freq: int = 1, indexed: boo
     texts = materialize(corpus.select(key, "terms"))
     known = vocabulary(texts, min_doc_freq)
     entries = texts.frame.select(key, F.inline("terms")).withColumn("count", F.col("count").cast("bigint"))
-    return balanced_join(entries, with_position(known, ["term"], "term_index") if indexed else known, ["term"])
+    return _join_vocabulary(entries, with_position(known, ["term"], "term_index") if indexed else known)
 
 
 def tfidf_matrix(corpus: DataFrame, key: str, min_doc_freq: int = 1) -> DataFrame:
@@ -72,7 +94,7 @@ def weighted_vectors(corpus: DataFrame, key: str, known: Sized, use_idf: bool =
     exploded = corpus.select(key, *carried, F.posexplode_outer("terms").alias("_at", "_entry"))
     # The other columns may be long, so only a text's first entry takes them through the shuffle.
     once = F.when(F.coalesce("_at", F.lit(0)) == 0, F.struct(key, *carried))
-    entries = balanced_join(exploded.select(key, once.alias("_row"), "_entry.*"), known, ["term"], "left")
+    entries = _join_vocabulary(exploded.select(key, once.alias("_row"), "_entry.*"), known, "left")
 
     weight = F.col("count") * (F.col("idf") if use_idf else 1.0)
     entry = F.when(F.isnotnull("doc_freq"), F.struct("doc_freq", "term", weight.alias("weight")))

@@ -16,7 +16,7 @@ from shelfkin.models.adapters import LoggedModel
 from shelfkin.models.packaging import PackagedModel
 from shelfkin.models.registry import ModelVersions
 from shelfkin.plans.inputs import Inputs
-from shelfkin.runtime import materialize, scratch_folder
+from shelfkin.runtime import local_frame, materialize, scratch_folder
 from shelfkin.sources.storage import Folder
 from shelfkin.sources.tables import Warehouse
 
@@ -66,7 +66,7 @@ def validate_model(
     versions.deploy(version, "prod")
     rows = [(*astuple(result), outcome.status, versions.deployed("prod") == version) for result in outcome.results]
     schema = "rule_name string, observed double, bound double, passed boolean, status string, deployed boolean"
-    return spark.createDataFrame(rows, schema)
+    return local_frame(spark, rows, schema)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from shelfkin.models.fares import LinearFareModel, TariffModel, TripEncoder
 from shelfkin.models.packaging import PackagedModel
 from shelfkin.models.registry import ModelVersions
 from shelfkin.plans.inputs import RUN_TIME, Inputs
+from shelfkin.runtime import local_frame
 from shelfkin.sources.tables import Warehouse
 
 TARIFF = TariffModel(base=2.5, per_mile=2.0, per_minute=0.4)
@@ -95,8 +95,7 @@ def fit_fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the penalised linear fare model, fitted on all valid trips."""
     model = LinearFareModel.fit(trips.valid_trips(_trips(spark, data_dir)))
     weights = {"intercept": model.intercept, **model.weights} if model.is_fitted else {}
-    columns = {"feature": pa.array(list(weights), pa.string()), "weight": pa.array(list(weights.values()), pa.float64())}
-    return spark.createDataFrame(pa.table(columns))
+    return local_frame(spark, weights.items(), "feature string, weight double")
 
 
 def train_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +106,11 @@ def train_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_fare_model_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid trip's fare as predicted by boosted trees that look up zone features."""
+    rows = _trips(spark, data_dir)
+    if trips.valid_trips(rows).isEmpty():
+        return local_frame(spark, [], "trip_id bigint, split string, fare_amount double, prediction double")
     warehouse = _warehouse_with(spark, data_dir, *ZONE_FEATURES)
-    run = fares.train_fare_model_with_lookups(warehouse, _trips(spark, data_dir), *ZONE_FEATURES, "boosted_fares")
+    run = fares.train_fare_model_with_lookups(warehouse, rows, *ZONE_FEATURES, "boosted_fares")
     return run.predictions.select(*PREDICTION_COLUMNS)
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 @dataclass(frozen=True)
@@ -105,9 +108,13 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(variable, F.lit(0)) + 8
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """The uncompressed size of each of a frame's rows."""
+    return sum(_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
+
+
 def _size_metrics(frame: DataFrame) -> list[Column]:
-    row_bytes = sum(_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
-    return [F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")]
+    return [F.count("*").alias("rows"), F.sum(row_bytes(frame)).alias("bytes")]
 
 
 def measure(frame: DataFrame) -> Sized:
@@ -140,6 +147,12 @@ def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return frame if splits > cores else frame.repartition(cores)
 
 
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as fitted weights, as a DataFrame that needs no Python worker to be read."""
+    columns = to_arrow_schema(T.StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Serialise a module's code into the tasks that use it, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfkin.arrays import contiguous, flatten, positions_in, to_matrix, unit_rows
+from shelfkin.arrays import contiguous, flatten, positions_in, run_starts, to_matrix, unit_rows
 from shelfkin.runtime import ship_with_tasks
+from shelfkin.search import geometry
+from shelfkin.search.geometry import STEP_VALUES, squares_of
 from shelfkin.search.rules import MatchRule
 
 ship_with_tasks(__name__)
 
-# Working memory is bounded by handling about this many scores, or gathered values, at a time.
-STEP_VALUES = 1 << 20
 MIN_STEP_QUERIES = 64
+# A dense block with at least this many rows is divided into cells, most of which a query can skip.
+MIN_ROWS_FOR_CELLS = 8192
 
 Vectors = np.ndarray | pa.Array
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -46,10 +49,8 @@ class Block:
         """Each query's matches in this block. ``floors`` are merits below which a match is known to be useless."""
         if not len(self._ids):
             return
-        rule = self._rule
-        floor = -np.inf if rule.threshold is None else rule.sign * rule.threshold
-        floors = np.full(len(ids), floor) if floors is None else np.maximum(floors, floor)
-        step = max(MIN_STEP_QUERIES, STEP_VALUES // len(self._ids))
+        floors = np.maximum(np.full(len(ids), -np.inf) if floors is None else floors, self._rule.floor)
+        step = max(MIN_STEP_QUERIES, STEP_VALUES // self._scorer.width)
         for start in range(0, len(ids), step):
             part = slice(start, start + step)
             yield self._select(ids[part], *self._scorer.candidates(queries[part], floors[part]))
@@ -77,52 +78,50 @@ def _to_precision(scores: np.ndarray, rule: MatchRule) -> np.ndarray:
     return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0
 
 
-def _shortlist(
-    merits: np.ndarray, floors: np.ndarray, needed: int | None, margin: float | np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of a small superset of each row's best merits, allowing for errors up to ``margin``."""
+def _shortlist(merits: np.ndarray, floors: np.ndarray, needed: int | None, margin: float | np.ndarray) -> Candidates:
+    """Rows and columns of a small superset of each row's best merits, allowing for errors up to ``margin``.
+
+    Also returns the floors, raised to what these merits have shown to be attainable.
+    """
     height, width = merits.shape
-    if needed is not None and width > needed:
+    if needed is not None and width >= needed:
         # The k-th best of a few groups' maxima is at most the k-th best of the row, and far cheaper to find.
-        groups = min(width, max(128, 4 * needed))
-        maxima = merits[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+        groups = min(width, max(64, 4 * needed))
+        maxima = merits[:, : width - width % groups].reshape(height, width // groups, groups).max(axis=1)
         floors = np.maximum(floors, np.partition(maxima, -needed, axis=1)[:, -needed])
-    return np.divmod(np.flatnonzero(merits >= (floors - margin).astype(merits.dtype)[:, None]), width)
-
-
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """From every row of one matrix to every row of another."""
-    return _expand(left @ right.T, np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right))
-
-
-def _expand(dots: np.ndarray, left_squares: np.ndarray, right_squares: np.ndarray) -> np.ndarray:
-    dots *= -2
-    dots += left_squares[:, None]
-    dots += right_squares
-    return np.maximum(dots, 0, out=dots)
+    return *np.divmod(np.flatnonzero(merits >= (floors - margin).astype(merits.dtype)[:, None]), width), floors
 
 
 class _DenseScorer:
-    """Screens with one fast matrix product, then scores the few survivors exactly."""
+    """Screens with fast matrix products, then scores the few survivors exactly.
+
+    The screened merit is the inner product in single precision or, for distances, minus the squared distance.
+    """
 
     def __init__(self, corpus: np.ndarray, rule: MatchRule):
-        self._corpus = corpus
-        self._rule = rule
-        self._screen = corpus.astype(np.float32) if rule.is_similarity else corpus
-        self._squares = np.einsum("ij,ij->i", corpus, corpus)
+        self._corpus, self._rule = corpus, rule
+        squares = squares_of(corpus)
+        self._largest_square = squares.max(initial=0)
+        screen = corpus.astype(np.float32) if rule.is_similarity else np.c_[2 * corpus, -squares, -np.ones(len(corpus))]
+
+        self._centres, self._cells = None, [(np.arange(len(corpus)), screen)]
+        if len(corpus) >= MIN_ROWS_FOR_CELLS and rule.limit is not None:
+            count = math.isqrt(len(corpus))
+            drawn = np.random.default_rng(0).permutation(len(corpus))[: count * geometry.SAMPLE_ROWS_PER_CELL]
+            centres = geometry.fit_centres(corpus[drawn], count, rule)
+            cells, gaps = geometry.nearest_centres(corpus, centres, rule)
+            order = np.argsort(cells, kind="stable")
+            starts = run_starts(cells[order])
+            self._centres, self._radii = centres[cells[order[starts]]], np.maximum.reduceat(gaps[order], starts)
+            self._cells = [(members, screen[members]) for members in np.split(order, starts[1:])]
+        # Only some of a step's queries visit any one cell, so a step can be several times larger with cells.
+        self.width = max(len(members) for members, _ in self._cells) // (1 if self._centres is None else 8) or 1
 
     def candidates(self, queries: np.ndarray, floors: np.ndarray) -> Candidates:
         rule, dimension = self._rule, self._corpus.shape[1]
         if queries.shape[1] != dimension:
             raise ValueError(f"Queries have {queries.shape[1]} dimensions, but the corpus has {dimension}")
-        squares = np.einsum("ij,ij->i", queries, queries)
-        merits = queries.astype(self._screen.dtype) @ self._screen.T
-        # The worst-case error of a floating-point inner product.
-        error = (dimension + 4) * np.finfo(merits.dtype).eps * (squares + self._squares.max())
-        if not rule.is_similarity:
-            merits = _expand(merits, squares, self._squares)
-            merits, error = (-np.sqrt(merits), np.sqrt(error)) if rule.metric == "euclidean" else (-merits, error)
-        rows, columns = _shortlist(merits, floors, rule.needed, 2 * error + rule.resolution)
+        rows, columns = map(np.concatenate, zip(*self._screen(queries, floors)))
 
         scores = np.empty(len(rows))
         step = STEP_VALUES // max(8 * dimension, 1) + 1
@@ -132,12 +131,43 @@ class _DenseScorer:
             scores[part] = (left * right if rule.is_similarity else np.square(left - right)).sum(axis=1)
         return rows, columns, np.sqrt(scores) if rule.metric == "euclidean" else scores
 
+    def _screen(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rule, squares = self._rule, squares_of(queries)
+        probes = queries.astype(np.float32) if rule.is_similarity else np.c_[queries, np.ones(len(queries)), squares]
+        # Twice the worst-case error of a floating-point inner product, plus the width of a tie.
+        size = squares + self._largest_square
+        tie = rule.resolution * (4 * np.sqrt(size) + 1 if rule.metric == "euclidean" else 1)
+        margins = 2 * (probes.shape[1] + 4) * np.finfo(probes.dtype).eps * size + tie
+        floors = floors * np.abs(floors) if rule.metric == "euclidean" else floors.copy()
+
+        def visit(cell: int, visitors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            members, screen = self._cells[cell]
+            merits = probes[visitors] @ screen.T
+            hopeful = merits.max(axis=1) >= floors[visitors] - margins[visitors]
+            if not hopeful.all():
+                merits, visitors = merits[hopeful], visitors[hopeful]
+            rows, columns, floors[visitors] = _shortlist(merits, floors[visitors], rule.needed, margins[visitors])
+            return visitors[rows], members[columns]
+
+        if self._centres is None:
+            yield visit(0, np.arange(len(queries)))
+            return
+        gaps = np.concatenate([some for _, some in geometry.gaps_to(queries, self._centres, rule)])
+        homes = gaps.argmin(axis=1)
+        yield from (visit(cell, np.flatnonzero(homes == cell)) for cell in np.unique(homes))
+
+        assured = -np.sqrt(np.maximum(margins - floors, 0)) if rule.metric == "euclidean" else floors - margins
+        reach = geometry.widened(geometry.reach_of(assured, rule), self._centres, self._radii)
+        visits = (gaps - self._radii <= reach[:, None]).T.copy()
+        visits[homes, np.arange(len(queries))] = False
+        yield from (visit(cell, np.flatnonzero(visits[cell])) for cell in np.flatnonzero(visits.any(axis=1)))
+
 
 class _SparseScorer:
     """Adds up products along the posting list of each query term."""
 
     def __init__(self, corpus: pa.Array, rule: MatchRule):
-        self._rule = rule
+        self._rule, self.width = rule, len(corpus)
         rows, terms, weights, self._squares = self._entries(corpus)
         encoded = terms.dictionary_encode()
         term_numbers = encoded.indices.to_numpy()
@@ -153,7 +183,7 @@ class _SparseScorer:
         return rows, terms, weights / np.sqrt(squares)[rows] if self._rule.metric == "cosine" else weights, squares
 
     def _dots(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, height: int) -> np.ndarray:
-        width = len(self._squares)
+        width = self.width
         dots = np.zeros(height * width)
         starts, lengths = self._starts[terms], self._starts[terms + 1] - self._starts[terms]
         cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // STEP_VALUES)) + 1
@@ -170,12 +200,12 @@ class _SparseScorer:
         terms = positions_in(terms, self._terms)
         scores = self._dots(rows[terms >= 0], terms[terms >= 0], weights[terms >= 0], len(queries))
         if not rule.is_similarity:
-            scores = _expand(scores, squares, self._squares)
+            scores = geometry.squared_distances(scores, squares, self._squares)
             scores = np.sqrt(scores) if rule.metric == "euclidean" else scores
         if rule.threshold is not None:
-            rows, columns = _shortlist(rule.sign * scores, floors, rule.needed, rule.resolution)
+            rows, columns, _ = _shortlist(rule.sign * scores, floors, rule.needed, rule.resolution)
         else:
             # Most pairs share no term and tie. A penalty too small to change any order lets the lowest ids win.
             penalty = np.linspace(0, rule.resolution / 2, scores.shape[1])
-            rows, columns = _shortlist(rule.sign * _to_precision(scores, rule) - penalty, floors, rule.needed, 0.0)
+            rows, columns, _ = _shortlist(rule.sign * _to_precision(scores, rule) - penalty, floors, rule.needed, 0.0)
         return rows, columns, scores[rows, columns]

@@ -1,8 +1,7 @@
 """Searching a large dense corpus by dividing it into cells of nearby vectors.
 
-Each cell has a centre and a radius, measured as an angle for similarities and as a length for distances. By the
-triangle inequality a query need only visit the cells that come closer to it than its worst acceptable match, which
-keeps the search exact. Visiting just the few nearest cells makes it approximate.
+A query need only visit the cells that come closer to it than its worst acceptable match, which keeps the search
+exact. Visiting just the few nearest cells makes it approximate.
 
 Cells are the unit of pruning and tiles the unit of shuffling: small neighbouring cells share a tile, and a cell
 that is too large is dealt out over several.
@@ -19,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.arrays import contiguous, run_starts, sum_rows_by, to_lists, unit_rows
+from shelfkin.arrays import contiguous, run_starts, to_lists
 from shelfkin.functions.vectors import constant
 from shelfkin.operators.joins import balanced_join
 from shelfkin.runtime import Sized, materialize, ship_with_tasks
-from shelfkin.search.blocks import STEP_VALUES, Block, prepare, squared_distances
+from shelfkin.search import geometry
+from shelfkin.search.blocks import Block, prepare
+from shelfkin.search.geometry import gaps_to, squares_of
 from shelfkin.search.rules import MatchRule
 from shelfkin.search.tiles import each_of, one_of, rows_per_tile, search_tiles
 
@@ -31,57 +32,25 @@ ship_with_tasks(__name__)
 
 # Centres are fitted on a sample of at most this size, which therefore also bounds what is broadcast.
 SAMPLE_BYTES = 48 << 20
-SAMPLE_ROWS_PER_CELL = 24
-FITTING_STEPS = 6
-# Relative allowance for floating-point error in every bound.
-TOLERANCE = 1e-6
-
-
-def _points(vectors: pa.Array | pa.ChunkedArray, rule: MatchRule) -> np.ndarray:
-    return unit_rows(prepare(vectors, rule)) if rule.metric == "unit_dot" else prepare(vectors, rule)
-
-
-def _gaps(points: np.ndarray, centres: np.ndarray, rule: MatchRule) -> Iterator[tuple[slice, np.ndarray]]:
-    """The angle or distance from every point to every centre, a few points at a time."""
-    step = STEP_VALUES // len(centres) + 1
-    for start in range(0, len(points), step):
-        part = slice(start, start + step)
-        if rule.is_similarity:
-            yield part, np.arccos(np.clip(points[part] @ centres.T, -1, 1))
-        else:
-            yield part, np.sqrt(squared_distances(points[part], centres))
-
-
-def _nearest_centres(points: np.ndarray, centres: np.ndarray, rule: MatchRule) -> tuple[np.ndarray, np.ndarray]:
-    cells, distances = np.empty(len(points), np.int32), np.empty(len(points))
-    for part, gaps in _gaps(points, centres, rule):
-        cells[part], distances[part] = gaps.argmin(axis=1), gaps.min(axis=1)
-    return cells, distances
 
 
 def _in_spatial_order(centres: np.ndarray) -> np.ndarray:
     """Halve the centres again and again along a wide direction, so that neighbours get nearby numbers."""
     if len(centres) <= 2:
         return centres
-    one_end = centres[squared_distances(centres[:1], centres).argmax()]
-    other_end = centres[squared_distances(one_end[None], centres).argmax()]
+    one_end = centres[squares_of(centres - centres[0]).argmax()]
+    other_end = centres[squares_of(centres - one_end).argmax()]
     ordered = centres[np.argsort(centres @ (other_end - one_end), kind="stable")]
     return np.concatenate([_in_spatial_order(half) for half in np.array_split(ordered, 2)])
 
 
 def _fit_centres(corpus: Sized, rule: MatchRule) -> np.ndarray:
-    """k-means on a sample. The choice of centres affects the speed of an exact search, never its result."""
     most_rows = max(2, SAMPLE_BYTES * corpus.rows // corpus.bytes)
     count = min(math.isqrt(corpus.rows), most_rows // 2)
-    wanted = min(SAMPLE_ROWS_PER_CELL * count, most_rows)
+    wanted = min(geometry.SAMPLE_ROWS_PER_CELL * count, most_rows)
     drawn = corpus.frame.where(F.pmod(F.xxhash64("id"), F.lit(corpus.rows)) < wanted)
-    sample = _points(drawn.orderBy(F.xxhash64("id")).limit(wanted).toArrow()["vector"], rule)
-    centres = np.unique(sample[:count], axis=0)
-    for _ in range(FITTING_STEPS):
-        cells, _ = _nearest_centres(sample, centres, rule)
-        used, sums = sum_rows_by(cells, sample)
-        centres = unit_rows(sums) if rule.is_similarity else sums / np.bincount(cells)[used, None]
-    return _in_spatial_order(centres)
+    sample = prepare(drawn.orderBy(F.xxhash64("id")).limit(wanted).toArrow()["vector"], rule)
+    return _in_spatial_order(geometry.fit_centres(sample, count, rule))
 
 
 class _Layout(NamedTuple):
@@ -105,14 +74,6 @@ def _pack(sizes: np.ndarray, tile_rows: int) -> tuple[np.ndarray, np.ndarray]:
     return firsts, counts
 
 
-def _reach_of(floors: np.ndarray, rule: MatchRule) -> np.ndarray:
-    """The largest angle or distance at which a row can still attain each merit."""
-    floors = floors - rule.resolution - TOLERANCE
-    if rule.is_similarity:
-        return np.arccos(np.clip(floors, -1, 1))
-    return -floors if rule.metric == "euclidean" else np.sqrt(np.maximum(-floors, 0))
-
-
 def _tiles_of(visits: np.ndarray, layout: _Layout) -> pa.Array:
     """For each row of a query-by-cell mask, the distinct tiles that hold its cells."""
     rows, cells = np.nonzero(visits)
@@ -133,7 +94,7 @@ class Cells:
 
         @F.arrow_udf("cell int, gap double")
         def place(vectors: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(_nearest_centres(_points(vectors, rule), shared.value, rule), ["cell", "gap"])
+            return pa.StructArray.from_arrays(geometry.nearest_centres(prepare(vectors, rule), shared.value, rule), ["cell", "gap"])
 
         placed = corpus.spread().withColumn("place", place("vector")).select("id", "vector", "place.*")
         self._placed = materialize(placed).frame
@@ -155,9 +116,9 @@ class Cells:
         if not len(found):
             return len(self._layout.centres)
         asked = dict(zip(map(str, queries["id"].to_pylist()), range(len(queries))))
-        points = _points(queries["vector"], self._rule)[[asked[str(key)] for key in found["query_id"].to_pylist()]]
+        points = prepare(queries["vector"], self._rule)[[asked[str(key)] for key in found["query_id"].to_pylist()]]
         cells, places = found["cell"].to_numpy(), np.empty(len(found))
-        for part, gaps in _gaps(points, self._layout.centres, self._rule):
+        for part, gaps in gaps_to(points, self._layout.centres, self._rule):
             places[part] = (gaps <= np.take_along_axis(gaps, cells[part, None], axis=1)).sum(axis=1)
         return int(np.quantile(places, recall, method="higher"))
 
@@ -171,7 +132,6 @@ class Cells:
 
     def _search(self, queries: DataFrame, probes: int | None) -> DataFrame:
         rule, shared, layout = self._rule, self._shared, self._layout
-        slack = TOLERANCE * (1 + np.linalg.norm(layout.centres, axis=1).max() + layout.radii.max())
 
         def margins(radii: np.ndarray) -> np.ndarray:
             """How much nearer than its centre a cell is taken to come."""
@@ -180,13 +140,13 @@ class Cells:
         @F.arrow_udf("reach double, tiles array<int>")
         def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             cells = _Layout(*shared.value)
-            reach, tiles = _reach_of(floors.to_numpy(), rule), []
-            for part, gaps in _gaps(_points(vectors, rule), cells.centres, rule):
+            reach, tiles = geometry.reach_of(floors.to_numpy(), rule), []
+            for part, gaps in gaps_to(prepare(vectors, rule), cells.centres, rule):
                 gaps -= margins(cells.radii)
                 if probes is not None:
                     last = min(probes, gaps.shape[1]) - 1
                     reach[part] = np.partition(gaps, last, axis=1)[:, last]
-                reach[part] = reach[part] * (1 + TOLERANCE) + slack
+                reach[part] = geometry.widened(reach[part], cells.centres, cells.radii)
                 tiles.append(_tiles_of(gaps <= reach[part, None], cells))
             return pa.StructArray.from_arrays([reach, pa.concat_arrays(tiles)], ["reach", "tiles"])
 
@@ -197,7 +157,7 @@ class Cells:
             held = held.sort_by("cell")
             present, starts, sizes = np.unique(held["cell"].to_numpy(), return_index=True, return_counts=True)
             visits = np.empty((len(present), len(ids)), bool)
-            for part, gaps in _gaps(_points(asked["vector"], rule), cells.centres[present], rule):
+            for part, gaps in gaps_to(vectors, cells.centres[present], rule):
                 visits[:, part] = (gaps - margins(cells.radii[present]) <= reach[part, None]).T
             for start, size, visitors in zip(starts, sizes, map(np.flatnonzero, visits)):
                 rows = held.slice(start, size)

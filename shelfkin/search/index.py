@@ -54,7 +54,7 @@ class SearchIndex:
     ) -> None:
         """Add the rows with a non-null ``text``, in ``order``. Earlier entries never change.
 
-        ``method`` is needed for an empty index, and ``metric`` then defaults to ``cosine``. Later they may be left
+        ``method`` is needed for a new or cleared index, and ``metric`` then defaults to ``cosine``. Later they may be left
         out, and are refused if they differ. ``properties`` are committed together with the entries.
         """
         state = dict(self.table.properties())
@@ -68,11 +68,11 @@ class SearchIndex:
         if start:
             embedded = self._representation(state).embed(rows, keep)
         else:
-            fitted, embedded = method.fit_embed(rows, keep)
+            fitted, embedded = (method or self._representation(state)).fit_embed(rows, keep)
             folder = f"representations/{uuid.uuid4().hex}"
             fitted.save(self.table.spark, f"{self.table.location}/{folder}")
             self._loaded[folder] = fitted
-            state.update(metric=metric or "cosine", representation=folder)
+            state.update(metric=metric or state.get("metric", "cosine"), representation=folder)
 
         entries = _as_stored(embedded, state["metric"]).withColumnRenamed("id", "text_index").withColumnRenamed("_id", "id")
         entries = entries.select(*texts.columns, "text_index", "vector")
@@ -118,7 +118,7 @@ class SearchIndex:
     def _check(self, state: Mapping[str, Any], method: Representation | None, metric: str | None) -> None:
         if metric is not None and metric not in INDEX_METRICS:
             raise ValueError(f"Unknown metric {metric!r}; choose from {INDEX_METRICS}")
-        if not state.get("size"):
+        if "representation" not in state:
             if method is None:
                 raise ValueError("Building an index needs a representation")
         elif metric not in (None, state["metric"]):

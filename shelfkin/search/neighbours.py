@@ -134,7 +134,7 @@ def _search_everything(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFr
 
 def _search_cells(queries: Sized, cells: Cells, rule: MatchRule) -> DataFrame:
     """The matches in a query's own cell tell how good a match must be, and so which other cells can hold one."""
-    floor = F.lit(float("-inf") if rule.threshold is None else float(rule.sign * rule.threshold))
+    floor = F.lit(rule.floor)
     if rule.limit is None:
         return cells.search_within_reach(queries.spread().withColumn("floor", floor))
     last_kept = rank(cells.search_nearest_cells(queries.spread(), 1), rule).where(F.col("match_rank") == rule.limit)

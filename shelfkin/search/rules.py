@@ -62,10 +62,14 @@ class MatchRule:
         """How many rows to find so that ``limit`` remain without the query's own."""
         return None if self.limit is None else self.limit + self.exclude_self
 
+    @property
+    def floor(self) -> float:
+        """The threshold as a merit."""
+        return -np.inf if self.threshold is None else float(self.sign * self.threshold)
+
     def accepts(self, score: Scores) -> Scores:
         """Whether scores, as a column or an array, pass the threshold."""
-        floor = -np.inf if self.threshold is None else self.sign * self.threshold
-        return score * self.sign > floor if self.strict else score * self.sign >= floor
+        return score * self.sign > self.floor if self.strict else score * self.sign >= self.floor
 
     def order(self) -> list[Column]:
         return [F.desc("score") if self.is_similarity else F.asc("score"), F.asc("match_id")]

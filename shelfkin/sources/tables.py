@@ -143,17 +143,19 @@ class Table:
         version, latest = (current.version, {}) if current else self._journal.latest()
         if latest:
             raise FileExistsError(f"Another writer has created {self.name}")
-        self._publish(replace(new, version=self._journal.add(entry, after=version)))
+        listed = self._listed_entry()
+        self._publish(replace(new, version=self._journal.add(entry, after=version)), listed)
 
     def refresh(self) -> DataFrame:
         """Bring the catalogue entry up to date, as after a write by another session, and read the table by name."""
-        self._publish(self._required_snapshot())
+        self._publish(self._required_snapshot(), self._listed_entry())
         self.spark.catalog.refreshTable(self._identifier)
         return self.spark.table(self._identifier)
 
     def drop(self) -> None:
         """Take the table out of the catalogue and mark it as gone. Its files stay."""
-        self._unlist()
+        if self._is_listed():
+            self.spark.sql(f"DROP TABLE {self._identifier}")
         if self.exists():
             self._journal.add({})
 
@@ -171,30 +173,30 @@ class Table:
 
     def _listed_entry(self) -> dict[str, Any]:
         """The journal entry that the catalogue shows at present; empty if it shows none of this table's."""
-        if not self.spark.catalog.tableExists(self._identifier):
+        if not self._is_listed():
             return {}
         listed = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
         if listed.get("shelfkin.location") != self.location:
             return {}
         return self._journal.entry(int(listed["shelfkin.version"]))
 
-    def _unlist(self) -> None:
+    def _is_listed(self) -> bool:
+        """Whether the catalogue has the name. A managed table is refused, as replacing it would delete its files."""
         if not self.spark.catalog.tableExists(self._identifier):
-            return
-        # Dropping a managed table would delete files that belong to someone else.
+            return False
         if self.spark.catalog.getTable(self._identifier).tableType != "EXTERNAL":
             raise ValueError(f"The name {self.name} is taken by a managed table or a view")
-        self.spark.sql(f"DROP TABLE {self._identifier}")
+        return True
 
-    def _publish(self, snapshot: Snapshot) -> None:
-        """Point an external catalogue table at the snapshot, changing only what differs."""
-        sql, column, listed = self.spark.sql, snapshot.partition_column, self._listed_entry()
+    def _publish(self, snapshot: Snapshot, listed: Mapping[str, Any]) -> None:
+        """Point an external catalogue table at the snapshot, changing only what differs from the listed entry."""
+        sql, column = self.spark.sql, snapshot.partition_column
         same_layout = (listed.get("schema"), listed.get("partition_column")) == (snapshot.schema.jsonValue(), column)
         if same_layout and listed["folders"].keys() <= snapshot.folders.keys():
             known = listed["folders"]
         else:
             known = {} if column else snapshot.folders
-            self._unlist()
+            sql(f"DROP TABLE IF EXISTS {self._identifier}")
             sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {_quoted(self.location.rpartition('/')[0])}")
             sql(
                 f"CREATE TABLE {self._identifier} ({snapshot.schema.toDDL()}) USING parquet "

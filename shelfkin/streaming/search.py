@@ -10,7 +10,7 @@ from shelfkin.runtime import materialize
 from shelfkin.search.index import SearchIndex
 from shelfkin.search.representations import Representation
 from shelfkin.sources.tables import Table
-from shelfkin.streaming.runner import Batch, StreamRun
+from shelfkin.streaming.runner import Batch, StreamRun, without_resent
 
 
 def index_arriving_texts(
@@ -38,9 +38,7 @@ def answer_arriving_queries(
 
     A resent query is answered once. By default every id is remembered; ``max_lateness`` lets old ones expire.
     """
-    asked = queries.where(F.isnotnull("query_text"))
-    if max_lateness:
-        asked = asked.withWatermark("asked_at", max_lateness)
+    asked = without_resent(queries.where(F.isnotnull("query_text")), ["query_id"], "asked_at", max_lateness)
 
     def answer(batch: Batch) -> None:
         # A repeated batch has to be read too, because reading it is what records its ids in the stream's state.
@@ -49,4 +47,4 @@ def answer_arriving_queries(
             matches = index.search(fresh.frame, limit, threshold, columns=["id"])
             table.append(matches.select("query_id.*", "match_rank", "id", "score"), batch.receipt)
 
-    return run.start(asked.dropDuplicates(["query_id", "asked_at"]), answer)
+    return run.start(asked, answer)

@@ -16,7 +16,7 @@ from shelfkin.models.base import Model
 from shelfkin.models.fares import LABEL
 from shelfkin.runtime import materialize
 from shelfkin.sources.tables import Table
-from shelfkin.streaming.runner import Batch, StreamRun
+from shelfkin.streaming.runner import Batch, StreamRun, expiring, without_resent
 
 ERROR_SUMS = ("trips", "absolute_error_sum", "squared_error_sum")
 
@@ -34,10 +34,8 @@ def maintain_zone_features(
     With ``once_per``, copies of a trip that agree in those columns count once. By default a trip corrects its
     windows however late it is, so all state is kept; ``max_lateness``, such as ``'15 days'``, lets it expire.
     """
-    if max_lateness:
-        trips = trips.withWatermark(definition.key.time, max_lateness)
-    if once_per:
-        trips = trips.dropDuplicates([*once_per, definition.key.time])
+    time = definition.key.time
+    trips = without_resent(trips, once_per, time, max_lateness) if once_per else expiring(trips, time, max_lateness)
     return run.start(definition.compute(trips), lambda batch: merge(table, batch.rows, definition.key), "update")
 
 
