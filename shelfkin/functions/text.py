@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,9 +76,15 @@ def split_tokens(text: Column | str) -> Column:
     return F.split(text, " ")
 
 
+@lru_cache(maxsize=16)
+def _literals(words: frozenset[str]) -> list[Column]:
+    """Every literal takes several calls to the JVM, and a job uses the same few lists again and again."""
+    return [F.lit(word) for word in sorted(words)]
+
+
 def without_words(tokens: Column | str, words: Iterable[str]) -> Column:
     """Drop the tokens that equal one of ``words`` exactly, keeping order and repeats."""
-    unwanted = sorted(set(words))
+    unwanted = _literals(frozenset(words))
     return F.filter(tokens, lambda token: ~token.isin(unwanted))
 
 

@@ -11,8 +11,17 @@ import pyarrow.compute as pc
 
 from shelfkin.arrays import contiguous, flatten, positions_in, run_starts, to_matrix, unit_rows
 from shelfkin.runtime import ship_with_tasks
-from shelfkin.search import geometry
-from shelfkin.search.geometry import STEP_VALUES, squares_of
+from shelfkin.search.geometry import (
+    SAMPLE_ROWS_PER_CELL,
+    STEP_VALUES,
+    fit_centres,
+    gaps_to,
+    nearest_centres,
+    reach_of,
+    squared_distances,
+    squares_of,
+    widened,
+)
 from shelfkin.search.rules import MatchRule
 
 ship_with_tasks(__name__)
@@ -107,9 +116,9 @@ class _DenseScorer:
         self._centres, self._cells = None, [(np.arange(len(corpus)), screen)]
         if len(corpus) >= MIN_ROWS_FOR_CELLS and rule.limit is not None:
             count = math.isqrt(len(corpus))
-            drawn = np.random.default_rng(0).permutation(len(corpus))[: count * geometry.SAMPLE_ROWS_PER_CELL]
-            centres = geometry.fit_centres(corpus[drawn], count, rule)
-            cells, gaps = geometry.nearest_centres(corpus, centres, rule)
+            drawn = np.random.default_rng(0).permutation(len(corpus))[: count * SAMPLE_ROWS_PER_CELL]
+            centres = fit_centres(corpus[drawn], count, rule)
+            cells, gaps = nearest_centres(corpus, centres, rule)
             order = np.argsort(cells, kind="stable")
             starts = run_starts(cells[order])
             self._centres, self._radii = centres[cells[order[starts]]], np.maximum.reduceat(gaps[order], starts)
@@ -152,12 +161,12 @@ class _DenseScorer:
         if self._centres is None:
             yield visit(0, np.arange(len(queries)))
             return
-        gaps = np.concatenate([some for _, some in geometry.gaps_to(queries, self._centres, rule)])
+        gaps = np.concatenate([some for _, some in gaps_to(queries, self._centres, rule)])
         homes = gaps.argmin(axis=1)
         yield from (visit(cell, np.flatnonzero(homes == cell)) for cell in np.unique(homes))
 
         assured = -np.sqrt(np.maximum(margins - floors, 0)) if rule.metric == "euclidean" else floors - margins
-        reach = geometry.widened(geometry.reach_of(assured, rule), self._centres, self._radii)
+        reach = widened(reach_of(assured, rule), self._centres, self._radii)
         visits = (gaps - self._radii <= reach[:, None]).T.copy()
         visits[homes, np.arange(len(queries))] = False
         yield from (visit(cell, np.flatnonzero(visits[cell])) for cell in np.flatnonzero(visits.any(axis=1)))
@@ -200,7 +209,7 @@ class _SparseScorer:
         terms = positions_in(terms, self._terms)
         scores = self._dots(rows[terms >= 0], terms[terms >= 0], weights[terms >= 0], len(queries))
         if not rule.is_similarity:
-            scores = geometry.squared_distances(scores, squares, self._squares)
+            scores = squared_distances(scores, squares, self._squares)
             scores = np.sqrt(scores) if rule.metric == "euclidean" else scores
         if rule.threshold is not None:
             rows, columns, _ = _shortlist(rule.sign * scores, floors, rule.needed, rule.resolution)

@@ -22,9 +22,16 @@ from shelfkin.arrays import contiguous, run_starts, to_lists
 from shelfkin.functions.vectors import constant
 from shelfkin.operators.joins import balanced_join
 from shelfkin.runtime import Sized, materialize, ship_with_tasks
-from shelfkin.search import geometry
 from shelfkin.search.blocks import Block, prepare
-from shelfkin.search.geometry import gaps_to, squares_of
+from shelfkin.search.geometry import (
+    SAMPLE_ROWS_PER_CELL,
+    fit_centres,
+    gaps_to,
+    nearest_centres,
+    reach_of,
+    squares_of,
+    widened,
+)
 from shelfkin.search.rules import MatchRule
 from shelfkin.search.tiles import each_of, one_of, rows_per_tile, search_tiles
 
@@ -47,10 +54,10 @@ def _in_spatial_order(centres: np.ndarray) -> np.ndarray:
 def _fit_centres(corpus: Sized, rule: MatchRule) -> np.ndarray:
     most_rows = max(2, SAMPLE_BYTES * corpus.rows // corpus.bytes)
     count = min(math.isqrt(corpus.rows), most_rows // 2)
-    wanted = min(geometry.SAMPLE_ROWS_PER_CELL * count, most_rows)
+    wanted = min(SAMPLE_ROWS_PER_CELL * count, most_rows)
     drawn = corpus.frame.where(F.pmod(F.xxhash64("id"), F.lit(corpus.rows)) < wanted)
     sample = prepare(drawn.orderBy(F.xxhash64("id")).limit(wanted).toArrow()["vector"], rule)
-    return _in_spatial_order(geometry.fit_centres(sample, count, rule))
+    return _in_spatial_order(fit_centres(sample, count, rule))
 
 
 class _Layout(NamedTuple):
@@ -94,7 +101,7 @@ class Cells:
 
         @F.arrow_udf("cell int, gap double")
         def place(vectors: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(geometry.nearest_centres(prepare(vectors, rule), shared.value, rule), ["cell", "gap"])
+            return pa.StructArray.from_arrays(nearest_centres(prepare(vectors, rule), shared.value, rule), ["cell", "gap"])
 
         placed = corpus.spread().withColumn("place", place("vector")).select("id", "vector", "place.*")
         self._placed = materialize(placed).frame
@@ -140,13 +147,13 @@ class Cells:
         @F.arrow_udf("reach double, tiles array<int>")
         def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             cells = _Layout(*shared.value)
-            reach, tiles = geometry.reach_of(floors.to_numpy(), rule), []
+            reach, tiles = reach_of(floors.to_numpy(), rule), []
             for part, gaps in gaps_to(prepare(vectors, rule), cells.centres, rule):
                 gaps -= margins(cells.radii)
                 if probes is not None:
                     last = min(probes, gaps.shape[1]) - 1
                     reach[part] = np.partition(gaps, last, axis=1)[:, last]
-                reach[part] = geometry.widened(reach[part], cells.centres, cells.radii)
+                reach[part] = widened(reach[part], cells.centres, cells.radii)
                 tiles.append(_tiles_of(gaps <= reach[part, None], cells))
             return pa.StructArray.from_arrays([reach, pa.concat_arrays(tiles)], ["reach", "tiles"])
 

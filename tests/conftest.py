@@ -3,7 +3,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 from pathlib import Path
 
 import pytest
@@ -21,17 +21,16 @@ AS_IF_LARGE = {BROADCAST_BYTES.key: "0", TASK_ROWS.key: "50", TILE_ROWS.key: "40
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "shelfkin-tests",
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
+    # Started elsewhere, the Python workers cannot import this package, just like executors that lack it.
+    with chdir(folder):
+        session = build_session("shelfkin-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
