@@ -61,4 +61,9 @@ def sum_rows_by(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.nd
     """The distinct keys in ascending order, and the sum of each one's rows."""
     order = np.argsort(keys, kind="stable")
     starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(matrix[order], starts, axis=0)
+    lengths = np.diff(starts, append=len(keys))
+    sums = matrix[order[starts]]
+    # Adding up a run has a high fixed cost, which keys that occur once can do without.
+    repeated = lengths[lengths > 1]
+    sums[lengths > 1] = np.add.reduceat(matrix[order[np.repeat(lengths > 1, lengths)]], np.cumsum(repeated) - repeated)
+    return keys[order[starts]], sums

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from shelfkin.features.store import with_features
 from shelfkin.features.trips import split_trips, zone_lookups
 from shelfkin.functions.times import Moment
+from shelfkin.jobs.validation import Rule, Validation, predictions_of, validate_model
 from shelfkin.models.fares import LABEL, LinearFareModel, fit_boosted_trees
 from shelfkin.models.metrics import FARE_METRICS, evaluate
 from shelfkin.models.packaging import PackagedModel, load_model
-from shelfkin.models.registry import ModelVersions
+from shelfkin.models.registry import ModelVersions, stage_of
 from shelfkin.operators.rows import stamp
 from shelfkin.sources.tables import Table, Warehouse
 
@@ -48,6 +50,23 @@ def train_fare_model(
     return TrainingRun(version, versions.load(version).score(warehouse, rows))
 
 
+def release_fare_model(
+    warehouse: Warehouse, trips: DataFrame, model_name: str, environment: str, rules: Sequence[Rule], mode: str
+) -> Validation:
+    """Train a new version, validate it on the validation split against the deployed one, and deploy it.
+
+    In the mode ``enabled``, a failed rule ends the job before anything is deployed.
+    """
+    versions = ModelVersions(warehouse, model_name)
+    baseline = environment if stage_of(environment) in versions.stages().values() else None
+    run = train_fare_model(warehouse, trips, model_name)
+    unseen = run.predictions.where(F.col("split") == "validation").drop("prediction")
+    predictions = predictions_of(warehouse, versions, run.version, unseen, baseline)
+    outcome = validate_model(versions, run.version, predictions, rules, mode, target=LABEL)
+    versions.deploy(run.version, environment)
+    return outcome
+
+
 def train_fare_model_with_lookups(
     warehouse: Warehouse,
     trips: DataFrame,

@@ -40,7 +40,7 @@ class ModelVersions:
         return self._versions.add({"folder": folder})
 
     def numbers(self) -> list[int]:
-        return self._versions.numbers()
+        return list(range(1, len(self._versions) + 1))
 
     def location(self, version: int) -> str:
         if version not in self.numbers():

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.jobs import validation
+from shelfkin.jobs.fares import release_fare_model
 from shelfkin.jobs.validation import Rule
 from shelfkin.models import metrics
 from shelfkin.models.adapters import LoggedModel
 from shelfkin.models.packaging import PackagedModel
 from shelfkin.models.registry import ModelVersions
-from shelfkin.plans.inputs import Inputs
+from shelfkin.plans.inputs import ENVIRONMENT, Inputs
+from shelfkin.plans.trips import TARIFF
 from shelfkin.runtime import local_frame, materialize, scratch_folder
 from shelfkin.sources.storage import Folder
 from shelfkin.sources.tables import Warehouse
@@ -59,12 +61,28 @@ def validate_model(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = FARE_RULES, mode: str = "dry_run"
 ) -> DataFrame:
     """The outcome of each validation rule for the logged candidate, and whether it went on to be deployed."""
-    versions = ModelVersions(Warehouse.scratch(spark), "logged_fares")
-    version = versions.register(PackagedModel(LoggedModel("prediction")))
-    predictions = versions.load(version).model.predict(Inputs(spark, data_dir).table("regression_evals"))
+    versions, model = ModelVersions(Warehouse.scratch(spark), "logged_fares"), LoggedModel("prediction")
+    version = versions.register(PackagedModel(model))
+    predictions = model.predict(Inputs(spark, data_dir).table("regression_evals"))
     outcome = validation.validate_model(versions, version, predictions, rules, mode)
-    versions.deploy(version, "prod")
-    rows = [(*astuple(result), outcome.status, versions.deployed("prod") == version) for result in outcome.results]
+    versions.deploy(version, ENVIRONMENT)
+    return _rule_table(spark, outcome, versions)
+
+
+def fare_model_release(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = FARE_RULES, mode: str = "dry_run"
+) -> DataFrame:
+    """The same for a newly trained fare model that is to take over from the deployed tariff."""
+    warehouse = Warehouse.scratch(spark)
+    versions = ModelVersions(warehouse, "fares")
+    versions.deploy(versions.register(PackagedModel(TARIFF)), ENVIRONMENT)
+    trips = Inputs(spark, data_dir).table("taxi_trips")
+    return _rule_table(spark, release_fare_model(warehouse, trips, versions.name, ENVIRONMENT, rules, mode), versions)
+
+
+def _rule_table(spark: SparkSession, outcome: validation.Validation, versions: ModelVersions) -> DataFrame:
+    deployed = versions.deployed(ENVIRONMENT) == max(versions.numbers())
+    rows = [(*astuple(result), outcome.status, deployed) for result in outcome.results]
     schema = "rule_name string, observed double, bound double, passed boolean, status string, deployed boolean"
     return local_frame(spark, rows, schema)
 

@@ -16,6 +16,8 @@ from shelfkin.sources.stop_words import stop_word_set
 
 # The time with which the ready-made queries stamp their predictions, unless they are given another.
 RUN_TIME = "2022-04-01 11:00:00"
+# The environment to which they deploy models, inside their scratch warehouses.
+ENVIRONMENT = "prod"
 
 
 class Inputs:

@@ -69,6 +69,13 @@ def listing_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.withColumnRenamed("query_id", "listing_id")
 
 
+def listing_nearest_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's three nearest other listings by the Euclidean distance of their mean word vectors."""
+    inputs, rule = Inputs(spark, data_dir), MatchRule("euclidean", threshold=None)
+    matches = top_matches(spread(inputs.listings()), None, inputs.representation("word_vectors"), rule)
+    return matches.toDF("listing_id", "match_rank", "match_id", "distance")
+
+
 def listing_matches_over_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """All ordered pairs of listings whose TF-IDF cosine reaches the threshold."""
     inputs = Inputs(spark, data_dir)

@@ -72,6 +72,10 @@ _SQUARED_DISTANCES = f"""
     SELECT a.id AS query_id, b.id AS match_id,
            round(list_distance(a.vector::DOUBLE[], b.vector::DOUBLE[]) ** 2, 6) AS score
     FROM ({_as_floats(text_vectors(SEARCHES))}) a, ({_as_floats(text_vectors(LISTINGS))}) b"""
+_LISTING_DISTANCES = f"""
+    WITH items AS MATERIALIZED ({text_vectors(LISTINGS)})
+    SELECT a.id AS query_id, b.id AS match_id, round(list_distance(a.vector, b.vector), 6) AS score
+    FROM items a JOIN items b ON a.id <> b.id"""
 _FROZEN_WEIGHTS = tfidf(_one_corpus(SEARCHES, LISTINGS), fitted_on=f"batch_no = (SELECT min(batch_no) FROM ({LISTINGS}))")
 
 SIMILARITY_MATRIX = f"""
@@ -95,6 +99,10 @@ LISTING_TOP_MATCHES = f"""
     SELECT query_id AS listing_id, match_rank, match_id, score
     FROM ({nearest_others(text_vectors(LISTINGS), 3, "score >= 0.8")})"""
 
+LISTING_NEAREST_BY_DISTANCE = f"""
+    SELECT query_id AS listing_id, match_rank, match_id, score AS distance
+    FROM ({best(_LISTING_DISTANCES, 3, direction="ASC")})"""
+
 LISTING_MATCHES_OVER_THRESHOLD = f"""
     WITH weights AS MATERIALIZED ({tfidf(LISTINGS)})
     SELECT a.id AS listing_id, b.id AS match_id, round(sum(a.weight * b.weight), 6) AS score

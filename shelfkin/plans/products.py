@@ -12,16 +12,17 @@ from shelfkin.jobs import experiments, products
 from shelfkin.jobs.features import write_features
 from shelfkin.models.packaging import PackagedModel
 from shelfkin.models.registry import ModelVersions
+from shelfkin.models.skip_gram import train_skip_gram
 from shelfkin.models.word_vectors import WordVectorModel
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.rows import stamp
 from shelfkin.operators.terms import word_counts
-from shelfkin.plans.inputs import RUN_TIME, Inputs
+from shelfkin.plans.inputs import ENVIRONMENT, RUN_TIME, Inputs
 from shelfkin.runtime import materialize, measure
+from shelfkin.search.neighbour_map import neighbour_map
 from shelfkin.sources.tables import Table, Warehouse
 
 FEATURE_TABLE = "product_features"
-ENVIRONMENT = "prod"
 # The moment that divides the invoices into an earlier and a later period.
 PERIOD_BOUNDARY = "2022-01-01"
 
@@ -80,6 +81,13 @@ def train_description_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelVersions(warehouse, products.MODEL_NAME).load(version).model.table.frame
 
 
+def description_word_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words learned from the descriptions on a two-dimensional map, to inspect a model by eye."""
+    learned = materialize(train_skip_gram(Inputs(spark, data_dir).products(), TOKENS))
+    places = neighbour_map(learned.select(F.col("word").alias("id"), "vector")).withColumnRenamed("id", "word")
+    return learned.frame.drop("vector").join(places, "word")
+
+
 def product_embeddings(spark: SparkSession, data_dir: str, run_time: Moment = RUN_TIME) -> DataFrame:
     """Bare product codes scored by a saved model, which looks up their tokens and averages the known ones."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

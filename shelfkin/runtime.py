@@ -67,18 +67,19 @@ class Sized:
     frame: DataFrame
     rows: int
     bytes: int
+    exact: bool = True
+    """False once rows or columns have been dropped, which leaves the two figures as upper bounds."""
 
     @property
     def broadcastable(self) -> bool:
         return self.bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     def select(self, *columns: Column | str) -> Sized:
-        """Keep or rename columns. The measured size remains an upper bound."""
-        return replace(self, frame=self.frame.select(*columns))
+        """Keep or rename columns."""
+        return replace(self, frame=self.frame.select(*columns), exact=False)
 
     def where(self, condition: Column) -> Sized:
-        """Keep some rows. The measured count and size remain upper bounds."""
-        return replace(self, frame=self.frame.where(condition))
+        return replace(self, frame=self.frame.where(condition), exact=False)
 
     def spread(self) -> DataFrame:
         """The rows, in at least one partition per core."""
@@ -126,10 +127,11 @@ def measure(frame: DataFrame) -> Sized:
 def materialize(rows: DataFrame | Sized) -> Sized:
     """Compute a frame once into the shared folder, measuring it on the way.
 
-    The copy outlives any executor and always yields the same rows in the same partitions and order.
+    The copy outlives any executor and always yields the same rows in the same partitions and order. What is
+    already stored is not copied, but is measured again if its bounds are too loose to allow a broadcast.
     """
     if isinstance(rows, Sized):
-        return rows
+        return rows if rows.exact or rows.broadcastable else measure(rows.frame)
     shared_folder(rows.sparkSession)
     observation = Observation()
     frame = rows.observe(observation, *_size_metrics(rows)).checkpoint()

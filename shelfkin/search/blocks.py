@@ -48,8 +48,11 @@ class Block:
     """Corpus rows in a task's memory, sorted by id so that a lower position wins a tie."""
 
     def __init__(self, ids: pa.Array | pa.ChunkedArray, vectors: pa.Array | pa.ChunkedArray, rule: MatchRule):
-        order = pc.sort_indices(ids)
+        order = pc.sort_indices(ids).to_numpy()
         prepared = prepare(vectors.take(order), rule)
+        if isinstance(prepared, np.ndarray) and rule.limit is not None:
+            kept = _first_copies(prepared, rule.needed)
+            order, prepared = order[kept], prepared[kept]
         self._ids = contiguous(ids.take(order))
         self._rule = rule
         self._scorer = (_DenseScorer if isinstance(prepared, np.ndarray) else _SparseScorer)(prepared, rule)
@@ -61,22 +64,42 @@ class Block:
         floors = np.maximum(np.full(len(ids), -np.inf) if floors is None else floors, self._rule.floor)
         step = max(MIN_STEP_QUERIES, STEP_VALUES // self._scorer.width)
         for start in range(0, len(ids), step):
-            part = slice(start, start + step)
-            yield self._select(ids[part], *self._scorer.candidates(queries[part], floors[part]))
-
-    def _select(self, ids: pa.Array, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+            part, found, unsifted = slice(start, start + step), [], 0
+            for some in self._scorer.candidates(queries[part], floors[part]):
+                if unsifted > STEP_VALUES:
+                    found, unsifted = [self._best(ids[part], found)], 0
+                found.append(some)
+                unsifted += len(some[0])
+            rows, columns, scores = self._best(ids[part], found)
+            values = [ids[part].take(rows), _ranks(rows).astype(np.int32), self._ids.take(columns), scores]
+            yield pa.record_batch(values, names=["query_id", "match_rank", "match_id", "score"])
+
+    def _best(self, ids: pa.Array, found: list[Candidates]) -> Candidates:
+        """The candidates that the rule keeps, by query and then best first."""
         rule = self._rule
+        rows, columns, scores = map(np.concatenate, zip(*found))
         scores = _to_precision(scores, rule)
         wanted = rule.accepts(scores)
         if rule.exclude_self:
             wanted &= pc.not_equal(ids.take(rows), self._ids.take(columns)).to_numpy(zero_copy_only=False)
         kept = np.flatnonzero(wanted)
         kept = kept[np.lexsort((columns[kept], -rule.sign * scores[kept], rows[kept]))]
-        ranks = np.arange(1, len(kept) + 1) - np.searchsorted(rows[kept], rows[kept])
         if rule.limit is not None:
-            kept, ranks = kept[ranks <= rule.limit], ranks[ranks <= rule.limit]
-        values = [ids.take(rows[kept]), pa.array(ranks, pa.int32()), self._ids.take(columns[kept]), scores[kept]]
-        return pa.record_batch(values, names=["query_id", "match_rank", "match_id", "score"])
+            kept = kept[_ranks(rows[kept]) <= rule.limit]
+        return rows[kept], columns[kept], scores[kept]
+
+
+def _ranks(ordered: np.ndarray) -> np.ndarray:
+    """Each value's place, from 1, within its run of equal values."""
+    return np.arange(1, len(ordered) + 1) - np.searchsorted(ordered, ordered)
+
+
+def _first_copies(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The rows that have fewer than ``count`` copies before them. The others would lose every tie."""
+    order = np.argsort(np.einsum("ij,j->i", matrix, np.sqrt(np.arange(2, matrix.shape[1] + 2))), kind="stable")
+    ordered = matrix[order]
+    runs = np.cumsum((ordered != np.roll(ordered, 1, axis=0)).any(axis=1))
+    return np.sort(order[_ranks(runs) <= count])
 
 
 def _to_precision(scores: np.ndarray, rule: MatchRule) -> np.ndarray:
@@ -126,19 +149,18 @@ class _DenseScorer:
         # Only some of a step's queries visit any one cell, so a step can be several times larger with cells.
         self.width = max(len(members) for members, _ in self._cells) // (1 if self._centres is None else 8) or 1
 
-    def candidates(self, queries: np.ndarray, floors: np.ndarray) -> Candidates:
+    def candidates(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[Candidates]:
         rule, dimension = self._rule, self._corpus.shape[1]
         if queries.shape[1] != dimension:
             raise ValueError(f"Queries have {queries.shape[1]} dimensions, but the corpus has {dimension}")
-        rows, columns = map(np.concatenate, zip(*self._screen(queries, floors)))
-
-        scores = np.empty(len(rows))
         step = STEP_VALUES // max(8 * dimension, 1) + 1
-        for start in range(0, len(rows), step):
-            part = slice(start, start + step)
-            left, right = queries[rows[part]], self._corpus[columns[part]]
-            scores[part] = (left * right if rule.is_similarity else np.square(left - right)).sum(axis=1)
-        return rows, columns, np.sqrt(scores) if rule.metric == "euclidean" else scores
+        for rows, columns in self._screen(queries, floors):
+            scores = np.empty(len(rows))
+            for start in range(0, len(rows), step):
+                part = slice(start, start + step)
+                left, right = queries[rows[part]], self._corpus[columns[part]]
+                scores[part] = (left * right if rule.is_similarity else np.square(left - right)).sum(axis=1)
+            yield rows, columns, np.sqrt(scores) if rule.metric == "euclidean" else scores
 
     def _screen(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rule, squares = self._rule, squares_of(queries)
@@ -203,7 +225,7 @@ class _SparseScorer:
             np.add.at(dots, targets, np.repeat(weights[part], sizes) * self._weights[postings])
         return dots.reshape(height, width)
 
-    def candidates(self, queries: pa.Array, floors: np.ndarray) -> Candidates:
+    def candidates(self, queries: pa.Array, floors: np.ndarray) -> Iterator[Candidates]:
         rule = self._rule
         rows, terms, weights, squares = self._entries(queries)
         terms = positions_in(terms, self._terms)
@@ -211,10 +233,9 @@ class _SparseScorer:
         if not rule.is_similarity:
             scores = squared_distances(scores, squares, self._squares)
             scores = np.sqrt(scores) if rule.metric == "euclidean" else scores
-        if rule.threshold is not None:
-            rows, columns, _ = _shortlist(rule.sign * scores, floors, rule.needed, rule.resolution)
-        else:
-            # Most pairs share no term and tie. A penalty too small to change any order lets the lowest ids win.
-            penalty = np.linspace(0, rule.resolution / 2, scores.shape[1])
-            rows, columns, _ = _shortlist(rule.sign * _to_precision(scores, rule) - penalty, floors, rule.needed, 0.0)
-        return rows, columns, scores[rows, columns]
+        rows, columns, _ = _shortlist(rule.sign * scores, floors, rule.needed, rule.resolution)
+        if rule.limit is not None and len(rows) > 16 * rule.needed * len(queries):
+            # Copies, or pairs without a common term, tie. A bonus too small to reorder others favours low ids.
+            merits = rule.sign * _to_precision(scores, rule) + np.linspace(rule.resolution / 2, 0, self.width)
+            rows, columns, _ = _shortlist(merits, floors, rule.needed, 0.0)
+        yield rows, columns, scores[rows, columns]

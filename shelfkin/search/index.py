@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfkin.functions.vectors import is_sparse, unit
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.ordering import with_position
-from shelfkin.runtime import measure
+from shelfkin.runtime import Sized, row_bytes
 from shelfkin.search.neighbours import nearest, nearest_approximately
 from shelfkin.search.representations import Representation, load_representation
 from shelfkin.search.rules import MatchRule
@@ -57,7 +58,8 @@ class SearchIndex:
         ``method`` is needed for a new or cleared index, and ``metric`` then defaults to ``cosine``. Later they may be left
         out, and are refused if they differ. ``properties`` are committed together with the entries.
         """
-        state = dict(self.table.properties())
+        current = self.table.snapshot()
+        state = dict(current.properties) if current else {}
         start = state.get("size", 0)
         self._check(state, method, metric)
         numbered = with_position(texts.where(F.isnotnull("text")), order, "text_index", start)
@@ -76,7 +78,11 @@ class SearchIndex:
 
         entries = _as_stored(embedded, state["metric"]).withColumnRenamed("id", "text_index").withColumnRenamed("_id", "id")
         entries = entries.select(*texts.columns, "text_index", "vector")
-        self.table.append(entries, {**state, **(properties or {}), "size": start + numbered.rows})
+        observed = Observation()
+        sizes = (F.sum(row_bytes(entries.select(name))).alias(name) for name in entries.columns)
+        staged = self.table.stage_segment(entries.observe(observed, *sizes), current)
+        state["bytes"] = {name: state.get("bytes", {}).get(name, 0) + (size or 0) for name, size in observed.get.items()}
+        self.table.commit_partitions(staged, current, {**state, **(properties or {}), "size": start + numbered.rows})
 
     def clear(self) -> None:
         """Leave an empty index, which the next append builds afresh with any metric and representation."""
@@ -106,13 +112,17 @@ class SearchIndex:
         sparse = is_sparse(entries.schema["vector"].dataType)
         metric = "squared_euclidean" if state["metric"] == "euclidean" else "cosine" if sparse else "unit_dot"
 
+        def stored(*names: str) -> Sized:
+            return Sized(entries.select(*names), state["size"], sum(state["bytes"][name] for name in names))
+
         asked, rule = _as_stored(embedded, state["metric"]), MatchRule(metric, limit, threshold)
-        held = measure(entries.select(F.col(ties).alias("id"), "vector"))
+        held = stored(ties, "vector")
+        held = replace(held, frame=held.frame.toDF("id", "vector"))
         exact = recall is None or sparse
         matches = nearest(asked, held, rule) if exact else nearest_approximately(asked, held, rule, recall)
         matches = matches.withColumnRenamed("match_id", ties)
         if details := [name for name in columns if name != ties]:
-            matches = balanced_join(matches, measure(entries.select(ties, *details)), [ties])
+            matches = balanced_join(matches, stored(ties, *details), [ties])
         return matches.select("query_id", "match_rank", *columns, "score")
 
     def _check(self, state: Mapping[str, Any], method: Representation | None, metric: str | None) -> None:

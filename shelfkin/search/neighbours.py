@@ -46,7 +46,7 @@ def nearest(queries: DataFrame | Sized, corpus: DataFrame | Sized, rule: MatchRu
         if not corpus.broadcastable or queries.rows * corpus.rows > FEW_SPARSE_PAIRS:
             return rank(rare_terms.candidate_matches(queries, corpus, rule), rule)
     if corpus.broadcastable:
-        return search_small_corpus(_spread(queries), frame_of(_contenders(corpus, rule)), rule)
+        return search_small_corpus(_spread(queries), corpus.frame, rule)
 
     queries, corpus = materialize(queries), materialize(_contenders(corpus, rule))
     if _are_few(queries) or sparse or (rule.limit is None and rule.threshold is None):

@@ -17,7 +17,7 @@ from shelfkin.operators.components import connected_components
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.ordering import with_position
 from shelfkin.operators.pooling import mean_item_vectors
-from shelfkin.runtime import Sized, materialize
+from shelfkin.runtime import Sized, frame_of, materialize
 from shelfkin.search.neighbours import nearest, rank
 from shelfkin.search.rules import MatchRule
 
@@ -76,8 +76,7 @@ def rank_all(items: DataFrame, target: Sequence[float], decimals: int = 6) -> Da
 
 def candidates(items: DataFrame | Sized) -> Sized:
     """The items that can be recommended: those whose vector is not all zeros, scaled to unit length."""
-    frame = items.frame if isinstance(items, Sized) else items
-    return materialize(frame.where(is_nonzero("vector")).withColumn("vector", unit("vector")))
+    return materialize(frame_of(items).where(is_nonzero("vector")).withColumn("vector", unit("vector")))
 
 
 def customer_vectors(bought: DataFrame, known: Sized, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
@@ -106,13 +105,14 @@ def hit_rates(bought: DataFrame, known: Sized, rule: MatchRule = RECOMMENDATIONS
     """
     latest = materialize(most_recent(bought, recent + 1).drop("purchased_at"))
     held_out = latest.where(F.col("recency") == 1)
-    history = balanced_join(bought.drop("purchased_at"), held_out.select("line_id"), ["line_id"], "left_anti")
-    last_few = latest.frame.where(F.col("recency") > 1).drop("recency")
+    purchase = ["customer_id", "stock_code"]
+    history = bought.select(purchase).exceptAll(held_out.frame.select(purchase))
+    last_few = latest.frame.where(F.col("recency") > 1).select(purchase)
     evidence = history.withColumn("method", F.lit("history")).unionByName(last_few.withColumn("method", F.lit("recent")))
 
     offered = recommend(evidence, known, rule, ["customer_id", "method"])
     offered = offered.select("query_id.*", F.col("match_id").alias("stock_code"))
-    hits = balanced_join(offered, held_out.select("customer_id", "stock_code"), ["customer_id", "stock_code"], "left_semi")
+    hits = balanced_join(offered, held_out.select(*purchase), purchase, "left_semi")
     methods = F.explode(F.array(F.lit("history"), F.lit("recent"))).alias("method")
     totals = latest.frame.agg(F.count_if(F.col("recency") == 2).alias("customers")).select(methods, "customers")
     return (

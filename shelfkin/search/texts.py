@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfkin.functions import vectors
 from shelfkin.functions.binding import let
 from shelfkin.operators.joins import balanced_join
-from shelfkin.runtime import Sized, materialize
+from shelfkin.runtime import Sized, materialize, measure
 from shelfkin.search.neighbours import nearest, nearest_others, score_matrix
 from shelfkin.search.representations import Representation
 from shelfkin.search.rules import MatchRule
@@ -31,7 +31,7 @@ def _embed_both(left: DataFrame, right: DataFrame, method: Representation) -> tu
     both = _present(left).toDF("left", "text").unionByName(_present(right).toDF("right", "text"), True)
     embedded = materialize(method.fit_embed(both.select(F.struct("left", "right").alias("id"), "text"))[1])
     ids = (F.col("id.left"), F.col("id.right"))
-    return tuple(embedded.where(own.isNotNull()).select(own.alias("id"), "vector") for own in ids)
+    return tuple(measure(embedded.frame.where(own.isNotNull()).select(own.alias("id"), "vector")) for own in ids)
 
 
 def text_matrix(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -77,19 +78,30 @@ class Journal:
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)
 
-    def numbers(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in self._folder.names())
+    def __len__(self) -> int:
+        """The number of entries, found by bisection so that a long journal need not be listed."""
+        bound = 1
+        while self._has(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=lambda number: not self._has(number)) - 1
+
+    def _has(self, number: int) -> bool:
+        return self._folder.exists(_entry_name(number))
 
     def entry(self, number: int) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(f"{number:08d}.json"))
+        return json.loads(self._folder.read_text(_entry_name(number)))
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The last entry and its number, or ``(0, {})``."""
-        number = max(self.numbers(), default=0)
+        number = len(self)
         return number, self.entry(number) if number else {}
 
     def add(self, entry: dict[str, Any], after: int | None = None) -> int:
         """Add an entry and return its number. With ``after``, fail unless it directly follows that entry."""
-        number = (max(self.numbers(), default=0) if after is None else after) + 1
-        self._folder.write_text(f"{number:08d}.json", json.dumps(entry, indent=1))
+        number = (len(self) if after is None else after) + 1
+        self._folder.write_text(_entry_name(number), json.dumps(entry, indent=1))
         return number
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:08d}.json"

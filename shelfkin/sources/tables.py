@@ -65,6 +65,7 @@ class Table:
         self.location = location
         self._database = database
         self._identifier = f"`{database}`.`{name}`"
+        self._mark = uuid.uuid5(uuid.NAMESPACE_URL, location).hex
         self._data = Folder(spark, f"{location}/data")
         self._journal = Journal(spark, f"{location}/versions")
 
@@ -108,10 +109,12 @@ class Table:
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         """Add rows as a new partition. Earlier rows are neither read nor rewritten."""
         current = self.snapshot()
-        rows = rows.withColumn(SEGMENT, F.lit(current.version + 1 if current else 1))
-        if current and current.folders:
-            current.check_columns(rows)
-        self.commit_partitions(self.stage(rows, SEGMENT), current, properties)
+        self.commit_partitions(self.stage_segment(rows, current), current, properties)
+
+    def compact(self) -> None:
+        """Rewrite the many small partitions that appending leaves as one, keeping the table's properties."""
+        current = self._required_snapshot()
+        self.commit(replace(self.stage_segment(self.read(current), current), properties=current.properties), current)
 
     def stage(self, rows: DataFrame, partition_column: str | None = None) -> Snapshot:
         """Write rows to a new folder that is not yet part of the table."""
@@ -124,6 +127,13 @@ class Table:
         folders = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._data.names(folder)}
         return Snapshot(schema, partition_column, folders)
 
+    def stage_segment(self, rows: DataFrame, current: Snapshot | None) -> Snapshot:
+        """Stage rows as the next partition of a table that grows by appending."""
+        rows = rows.withColumn(SEGMENT, F.lit(current.version + 1 if current else 1))
+        if current and current.folders:
+            current.check_columns(rows)
+        return self.stage(rows, SEGMENT)
+
     def commit_partitions(
         self, staged: Snapshot, current: Snapshot | None, properties: Mapping[str, Any] | None = None
     ) -> None:
@@ -176,7 +186,7 @@ class Table:
         if not self._is_listed():
             return {}
         listed = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
-        if listed.get("shelfkin.location") != self.location:
+        if listed.get("shelfkin.table") != self._mark:
             return {}
         return self._journal.entry(int(listed["shelfkin.version"]))
 
@@ -215,7 +225,7 @@ class Table:
             sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {' '.join(added)}")
         sql(
             f"ALTER TABLE {self._identifier} SET TBLPROPERTIES "
-            f"('shelfkin.location' = {_quoted(self.location)}, 'shelfkin.version' = '{snapshot.version}')"
+            f"('shelfkin.table' = '{self._mark}', 'shelfkin.version' = '{snapshot.version}')"
         )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfkin.operators.joins import balanced_join
+from shelfkin.runtime import materialize
 from shelfkin.sources.storage import Folder
 
 
@@ -20,19 +21,16 @@ def source_file_name() -> Column:
 def with_row_numbers(scan: DataFrame, name: str) -> DataFrame:
     """Add ``file_name`` to a plain scan of files with distinct names, and number each file's rows from 1.
 
-    Large files are read in parallel splits. A first pass counts the rows of each split, so nothing is sorted.
+    Large files are read in parallel splits, each shifted by the row counts of those before it, so nothing is
+    sorted. The scan is stored first, because another scan might be split differently.
     """
-    rows = scan.withColumns(
-        {
-            "file_name": source_file_name(),
-            "_split": F.col("_metadata.file_block_start"),
-            "_serial": F.monotonically_increasing_id(),
-        }
-    )
+    places = {"_split": F.col("_metadata.file_block_start"), "_serial": F.monotonically_increasing_id()}
+    stored = materialize(scan.withColumns({"file_name": source_file_name(), **places}))
+    rows = stored.frame
     splits = rows.groupBy("file_name", "_split").agg(F.min("_serial").alias("first"), F.count("*").alias("rows"))
     earlier = F.sum("rows").over(Window.partitionBy("file_name").orderBy("_split")) - F.col("rows")
     shifts = splits.select("file_name", "_split", (earlier + 1 - F.col("first")).alias("_shift"))
-    numbered = balanced_join(rows, shifts, ["file_name", "_split"])
+    numbered = balanced_join(stored, shifts, ["file_name", "_split"])
     return numbered.select("file_name", (F.col("_serial") + F.col("_shift")).alias(name), *scan.columns)
 
 

@@ -11,6 +11,7 @@ import pytest
 from shelfkin.arrays import unit_rows
 from shelfkin.models.skip_gram import SkipGram, train_skip_gram, train_with_mllib
 from shelfkin.plans import (
+    inputs_sql,
     invoices,
     invoices_sql,
     matching,
@@ -28,11 +29,13 @@ from tests.conftest import session_settings
 OPEN_PLANS = [
     invoices.product_holdout_split,
     products.train_description_model,
+    products.description_word_map,
     products.daily_recommendation_run,
     products.word_token_experiment,
     products.holdout_embedding_experiment,
     matching.index_search_approx,
     recommendations.train_purchase_vectors,
+    recommendations.bought_together_products,
     recommendations.recommend_with_purchase_vectors,
     recommendations.similar_products_approx,
     recommendations.product_projection_2d,
@@ -150,6 +153,35 @@ def test_products_bought_in_a_row_end_up_closer(spark, small_dir):
     assert np.mean(in_a_row) > np.average(cosines, weights=np.outer(counts, counts) * (1 - np.eye(len(codes)))) + 0.05
 
 
+def test_products_listed_as_bought_together_share_invoices(spark, small_dir):
+    sharing = f"""
+        WITH lines AS ({inputs_sql.COMPLETE_LINES})
+        SELECT a.stock_code AS one, b.stock_code AS other, count(*) AS together
+        FROM lines a JOIN lines b USING (invoice_no) WHERE one <> other GROUP BY ALL"""
+    together = Counter({(row["one"], row["other"]): row["together"] for row in records(sharing, small_dir)})
+    rows = recommendations.bought_together_products(spark, small_dir).collect()
+    anchors, listed = [row.anchor_code for row in rows], [row.stock_code for row in rows]
+    assert set(Counter(anchors).values()) == {6}
+    shuffled = random.Random(0).sample(listed, len(listed))
+    assert sum(together[pair] for pair in zip(anchors, listed)) > 2 * sum(together[pair] for pair in zip(anchors, shuffled))
+
+
+def test_words_that_occur_together_are_closer_on_the_map(spark, small_dir):
+    sentences = [row["description_preprocessed"] for row in records(products_sql.PRODUCT_TOKEN_FEATURES, small_dir)]
+    places = {row.word: complex(row.x, row.y) for row in products.description_word_map(spark, small_dir).collect()}
+    assert places.keys() == frequent(sentences).keys()
+    together = [pair for tokens in sentences for pair in combinations(places.keys() & tokens, 2)]
+    near, anywhere = (np.mean([abs(places[a] - places[b]) for a, b in pairs]) for pairs in (together, combinations(places, 2)))
+    assert near < 0.9 * anywhere
+
+
+def test_the_projection_is_centred_and_ordered_by_variance(spark, small_dir):
+    vectors = np.array([row["prediction"] for row in records(products_sql.PRODUCT_EMBEDDINGS, small_dir)])
+    places = np.array([row[1:] for row in rows_of(recommendations.product_projection_2d(spark, small_dir))])
+    assert places.mean(axis=0) == pytest.approx([0, 0], abs=1e-9)
+    assert np.cov(places.T) == pytest.approx(np.diag(np.linalg.eigvalsh(np.cov(vectors.T))[:-3:-1]), abs=1e-9)
+
+
 def test_held_out_customers_are_offered_what_they_like(spark, small_dir):
     bought, rows = histories(small_dir), recommendations.recommend_with_purchase_vectors(spark, small_dir).collect()
     learned = frequent(bought[row.customer_id] for row in rows if row.split == "train")

@@ -15,7 +15,9 @@ from shelfkin.models.fares import LinearFareModel, TariffModel, TripEncoder
 from shelfkin.models.packaging import PackagedModel
 from shelfkin.models.registry import ModelVersions
 from shelfkin.models.word_vectors import WordVectorModel
+from shelfkin.plans.evaluation import fare_model_release
 from shelfkin.plans.inputs import Inputs
+from shelfkin.plans.trips import TARIFF
 from shelfkin.runtime import Sized, local_frame
 from tests.comparison import rows_of
 
@@ -27,7 +29,7 @@ def trips(spark, tiny_dir):
 
 @pytest.fixture
 def versions(warehouse):
-    """Version 1 is right by 2 and deployed; version 2 is right by 1."""
+    """Version 1 is off by 2 and deployed; version 2 is off by 1."""
     registered = ModelVersions(warehouse, "fares")
     registered.deploy(registered.register(PackagedModel(LoggedModel("worse"))), "prod")
     registered.register(PackagedModel(LoggedModel("better")))
@@ -77,7 +79,7 @@ def test_a_python_model_sees_whole_rows_and_its_input_is_kept(spark, warehouse,
     logged.createOrReplaceTempView("logged_rows")
     table = fares.predict_batch(warehouse, str(tmp_path / "model"), "logged_rows", "scored", 3, "2022-04-01 11:00:00.9")
     stamped = (3, instant("2022-04-01 11:00"))
-    assert rows_of(table.read()) == [(1, 2, 3, 6, "6.0", *stamped), (5, 4, 3, 12, "12.0", *stamped)][::-1]
+    assert set(rows_of(table.read())) == {(1, 2, 3, 6, "6.0", *stamped), (5, 4, 3, 12, "12.0", *stamped)}
 
 
 def test_deploying_archives_the_earlier_version_of_that_stage_only(versions):
@@ -132,6 +134,22 @@ def test_the_three_modes(warehouse, versions, logged):
     assert "target" in versions.latest_note(2, "validation")["reason"]
 
 
+def test_a_failed_rule_blocks_the_release_only_when_enabled(warehouse, trips):
+    rules, versions = [Rule("improved", "mean_absolute_error", 0.1, "gain")], ModelVersions(warehouse, "released")
+    assert fares.release_fare_model(warehouse, trips, "released", "prod", rules, "dry_run").status == "FAILURE"
+    with pytest.raises(ValidationError, match="improved"):
+        fares.release_fare_model(warehouse, trips, "released", "prod", rules, "enabled")
+    assert (versions.numbers(), versions.deployed("prod")) == ([1, 2], 1)
+    assert versions.latest_note(2, "validation")["results"][0]["observed"] == pytest.approx(0)
+
+
+def test_the_release_query_measures_the_gain_over_the_tariff(spark, warehouse, trips, tiny_dir):
+    unseen = fares.train_fare_model(warehouse, trips, "linear").predictions.where("split = 'validation'").dropna()
+    new, old = (rows.selectExpr("sqrt(avg(pow(prediction - fare_amount, 2)))").first()[0] for rows in (unseen, TARIFF.predict(unseen)))
+    gain = fare_model_release(spark, tiny_dir).where("rule_name = 'rmse_gain'").first()
+    assert (gain.observed, gain.deployed) == (pytest.approx(old - new), True)
+
+
 def test_classifiers_can_be_validated_too(spark, versions):
     rows = local_frame(spark, [(1, 1), (1, 0), (0, 0), (0, 0), (None, 1)], "target int, prediction int")
     rules = [Rule(name, name, 0.6, higher_is_better=True) for name in ("accuracy_score", "precision_score", "recall_score")]

@@ -47,6 +47,20 @@ def test_a_table_outlives_the_catalogue(spark, warehouse):
     assert rows_of(spark.table(reopened.name)) == [(0, 1), (0, 2), (1, 1)]
 
 
+def test_compacting_keeps_rows_and_properties(spark, warehouse):
+    table = warehouse.table("things")
+    for count in (1, 0, 2):
+        table.append(spark.range(count), {"last": count})
+    table.compact()
+    assert (rows_of(spark.table(table.name)), table.properties()) == ([(0, 4), (0, 4), (1, 4)], {"last": 2})
+
+
+def test_a_journal_knows_its_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest() == (0, {})
+    assert [(journal.add({"n": n}), len(journal)) for n in range(1, 19)] == [(n, n) for n in range(1, 19)]
+
+
 def test_dropping_keeps_the_files_and_frees_the_name(spark, warehouse):
     table = warehouse.table("things")
     table.replace(spark.range(3))
