@@ -34,20 +34,26 @@ def _descriptions(lines: DataFrame) -> DataFrame:
 
 def catalogue(lines: DataFrame) -> DataFrame:
     """``(stock_code, line_id, description)`` from each product's most recently entered line."""
-    return latest_per_key(_descriptions(lines).select("stock_code", "line_id", "description"), ["stock_code"], "line_id")
+    return latest_per_key(
+        _descriptions(lines).select("stock_code", "line_id", "description"), ["stock_code"], "line_id"
+    )
 
 
 def description_history(lines: DataFrame) -> DataFrame:
     """Each product's distinct ``descriptions`` in order of last use, and its ``line_count``."""
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "description")))["description"]
-    return _descriptions(lines).groupBy("stock_code").agg(in_order.alias("descriptions"), F.sum("line_count").alias("line_count"))
+    return _descriptions(lines).groupBy("stock_code").agg(
+        in_order.alias("descriptions"), F.sum("line_count").alias("line_count")
+    )
 
 
 def with_tokens(products: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     return products.withColumn(TOKENS, tokenize("description", stop_words))
 
 
-def token_features(stop_words: Iterable[str] = DEFAULT_STOP_WORDS, time_column: str = "invoice_date") -> FeatureDefinition:
+def token_features(
+    stop_words: Iterable[str] = DEFAULT_STOP_WORDS, time_column: str = "invoice_date"
+) -> FeatureDefinition:
     """Each product's latest description and its tokens. Text is cleaned once per product, not once per line."""
     return FeatureDefinition(
         lambda lines: with_tokens(catalogue(lines).drop("line_id"), stop_words),

@@ -118,7 +118,9 @@ def ngrams(words: Column | str, shortest: int, longest: int) -> Column:
         if length == 1:
             return items
         firsts = F.slice(items, 1, F.greatest(F.array_size(items) - (length - 1), F.lit(0)))
-        return F.transform(firsts, lambda first, at: F.concat_ws(" ", first, *(items[at + n] for n in range(1, length))))
+        return F.transform(
+            firsts, lambda first, at: F.concat_ws(" ", first, *(items[at + n] for n in range(1, length)))
+        )
 
     return let(words, lambda items: F.concat(*(runs(items, length) for length in range(shortest, longest + 1))))
 

@@ -90,13 +90,18 @@ def store_similar_products(
 
     lists = match_lists(matches, "stock_code", "similar_code", "similar_products")
     listed = stored.frame.join(lists, "stock_code", "left")
-    table.replace(listed.withColumn("similar_products", F.coalesce("similar_products", F.array())), properties={"rule": asdict(rule)})
+    table.replace(
+        listed.withColumn("similar_products", F.coalesce("similar_products", F.array())),
+        properties={"rule": asdict(rule)},
+    )
 
 
 def listed_matches(stored: DataFrame, *columns: str) -> DataFrame:
     """Stored lists as ``(stock_code, match_rank, similar_code, score)``. An empty list gives one row of rank 0."""
     entries = stored.select("stock_code", F.posexplode_outer("similar_products").alias("place", "entry"), *columns)
-    return entries.select("stock_code", F.coalesce(F.col("place") + 1, F.lit(0)).alias("match_rank"), "entry.*", *columns)
+    return entries.select(
+        "stock_code", F.coalesce(F.col("place") + 1, F.lit(0)).alias("match_rank"), "entry.*", *columns
+    )
 
 
 def run_daily(

@@ -92,7 +92,11 @@ def format_report(comparison: Sequence[Row]) -> str:
 
 
 def predictions_of(
-    warehouse: Warehouse, versions: ModelVersions, version: int, rows: DataFrame, baseline_environment: str | None = None
+    warehouse: Warehouse,
+    versions: ModelVersions,
+    version: int,
+    rows: DataFrame,
+    baseline_environment: str | None = None,
 ) -> DataFrame:
     """Score rows with a version and, as the baseline, with the one that is deployed for an environment."""
     if baseline_environment:

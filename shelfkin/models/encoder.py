@@ -77,7 +77,7 @@ class Encoder:
             if pending:
                 yield pa.concat_batches(pending)
 
-        schema = f"`{key}` {rows.schema[key].dataType.simpleString()}, token_pos int, token string, hidden_state array<float>"
+        schema = f"{rows.select(key).schema.toDDL()}, token_pos int, token string, hidden_state array<float>"
         return rows.select(key, text.alias("text")).where(F.isnotnull("text")).mapInArrow(encode, schema)
 
     def _files(self, spark: SparkSession) -> Broadcast:
@@ -113,7 +113,11 @@ class _Network:
         head.truncate(self._window)
         for piece in (head, *head.overflowing):
             window = self._tokenizer.post_process(piece)
-            offered = {"input_ids": window.ids, "attention_mask": window.attention_mask, "token_type_ids": window.type_ids}
+            offered = {
+                "input_ids": window.ids,
+                "attention_mask": window.attention_mask,
+                "token_type_ids": window.type_ids,
+            }
             states = self._session.run(None, {name: np.array([offered[name]], np.int64) for name in self._inputs})
             yield window.tokens, states[0][0].astype(np.float32)
 

@@ -26,6 +26,7 @@ CATEGORICAL = {"pickup_hour": "hour", "pickup_dow": "dow"}
 NUMERIC = ("trip_distance", "trip_duration")
 # Trees only compare, so a value below every real one lets them treat "missing" as a case of its own.
 MISSING = -1e30
+ROWS_PER_BOOSTING_TASK = 16_000
 
 
 def _inputs(trips: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ class TripEncoder:
 
     def scaled(self, name: str) -> Column:
         """A numeric input in population standard deviations from its mean; 0 if it was constant in fitting."""
-        return (F.col("_inputs")[name] - self.means[name]) / self.deviations[name] if self.deviations[name] else F.lit(0.0)
+        mean, deviation = self.means[name], self.deviations[name]
+        return (F.col("_inputs")[name] - mean) / deviation if deviation else F.lit(0.0)
 
     def encode(self, trips: DataFrame) -> DataFrame:
         """Add ``features``. An hour or weekday that was not seen in fitting fails the job."""
@@ -91,7 +93,9 @@ class LinearFareModel(Model):
         if not deviation:
             return cls(encoder, mean or 0.0, dict.fromkeys(encoder.feature_names, 0.0))
         # MLlib divides its penalty by the label's deviation.
-        estimator = LinearRegression(labelCol=LABEL, regParam=penalty * deviation, standardization=False, solver="normal")
+        estimator = LinearRegression(
+            labelCol=LABEL, regParam=penalty * deviation, standardization=False, solver="normal"
+        )
         fitted = estimator.fit(encoder.encode(trips).select(LABEL, array_to_vector("features").alias("features")))
         return cls(encoder, fitted.intercept, dict(zip(encoder.feature_names, fitted.coefficients.toArray().tolist())))
 
@@ -104,7 +108,9 @@ class LinearFareModel(Model):
         total = self.intercept + sum(self.weights[name] * self.encoder.scaled(name) for name in NUMERIC)
         for name, prefix in CATEGORICAL.items():
             values = range(max(self.encoder.categories[name], default=0) + 1)
-            total += F.get(constant([self.weights.get(f"{prefix}_{value}") for value in values]), F.col("_inputs")[name])
+            total += F.get(
+                constant([self.weights.get(f"{prefix}_{value}") for value in values]), F.col("_inputs")[name]
+            )
         return _inputs(rows).withColumn("prediction", total).drop("_inputs")
 
     @classmethod
@@ -132,10 +138,24 @@ def fit_boosted_trees(
 ) -> MllibModel:
     """Gradient-boosted regression trees over numeric columns, any of which may be missing."""
     filled = [f"_filled_{name}" for name in inputs]
-    fill = ", ".join(f"coalesce(nanvl(double(`{name}`), NULL), {MISSING}) AS `{alias}`" for name, alias in zip(inputs, filled))
+    fill = ", ".join(
+        f"coalesce(nanvl(double(`{name}`), NULL), {MISSING}) AS `{alias}`" for name, alias in zip(inputs, filled)
+    )
     stages = [
         SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"),
         VectorAssembler(inputCols=filled, outputCol="_features"),
-        GBTRegressor(featuresCol="_features", labelCol=label, maxIter=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=20, seed=seed),
+        GBTRegressor(
+            featuresCol="_features",
+            labelCol=label,
+            maxIter=trees,
+            maxDepth=depth,
+            maxBins=128,
+            minInstancesPerNode=20,
+            seed=seed,
+        ),
     ]
-    return MllibModel(Pipeline(stages=stages).fit(materialize(rows.select(*inputs, label)).frame))
+    stored = materialize(rows.select(*inputs, label))
+    # Every level of every tree is a Spark job, so a small table is best held in only as many parts as it fills.
+    parts = min(stored.rows // ROWS_PER_BOOSTING_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    training = stored.frame.repartition(parts) if parts > stored.frame.rdd.getNumPartitions() else stored.frame
+    return MllibModel(Pipeline(stages=stages).fit(training))

@@ -44,7 +44,9 @@ REGRESSION_METRICS: Mapping[str, Metric] = {
     "root_mean_squared_error": lambda prediction, target: F.sqrt(mean_squared_error(prediction, target)),
     "max_error": lambda prediction, target: F.max(F.abs(prediction - target)),
     "r2_score": r2_score,
-    "mean_absolute_percentage_error": lambda prediction, target: F.avg(F.abs(F.try_divide(prediction - target, target))),
+    "mean_absolute_percentage_error": lambda prediction, target: F.avg(
+        F.abs(F.try_divide(prediction - target, target))
+    ),
 }
 FARE_METRICS: Mapping[str, Metric] = {**REGRESSION_METRICS, "weighted_mean_squared_error": weighted_mean_squared_error}
 
@@ -95,7 +97,9 @@ def evaluate(
     return usable.groupBy(*by).agg(listed.alias("metrics")).select(*by, F.inline("metrics"))
 
 
-def class_report(rows: DataFrame, by: Sequence[str], prediction: str = "prediction", target: str = "target") -> DataFrame:
+def class_report(
+    rows: DataFrame, by: Sequence[str], prediction: str = "prediction", target: str = "target"
+) -> DataFrame:
     """Per group and ``class_label``: confusion counts, precision, recall and F1, with the group's accuracy."""
     confusion = rows.dropna(subset=[prediction, target]).groupBy(*by, target, prediction).count()
     roles = F.posexplode(F.array(target, prediction)).alias("role", "class_label")
@@ -106,7 +110,9 @@ def class_report(rows: DataFrame, by: Sequence[str], prediction: str = "predicti
 
     right, as_target = F.col("right"), F.col("role") == 0
     classes = cells.groupBy(*by, "class_label").agg(
-        total(right & as_target).alias("tp"), total(~right & ~as_target).alias("fp"), total(~right & as_target).alias("fn")
+        total(right & as_target).alias("tp"),
+        total(~right & ~as_target).alias("fp"),
+        total(~right & as_target).alias("fn"),
     )
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     group = Window.partitionBy(*by)

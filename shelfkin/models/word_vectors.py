@@ -36,7 +36,9 @@ class WordVectorModel(Model):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Also adds ``known_tokens``, the number of tokens behind each prediction."""
-        embedded = self.word_vectors.embed(rows.select(F.struct("*").alias("_input"), self.input_column), self.input_column)
+        embedded = self.word_vectors.embed(
+            rows.select(F.struct("*").alias("_input"), self.input_column), self.input_column
+        )
         return embedded.select("_input.*", "known_tokens", F.col("vector").alias("prediction"))
 
     def write(self, folder: Folder) -> dict[str, Any]:

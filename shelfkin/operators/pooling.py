@@ -72,7 +72,8 @@ class WordVectors:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id())).frame
         counts = numbered.select("_row", F.inline(tally(tokens))).withColumnRenamed("term", "word")
         known = balanced_join(counts, self.table, ["word"])
-        sums = _sum_vectors(known, ["_row"], self.dimension).select("_row", "known", "vector").toDF("_row", "_known", "_sum")
+        sums = _sum_vectors(known, ["_row"], self.dimension)
+        sums = sums.select("_row", F.col("known").alias("_known"), F.col("vector").alias("_sum"))
         found = fallback_word is not None and self.table.frame.where(F.col("word") == fallback_word).first()
         fallback = constant(found.vector if found else [0.0] * self.dimension)
         mean = divide("_sum", F.size(tokens) if count_unknown else "_known")
@@ -122,7 +123,8 @@ def _sum_vectors(rows: DataFrame, keys: Sequence[str], dimension: int) -> DataFr
     if width >= dimension:
         return rows.withColumn("_start", F.lit(0)).groupBy(*keys).agg(*totals)
 
-    slices = rows.withColumn("_start", F.explode(constant(range(0, dimension, width), "int"))).groupBy(*keys, "_start").agg(*totals)
+    starts = F.explode(constant(range(0, dimension, width), "int"))
+    slices = rows.withColumn("_start", starts).groupBy(*keys, "_start").agg(*totals)
     whole = F.slice(F.flatten(F.sort_array(F.collect_list(F.struct("_start", "vector")))["vector"]), 1, dimension)
     return slices.groupBy(*keys).agg(*(F.max(name).alias(name) for name in counts), whole.alias("vector"))
 

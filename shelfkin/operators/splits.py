@@ -1,4 +1,4 @@
-"""Random splits that depend only on the seed and the keys, never on row order, file layout or task retries."""
+"""Random splits and samples that depend only on the seed and the keys, not on row order or task retries."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.ordering import with_position
+from shelfkin.runtime import Sized
 
 
 def draw(key: Column | str, seed: int) -> Column:
@@ -28,6 +29,12 @@ def random_split(key: Column | str, chances: Mapping[str, float], seed: int) ->
     return F.coalesce(*earlier, F.lit(last))
 
 
+def random_rows(rows: Sized, key: str, count: int, seed: int) -> DataFrame:
+    """About ``count`` rows with distinct keys, and never more, in random order. Only those rows leave their tasks."""
+    value = draw(key, seed)
+    return rows.frame.where(value < 2 * count / max(rows.rows, 1)).orderBy(value).limit(count)
+
+
 def exact_holdout(rows: DataFrame, key: str, share: float, seed: int) -> DataFrame:
     """Hold out exactly ``ceil(share * n)`` of ``n`` rows with distinct keys.
 

@@ -26,7 +26,9 @@ def count_terms(raw_text: Column | str, stop_words: Iterable[str], ngram_range:
 
 def word_counts(rows: DataFrame, tokens: str, min_count: int = 1) -> DataFrame:
     """``(word, occurrences)`` for the tokens that occur at least ``min_count`` times, repeats included."""
-    counts = rows.select(F.explode_outer(tokens).alias("word")).groupBy("word").agg(F.count("word").alias("occurrences"))
+    counts = rows.select(F.explode_outer(tokens).alias("word")).groupBy("word").agg(
+        F.count("word").alias("occurrences")
+    )
     return counts.where(F.col("occurrences") >= max(min_count, 1))
 
 
@@ -35,7 +37,9 @@ def vocabulary(corpus: Sized, min_doc_freq: int = 1) -> DataFrame:
 
     The smoothed ``idf`` is ``ln((1 + texts) / (1 + doc_freq)) + 1``; texts without terms count as texts.
     """
-    counted = corpus.frame.select(F.explode("terms.term").alias("term")).groupBy("term").agg(F.count("*").alias("doc_freq"))
+    counted = corpus.frame.select(F.explode("terms.term").alias("term")).groupBy("term").agg(
+        F.count("*").alias("doc_freq")
+    )
     idf = F.ln((1.0 + corpus.rows) / (1 + F.col("doc_freq"))) + 1
     return counted.where(F.col("doc_freq") >= min_doc_freq).withColumn("idf", idf)
 

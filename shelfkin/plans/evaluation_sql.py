@@ -8,7 +8,8 @@ def _metrics(rows: str, prediction: str) -> str:
     """``(metric_name, metric_value)`` for one prediction column."""
     return f"""
     FROM (SELECT count(*)::DOUBLE AS example_count, avg(abs(e)) AS mean_absolute_error,
-                 avg(e * e) AS mean_squared_error, sqrt(avg(e * e)) AS root_mean_squared_error, max(abs(e)) AS max_error,
+                 avg(e * e) AS mean_squared_error, sqrt(avg(e * e)) AS root_mean_squared_error,
+                 max(abs(e)) AS max_error,
                  if(min(target) < max(target), 1 - sum(e * e) / sum((target - centre) ** 2), NULL) AS r2_score,
                  avg(abs(e / nullif(target, 0))) AS mean_absolute_percentage_error,
                  sum(w * e * e) / nullif(sum(w), 0) AS weighted_mean_squared_error
@@ -51,7 +52,8 @@ CLASSIFICATION_METRICS = """
            count(*) FILTER (target <> class_label AND prediction = class_label) AS fp,
            count(*) FILTER (target = class_label AND prediction <> class_label) AS fn,
            count(*) FILTER (target <> class_label AND prediction <> class_label) AS tn,
-           coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score, coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
+           coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score,
+           coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
            2 * tp / (2 * tp + fp + fn) AS f1_score, avg((target = prediction)::INT) AS accuracy
     FROM judged JOIN (SELECT DISTINCT model_name, unnest([target, prediction]) AS class_label FROM judged)
     USING (model_name) GROUP BY model_name, class_label"""
@@ -59,7 +61,8 @@ CLASSIFICATION_METRICS = """
 CLASSIFIER_SCORE_METRICS = """
     SELECT model_name, count(*) AS examples, sum(target)::BIGINT AS positives,
            avg(-ln(greatest(if(target = 1, score, 1 - score), 1e-15))) AS log_loss,
-           sum(target * (negatives_up_to - negatives_tied / 2)) / nullif(positives * (examples - positives), 0) AS roc_auc,
+           sum(target * (negatives_up_to - negatives_tied / 2))
+               / nullif(positives * (examples - positives), 0) AS roc_auc,
            avg(precision_from) FILTER (target = 1) AS average_precision
     FROM (SELECT *, sum(1 - target) OVER (PARTITION BY model_name ORDER BY score) AS negatives_up_to,
                  sum(1 - target) OVER (PARTITION BY model_name, score) AS negatives_tied,

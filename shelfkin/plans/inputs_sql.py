@@ -70,7 +70,7 @@ def text_vectors(source: str) -> str:
 def term_counts(source: str, longest: int = 1) -> str:
     """``(id, term, weight)`` with the counts of the n-grams of rows of ``(id, text)``."""
     runs = " || ".join(
-        f"list_transform(range(1, len(terms) + {2 - n}), lambda i: {" || ' ' || ".join(f'terms[i + {k}]' for k in range(n))})"
+        f"list_transform(range(1, len(terms) + {2 - n}), lambda i: array_to_string(terms[i : i + {n - 1}], ' '))"
         for n in range(1, longest + 1)
     )
     return rf"""

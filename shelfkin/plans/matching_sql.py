@@ -41,7 +41,8 @@ def _as_floats(source: str) -> str:
 
 _WHOLE_PAIRS = "FROM text_pairs WHERE left_text NOTNULL AND right_text NOTNULL"
 _PAIR_TEXTS = _one_corpus(
-    f"SELECT pair_id AS id, left_text AS text {_WHOLE_PAIRS}", f"SELECT pair_id AS id, right_text AS text {_WHOLE_PAIRS}"
+    f"SELECT pair_id AS id, left_text AS text {_WHOLE_PAIRS}",
+    f"SELECT pair_id AS id, right_text AS text {_WHOLE_PAIRS}",
 )
 _PAIR_SCORES = f"""
     WITH weights AS (
@@ -76,7 +77,9 @@ _LISTING_DISTANCES = f"""
     WITH items AS MATERIALIZED ({text_vectors(LISTINGS)})
     SELECT a.id AS query_id, b.id AS match_id, round(list_distance(a.vector, b.vector), 6) AS score
     FROM items a JOIN items b ON a.id <> b.id"""
-_FROZEN_WEIGHTS = tfidf(_one_corpus(SEARCHES, LISTINGS), fitted_on=f"batch_no = (SELECT min(batch_no) FROM ({LISTINGS}))")
+_FROZEN_WEIGHTS = tfidf(
+    _one_corpus(SEARCHES, LISTINGS), fitted_on=f"batch_no = (SELECT min(batch_no) FROM ({LISTINGS}))"
+)
 
 SIMILARITY_MATRIX = f"""
     SELECT query_id AS listing_id, match_id AS category_id, exact AS score

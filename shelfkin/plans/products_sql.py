@@ -14,7 +14,8 @@ _EARLIER = latest_descriptions("purchased_at < TIMESTAMPTZ '2022-01-01 00:00:00+
 _LATER = latest_descriptions("purchased_at >= TIMESTAMPTZ '2022-01-01 00:00:00+00'")
 _MERGED = f"""
     SELECT id, coalesce(later.text, earlier.text) AS text,
-           CASE WHEN later.text ISNULL THEN 'kept' WHEN earlier.text ISNULL THEN 'inserted' ELSE 'updated' END AS outcome
+           CASE WHEN later.text ISNULL THEN 'kept' WHEN earlier.text ISNULL THEN 'inserted'
+                ELSE 'updated' END AS outcome
     FROM ({_EARLIER}) earlier FULL JOIN ({_LATER}) later USING (id)"""
 
 PRODUCT_TOKEN_FEATURES = f"""

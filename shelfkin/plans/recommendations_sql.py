@@ -37,7 +37,8 @@ def _six_nearest(queries: str, key: str = "customer_id") -> str:
     pairs = f"""
     SELECT a.id AS query_id, b.id AS match_id, b.text, {cosine()} AS score
     FROM (FROM ({queries}) WHERE {norm("vector")} > 0) a, ({_KNOWN_PRODUCTS}) b"""
-    return f"SELECT query_id AS {key}, match_rank, match_id AS stock_code, text AS description, score FROM ({best(pairs, 6)})"
+    return f"""
+    SELECT query_id AS {key}, match_rank, match_id AS stock_code, text AS description, score FROM ({best(pairs, 6)})"""
 
 
 def _hit_rate(method: str, condition: str) -> str:

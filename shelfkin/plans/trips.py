@@ -82,7 +82,9 @@ def trip_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's weekday, hour and duration."""
-    return _trips(spark, data_dir).select("trip_id", *(value.alias(name) for name, value in trips.time_features().items()))
+    return _trips(spark, data_dir).select(
+        "trip_id", *(value.alias(name) for name, value in trips.time_features().items())
+    )
 
 
 def trip_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +122,7 @@ def predict_fares(spark: SparkSession, data_dir: str, run_time: Moment = RUN_TIM
     versions = ModelVersions(warehouse, "tariff")
     version = versions.register(PackagedModel(TARIFF))
     source = warehouse.link("taxi_trips", Inputs(spark, data_dir).path("taxi_trips"))
-    table = fares.predict_batch(warehouse, versions.location(version), source, "fares", version, run_time, "predicted_fare")
+    table = fares.predict_batch(
+        warehouse, versions.location(version), source, "fares", version, run_time, "predicted_fare"
+    )
     return table.read().select("trip_id", "predicted_fare", "prediction", "model_version", "inference_timestamp")

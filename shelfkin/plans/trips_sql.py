@@ -33,7 +33,8 @@ def dropoff_windows(trips: str) -> str:
     SELECT zip, ending AS tpep_dropoff_datetime, strftime(ending AT TIME ZONE 'UTC', '%Y-%m') AS yyyy_mm,
            count(*)::INT AS count_trips_window_30m_dropoff_zip,
            (isodow(ending AT TIME ZONE 'America/New_York') >= 6)::INT AS dropoff_is_weekend
-    FROM (SELECT dropoff_zip AS zip, {_floor("tpep_dropoff_datetime", 30)} + INTERVAL 30 MINUTES AS ending FROM ({trips}))
+    FROM (SELECT dropoff_zip AS zip, {_floor("tpep_dropoff_datetime", 30)} + INTERVAL 30 MINUTES AS ending
+          FROM ({trips}))
     WHERE zip NOTNULL AND ending NOTNULL GROUP BY zip, ending"""
 
 
@@ -42,7 +43,8 @@ PICKUP_FEATURES = _pickup_windows("FROM taxi_trips")
 DROPOFF_FEATURES = dropoff_windows("FROM taxi_trips")
 
 DROPOFF_FEATURES_DATE_RANGE = dropoff_windows(
-    f"FROM taxi_trips WHERE tpep_dropoff_datetime >= {_utc('2022-01-01')} AND tpep_dropoff_datetime < {_utc('2022-01-15')}"
+    f"""FROM taxi_trips
+    WHERE tpep_dropoff_datetime >= {_utc("2022-01-01")} AND tpep_dropoff_datetime < {_utc("2022-01-15")}"""
 )
 
 PICKUP_FEATURES_BACKFILL = f"""

@@ -27,8 +27,9 @@ from shelfkin.search.rules import MatchRule
 ship_with_tasks(__name__)
 
 MIN_STEP_QUERIES = 64
-# A dense block with at least this many rows is divided into cells, most of which a query can skip.
+# From these sizes on, it pays to divide a dense block into cells, most of which a query can skip.
 MIN_ROWS_FOR_CELLS = 8192
+MIN_QUERIES_FOR_CELLS = 2048
 
 Vectors = np.ndarray | pa.Array
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -62,6 +63,8 @@ class Block:
         if not len(self._ids):
             return
         floors = np.maximum(np.full(len(ids), -np.inf) if floors is None else floors, self._rule.floor)
+        if isinstance(self._scorer, _DenseScorer) and len(ids) >= MIN_QUERIES_FOR_CELLS:
+            self._scorer.divide()
         step = max(MIN_STEP_QUERIES, STEP_VALUES // self._scorer.width)
         for start in range(0, len(ids), step):
             part, found, unsifted = slice(start, start + step), [], 0
@@ -135,19 +138,25 @@ class _DenseScorer:
         squares = squares_of(corpus)
         self._largest_square = squares.max(initial=0)
         screen = corpus.astype(np.float32) if rule.is_similarity else np.c_[2 * corpus, -squares, -np.ones(len(corpus))]
-
-        self._centres, self._cells = None, [(np.arange(len(corpus)), screen)]
-        if len(corpus) >= MIN_ROWS_FOR_CELLS and rule.limit is not None:
-            count = math.isqrt(len(corpus))
-            drawn = np.random.default_rng(0).permutation(len(corpus))[: count * SAMPLE_ROWS_PER_CELL]
-            centres = fit_centres(corpus[drawn], count, rule)
-            cells, gaps = nearest_centres(corpus, centres, rule)
-            order = np.argsort(cells, kind="stable")
-            starts = run_starts(cells[order])
-            self._centres, self._radii = centres[cells[order[starts]]], np.maximum.reduceat(gaps[order], starts)
-            self._cells = [(members, screen[members]) for members in np.split(order, starts[1:])]
-        # Only some of a step's queries visit any one cell, so a step can be several times larger with cells.
-        self.width = max(len(members) for members, _ in self._cells) // (1 if self._centres is None else 8) or 1
+        self._cells = [(np.arange(len(corpus)), screen)]
+        self._centres = self._radii = None
+        self.width = len(corpus)
+
+    def divide(self) -> None:
+        """Replace the one cell that holds everything by many, unless that is done or not worth it."""
+        corpus, rule = self._corpus, self._rule
+        if self._centres is not None or len(corpus) < MIN_ROWS_FOR_CELLS or rule.limit is None:
+            return
+        count, screen = math.isqrt(len(corpus)), self._cells[0][1]
+        drawn = np.random.default_rng(0).permutation(len(corpus))[: count * SAMPLE_ROWS_PER_CELL]
+        centres = fit_centres(corpus[drawn], count, rule)
+        cells, gaps = nearest_centres(corpus, centres, rule)
+        order = np.argsort(cells, kind="stable")
+        starts = run_starts(cells[order])
+        self._centres, self._radii = centres[cells[order[starts]]], np.maximum.reduceat(gaps[order], starts)
+        self._cells = [(members, screen[members]) for members in np.split(order, starts[1:])]
+        # Only some of a step's queries visit any one cell, so a step can take several times as many.
+        self.width = np.bincount(cells).max() // 8 + 1
 
     def candidates(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[Candidates]:
         rule, dimension = self._rule, self._corpus.shape[1]

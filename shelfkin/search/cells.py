@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfkin.arrays import contiguous, run_starts, to_lists
 from shelfkin.functions.vectors import constant
 from shelfkin.operators.joins import balanced_join
+from shelfkin.operators.splits import random_rows
 from shelfkin.runtime import Sized, materialize, ship_with_tasks
 from shelfkin.search.blocks import Block, prepare
 from shelfkin.search.geometry import (
@@ -54,9 +55,8 @@ def _in_spatial_order(centres: np.ndarray) -> np.ndarray:
 def _fit_centres(corpus: Sized, rule: MatchRule) -> np.ndarray:
     most_rows = max(2, SAMPLE_BYTES * corpus.rows // corpus.bytes)
     count = min(math.isqrt(corpus.rows), most_rows // 2)
-    wanted = min(SAMPLE_ROWS_PER_CELL * count, most_rows)
-    drawn = corpus.frame.where(F.pmod(F.xxhash64("id"), F.lit(corpus.rows)) < wanted)
-    sample = prepare(drawn.orderBy(F.xxhash64("id")).limit(wanted).toArrow()["vector"], rule)
+    drawn = random_rows(corpus, "id", min(SAMPLE_ROWS_PER_CELL * count, most_rows), seed=1)
+    sample = prepare(drawn.toArrow()["vector"], rule)
     return _in_spatial_order(fit_centres(sample, count, rule))
 
 
@@ -91,6 +91,42 @@ def _tiles_of(visits: np.ndarray, layout: _Layout) -> pa.Array:
     return to_lists(tiles[distinct].astype(np.int32), np.bincount(rows[distinct], minlength=len(visits)))
 
 
+def _head_starts(layout: _Layout, probes: int | None) -> np.ndarray:
+    """How much nearer than its centre each cell is taken to come: its radius, unless only centres are compared."""
+    return layout.radii if probes is None else np.minimum(layout.radii, 0)
+
+
+def _route(queries: np.ndarray, floors: np.ndarray, layout: _Layout, rule: MatchRule, probes: int | None) -> pa.Array:
+    """How far each query has to look, and the tiles that hold cells within that reach."""
+    reach, tiles = reach_of(floors, rule), []
+    for part, gaps in gaps_to(queries, layout.centres, rule):
+        gaps -= _head_starts(layout, probes)
+        if probes is not None:
+            last = min(probes, len(layout.centres)) - 1
+            reach[part] = np.partition(gaps, last, axis=1)[:, last]
+        reach[part] = widened(reach[part], layout.centres, layout.radii)
+        tiles.append(_tiles_of(gaps <= reach[part, None], layout))
+    return pa.StructArray.from_arrays([reach, pa.concat_arrays(tiles)], ["reach", "tiles"])
+
+
+def _search_tile(
+    asked: pa.Table, held: pa.Table, layout: _Layout, rule: MatchRule, probes: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Search each cell of a tile for the queries that reach it."""
+    ids, queries = contiguous(asked["id"]), prepare(asked["vector"], rule)
+    floors, reach = asked["floor"].to_numpy(), asked["reach"].to_numpy()
+    held = held.sort_by("cell")
+    cells, starts, sizes = np.unique(held["cell"].to_numpy(), return_index=True, return_counts=True)
+    visits = np.empty((len(cells), len(ids)), bool)
+    for part, gaps in gaps_to(queries, layout.centres[cells], rule):
+        visits[:, part] = (gaps - _head_starts(layout, probes)[cells] <= reach[part, None]).T
+    for start, size, visitors in zip(starts, sizes, map(np.flatnonzero, visits)):
+        if len(visitors):
+            members = held.slice(start, size)
+            block = Block(members["id"], members["vector"], rule)
+            yield from block.search(ids.take(visitors), queries[visitors], floors[visitors])
+
+
 class Cells:
     """A non-empty corpus of ``(id, vector)``, divided into cells for one rule."""
 
@@ -101,7 +137,8 @@ class Cells:
 
         @F.arrow_udf("cell int, gap double")
         def place(vectors: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(nearest_centres(prepare(vectors, rule), shared.value, rule), ["cell", "gap"])
+            cells, gaps = nearest_centres(prepare(vectors, rule), shared.value, rule)
+            return pa.StructArray.from_arrays([cells, gaps], ["cell", "gap"])
 
         placed = corpus.spread().withColumn("place", place("vector")).select("id", "vector", "place.*")
         self._placed = materialize(placed).frame
@@ -140,43 +177,22 @@ class Cells:
     def _search(self, queries: DataFrame, probes: int | None) -> DataFrame:
         rule, shared, layout = self._rule, self._shared, self._layout
 
-        def margins(radii: np.ndarray) -> np.ndarray:
-            """How much nearer than its centre a cell is taken to come."""
-            return radii if probes is None else np.minimum(radii, 0)
-
         @F.arrow_udf("reach double, tiles array<int>")
         def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            cells = _Layout(*shared.value)
-            reach, tiles = reach_of(floors.to_numpy(), rule), []
-            for part, gaps in gaps_to(prepare(vectors, rule), cells.centres, rule):
-                gaps -= margins(cells.radii)
-                if probes is not None:
-                    last = min(probes, gaps.shape[1]) - 1
-                    reach[part] = np.partition(gaps, last, axis=1)[:, last]
-                reach[part] = widened(reach[part], cells.centres, cells.radii)
-                tiles.append(_tiles_of(gaps <= reach[part, None], cells))
-            return pa.StructArray.from_arrays([reach, pa.concat_arrays(tiles)], ["reach", "tiles"])
+            return _route(prepare(vectors, rule), floors.to_numpy(), _Layout(*shared.value), rule, probes)
 
         def search(asked: pa.Table, held: pa.Table) -> Iterator[pa.RecordBatch]:
-            cells = _Layout(*shared.value)
-            ids, vectors = contiguous(asked["id"]), prepare(asked["vector"], rule)
-            floors, reach = asked["floor"].to_numpy(), asked["reach"].to_numpy()
-            held = held.sort_by("cell")
-            present, starts, sizes = np.unique(held["cell"].to_numpy(), return_index=True, return_counts=True)
-            visits = np.empty((len(present), len(ids)), bool)
-            for part, gaps in gaps_to(vectors, cells.centres[present], rule):
-                visits[:, part] = (gaps - margins(cells.radii[present]) <= reach[part, None]).T
-            for start, size, visitors in zip(starts, sizes, map(np.flatnonzero, visits)):
-                rows = held.slice(start, size)
-                block = Block(rows["id"], rows["vector"], rule)
-                yield from block.search(ids.take(visitors), vectors[visitors], floors[visitors])
-
-        routed = materialize(queries.withColumn("route", route("vector", "floor")).select("id", "vector", "floor", "route.*"))
+            return _search_tile(asked, held, _Layout(*shared.value), rule, probes)
+
+        routes = queries.withColumn("route", route("vector", "floor"))
+        routed = materialize(routes.select("id", "vector", "floor", "route.*"))
         visits = routed.frame.withColumn("tile", F.explode(F.col("tiles").cast("array<bigint>"))).drop("tiles")
+        first_tile = constant(layout.first_tile.tolist(), "bigint")[F.col("cell")]
+        tile_count = constant(layout.tile_count.tolist(), "bigint")[F.col("cell")]
+        entries = self._placed.select("id", "vector", "cell", (first_tile + one_of(tile_count)).alias("tile"))
+
         # A popular tile gets several lanes of queries, each with its own copy of the tile.
         lanes = materialize(visits.groupBy("tile").agg(F.ceil(F.count("*") / rows_per_tile(routed)).alias("lanes")))
-        first_tile, tile_count = (constant(values.tolist(), "bigint")[F.col("cell")] for values in layout[2:])
-        entries = self._placed.select("id", "vector", "cell", (first_tile + one_of(tile_count)).alias("tile"))
         return search_tiles(
             balanced_join(visits, lanes, ["tile"]).withColumn("lane", one_of(F.col("lanes"))).drop("lanes"),
             balanced_join(entries, lanes, ["tile"]).withColumn("lane", each_of(F.col("lanes"))).drop("lanes"),

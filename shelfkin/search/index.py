@@ -55,8 +55,8 @@ class SearchIndex:
     ) -> None:
         """Add the rows with a non-null ``text``, in ``order``. Earlier entries never change.
 
-        ``method`` is needed for a new or cleared index, and ``metric`` then defaults to ``cosine``. Later they may be left
-        out, and are refused if they differ. ``properties`` are committed together with the entries.
+        ``method`` is needed for a new or cleared index, and ``metric`` then defaults to ``cosine``. Later they may
+        be left out, and are refused if they differ. ``properties`` are committed together with the entries.
         """
         current = self.table.snapshot()
         state = dict(current.properties) if current else {}
@@ -76,12 +76,14 @@ class SearchIndex:
             self._loaded[folder] = fitted
             state.update(metric=metric or state.get("metric", "cosine"), representation=folder)
 
-        entries = _as_stored(embedded, state["metric"]).withColumnRenamed("id", "text_index").withColumnRenamed("_id", "id")
-        entries = entries.select(*texts.columns, "text_index", "vector")
+        entries = _as_stored(embedded, state["metric"]).withColumnRenamed("id", "text_index")
+        entries = entries.withColumnRenamed("_id", "id").select(*texts.columns, "text_index", "vector")
         observed = Observation()
         sizes = (F.sum(row_bytes(entries.select(name))).alias(name) for name in entries.columns)
         staged = self.table.stage_segment(entries.observe(observed, *sizes), current)
-        state["bytes"] = {name: state.get("bytes", {}).get(name, 0) + (size or 0) for name, size in observed.get.items()}
+        state["bytes"] = {
+            name: state.get("bytes", {}).get(name, 0) + (size or 0) for name, size in observed.get.items()
+        }
         self.table.commit_partitions(staged, current, {**state, **(properties or {}), "size": start + numbered.rows})
 
     def clear(self) -> None:
@@ -148,4 +150,6 @@ class SearchIndex:
 def _as_stored(embedded: DataFrame, metric: str) -> DataFrame:
     if is_sparse(embedded.schema["vector"].dataType):
         return embedded
-    return embedded.withColumn("vector", (unit("vector") if metric == "cosine" else F.col("vector")).cast("array<float>"))
+    return embedded.withColumn(
+        "vector", (unit("vector") if metric == "cosine" else F.col("vector")).cast("array<float>")
+    )

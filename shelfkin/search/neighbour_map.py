@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfkin.arrays import flatten, positions_in
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.projection import project_2d
-from shelfkin.operators.splits import draw
+from shelfkin.operators.splits import draw, random_rows
 from shelfkin.runtime import TILE_ROWS, Sized, materialize, ship_with_tasks
 from shelfkin.search.neighbours import nearest_others
 from shelfkin.search.rules import MatchRule
@@ -58,14 +58,16 @@ def _starting_points(rows: Sized, seed: int) -> Sized:
 
 
 def _sweep(points: Sized, links: DataFrame, strips: int, axis: str, rates: np.ndarray, seed: int) -> DataFrame:
-    sampled = points.frame.orderBy(draw("id", seed)).limit(LANDMARKS).toArrow()
+    sampled = random_rows(points, "id", LANDMARKS, seed).toArrow()
     landmarks, total = points.frame.sparkSession.sparkContext.broadcast(sampled), points.rows
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
             strip = pa.concat_batches(held).sort_by("id")
             moved = _relax(strip, landmarks.value, total, rates, np.random.default_rng(seed))
-            yield pa.record_batch([strip["id"], moved.real.astype(float), moved.imag.astype(float)], names=["id", "x", "y"])
+            yield pa.record_batch(
+                [strip["id"], moved.real.astype(float), moved.imag.astype(float)], names=["id", "x", "y"]
+            )
 
     targets = balanced_join(links, points.select(F.col("id").alias("match_id"), "x", "y"), ["match_id"])
     pulls = F.sort_array(F.collect_list(F.struct("match_rank", "match_id", "x", "y"))).alias("pulls")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.functions.vectors import is_sparse
 from shelfkin.operators.ordering import first_per_group
+from shelfkin.operators.splits import random_rows
 from shelfkin.runtime import Sized, frame_of, materialize
 from shelfkin.search import rare_terms
 from shelfkin.search.cells import Cells
@@ -82,7 +83,7 @@ def nearest_approximately(
     if not corpus.rows:
         return nearest(queries, corpus, rule)
     cells = Cells(corpus, rule)
-    sample = materialize(queries.frame.orderBy(F.xxhash64(F.lit("tuning"), "id")).limit(TUNING_QUERIES)).frame
+    sample = materialize(random_rows(queries, "id", TUNING_QUERIES, seed=2)).frame
     probes = cells.probes_for(sample, rank(search_few_queries(sample, corpus.frame, rule), rule), recall)
     return rank(cells.search_nearest_cells(queries.spread(), probes), rule)
 
@@ -139,4 +140,6 @@ def _search_cells(queries: Sized, cells: Cells, rule: MatchRule) -> DataFrame:
         return cells.search_within_reach(queries.spread().withColumn("floor", floor))
     last_kept = rank(cells.search_nearest_cells(queries.spread(), 1), rule).where(F.col("match_rank") == rule.limit)
     floors = last_kept.select(F.col("query_id").alias("id"), (F.col("score") * rule.sign).alias("floor"))
-    return cells.search_within_reach(queries.frame.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", floor)))
+    return cells.search_within_reach(
+        queries.frame.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", floor))
+    )

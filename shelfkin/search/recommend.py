@@ -51,7 +51,9 @@ def refresh_similar_items(
 
     searched_again = nearest(balanced_join(items.spread(), stale, ["id"], "left_semi"), items, rule)
     challengers = nearest(
-        balanced_join(items.spread(), stale, ["id"], "left_anti"), balanced_join(items, changed, ["id"], "left_semi"), rule
+        balanced_join(items.spread(), stale, ["id"], "left_anti"), balanced_join(
+            items, changed, ["id"], "left_semi"
+        ), rule
     )
     kept = balanced_join(old_matches, stale.select(F.col("id").alias("query_id")), ["query_id"], "left_anti")
     return searched_again.unionByName(rank(kept.unionByName(challengers), rule))
@@ -97,7 +99,9 @@ def recommend(
     return nearest(materialize(queries).where(is_nonzero("vector")), known, rule)
 
 
-def hit_rates(bought: DataFrame, known: Sized, rule: MatchRule = RECOMMENDATIONS, recent: int = RECENT_PURCHASES) -> DataFrame:
+def hit_rates(
+    bought: DataFrame, known: Sized, rule: MatchRule = RECOMMENDATIONS, recent: int = RECENT_PURCHASES
+) -> DataFrame:
     """How often a customer's held-out last purchase is among the recommendations made from the earlier ones.
 
     One row each for the ``method`` ``history``, which uses all earlier purchases, and ``recent``, which uses the
@@ -108,7 +112,9 @@ def hit_rates(bought: DataFrame, known: Sized, rule: MatchRule = RECOMMENDATIONS
     purchase = ["customer_id", "stock_code"]
     history = bought.select(purchase).exceptAll(held_out.frame.select(purchase))
     last_few = latest.frame.where(F.col("recency") > 1).select(purchase)
-    evidence = history.withColumn("method", F.lit("history")).unionByName(last_few.withColumn("method", F.lit("recent")))
+    evidence = history.withColumn("method", F.lit("history")).unionByName(
+        last_few.withColumn("method", F.lit("recent"))
+    )
 
     offered = recommend(evidence, known, rule, ["customer_id", "method"])
     offered = offered.select("query_id.*", F.col("match_id").alias("stock_code"))

@@ -8,7 +8,7 @@ from typing import TypeVar
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from shelfkin.runtime import ship_with_tasks
 
@@ -75,7 +75,8 @@ class MatchRule:
         return [F.desc("score") if self.is_similarity else F.asc("score"), F.asc("match_id")]
 
 
-def match_schema(queries: DataFrame, corpus: DataFrame) -> StructType:
+def match_schema(queries: DataFrame, corpus: DataFrame) -> T.StructType:
     """The schema of a search result."""
     query_id, match_id = (rows.schema["id"].dataType for rows in (queries, corpus))
-    return StructType().add("query_id", query_id).add("match_rank", "integer").add("match_id", match_id).add("score", "double")
+    types = {"query_id": query_id, "match_rank": T.IntegerType(), "match_id": match_id, "score": T.DoubleType()}
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])

@@ -35,7 +35,11 @@ def _embed_both(left: DataFrame, right: DataFrame, method: Representation) -> tu
 
 
 def text_matrix(
-    left: DataFrame, right: DataFrame | None, method: Representation, metric: str = "cosine", decimals: int | None = None
+    left: DataFrame,
+    right: DataFrame | None,
+    method: Representation,
+    metric: str = "cosine",
+    decimals: int | None = None,
 ) -> DataFrame:
     """``(query_id, match_id, score)`` for every pair of non-null texts; within ``left`` if there is no ``right``."""
     if right is None:
@@ -44,7 +48,9 @@ def text_matrix(
     return score_matrix(*_embed_both(left, right, method), metric, decimals)
 
 
-def top_matches(queries: DataFrame, corpus: DataFrame | None, method: Representation, rule: MatchRule = MatchRule()) -> DataFrame:
+def top_matches(
+    queries: DataFrame, corpus: DataFrame | None, method: Representation, rule: MatchRule = MatchRule()
+) -> DataFrame:
     """Each non-null query text's best matches in ``corpus``, or among the other queries if there is none."""
     if corpus is None:
         return nearest_others(method.fit_embed(_present(queries))[1], rule)

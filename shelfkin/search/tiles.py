@@ -25,7 +25,9 @@ TileSearch = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
 def _search_all(queries: pa.Table, corpus: pa.Table | pa.RecordBatch, rule: MatchRule) -> Iterator[pa.RecordBatch]:
-    return Block(corpus["id"], corpus["vector"], rule).search(contiguous(queries["id"]), prepare(queries["vector"], rule))
+    return Block(corpus["id"], corpus["vector"], rule).search(
+        contiguous(queries["id"]), prepare(queries["vector"], rule)
+    )
 
 
 def search_small_corpus(queries: DataFrame, corpus: DataFrame, rule: MatchRule) -> DataFrame:

@@ -91,7 +91,9 @@ class Table:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in snapshot.schema]
             return self.spark.range(0).select(nulls)
         reader = self.spark.read.schema(snapshot.schema).option("basePath", self._data.location)
-        return reader.parquet(*(self._data / folder for folder in snapshot.folders.values())).select(snapshot.schema.names)
+        return reader.parquet(
+            *(self._data / folder for folder in snapshot.folders.values())
+        ).select(snapshot.schema.names)
 
     def replace(
         self, rows: DataFrame, partition_column: str | None = None, properties: Mapping[str, Any] | None = None
@@ -207,7 +209,9 @@ class Table:
         else:
             known = {} if column else snapshot.folders
             sql(f"DROP TABLE IF EXISTS {self._identifier}")
-            sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {_quoted(self.location.rpartition('/')[0])}")
+            sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {_quoted(self.location.rpartition('/')[0])}"
+            )
             sql(
                 f"CREATE TABLE {self._identifier} ({snapshot.schema.toDDL()}) USING parquet "
                 + (f"PARTITIONED BY (`{column}`) " if column else "")

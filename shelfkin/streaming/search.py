@@ -42,7 +42,9 @@ def answer_arriving_queries(
 
     def answer(batch: Batch) -> None:
         # A repeated batch has to be read too, because reading it is what records its ids in the stream's state.
-        fresh = materialize(batch.rows.select(F.struct("query_id", "asked_at").alias("id"), F.col("query_text").alias("text")))
+        fresh = materialize(
+            batch.rows.select(F.struct("query_id", "asked_at").alias("id"), F.col("query_text").alias("text"))
+        )
         if not batch.is_in(table):
             matches = index.search(fresh.frame, limit, threshold, columns=["id"])
             table.append(matches.select("query_id.*", "match_rank", "id", "score"), batch.receipt)

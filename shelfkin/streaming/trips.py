@@ -61,7 +61,8 @@ def score_arriving_trips(
 def _daily_errors(scored: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The table keeps sums beside the means, so that a late trip can be added to its day."""
     error = F.col("predicted_fare") - F.col(LABEL)
-    parts = scored.select(calendar_date(PICKUP_TIME), F.lit(1), F.abs(error), error * error).toDF("pickup_date", *ERROR_SUMS)
+    day = calendar_date(PICKUP_TIME)
+    parts = scored.select(day, F.lit(1), F.abs(error), error * error).toDF("pickup_date", *ERROR_SUMS)
     if earlier is not None:
         parts = parts.union(earlier.select(parts.columns))
     days = parts.groupBy("pickup_date").agg(*(F.sum(name).alias(name) for name in ERROR_SUMS))

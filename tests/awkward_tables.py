@@ -104,7 +104,12 @@ UPLOADS = {
 
 def _word_vectors() -> list[tuple]:
     vectors = dict(zip(WORDS, np.random.default_rng(1).normal(size=(len(WORDS), 100))))
-    odd = {"void": 0 * vectors["red"], "twin": vectors["lamp"], "opposite": -vectors["blue"], "WHITE": vectors["cup"] / 3}
+    odd = {
+        "void": 0 * vectors["red"],
+        "twin": vectors["lamp"],
+        "opposite": -vectors["blue"],
+        "WHITE": vectors["cup"] / 3,
+    }
     unexportable = {"two words": vectors["tin"] * 1e-20, "line\nbreak": vectors["mug"] * 1e20}
     return [(word, vector.tolist()) for word, vector in (vectors | odd | unexportable).items()]
 
@@ -116,12 +121,31 @@ def _invoice_lines(draw: random.Random) -> list[tuple]:
         product = draw.randrange(len(codes))
         description = draw.choice(TEXTS) if draw.random() < 0.15 else TEXTS[product]
         customer = draw.choice(["big"] * 4 + ["a", "A", "b", "c", "d", "", None, f"once{line_id}"])
-        lines.append((line_id, draw.choice(["1", "C2", None, "3", "4"]), codes[product], description, "1", draw.choice(DATES), "", customer, "X"))
+        lines.append(
+            (
+                line_id,
+                draw.choice(["1", "C2", None, "3", "4"]),
+                codes[product],
+                description,
+                "1",
+                draw.choice(DATES),
+                "",
+                customer,
+                "X",
+            )
+        )
     return [*lines, (6000, *[None] * 8), (6001, "9", "unknown only", "zzz", "1", DATES[0], "1", "lost", "X")]
 
 
 def _trips(draw: random.Random) -> list[tuple]:
-    edges = ["2021-12-31 23:45", "2022-01-15 00:00", "2022-01-31 23:50", "2022-02-22 00:00", "2022-03-14 03:30", "2022-03-15 00:00"]
+    edges = [
+        "2021-12-31 23:45",
+        "2022-01-15 00:00",
+        "2022-01-31 23:50",
+        "2022-02-22 00:00",
+        "2022-03-14 03:30",
+        "2022-03-15 00:00",
+    ]
     trips = []
     for trip_id in range(150):
         edge = datetime.fromisoformat(draw.choice(edges)).replace(tzinfo=UTC)
@@ -143,16 +167,39 @@ def _rows() -> dict[str, list[tuple]]:
         for text in range(8)
         for position in (5, text % 3, 9)
     ]
-    errors = [(number, *(draw.choice([None, math.nan, math.inf, 0.0, -2.0, *range(1, 9)]) for _ in range(3))) for number in range(80)]
+    errors = [
+        (number, *(draw.choice([None, math.nan, math.inf, 0.0, -2.0, *range(1, 9)]) for _ in range(3)))
+        for number in range(80)
+    ]
     classes = [
-        (number, draw.choice("ab"), draw.choice([None, 0, 0, 1, 1, 2]), draw.choice([None, 0, 1, 5]), draw.choice([None, math.nan, 0.0, 0.25, 0.25, 0.6, 1.0, 1.5]))
+        (
+            number,
+            draw.choice("ab"),
+            draw.choice([None, 0, 0, 1, 1, 2]),
+            draw.choice([None, 0, 1, 5]),
+            draw.choice([None, math.nan, 0.0, 0.25, 0.25, 0.6, 1.0, 1.5]),
+        )
         for number in range(120)
     ]
-    vectors = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0], [-1.0, -2.0], *[[1.0, 2.0]] * 7]
+    vectors = [
+        None,
+        [],
+        [0.0, 0.0],
+        [1.0, None],
+        [math.nan, 1.0],
+        [math.inf, 1.0],
+        [1.0],
+        [-1.0, -2.0],
+        *[[1.0, 2.0]] * 7,
+    ]
     return {
         "invoice_lines": _invoice_lines(draw),
         "taxi_trips": _trips(draw),
-        "upload_lines": [(name, number, folder, line) for (folder, name), lines in UPLOADS.items() for number, line in enumerate(lines, 1)],
+        "upload_lines": [
+            (name, number, folder, line)
+            for (folder, name), lines in UPLOADS.items()
+            for number, line in enumerate(lines, 1)
+        ],
         "stop_words": [(word,) for word in ("the", "a", "a", None, "RED", "large ", " ", "it's", '"x, y"', "or")],
         "listings": [(100 - number, 2 + number % 3, text) for number, text in enumerate(TEXTS)] + [(200, 1, None)],
         "search_queries": [(number, asked if number % 5 else None, text) for number, text in enumerate(TEXTS)] * 2,
@@ -160,7 +207,12 @@ def _rows() -> dict[str, list[tuple]]:
         "text_pairs": [(number, draw.choice(TEXTS), text) for number, text in enumerate(TEXTS * 2)] + [(99, "", "!")],
         "token_states": states + states[:4],
         "regression_evals": errors + errors[:10],
-        "classifier_evals": [*classes, *classes[:10], (500, "no positives", 0, 0, 0.5), (501, "no rows", None, None, None)],
+        "classifier_evals": [
+            *classes,
+            *classes[:10],
+            (500, "no positives", 0, 0, 0.5),
+            (501, "no rows", None, None, None),
+        ],
         "embeddings": list(enumerate(vectors + numbers.normal(size=(12, 3)).tolist())),
         "documents": list(enumerate(TEXTS * 2)),
         "pages": list(enumerate([*TEXTS, "<script>a<b</script>&amp; <p\nclass=x>Text</p>"])),

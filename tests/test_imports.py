@@ -42,14 +42,23 @@ def test_invoice_lines_can_be_numbered_in_order_of_entry(warehouse, tmp_path):
 
 def test_stop_words_are_kept_as_written(warehouse, tmp_path):
     path = folder_with(tmp_path, {"words.csv": ["first", "", "  ", " It's ", "first", '"a,b']})
-    assert rows_of(imports.import_stop_words(warehouse, path, "words").read()) == [(" It's ",), ('"a,b',), ("first",), ("first",)]
+    assert rows_of(imports.import_stop_words(warehouse, path, "words").read()) == [
+        (" It's ",),
+        ('"a,b',),
+        ("first",),
+        ("first",),
+    ]
 
 
 def test_types_come_from_most_of_the_content(spark, tmp_path):
     lines = [",count,size,seen,note", "0,1,1,2022-01-01 00:00:00,x", "1,2,2.5,NA,y", "2,oops,NA,,3"]
     rows = read_dataset(spark, folder_with(tmp_path, {"a.csv": lines}))
     assert rows.schema.simpleString() == "struct<row_index:bigint,count:bigint,size:double,seen:timestamp,note:string>"
-    assert rows_of(rows) == [(0, 1, 1.0, instant("2022-01-01"), "x"), (1, 2, 2.5, None, "y"), (2, None, None, None, "3")]
+    assert rows_of(rows) == [
+        (0, 1, 1.0, instant("2022-01-01"), "x"),
+        (1, 2, 2.5, None, "y"),
+        (2, None, None, None, "3"),
+    ]
 
 
 def test_trips_get_their_declared_types_whatever_the_content(warehouse, tmp_path):
@@ -76,5 +85,8 @@ def test_a_conversion_replaces_the_one_before(spark, tmp_path):
     output = str(tmp_path / "converted")
     imports.convert_vectors(spark, folder_with(tmp_path, {"old.txt": ["a 1"]}, "first"), output)
     imports.convert_vectors(spark, folder_with(tmp_path, {"new.txt": ["红 1  2 ", "", "b"]}, "second"), output)
-    files = {path.name: path.read_text(encoding="utf-8") for path in Path(imports.converted_folder(spark, output)).glob("*.txt")}
+    files = {
+        path.name: path.read_text(encoding="utf-8")
+        for path in Path(imports.converted_folder(spark, output)).glob("*.txt")
+    }
     assert files == {"new.txt": "3 2\n红 1  2 \n\nb\n"}

@@ -80,7 +80,9 @@ def test_empty_tables_give_no_rows(spark, empty_dir, plan):
     assert plan(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize(("train", "task_rows"), [(train_skip_gram, 250_000), (train_skip_gram, 1500), (train_with_mllib, 250_000)])
+@pytest.mark.parametrize(
+    ("train", "task_rows"), [(train_skip_gram, 250_000), (train_skip_gram, 1500), (train_with_mllib, 250_000)]
+)
 def test_words_of_one_topic_become_neighbours(spark, train, task_rows):
     draw = random.Random(0)
     sentences = [[f"{topic}{draw.randrange(6)}" for _ in range(8)] for topic in draw.choices("abcde", k=1000)]
@@ -98,7 +100,9 @@ def test_training_does_not_depend_on_the_row_order(spark):
     draw = random.Random(1)
     frame = local_frame(spark, [(draw.choices("abcdefg", k=4),) for _ in range(300)], "tokens array<string>")
     with session_settings(spark, {TASK_ROWS.key: "2000"}):
-        first, second = (rows_of(train_skip_gram(rows, "tokens", SkipGram(passes=2))) for rows in (frame, frame.repartition(5)))
+        first, second = (
+            rows_of(train_skip_gram(rows, "tokens", SkipGram(passes=2))) for rows in (frame, frame.repartition(5))
+        )
     assert first == second
 
 
@@ -111,11 +115,15 @@ def test_description_words_that_occur_together_end_up_closer(spark, small_dir):
     centred = dict(zip(words, unit_rows(vectors - np.mean(vectors, axis=0))))
     together = {pair for tokens in sentences for pair in combinations(sorted(set(tokens) & set(words)), 2)}
     apart = set(combinations(words, 2)) - together
-    assert np.mean([centred[a] @ centred[b] for a, b in together]) > np.mean([centred[a] @ centred[b] for a, b in apart]) + 0.05
+    assert np.mean([centred[a] @ centred[b] for a, b in together]) > np.mean(
+        [centred[a] @ centred[b] for a, b in apart]
+    ) + 0.05
 
 
 def test_the_daily_run_lists_what_its_own_vectors_imply(spark, small_dir):
-    codes, tokens, known, vectors, similar, scores, versions = zip(*rows_of(products.daily_recommendation_run(spark, small_dir)))
+    codes, tokens, known, vectors, similar, scores, versions = zip(
+        *rows_of(products.daily_recommendation_run(spark, small_dir))
+    )
     vocabulary = frequent(tokens)
     assert list(known) == [sum(token in vocabulary for token in some) for some in tokens] and set(versions) == {1}
     assert_pooled(tokens, vectors, vocabulary)
@@ -127,7 +135,9 @@ def test_the_daily_run_lists_what_its_own_vectors_imply(spark, small_dir):
 
 def test_the_plain_word_experiment(spark, small_dir):
     rows = products.word_token_experiment(spark, small_dir).collect()
-    sold = records("SELECT DISTINCT stock_code, description FROM invoice_lines WHERE stock_code || description NOTNULL", small_dir)
+    sold = records(
+        "SELECT DISTINCT stock_code, description FROM invoice_lines WHERE stock_code || description NOTNULL", small_dir
+    )
     assert sorted(row.stock_code for row in rows) == sorted({row["stock_code"] for row in sold})
     assert {(row.stock_code, row.description) for row in rows} <= {tuple(row.values()) for row in sold}
     sums = [np.round(np.multiply(row.embedding, len(row.text_sw_removed)), 9).tolist() for row in rows]
@@ -149,7 +159,12 @@ def test_products_bought_in_a_row_end_up_closer(spark, small_dir):
     assert_usable(np.array(vectors))
 
     cosines, place = unit_rows(np.array(vectors)) @ unit_rows(np.array(vectors)).T, dict(zip(codes, range(len(codes))))
-    in_a_row = [cosines[place[a], place[b]] for history in bought for a, b in pairwise(history) if a != b and {a, b} <= place.keys()]
+    in_a_row = [
+        cosines[place[a], place[b]]
+        for history in bought
+        for a, b in pairwise(history)
+        if a != b and {a, b} <= place.keys()
+    ]
     assert np.mean(in_a_row) > np.average(cosines, weights=np.outer(counts, counts) * (1 - np.eye(len(codes)))) + 0.05
 
 
@@ -163,7 +178,9 @@ def test_products_listed_as_bought_together_share_invoices(spark, small_dir):
     anchors, listed = [row.anchor_code for row in rows], [row.stock_code for row in rows]
     assert set(Counter(anchors).values()) == {6}
     shuffled = random.Random(0).sample(listed, len(listed))
-    assert sum(together[pair] for pair in zip(anchors, listed)) > 2 * sum(together[pair] for pair in zip(anchors, shuffled))
+    assert sum(together[pair] for pair in zip(anchors, listed)) > 2 * sum(
+        together[pair] for pair in zip(anchors, shuffled)
+    )
 
 
 def test_words_that_occur_together_are_closer_on_the_map(spark, small_dir):
@@ -171,7 +188,9 @@ def test_words_that_occur_together_are_closer_on_the_map(spark, small_dir):
     places = {row.word: complex(row.x, row.y) for row in products.description_word_map(spark, small_dir).collect()}
     assert places.keys() == frequent(sentences).keys()
     together = [pair for tokens in sentences for pair in combinations(places.keys() & tokens, 2)]
-    near, anywhere = (np.mean([abs(places[a] - places[b]) for a, b in pairs]) for pairs in (together, combinations(places, 2)))
+    near, anywhere = (
+        np.mean([abs(places[a] - places[b]) for a, b in pairs]) for pairs in (together, combinations(places, 2))
+    )
     assert near < 0.9 * anywhere
 
 
@@ -200,7 +219,10 @@ def test_held_out_customers_are_offered_what_they_like(spark, small_dir):
 @pytest.mark.parametrize(
     ("plan", "exact"),
     [
-        (recommendations.similar_products_approx, f"SELECT stock_code, score FROM ({products_sql.SIMILAR_PRODUCTS}) WHERE score > 0"),
+        (
+            recommendations.similar_products_approx,
+            f"SELECT stock_code, score FROM ({products_sql.SIMILAR_PRODUCTS}) WHERE score > 0",
+        ),
         (matching.index_search_approx, f"SELECT query_id, score FROM ({matching_sql.INDEX_SEARCH_COSINE})"),
     ],
     ids=["products", "index"],
@@ -224,9 +246,13 @@ def test_copies_of_a_trip_share_a_split(spark, small_dir):
     assert len({(row[0], row[3]) for row in rows}) == len({row[0] for row in rows}) < len(rows)
 
 
-@pytest.mark.parametrize("plan", [trips.train_fare_model, trips.train_fare_model_with_lookups], ids=["linear", "boosted"])
+@pytest.mark.parametrize(
+    "plan", [trips.train_fare_model, trips.train_fare_model_with_lookups], ids=["linear", "boosted"]
+)
 def test_fare_models_beat_the_mean_on_unseen_trips(spark, small_dir, plan):
     _, splits, fares, predictions = map(np.array, zip(*rows_of(plan(spark, small_dir))))
     assert len(fares) == len(run_sql(trips_sql.VALID_TRIPS, small_dir))
     unseen = splits == "test"
-    assert np.linalg.norm((predictions - fares)[unseen]) < 0.8 * np.linalg.norm(fares[unseen] - fares[splits == "train"].mean())
+    assert np.linalg.norm((predictions - fares)[unseen]) < 0.8 * np.linalg.norm(
+        fares[unseen] - fares[splits == "train"].mean()
+    )

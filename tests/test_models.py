@@ -47,7 +47,9 @@ def test_the_linear_model_is_the_ridge_solution(trips):
     rows = model.predict(model.encoder.encode(valid)).select("features", "fare_amount", "prediction").collect()
     features, fare, predicted = (np.array(column) for column in zip(*rows))
     centred = features - features.mean(axis=0)
-    weights = np.linalg.solve(centred.T @ centred / len(fare) + 0.05 * np.eye(centred.shape[1]), centred.T @ fare / len(fare))
+    weights = np.linalg.solve(
+        centred.T @ centred / len(fare) + 0.05 * np.eye(centred.shape[1]), centred.T @ fare / len(fare)
+    )
     assert list(model.weights.values()) == pytest.approx(weights, abs=1e-7)
     assert predicted == pytest.approx(centred @ weights + fare.mean(), abs=1e-6)
 
@@ -55,7 +57,8 @@ def test_the_linear_model_is_the_ridge_solution(trips):
 def test_an_unseen_hour_fails_encoding_and_gets_no_prediction(trips):
     valid, at_noon = valid_trips(trips), hour(PICKUP_TIME) == 12
     model = LinearFareModel.fit(valid.where(~at_noon))
-    assert rows_of(model.predict(valid).select(at_noon, F.isnull("prediction")).distinct()) == [(False, False), (True, True)]
+    missing = model.predict(valid).select(at_noon, F.isnull("prediction")).distinct()
+    assert rows_of(missing) == [(False, False), (True, True)]
     with pytest.raises(Exception, match="Unseen pickup_hour: 12"):
         model.encoder.encode(valid).collect()
 
@@ -66,12 +69,16 @@ def test_a_constant_input_is_encoded_as_zero(trips):
 
 
 def test_only_the_train_split_shapes_the_fare_model(warehouse, trips):
-    tampered = split_trips(trips).withColumn("fare_amount", F.expr("if(split = 'train', fare_amount, 999)")).drop("split")
+    tampered = split_trips(trips).withColumn(
+        "fare_amount", F.expr("if(split = 'train', fare_amount, 999)")
+    ).drop("split")
     first, second = (fares.train_fare_model(warehouse, rows, "linear").version for rows in (trips, tampered))
     versions = ModelVersions(warehouse, "linear")
     assert versions.load(first).model.weights == pytest.approx(versions.load(second).model.weights)
     recorded = versions.latest_note(first, "metrics")
-    assert {split: set(values) for split, values in recorded.items()} == dict.fromkeys(["validation", "test"], set(metrics.FARE_METRICS))
+    assert {split: set(values) for split, values in recorded.items()} == dict.fromkeys(
+        ["validation", "test"], set(metrics.FARE_METRICS)
+    )
 
 
 def test_a_python_model_sees_whole_rows_and_its_input_is_kept(spark, warehouse, logged, tmp_path):
@@ -87,7 +94,9 @@ def test_deploying_archives_the_earlier_version_of_that_stage_only(versions):
     versions.deploy(third, "dev")
     versions.deploy(2, "prod")
     assert versions.stages() == {1: "Archived", 2: "Production", 3: "Staging"}
-    assert versions.load(versions.deployed("staging")) == PackagedModel(TariffModel(1, 2, 3), {"source": "tariff sheet"}, [])
+    assert versions.load(versions.deployed("staging")) == PackagedModel(
+        TariffModel(1, 2, 3), {"source": "tariff sheet"}, []
+    )
     with pytest.raises(LookupError):
         versions.deploy(4, "prod")
     with pytest.raises(ValueError, match="environment"):
@@ -108,7 +117,9 @@ def test_callers_can_add_metrics(logged):
 
 
 def test_the_area_under_the_curve_equals_mllibs(spark, either_size):
-    rows = spark.range(600).selectExpr("'m' AS model", "int(hash(id) % 300 + id > 300) AS target", "floor(id / 3) / 200D AS score")
+    rows = spark.range(600).selectExpr(
+        "'m' AS model", "int(hash(id) % 300 + id > 300) AS target", "floor(id / 3) / 200D AS score"
+    )
     expected = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="target", numBins=0).evaluate(rows)
     assert metrics.score_report(rows, ["model"]).first().roc_auc == pytest.approx(expected)
 
@@ -145,13 +156,18 @@ def test_a_failed_rule_blocks_the_release_only_when_enabled(warehouse, trips):
 
 def test_the_release_query_measures_the_gain_over_the_tariff(spark, warehouse, trips, tiny_dir):
     unseen = fares.train_fare_model(warehouse, trips, "linear").predictions.where("split = 'validation'").dropna()
-    new, old = (rows.selectExpr("sqrt(avg(pow(prediction - fare_amount, 2)))").first()[0] for rows in (unseen, TARIFF.predict(unseen)))
+    new, old = (
+        rows.selectExpr("sqrt(avg(pow(prediction - fare_amount, 2)))").first()[0]
+        for rows in (unseen, TARIFF.predict(unseen))
+    )
     gain = fare_model_release(spark, tiny_dir).where("rule_name = 'rmse_gain'").first()
     assert (gain.observed, gain.deployed) == (pytest.approx(old - new), True)
 
 
 def test_classifiers_can_be_validated_too(spark, versions):
     rows = local_frame(spark, [(1, 1), (1, 0), (0, 0), (0, 0), (None, 1)], "target int, prediction int")
-    rules = [Rule(name, name, 0.6, higher_is_better=True) for name in ("accuracy_score", "precision_score", "recall_score")]
+    rules = [
+        Rule(name, name, 0.6, higher_is_better=True) for name in ("accuracy_score", "precision_score", "recall_score")
+    ]
     outcome = validate_model(versions, 2, rows, rules, "dry_run", metrics=metrics.CLASSIFIER_METRICS)
     assert [(result.observed, result.passed) for result in outcome.results] == [(0.75, True), (1, True), (0.5, False)]

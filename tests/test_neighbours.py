@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from shelfkin.arrays import to_vectors, unit_rows
@@ -33,7 +34,8 @@ def rule_name(rule):
 
 def clustered(count, dimension=8, seed=0):
     random = np.random.default_rng(seed)
-    return 2 * random.normal(size=(12, dimension))[random.integers(12, size=count)] + random.normal(size=(count, dimension)) / 2
+    centres = 2 * random.normal(size=(12, dimension))
+    return centres[random.integers(12, size=count)] + random.normal(size=(count, dimension)) / 2
 
 
 def with_oddities(points):
@@ -55,14 +57,20 @@ def dense(spark, points):
 
 def sparse(spark, points):
     vectors = [[(f"t{term}", row[term]) for term in np.flatnonzero(row)[::-1]] for row in points]
-    return local_frame(spark, enumerate(vectors), "id bigint, vector array<struct<term:string,weight:double>>").repartition(3)
+    return local_frame(
+        spark, enumerate(vectors), "id bigint, vector array<struct<term:string,weight:double>>"
+    ).repartition(3)
 
 
 def brute_force(queries, corpus, rule):
     expected, directions = [], unit_rows(corpus)
     for number, query in enumerate(queries):
         squares = np.square(corpus - query).sum(axis=1)
-        exact = {"cosine": directions @ unit_rows(query[None])[0], "euclidean": np.sqrt(squares), "squared_euclidean": squares}
+        exact = {
+            "cosine": directions @ unit_rows(query[None])[0],
+            "euclidean": np.sqrt(squares),
+            "squared_euclidean": squares,
+        }
         scores = np.round(exact[rule.metric], 6)
         order = np.argsort(-rule.sign * scores, kind="stable")
         order = order[rule.accepts(scores[order]) & ((order != number) | (not rule.exclude_self))][: rule.limit]
@@ -79,14 +87,16 @@ def test_dense_search(spark, either_size, rule):
 @pytest.mark.parametrize("rule", [*RULES, MatchRule(), MatchRule(limit=None, threshold=1)], ids=rule_name)
 def test_sparse_search(spark, either_size, rule):
     points = word_counts(120)
-    assert rows_of(nearest(sparse(spark, points[:90]), sparse(spark, points), rule)) == brute_force(points[:90], points, rule)
+    found = nearest(sparse(spark, points[:90]), sparse(spark, points), rule)
+    assert rows_of(found) == brute_force(points[:90], points, rule)
 
 
 @pytest.mark.parametrize("rule", RULES, ids=rule_name)
 def test_few_queries_against_a_large_corpus(spark, rule):
     points = with_oddities(clustered(240))
     with session_settings(spark, {BROADCAST_BYTES.key: "2000"}):
-        assert rows_of(nearest(dense(spark, points[:15]), dense(spark, points), rule)) == brute_force(points[:15], points, rule)
+        found = nearest(dense(spark, points[:15]), dense(spark, points), rule)
+        assert rows_of(found) == brute_force(points[:15], points, rule)
 
 
 @pytest.mark.parametrize("rule", RULES, ids=rule_name)
@@ -95,8 +105,10 @@ def test_a_block_large_enough_for_cells(rule, scale, offset):
     points = clustered(blocks.MIN_ROWS_FOR_CELLS) * scale + offset
     points[:30] = with_oddities(points[:30])
     ids, vectors = pa.array(range(len(points))), to_vectors(points)
-    found = blocks.Block(ids, vectors, rule).search(ids[:60], blocks.prepare(vectors[:60], rule))
-    assert [tuple(row.values()) for batch in found for row in batch.to_pylist()] == brute_force(points[:60], points, rule)
+    asked = slice(blocks.MIN_QUERIES_FOR_CELLS if rule.limit else 60)
+    found = blocks.Block(ids, vectors, rule).search(ids[asked], blocks.prepare(vectors[asked], rule))
+    rows = pa.Table.from_batches(found).filter(pc.field("query_id") < 60).to_pylist()
+    assert [tuple(row.values()) for row in rows] == brute_force(points[:60], points, rule)
 
 
 @pytest.mark.parametrize("frame", [dense, sparse])
@@ -119,7 +131,9 @@ def test_approximate_search_tunes_itself_even_without_clusters(spark):
     exact = {(query, match) for query, _, match, _ in brute_force(points, points, SIMILAR_ITEMS)}
     assert 0.93 < len(exact & {(query, match) for query, _, match, _ in found}) / len(exact) < 1
     directions = unit_rows(points)
-    assert all(math.isclose(score, directions[query] @ directions[match], abs_tol=1e-6) for query, _, match, score in found)
+    assert all(
+        math.isclose(score, directions[query] @ directions[match], abs_tol=1e-6) for query, _, match, score in found
+    )
 
 
 def test_refreshing_equals_recomputing(spark):

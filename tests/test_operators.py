@@ -69,7 +69,9 @@ def test_positions_have_no_gaps_across_partitions(spark):
     with session_settings(spark, UNMERGED_TASKS):
         numbered = with_position(skewed(spark, 500, "a"), [F.desc("key"), "a"], "place", start=7).frame
     assert largest_share(numbered) < 0.3
-    assert_same_rows(numbered, numbered.withColumn("place", F.row_number().over(Window.orderBy(F.desc("key"), "a")) + 6))
+    assert_same_rows(
+        numbered, numbered.withColumn("place", F.row_number().over(Window.orderBy(F.desc("key"), "a")) + 6)
+    )
 
 
 def test_running_totals_equal_a_plain_window(spark, either_size):
@@ -99,7 +101,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 )
 def test_word_vector_pooling(spark, either_size, options, expected):
     table = local_frame(spark, [("red", [1, 0]), ("mug", [0, 1]), ("unk", [9, 9])], "word string, vector array<float>")
-    texts = local_frame(spark, enumerate([["red", "mug", "zzz", "red"], ["zzz"], [], None]), "id int, tokens array<string>")
+    texts = local_frame(
+        spark, enumerate([["red", "mug", "zzz", "red"], ["zzz"], [], None]), "id int, tokens array<string>"
+    )
     pooled = WordVectors(table).embed(texts, "tokens", **options).drop("tokens")
     assert rows_of(pooled) == list(zip(range(4), [3, 0, 0, 0], expected))
 
@@ -116,19 +120,27 @@ def test_mean_item_vectors(spark, either_size, dimension):
 
 def test_tfidf_of_a_worked_example(spark):
     texts = ["first document.", "second second document.", "third one", "first document?"]
-    corpus = local_frame(spark, enumerate(texts), "id int, text string").select("id", count_terms("text", []).alias("terms"))
+    corpus = local_frame(spark, enumerate(texts), "id int, text string").select(
+        "id", count_terms("text", []).alias("terms")
+    )
     weights = [weight for _, _, weight in rows_of(tfidf_matrix(corpus, "id"))]
-    assert weights == pytest.approx([0.629228, 0.777221, 0.304035, 0.952661, 0.707107, 0.707107, 0.629228, 0.777221], abs=1e-6)
+    assert weights == pytest.approx(
+        [0.629228, 0.777221, 0.304035, 0.952661, 0.707107, 0.707107, 0.629228, 0.777221], abs=1e-6
+    )
 
 
 @pytest.mark.parametrize("limit", [0, 200])
 def test_term_weights_do_not_depend_on_how_much_vocabulary_is_broadcast(spark, limit):
     draw = random.Random(3)
     texts = ["", *(" ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(12)) for _ in range(60))]
-    corpus = materialize(local_frame(spark, enumerate(texts), "id int, text string").withColumn("terms", count_terms("text", [])))
+    corpus = materialize(
+        local_frame(spark, enumerate(texts), "id int, text string").withColumn("terms", count_terms("text", []))
+    )
 
     def weights():
-        return tfidf_matrix(corpus.frame, "id", 2), weighted_vectors(corpus.frame, "id", materialize(vocabulary(corpus, 2)))
+        return tfidf_matrix(corpus.frame, "id", 2), weighted_vectors(
+            corpus.frame, "id", materialize(vocabulary(corpus, 2))
+        )
 
     expected = weights()
     with session_settings(spark, {BROADCAST_BYTES.key: str(limit)}):
@@ -154,8 +166,11 @@ def test_holdout_is_exact_and_independent_of_layout(spark, count, share, size):
 
 def test_random_split_follows_its_chances_and_seed(spark):
     chances = {"a": 0.75, "b": 0.125, "c": 0.125}
-    rows = rows_of(spark.range(10_000).select(*(random_split("id", chances, seed).alias(f"s{seed}") for seed in (1, 2))))
-    assert {name: count / len(rows) for name, count in Counter(row[0] for row in rows).items()} == pytest.approx(chances, abs=0.02)
+    rows = rows_of(
+        spark.range(10_000).select(*(random_split("id", chances, seed).alias(f"s{seed}") for seed in (1, 2)))
+    )
+    shares = {name: count / len(rows) for name, count in Counter(row[0] for row in rows).items()}
+    assert shares == pytest.approx(chances, abs=0.02)
     assert sum(first != second for first, second in rows) > 3000
     with pytest.raises(ValueError, match="add up"):
         random_split("id", {"a": 0.5}, 1)
@@ -165,4 +180,5 @@ def test_profiles(spark):
     rows = local_frame(spark, [("", float("nan")), (None, 1.0), ("a", None), ("A", 1.0)], "text string, number double")
     assert rows_of(null_profile(rows)) == [("number", 2), ("text", 1)]
     assert rows_of(distinct_estimates(rows.union(rows), ["text"])) == [("text", 8, 3)]
-    assert distinct_estimates(spark.range(200_000), ["id"]).first().distinct_estimate == pytest.approx(200_000, rel=0.05)
+    many = distinct_estimates(spark.range(200_000), ["id"]).first()
+    assert many.distinct_estimate == pytest.approx(200_000, rel=0.05)

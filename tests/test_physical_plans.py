@@ -19,7 +19,13 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [text.clean_text, text.preprocess_text, text.regex_word_tokens, trips.trip_feature_vectors, trips.trip_splits]
+    "query", [
+        text.clean_text,
+        text.preprocess_text,
+        text.regex_word_tokens,
+        trips.trip_feature_vectors,
+        trips.trip_splits,
+    ]
 )
 def test_row_wise_queries_stay_in_the_jvm_and_group_nothing(spark, tiny_dir, plan_of, query):
     assert not re.search("Python|Arrow|hashpartitioning|SinglePartition", plan_of(query(spark, tiny_dir)))
@@ -32,17 +38,23 @@ def test_pooling_with_a_small_model_is_one_pass_without_a_join(spark, tiny_dir,
 
 def test_a_date_range_and_the_column_choice_reach_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(trips.dropoff_features_date_range(spark, tiny_dir))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(tpep_dropoff_datetime.*LessThan\(tpep_dropoff_datetime", plan)
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(tpep_dropoff_datetime.*LessThan\(tpep_dropoff_datetime", plan
+    )
     assert "ReadSchema: struct<tpep_dropoff_datetime:timestamp,dropoff_zip:bigint>" in plan
 
 
 def test_a_month_filter_prunes_a_stored_time_series(spark, tiny_dir, plan_of):
-    assert re.search(r"PartitionFilters: .*2022-01", plan_of(trips.dropoff_features(spark, tiny_dir).where("yyyy_mm = '2022-01'")))
+    assert re.search(
+        r"PartitionFilters: .*2022-01", plan_of(trips.dropoff_features(spark, tiny_dir).where("yyyy_mm = '2022-01'"))
+    )
 
 
 def test_limits_apply_before_the_shuffle(spark, tiny_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(invoices.preview_invoices(spark, tiny_dir))
-    assert "row_number(), 10, Partial" in plan_of(most_recent(purchases(Inputs(spark, tiny_dir).table("invoice_lines")), 10))
+    assert "row_number(), 10, Partial" in plan_of(
+        most_recent(purchases(Inputs(spark, tiny_dir).table("invoice_lines")), 10)
+    )
 
 
 @pytest.mark.parametrize("query", [matching.similarity_matrix, matching.query_top_matches, text.bag_of_words])

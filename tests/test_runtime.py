@@ -19,8 +19,12 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_sizes_count_nested_and_missing_values(spark):
-    nested = F.struct(F.array(F.repeat(F.lit("é"), 500)).alias("texts"), F.create_map(F.lit(1), F.lit("x")).alias("map"))
-    rows = spark.range(10).select(F.when(F.col("id") < 5, nested).alias("nested"), F.array_repeat(F.lit(1.0), 100).alias("v"))
+    nested = F.struct(
+        F.array(F.repeat(F.lit("é"), 500)).alias("texts"), F.create_map(F.lit(1), F.lit("x")).alias("map")
+    )
+    rows = spark.range(10).select(
+        F.when(F.col("id") < 5, nested).alias("nested"), F.array_repeat(F.lit(1.0), 100).alias("v")
+    )
     stored = materialize(rows)
     assert (stored.rows, stored.bytes) == (10, measure(rows).bytes)
     assert 13_000 < stored.bytes < 14_000

@@ -154,7 +154,9 @@ def test_one_trip_is_in_four_pickup_windows_and_one_dropoff_window(spark):
     schema = f"{trips.PICKUP_TIME} timestamp, pickup_zip bigint, dropoff_zip bigint, fare_amount bigint"
     trip = local_frame(spark, [(instant("2022-01-10"), 7, 8, 100)], schema)
     ends = [instant(f"2022-01-10 {clock}") for clock in ("00:15", "00:30", "00:45", "01:00")]
-    assert rows_of(trips.pickup_features().over(trip, "2022-01-01", "2022-01-15")) == [(7, end, "2022-01", 100, 1) for end in ends]
+    assert rows_of(trips.pickup_features().over(trip, "2022-01-01", "2022-01-15")) == [
+        (7, end, "2022-01", 100, 1) for end in ends
+    ]
     assert rows_of(trips.dropoff_features(trips.PICKUP_TIME).over(trip)) == [(8, ends[1], "2022-01", 1, 1)]
 
 

@@ -21,7 +21,10 @@ MESSY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".
 
 
 def apply(spark, expression, values, kind="string"):
-    return [row[0] for row in local_frame(spark, [(value,) for value in values], f"value {kind}").select(expression).collect()]
+    return [
+        row[0]
+        for row in local_frame(spark, [(value,) for value in values], f"value {kind}").select(expression).collect()
+    ]
 
 
 @pytest.mark.parametrize(

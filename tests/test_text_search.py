@@ -17,18 +17,24 @@ def texts(spark, *values, first_id=0):
 
 def by_vectors(spark, dimension=2):
     padding = [0] * (dimension - 2)
-    table = local_frame(spark, [("red", [1, 0, *padding]), ("mug", [0, 2, *padding])], "word string, vector array<float>")
+    table = local_frame(
+        spark, [("red", [1, 0, *padding]), ("mug", [0, 2, *padding])], "word string, vector array<float>"
+    )
     return representation("word_vectors", word_vectors=WordVectors(table))
 
 
 def test_a_text_matches_its_twin_but_not_itself(spark):
-    found = top_matches(texts(spark, "first document.", "third one", None, "First document?"), None, representation("tfidf"))
+    found = top_matches(
+        texts(spark, "first document.", "third one", None, "First document?"), None, representation("tfidf")
+    )
     assert rows_of(found) == [(0, 1, 3, 1.0), (3, 1, 0, 1.0)]
 
 
 def test_two_corpora_may_have_different_kinds_of_id(spark):
     named = local_frame(spark, [("x", "red mug"), ("y", "mug red")], "id string, text string")
-    found = top_matches(texts(spark, "red mug"), named, representation("tfidf", ngram_range=(2, 2)), MatchRule(threshold=None))
+    found = top_matches(
+        texts(spark, "red mug"), named, representation("tfidf", ngram_range=(2, 2)), MatchRule(threshold=None)
+    )
     assert rows_of(found) == [(0, 1, "x", 1.0), (0, 2, "y", 0.0)]
 
 
@@ -40,7 +46,11 @@ def test_a_matrix_within_one_corpus_with_a_frequency_floor(spark):
 def test_two_lists_are_paired_by_position(spark):
     pairs = pair_up(texts(spark, "red", None, "red"), texts(spark, "mug", "mug", "red red"))
     assert rows_of(pair_scores(pairs, by_vectors(spark), "squared_euclidean")) == [(0, 5), (1, None), (2, 0)]
-    for right in (texts(spark, "a"), texts(spark, "a", "b", first_id=1), texts(spark, "a", "b").union(texts(spark, "a"))):
+    for right in (
+        texts(spark, "a"),
+        texts(spark, "a", "b", first_id=1),
+        texts(spark, "a", "b").union(texts(spark, "a")),
+    ):
         with pytest.raises(ValueError, match="same positions"):
             pair_up(texts(spark, "a", "b"), right)
 
@@ -79,7 +89,10 @@ def test_term_weights_are_frozen_at_the_first_build(spark, warehouse):
     SearchIndex(warehouse.table("texts")).append(texts(spark, "red mug", "cup"), representation("tfidf"))
     index = SearchIndex(warehouse.table("texts"))
     index.append(texts(spark, "new cup", "new", first_id=2))
-    assert rows_of(index.search(texts(spark, "cup", "new"), columns=["text"])) == [(0, 1, "cup", 1), (0, 2, "new cup", 1)]
+    assert rows_of(index.search(texts(spark, "cup", "new"), columns=["text"])) == [
+        (0, 1, "cup", 1),
+        (0, 2, "new cup", 1),
+    ]
 
 
 def test_another_metric_or_dimension_needs_a_cleared_index(spark, warehouse):

@@ -23,15 +23,31 @@ def any_zone(spark, request):
 
 
 def test_invoice_times_are_read_strictly(spark, any_zone):
-    good = {"12/1/10 8:26": (2010, 12, 1, 8, 26), "02/29/24 00:05": (2024, 2, 29, 0, 5), "1/1/99 23:59": (2099, 1, 1, 23, 59)}
-    bad = ["2/29/23 0:00", "13/1/21 0:00", "0/1/21 0:00", "1/1/21 24:00", "1/1/21 1:60", "1/1/2021 1:00", "1/1/21 1:00\n", "1/1/21", ""]
+    good = {
+        "12/1/10 8:26": (2010, 12, 1, 8, 26),
+        "02/29/24 00:05": (2024, 2, 29, 0, 5),
+        "1/1/99 23:59": (2099, 1, 1, 23, 59),
+    }
+    bad = [
+        "2/29/23 0:00",
+        "13/1/21 0:00",
+        "0/1/21 0:00",
+        "1/1/21 24:00",
+        "1/1/21 1:60",
+        "1/1/2021 1:00",
+        "1/1/21 1:00\n",
+        "1/1/21",
+        "",
+    ]
     parsed = values(spark, *(times.parse_invoice_time(F.lit(text)) for text in [*good, *bad]))
     assert list(parsed) == [datetime(*parts, tzinfo=UTC) for parts in good.values()] + [None] * len(bad)
 
 
 def test_calendar_parts_are_in_utc(spark, any_zone):
     monday_night = at("2022-01-31 23:50")
-    assert values(spark, times.month_id(monday_night), times.weekday(monday_night), times.hour(monday_night)) == ("2022-01", 0, 23)
+    assert values(
+        spark, times.month_id(monday_night), times.weekday(monday_night), times.hour(monday_night)
+    ) == ("2022-01", 0, 23)
 
 
 def test_weekends_observe_daylight_saving(spark, any_zone):
@@ -47,11 +63,20 @@ def test_durations_and_floors(spark):
 
 def test_ranges_are_half_open_and_bounds_optional(spark):
     noon = at("2022-01-01 12:00")
-    bounds = [(None, ""), ("2022-01-01 12:00", None), (None, "2022-01-01 12:00"), (date(2022, 1, 1), "2022-01-01T08:00-05:00")]
+    bounds = [
+        (None, ""),
+        ("2022-01-01 12:00", None),
+        (None, "2022-01-01 12:00"),
+        (date(2022, 1, 1), "2022-01-01T08:00-05:00"),
+    ]
     assert values(spark, *(times.in_range(noon, start, end) for start, end in bounds)) == (True, True, False, True)
 
 
 def test_zero_and_missing_vectors(spark):
     zero, other, missing = vectors.constant([0, 0]), vectors.constant([3, 4]), F.lit(None).cast("array<double>")
-    assert values(spark, vectors.cosine(zero, other), vectors.distance(zero, other), vectors.squared_distance(zero, other)) == (0, 5, 25)
-    assert values(spark, vectors.unit(zero), vectors.unit(other), vectors.cosine(missing, other)) == ([0, 0], [0.6, 0.8], None)
+    assert values(
+        spark, vectors.cosine(zero, other), vectors.distance(zero, other), vectors.squared_distance(zero, other)
+    ) == (0, 5, 25)
+    assert values(
+        spark, vectors.unit(zero), vectors.unit(other), vectors.cosine(missing, other)
+    ) == ([0, 0], [0.6, 0.8], None)
