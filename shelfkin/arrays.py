@@ -32,9 +32,9 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) ->
     return values.reshape(len(vectors), lengths[0] if lengths else 0)
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """Cut flat values into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:

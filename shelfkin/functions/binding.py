@@ -1,4 +1,4 @@
-"""Naming a value inside a column expression."""
+"""Controlling where a column expression is evaluated."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     An expression that is written inside an array lambda is otherwise evaluated again for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def pinned(value: Column | str) -> Column:
+    """The same value, as a column of its own that the optimiser will not merge into the expressions that read it.
+
+    Spark 4.1 fails on a Python function whose argument holds nested array lambdas, so such an argument is pinned.
+    """
+    return F.explode(F.array(value))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.arrays import to_vectors
-from shelfkin.runtime import ship_with_tasks
+from shelfkin.runtime import batch_function, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -48,7 +48,7 @@ class Encoder:
         """Add a pooled ``vector`` for a non-null text. The per-token states never leave the task."""
         files, max_tokens, first_only = self._files(rows.sparkSession), self.max_tokens, self.pooling == "first"
 
-        @F.arrow_udf("array<double>")
+        @batch_function("array<double>")
         def pooled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             network = _Network(*files.value, max_tokens)
             for texts in batches:

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.arrays import contiguous, flatten, positions_in, to_matrix, to_vectors
+from shelfkin.functions.binding import pinned
 from shelfkin.functions.text import tally
 from shelfkin.functions.vectors import constant, divide
 from shelfkin.operators.joins import balanced_join
-from shelfkin.runtime import Sized, materialize, measure, ship_with_tasks
+from shelfkin.runtime import Sized, batch_function, materialize, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNKNOWN_WORD = "unk"
 # Spark generates fast code only for aggregates of moderate width, so vectors are summed in slices up to this long.
 SLICE_WIDTH = 36
+STRETCH_TOKENS = 512
 
 
 class WordVectors:
@@ -60,12 +62,11 @@ class WordVectors:
             return self._embed_by_join(rows, tokens, fallback_word, count_unknown)
         shared = self._shared
 
-        @F.arrow_udf("known_tokens int, vector array<double>")
+        @batch_function("known_tokens int, vector array<double>")
         def mean_vector(token_lists: pa.Array) -> pa.Array:
             return _pool(token_lists, *shared.value, fallback_word, count_unknown)
 
-        # Marked so that a later filter on the vector does not make Spark tokenise and pool a second time.
-        pooled = rows.withColumn("_pooled", mean_vector.asNondeterministic()(tokens))
+        pooled = rows.withColumn(tokens, pinned(tokens)).withColumn("_pooled", mean_vector(tokens))
         return pooled.select("*", "_pooled.*").drop("_pooled")
 
     def _embed_by_join(self, rows: DataFrame, tokens: str, fallback_word: str | None, count_unknown: bool) -> DataFrame:
@@ -155,10 +156,20 @@ def pool_states(states: DataFrame, key: str, position: str, state: str) -> DataF
 
     Repeated rows count once, and special tokens are part of the mean.
     """
-    distinct = states.select(key, position, state).dropDuplicates([key, position])
-    means = ", ".join(f"sum(`{state}`[{at}]) / count(*)" for at in range(dimension_of(states, state)))
-    return distinct.groupBy(key).agg(
-        F.count("*").cast("int").alias("token_count"),
-        F.min_by(state, position).alias("first_vector"),
+    dimension, entry = dimension_of(states, state), F.struct(position, F.col(state).alias("state"))
+    # Gathering a text in stretches of bounded length drops the repeats and leaves one row each for the second step.
+    stretches = states.groupBy(key, F.floor(F.col(position) / STRETCH_TOKENS)).agg(
+        F.collect_set(entry).alias("entries")
+    )
+    total = F.aggregate(
+        F.sort_array("entries")["state"],
+        constant([0] * dimension),
+        lambda sums, values: F.zip_with(sums, values, lambda a, b: a + b),
+    )
+    sums = stretches.select(key, F.size("entries"), F.array_min("entries"), total).toDF(key, "tokens", "first", "total")
+    means = ", ".join(f"sum(total[{at}]) / sum(tokens)" for at in range(dimension))
+    return sums.groupBy(key).agg(
+        F.sum("tokens").cast("int").alias("token_count"),
+        F.min("first")["state"].alias("first_vector"),
         F.expr(f"array({means})").cast("array<double>").alias("mean_vector"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.arrays import to_matrix
-from shelfkin.runtime import Sized, materialize, ship_with_tasks
+from shelfkin.runtime import Sized, batch_function, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -48,7 +48,7 @@ def project_2d(rows: DataFrame | Sized) -> DataFrame:
         return rows.frame.select("id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
     mean, axes = principal_axes(rows.frame, 2)
 
-    @F.arrow_udf("x double, y double")
+    @batch_function("x double, y double")
     def project(vectors: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(list(axes @ (to_matrix(vectors) - mean).T), ["x", "y"])
 

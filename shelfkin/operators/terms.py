@@ -8,15 +8,20 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfkin.arrays import contiguous, flatten, positions_in, to_lists
 from shelfkin.functions import text
-from shelfkin.functions.binding import let
+from shelfkin.functions.binding import let, pinned
 from shelfkin.functions.vectors import norm
 from shelfkin.operators.joins import balanced_join, shuffle_strategy
 from shelfkin.operators.ordering import with_position
-from shelfkin.runtime import BROADCAST_BYTES, Sized, materialize, row_bytes
+from shelfkin.runtime import BROADCAST_BYTES, Sized, batch_function, materialize, row_bytes, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def count_terms(raw_text: Column | str, stop_words: Iterable[str], ngram_range: tuple[int, int] = (1, 1)) -> Column:
@@ -26,9 +31,9 @@ def count_terms(raw_text: Column | str, stop_words: Iterable[str], ngram_range:
 
 def word_counts(rows: DataFrame, tokens: str, min_count: int = 1) -> DataFrame:
     """``(word, occurrences)`` for the tokens that occur at least ``min_count`` times, repeats included."""
-    counts = rows.select(F.explode_outer(tokens).alias("word")).groupBy("word").agg(
-        F.count("word").alias("occurrences")
-    )
+    # For a plain explode, Spark would add a filter on the list's size that tokenises every text a second time.
+    words = rows.select(F.explode_outer(tokens).alias("word"))
+    counts = words.groupBy("word").agg(F.count("word").alias("occurrences"))
     return counts.where(F.col("occurrences") >= max(min_count, 1))
 
 
@@ -37,34 +42,12 @@ def vocabulary(corpus: Sized, min_doc_freq: int = 1) -> DataFrame:
 
     The smoothed ``idf`` is ``ln((1 + texts) / (1 + doc_freq)) + 1``; texts without terms count as texts.
     """
-    counted = corpus.frame.select(F.explode("terms.term").alias("term")).groupBy("term").agg(
-        F.count("*").alias("doc_freq")
-    )
+    terms = corpus.frame.select(F.explode("terms.term").alias("term"))
+    counted = terms.groupBy("term").agg(F.count("*").alias("doc_freq"))
     idf = F.ln((1.0 + corpus.rows) / (1 + F.col("doc_freq"))) + 1
     return counted.where(F.col("doc_freq") >= min_doc_freq).withColumn("idf", idf)
 
 
-def _join_vocabulary(entries: DataFrame, known: DataFrame | Sized, how: str = "inner") -> DataFrame:
-    """Add the vocabulary's columns to cheaply recomputed rows with a ``term``.
-
-    If the vocabulary is too large to broadcast, as many of its most frequent terms as fit still are. They cover
-    most rows and every hot key, so only a thin and even tail is shuffled.
-    """
-    known = materialize(known)
-    if known.broadcastable:
-        return entries.join(F.broadcast(known.frame), "term", how)
-    level = F.floor(4 * F.log2("doc_freq"))
-    sizes = sorted(known.frame.groupBy(level).agg(F.sum(row_bytes(known.frame))).collect(), reverse=True)
-    limit = BROADCAST_BYTES.of(entries.sparkSession)
-    fitting = [row[0] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total <= limit]
-    if not fitting:
-        return balanced_join(entries, known, ["term"], how)
-
-    frequent, rare = F.broadcast(known.frame.where(level >= fitting[-1])), known.frame.where(level < fitting[-1])
-    tail = entries.join(frequent, "term", "left_anti").join(rare.hint(shuffle_strategy(known)), "term", how)
-    return entries.join(frequent, "term").unionByName(tail)
-
-
 def term_matrix(corpus: DataFrame, key: str, min_doc_freq: int = 1, indexed: bool = False) -> DataFrame:
     """The document-term matrix as ``(key, term, count, doc_freq, idf)`` rows.
 
@@ -73,13 +56,17 @@ def term_matrix(corpus: DataFrame, key: str, min_doc_freq: int = 1, indexed: boo
     texts = materialize(corpus.select(key, "terms"))
     known = vocabulary(texts, min_doc_freq)
     entries = texts.frame.select(key, F.inline("terms")).withColumn("count", F.col("count").cast("bigint"))
-    return _join_vocabulary(entries, with_position(known, ["term"], "term_index") if indexed else known)
+    return _join_vocabulary(entries, with_position(known, ["term"], "term_index") if indexed else materialize(known))
 
 
 def tfidf_matrix(corpus: DataFrame, key: str, min_doc_freq: int = 1) -> DataFrame:
     """``(key, term, weight)`` rows: counts times inverse document frequency, with each text of length one."""
-    raw = term_matrix(corpus, key, min_doc_freq).select(key, "term", (F.col("count") * F.col("idf")).alias("weight"))
-    weight = F.col("weight")
+    texts = materialize(corpus.select(key, "terms"))
+    known = materialize(vocabulary(texts, min_doc_freq))
+    if known.broadcastable:
+        return texts.frame.select(key, F.inline(_weigh_in_place("terms", known, use_idf=True)))
+    entries = _join_vocabulary(texts.frame.select(key, F.inline("terms")), known)
+    raw, weight = entries.select(key, "term", (F.col("count") * F.col("idf")).alias("weight")), F.col("weight")
     return raw.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key))))
 
 
@@ -95,6 +82,10 @@ def weighted_vectors(corpus: DataFrame, key: str, known: Sized, use_idf: bool =
     With ``use_idf`` the weights are TF-IDF at unit length; otherwise they are the counts.
     """
     carried = [name for name in corpus.columns if name not in (key, "terms")]
+    if known.broadcastable:
+        vector = _weigh_in_place("terms", known, use_idf).alias("vector")
+        return corpus.withColumn("terms", pinned("terms")).select(key, *carried, vector)
+
     exploded = corpus.select(key, *carried, F.posexplode_outer("terms").alias("_at", "_entry"))
     # The other columns may be long, so only a text's first entry takes them through the shuffle.
     once = F.when(F.coalesce("_at", F.lit(0)) == 0, F.struct(key, *carried))
@@ -113,3 +104,47 @@ def weighted_vectors(corpus: DataFrame, key: str, known: Sized, use_idf: bool =
 
 def _entry(term: Column, weight: Column) -> Column:
     return F.struct(term.alias("term"), weight.alias("weight"))
+
+
+def _weigh_in_place(terms: str, known: Sized, use_idf: bool) -> Column:
+    """A text's sparse vector from a vocabulary of checked size. Unlike a join, this needs no regrouping by text."""
+    rarest_first = known.frame.toArrow().sort_by([("doc_freq", "ascending"), ("term", "ascending")])
+    context = known.frame.sparkSession.sparkContext
+    shared = context.broadcast((contiguous(rarest_first["term"]), rarest_first["idf"].to_numpy()))
+
+    @batch_function("array<struct<term: string, weight: double>>")
+    def weigh(term_lists: pa.Array) -> pa.Array:
+        words, idf = shared.value
+        rows, entries = flatten(term_lists)
+        found, counts = entries.flatten()
+        places = positions_in(found, words)
+        kept = np.flatnonzero(places >= 0)
+        kept = kept[np.argsort(rows[kept] * len(words) + places[kept])]
+        rows, weights = rows[kept], counts.to_numpy()[kept].astype(np.float64)
+        if use_idf:
+            weights *= idf[places[kept]]
+            weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
+        weighed = pa.StructArray.from_arrays([found.take(kept), weights], ["term", "weight"])
+        return to_lists(weighed, np.bincount(rows, minlength=len(term_lists)))
+
+    return weigh(terms)
+
+
+def _join_vocabulary(entries: DataFrame, known: Sized, how: str = "inner") -> DataFrame:
+    """Add the vocabulary's columns to cheaply recomputed rows with a ``term``.
+
+    If the vocabulary is too large to broadcast, as many of its most frequent terms as fit still are. They cover
+    most rows and every hot key, so only a thin and even tail is shuffled.
+    """
+    if known.broadcastable:
+        return entries.join(F.broadcast(known.frame), "term", how)
+    level = F.floor(4 * F.log2("doc_freq"))
+    sizes = sorted(known.frame.groupBy(level).agg(F.sum(row_bytes(known.frame))).collect(), reverse=True)
+    limit = BROADCAST_BYTES.of(entries.sparkSession)
+    fitting = [row[0] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total <= limit]
+    if not fitting:
+        return balanced_join(entries, known, ["term"], how)
+
+    frequent, rare = F.broadcast(known.frame.where(level >= fitting[-1])), known.frame.where(level < fitting[-1])
+    tail = entries.join(frequent, "term", "left_anti").join(rare.hint(shuffle_strategy(known)), "term", how)
+    return entries.join(frequent, "term").unionByName(tail)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -155,6 +155,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
 
 
+def batch_function(result_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Decorate a function of Arrow arrays to get a column function that Spark evaluates only once per row.
+
+    Left to itself, the optimiser copies such a call into later filters, which repeats all the work that leads up to
+    it. Declaring the call non-deterministic prevents that.
+    """
+    return lambda function: F.arrow_udf(function, result_type).asNondeterministic()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Serialise a module's code into the tasks that use it, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -22,7 +22,7 @@ from shelfkin.arrays import contiguous, run_starts, to_lists
 from shelfkin.functions.vectors import constant
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.splits import random_rows
-from shelfkin.runtime import Sized, materialize, ship_with_tasks
+from shelfkin.runtime import Sized, batch_function, materialize, ship_with_tasks
 from shelfkin.search.blocks import Block, prepare
 from shelfkin.search.geometry import (
     SAMPLE_ROWS_PER_CELL,
@@ -135,7 +135,7 @@ class Cells:
         centres = _fit_centres(corpus, rule)
         shared = context.broadcast(centres)
 
-        @F.arrow_udf("cell int, gap double")
+        @batch_function("cell int, gap double")
         def place(vectors: pa.Array) -> pa.Array:
             cells, gaps = nearest_centres(prepare(vectors, rule), shared.value, rule)
             return pa.StructArray.from_arrays([cells, gaps], ["cell", "gap"])
@@ -177,7 +177,7 @@ class Cells:
     def _search(self, queries: DataFrame, probes: int | None) -> DataFrame:
         rule, shared, layout = self._rule, self._shared, self._layout
 
-        @F.arrow_udf("reach double, tiles array<int>")
+        @batch_function("reach double, tiles array<int>")
         def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             return _route(prepare(vectors, rule), floors.to_numpy(), _Layout(*shared.value), rule, probes)
 

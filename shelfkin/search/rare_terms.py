@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.arrays import flatten, to_lists, to_vectors
-from shelfkin.functions.binding import let
-from shelfkin.functions.vectors import align, cosine
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.ordering import first_per_group
-from shelfkin.runtime import Sized, materialize, ship_with_tasks
+from shelfkin.runtime import Sized, batch_function, materialize, ship_with_tasks
 from shelfkin.search.rules import MatchRule
 
 ship_with_tasks(__name__)
@@ -42,7 +40,7 @@ def _content() -> Column:
 def _distinct_vectors(side: Sized, floor: float) -> Sized:
     """Each distinct vector once, with the remaining lengths at its leading terms and its lengths by term group."""
 
-    @F.arrow_udf("remaining array<double>, sketch array<float>")
+    @batch_function("remaining array<double>, sketch array<float>")
     def summarise(weight_lists: pa.Array, hash_lists: pa.Array) -> pa.Array:
         size = len(weight_lists)
         rows, weights = flatten(weight_lists)
@@ -72,6 +70,20 @@ def _postings(vectors: DataFrame, side: str) -> DataFrame:
     return vectors.select(F.col("content").alias(side), F.col("sketch").alias(f"{side}_sketch"), F.inline(leading))
 
 
+def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The cosine within each pair of non-empty sparse vectors."""
+    size = len(left)
+    rows, entries = flatten(pa.concat_arrays([left, right.cast(left.type)]))
+    terms, weights = entries.flatten()
+    weights = weights.to_numpy() / np.sqrt(np.bincount(rows, np.square(weights.to_numpy())))[rows]
+    # After sorting by pair and term, a term that both vectors have shows as two equal neighbours.
+    keys = rows % size * len(terms) + terms.dictionary_encode().indices.to_numpy()
+    order = np.argsort(keys)
+    common = np.flatnonzero(np.diff(keys[order]) == 0)
+    one, other = order[common], order[common + 1]
+    return pa.array(np.bincount(rows[one] % size, weights[one] * weights[other], size), pa.float64())
+
+
 def candidate_matches(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFrame:
     """``(query_id, match_id, score)`` for all the pairs that can be among the rule's matches."""
     floor = max(rule.threshold - rule.resolution - TOLERANCE, 0.0)
@@ -88,10 +100,9 @@ def candidate_matches(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFra
     for side, vectors in (("asked", asked), ("held", held)):
         named = vectors.select(F.col("content").alias(side), F.col("vector").alias(f"{side}_vector"))
         pairs = balanced_join(pairs, named, [side])
-    score = let(align("asked_vector", "held_vector"), lambda weights: cosine(weights["left"], weights["right"]))
+    score = batch_function("double")(_cosines)("asked_vector", "held_vector")
     score = score if rule.decimals is None else F.round(score, rule.decimals)
-    # Exploding a one-element array keeps the optimiser from computing the score once to filter and once to return.
-    scored = pairs.select("asked", "held", F.explode(F.array(score)).alias("score")).where(rule.accepts(F.col("score")))
+    scored = pairs.select("asked", "held", score.alias("score")).where(rule.accepts(F.col("score")))
 
     # Ties go to the lowest ids, so of many copies only the first few can ever be matches.
     copies = corpus.frame.select(_content().alias("held"), F.col("id").alias("match_id"))

@@ -110,8 +110,8 @@ def hit_rates(
     latest = materialize(most_recent(bought, recent + 1).drop("purchased_at"))
     held_out = latest.where(F.col("recency") == 1)
     purchase = ["customer_id", "stock_code"]
-    history = bought.select(purchase).exceptAll(held_out.frame.select(purchase))
-    last_few = latest.frame.where(F.col("recency") > 1).select(purchase)
+    history = balanced_join(bought.select(*purchase, "line_id"), held_out.select("line_id"), ["line_id"], "left_anti")
+    last_few = latest.frame.where(F.col("recency") > 1).select(history.columns)
     evidence = history.withColumn("method", F.lit("history")).unionByName(
         last_few.withColumn("method", F.lit("recent"))
     )

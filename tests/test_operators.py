@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfkin.functions.text import ngrams
 from shelfkin.operators.components import connected_components
 from shelfkin.operators.joins import balanced_join, latest_at
 from shelfkin.operators.ordering import running_totals, with_position
@@ -108,6 +109,12 @@ def test_word_vector_pooling(spark, either_size, options, expected):
     assert rows_of(pooled) == list(zip(range(4), [3, 0, 0, 0], expected))
 
 
+def test_pooling_takes_tokens_that_nested_lambdas_compute(spark):
+    table = local_frame(spark, [("a b c", [1, 2])], "word string, vector array<float>")
+    phrases = spark.range(1).select(ngrams(F.split(F.concat(F.lit("a b c "), "id"), " "), 1, 3).alias("tokens"))
+    assert WordVectors(table).embed(phrases, "tokens").select("vector").first().vector == [1, 2]
+
+
 @pytest.mark.parametrize("dimension", [1, 101])
 def test_mean_item_vectors(spark, either_size, dimension):
     one, other = np.random.default_rng(0).normal(size=(2, dimension))
