@@ -42,9 +42,8 @@ def catalogue(lines: DataFrame) -> DataFrame:
 def description_history(lines: DataFrame) -> DataFrame:
     """Each product's distinct ``descriptions`` in order of last use, and its ``line_count``."""
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "description")))["description"]
-    return _descriptions(lines).groupBy("stock_code").agg(
-        in_order.alias("descriptions"), F.sum("line_count").alias("line_count")
-    )
+    products = _descriptions(lines).groupBy("stock_code")
+    return products.agg(in_order.alias("descriptions"), F.sum("line_count").alias("line_count"))
 
 
 def with_tokens(products: DataFrame, stop_words: Iterable[str]) -> DataFrame:

@@ -61,7 +61,7 @@ def drop_spaces(text: Column | str) -> Column:
 
 
 def lower_ascii(text: Column | str) -> Column:
-    """Lower the case of ASCII letters, whatever the locale."""
+    """Lower the case of ASCII letters. Unlike ``lower``, this has no locale and no case tables to load."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 

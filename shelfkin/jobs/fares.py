@@ -102,9 +102,8 @@ def predict_batch(
     """Replace a table by all input rows with a saved model's output, both typed and as the text ``prediction``."""
     table = warehouse.table(output_table)
     scored = load_model(warehouse.spark, model_location).score(warehouse, warehouse.read(input_table))
-    both = scored.withColumnRenamed("prediction", value_column).withColumn(
-        "prediction", F.col(value_column).cast("string")
-    )
+    typed = scored.withColumnRenamed("prediction", value_column)
+    both = typed.withColumn("prediction", F.col(value_column).cast("string"))
     table.replace(stamp(both, model_version, run_time))
     log.info("Replaced table %s using the model in %s", table.name, model_location)
     return table

@@ -36,9 +36,8 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root appears in no other edge."""
     mentions = edges.select(F.posexplode(F.array("node", "root")).alias("side", "name"))
-    return mentions.groupBy("name").agg(
-        ((F.min("side") == 0) & (F.count("*") > 1)).alias("open")
-    ).where("open").isEmpty()
+    breaks_a_star = (F.min("side") == 0) & (F.count("*") > 1)
+    return mentions.groupBy("name").agg(breaks_a_star.alias("breaks")).where("breaks").isEmpty()
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:

@@ -56,9 +56,8 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], split_right: b
     """The hashes of the keys to split, with the number of lanes for each side."""
     budget = TASK_ROWS.of(left.sparkSession)
     digest = F.xxhash64(*keys).alias("_grid_digest")
-    sides = left.select(digest, F.lit(True).alias("is_left")).unionByName(
-        _with_key_types(right, left, keys).select(digest, F.lit(False).alias("is_left"))
-    )
+    right_digests = _with_key_types(right, left, keys).select(digest, F.lit(False))
+    sides = left.select(digest, F.lit(True).alias("is_left")).union(right_digests)
     sizes = sides.groupBy("_grid_digest").agg(
         F.greatest(F.count_if("is_left"), F.lit(1)).cast("double").alias("left"),
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).cast("double").alias("right"),

@@ -73,7 +73,7 @@ class WordVectors:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id())).frame
         counts = numbered.select("_row", F.inline(tally(tokens))).withColumnRenamed("term", "word")
         known = balanced_join(counts, self.table, ["word"])
-        sums = _sum_vectors(known, ["_row"], self.dimension)
+        sums = sum_vectors(known, ["_row"], self.dimension)
         sums = sums.select("_row", F.col("known").alias("_known"), F.col("vector").alias("_sum"))
         found = fallback_word is not None and self.table.frame.where(F.col("word") == fallback_word).first()
         fallback = constant(found.vector if found else [0.0] * self.dimension)
@@ -112,7 +112,7 @@ def dimension_of(rows: DataFrame, vector: str = "vector") -> int:
     return row[0] if row else 0
 
 
-def _sum_vectors(rows: DataFrame, keys: Sequence[str], dimension: int) -> DataFrame:
+def sum_vectors(rows: DataFrame, keys: Sequence[str], dimension: int) -> DataFrame:
     """Per key: the total ``count``, the ``known`` part of it that has a vector, and the count-weighted ``vector``.
 
     These are plain sums, which Spark combines before the shuffle, so a key may have any number of rows.
@@ -141,7 +141,7 @@ def mean_item_vectors(rows: DataFrame, keys: Sequence[str], item: str, item_vect
         counted = rows.select(*keys, item, F.lit(1).alias("count"))
     else:
         counted = rows.groupBy(*keys, item).count()
-    sums = _sum_vectors(balanced_join(counted, item_vectors, [item], "left"), keys, dimension_of(item_vectors.frame))
+    sums = sum_vectors(balanced_join(counted, item_vectors, [item], "left"), keys, dimension_of(item_vectors.frame))
     mean = F.when(F.col("known") > 0, divide("vector", "known"))
     return sums.select(*keys, F.col("count").alias("items"), F.col("known").alias("known_items"), mean.alias("vector"))
 
@@ -158,9 +158,8 @@ def pool_states(states: DataFrame, key: str, position: str, state: str) -> DataF
     """
     dimension, entry = dimension_of(states, state), F.struct(position, F.col(state).alias("state"))
     # Gathering a text in stretches of bounded length drops the repeats and leaves one row each for the second step.
-    stretches = states.groupBy(key, F.floor(F.col(position) / STRETCH_TOKENS)).agg(
-        F.collect_set(entry).alias("entries")
-    )
+    stretch = F.floor(F.col(position) / STRETCH_TOKENS)
+    stretches = states.groupBy(key, stretch).agg(F.collect_set(entry).alias("entries"))
     total = F.aggregate(
         F.sort_array("entries")["state"],
         constant([0] * dimension),

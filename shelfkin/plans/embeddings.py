@@ -51,9 +51,8 @@ def unit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word vectors after saving and loading them as a model, beside those read back from its text export."""
     given, folder = Inputs(spark, data_dir).word_vectors, scratch_folder(spark, "model")
-    PackagedModel(
-        WordVectorModel.of(given.table, TOKENS), lookups=[token_lookup("product_features")]
-    ).save(spark, folder)
+    lookups = [token_lookup("product_features")]
+    PackagedModel(WordVectorModel.of(given.table, TOKENS), {"source": "word_vectors"}, lookups).save(spark, folder)
 
     loaded = load_model(spark, folder)
     model, (lookup,) = loaded.model, loaded.lookups
@@ -62,9 +61,8 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     from_text = exported.vectors.select("word", F.col("vector").alias("text_vector"))
     settings = {"dimension": model.dimension, "lookup_key": lookup.keys[0], "lookup_feature": lookup.features[0]}
-    return model.table.frame.join(from_text, "word", "left").withColumns(
-        {name: F.lit(value) for name, value in settings.items()}
-    )
+    both = model.table.frame.join(from_text, "word", "left")
+    return both.withColumns({name: F.lit(value) for name, value in settings.items()})
 
 
 def word_synonyms(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
@@ -75,9 +73,7 @@ def word_synonyms(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFra
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest rows by cosine, and their distances, for every usable row of a table of vectors."""
-    rows = Inputs(spark, data_dir).table("embeddings").select(
-        F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
-    )
+    rows = Inputs(spark, data_dir).table("embeddings").select("vec_id", "embedding").toDF("id", "vector")
     usable = materialize(rows.where(F.forall("vector", vectors.is_finite) & vectors.is_nonzero("vector")))
     matches = nearest_others_by_dimension(usable, SIMILAR_ITEMS)
     for side in ("query", "match"):

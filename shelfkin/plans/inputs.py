@@ -47,9 +47,8 @@ class Inputs:
 
     def texts(self, table: str, key: str, text: str, *columns: str) -> DataFrame:
         """The rows that have a text, as ``(id, text, *columns)``."""
-        return self.table(table).where(F.isnotnull(text)).select(
-            F.col(key).alias("id"), F.col(text).alias("text"), *columns
-        )
+        present = self.table(table).where(F.isnotnull(text))
+        return present.select(F.col(key).alias("id"), F.col(text).alias("text"), *columns)
 
     def listings(self, *columns: str) -> DataFrame:
         return self.texts("listings", "listing_id", "body", *columns)
@@ -69,6 +68,5 @@ class Inputs:
 
     def product_vectors(self, *columns: str) -> DataFrame:
         """``(id, vector, *columns)``: each product's code and the mean vector of its known tokens, or zeros."""
-        return self.word_vectors.embed(self.products(), TOKENS).select(
-            F.col("stock_code").alias("id"), "vector", *columns
-        )
+        embedded = self.word_vectors.embed(self.products(), TOKENS)
+        return embedded.select(F.col("stock_code").alias("id"), "vector", *columns)

@@ -59,9 +59,8 @@ def query_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search query's three best listings by TF-IDF cosine, with their text."""
     inputs = Inputs(spark, data_dir)
     matches = top_matches(inputs.searches(), spread(inputs.listings()), inputs.representation("tfidf"))
-    return with_matched_text(matches, measure(inputs.listings())).toDF(
-        "query_id", "match_rank", "listing_id", "body", "score"
-    )
+    labelled = with_matched_text(matches, measure(inputs.listings()))
+    return labelled.toDF("query_id", "match_rank", "listing_id", "body", "score")
 
 
 def listing_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +92,8 @@ def best_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = top_matches(
         spread(inputs.listings()), categories.frame, inputs.representation("bow"), MatchRule(threshold=None)
     )
-    return with_matched_text(matches, categories).toDF(
-        "listing_id", "match_rank", "category_id", "category_text", "score"
-    )
+    labelled = with_matched_text(matches, categories)
+    return labelled.toDF("listing_id", "match_rank", "category_id", "category_text", "score")
 
 
 def listing_index(inputs: Inputs, metric: str = "cosine") -> SearchIndex:

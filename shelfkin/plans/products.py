@@ -116,9 +116,7 @@ def similar_products_refresh(spark: SparkSession, data_dir: str, boundary: Momen
         products.store_similar_products(lists, model.predict(features.drop("description")), incremental=True)
         return products.listed_matches(lists.read()).where(F.col("match_rank") > 0)
 
-    before = matches_after(end=boundary).select(
-        "stock_code", "similar_code", F.col("match_rank").alias("previous_rank")
-    )
+    before = matches_after(end=boundary).drop("score").withColumnRenamed("match_rank", "previous_rank")
     after = matches_after(start=boundary)
     return after.join(before, ["stock_code", "similar_code"], "left").select(*after.columns, "previous_rank")
 

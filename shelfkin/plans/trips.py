@@ -82,9 +82,8 @@ def trip_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's weekday, hour and duration."""
-    return _trips(spark, data_dir).select(
-        "trip_id", *(value.alias(name) for name, value in trips.time_features().items())
-    )
+    features = trips.time_features()
+    return _trips(spark, data_dir).withColumns(features).select("trip_id", *features)
 
 
 def trip_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,8 @@ def _distinct_vectors(side: Sized, floor: float) -> Sized:
         prefix = to_lists(remaining[leading], np.bincount(rows[leading], minlength=size))
         return pa.StructArray.from_arrays([prefix, to_vectors(sketch)], ["remaining", "sketch"])
 
-    distinct = side.frame.where(F.size("vector") > 0).select(
-        _content().alias("content"), "vector"
-    ).dropDuplicates(["content"])
+    with_terms = side.frame.where(F.size("vector") > 0)
+    distinct = with_terms.select(_content().alias("content"), "vector").dropDuplicates(["content"])
     summary = summarise("vector.weight", F.transform("vector.term", lambda term: F.hash(term)))
     return materialize(distinct.withColumn("summary", summary).select("content", "vector", "summary.*"))
 

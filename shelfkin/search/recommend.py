@@ -50,11 +50,8 @@ def refresh_similar_items(
     stale = materialize(changed.frame.union(bereft.select("query_id")).distinct())
 
     searched_again = nearest(balanced_join(items.spread(), stale, ["id"], "left_semi"), items, rule)
-    challengers = nearest(
-        balanced_join(items.spread(), stale, ["id"], "left_anti"), balanced_join(
-            items, changed, ["id"], "left_semi"
-        ), rule
-    )
+    unaffected = balanced_join(items.spread(), stale, ["id"], "left_anti")
+    challengers = nearest(unaffected, balanced_join(items, changed, ["id"], "left_semi"), rule)
     kept = balanced_join(old_matches, stale.select(F.col("id").alias("query_id")), ["query_id"], "left_anti")
     return searched_again.unionByName(rank(kept.unionByName(challengers), rule))
 
@@ -112,9 +109,7 @@ def hit_rates(
     purchase = ["customer_id", "stock_code"]
     history = balanced_join(bought.select(*purchase, "line_id"), held_out.select("line_id"), ["line_id"], "left_anti")
     last_few = latest.frame.where(F.col("recency") > 1).select(history.columns)
-    evidence = history.withColumn("method", F.lit("history")).unionByName(
-        last_few.withColumn("method", F.lit("recent"))
-    )
+    evidence = history.withColumn("method", F.lit("history")).union(last_few.withColumn("method", F.lit("recent")))
 
     offered = recommend(evidence, known, rule, ["customer_id", "method"])
     offered = offered.select("query_id.*", F.col("match_id").alias("stock_code"))

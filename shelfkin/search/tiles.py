@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfkin.arrays import contiguous
 from shelfkin.runtime import TILE_ROWS, Sized, ship_with_tasks
@@ -25,9 +26,8 @@ TileSearch = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
 def _search_all(queries: pa.Table, corpus: pa.Table | pa.RecordBatch, rule: MatchRule) -> Iterator[pa.RecordBatch]:
-    return Block(corpus["id"], corpus["vector"], rule).search(
-        contiguous(queries["id"]), prepare(queries["vector"], rule)
-    )
+    block = Block(corpus["id"], corpus["vector"], rule)
+    return block.search(contiguous(queries["id"]), prepare(queries["vector"], rule))
 
 
 def search_small_corpus(queries: DataFrame, corpus: DataFrame, rule: MatchRule) -> DataFrame:
@@ -71,12 +71,16 @@ def each_of(count: Column) -> Column:
 
 def search_tiles(queries: DataFrame, corpus: DataFrame, groups: int, search: TileSearch) -> DataFrame:
     """Call ``search`` on the queries and corpus rows of every ``(tile, lane)``, of which there are ``groups``."""
+    schema = match_schema(queries, corpus)
+    declared = to_arrow_schema(schema)
 
     def search_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
         asked, held = (pc.drop_null(rows[side]) for side in ("query", "entry"))
         if len(asked) and len(held):
-            yield from search(pa.Table.from_struct_array(asked), pa.Table.from_struct_array(held))
+            found = search(pa.Table.from_struct_array(asked), pa.Table.from_struct_array(held))
+            # A timestamp inside an id arrives labelled with the session's zone, but must leave labelled UTC.
+            yield from (batch.cast(declared) for batch in found)
 
     def packed(side: DataFrame, name: str) -> DataFrame:
         return side.select("tile", "lane", F.struct(*side.drop("tile", "lane").columns).alias(name))
@@ -84,7 +88,7 @@ def search_tiles(queries: DataFrame, corpus: DataFrame, groups: int, search: Til
     both = packed(queries, "query").unionByName(packed(corpus, "entry"), allowMissingColumns=True)
     # A stated number of partitions keeps Spark from merging tasks that are small in bytes but heavy in arithmetic.
     grouped = both.repartition(min(2 * groups + 1, MAX_TILE_TASKS), "tile", "lane").groupBy("tile", "lane")
-    return grouped.applyInArrow(search_group, match_schema(queries, corpus))
+    return grouped.applyInArrow(search_group, schema)
 
 
 def search_grid(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFrame:

@@ -91,9 +91,8 @@ class Table:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in snapshot.schema]
             return self.spark.range(0).select(nulls)
         reader = self.spark.read.schema(snapshot.schema).option("basePath", self._data.location)
-        return reader.parquet(
-            *(self._data / folder for folder in snapshot.folders.values())
-        ).select(snapshot.schema.names)
+        paths = [self._data / folder for folder in snapshot.folders.values()]
+        return reader.parquet(*paths).select(snapshot.schema.names)
 
     def replace(
         self, rows: DataFrame, partition_column: str | None = None, properties: Mapping[str, Any] | None = None

@@ -22,7 +22,7 @@ from shelfkin.plans import (
     trips,
     trips_sql,
 )
-from shelfkin.runtime import TASK_ROWS, local_frame
+from shelfkin.runtime import TASK_ROWS, TILE_ROWS, local_frame
 from tests.comparison import rows_of, run_sql
 from tests.conftest import session_settings
 
@@ -81,13 +81,19 @@ def test_empty_tables_give_no_rows(spark, empty_dir, plan):
 
 
 @pytest.mark.parametrize(
-    ("train", "task_rows"), [(train_skip_gram, 250_000), (train_skip_gram, 1500), (train_with_mllib, 250_000)]
+    ("train", "limits"),
+    [
+        pytest.param(train_skip_gram, {}, id="one shard"),
+        pytest.param(train_skip_gram, {TASK_ROWS.key: "1500"}, id="several shards"),
+        pytest.param(train_skip_gram, {TASK_ROWS.key: "1500", TILE_ROWS.key: "2"}, id="very many shards"),
+        pytest.param(train_with_mllib, {}, id="mllib"),
+    ],
 )
-def test_words_of_one_topic_become_neighbours(spark, train, task_rows):
+def test_words_of_one_topic_become_neighbours(spark, train, limits):
     draw = random.Random(0)
     sentences = [[f"{topic}{draw.randrange(6)}" for _ in range(8)] for topic in draw.choices("abcde", k=1000)]
     sentences += [sentences[0]] * 500 + [[], ["rare"], ["alone"], *[["alone"]] * 4]
-    with session_settings(spark, {TASK_ROWS.key: str(task_rows)}):
+    with session_settings(spark, limits):
         frame = local_frame(spark, [(words,) for words in [*sentences, None]], "tokens array<string>")
         words, counts, vectors = zip(*rows_of(train(frame, "tokens", SkipGram())))
     assert dict(zip(words, counts)) == frequent(sentences)

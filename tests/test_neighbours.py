@@ -119,6 +119,15 @@ def test_score_matrix_keeps_zero_scores(spark, either_size, frame):
     assert rows_of(found) == sorted((query, match, score) for query, _, match, score in expected)
 
 
+def test_a_query_id_may_carry_other_columns(spark, either_size):
+    points, rule = clustered(50), MatchRule()
+    queries = dense(spark, points).selectExpr("struct(id, timestamp_seconds(id) AS at, 'x' AS tag) AS id", "vector")
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        found = nearest(queries, dense(spark, points), rule)
+        by_time = found.selectExpr("unix_seconds(query_id.at)", "match_rank", "match_id", "score")
+        assert rows_of(by_time) == brute_force(points, points, rule)
+
+
 def test_empty_sides(spark, either_size):
     some, none = dense(spark, clustered(20)), dense(spark, clustered(0))
     for search in (nearest, nearest_approximately):
