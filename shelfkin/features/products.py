@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfkin.features.definition import FeatureDefinition
 from shelfkin.features.store import FeatureLookup, TableKey
 from shelfkin.functions.text import tokenize
 from shelfkin.functions.times import parse_invoice_time
-from shelfkin.operators.rows import is_complete, latest_per_key
+from shelfkin.operators.rows import is_complete
 from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS
 
 TOKENS = "description_preprocessed"
@@ -26,24 +26,25 @@ def product_codes(lines: DataFrame) -> DataFrame:
     return complete_lines(lines).select("stock_code").distinct()
 
 
-def _descriptions(lines: DataFrame) -> DataFrame:
+def _descriptions(lines: DataFrame) -> GroupedData:
     """Each product's distinct descriptions. This hash aggregate shrinks the lines before anything is sorted."""
     grouped = complete_lines(lines).groupBy("stock_code", "description")
-    return grouped.agg(F.max("line_id").alias("line_id"), F.count("*").alias("line_count"))
+    return grouped.agg(F.max("line_id").alias("line_id"), F.count("*").alias("line_count")).groupBy("stock_code")
 
 
 def catalogue(lines: DataFrame) -> DataFrame:
-    """``(stock_code, line_id, description)`` from each product's most recently entered line."""
-    return latest_per_key(
-        _descriptions(lines).select("stock_code", "line_id", "description"), ["stock_code"], "line_id"
+    """``(stock_code, line_id, description)`` from each product's most recently entered line, and its ``line_count``."""
+    return _descriptions(lines).agg(
+        F.max("line_id").alias("line_id"),
+        F.max_by("description", "line_id").alias("description"),
+        F.sum("line_count").alias("line_count"),
     )
 
 
 def description_history(lines: DataFrame) -> DataFrame:
     """Each product's distinct ``descriptions`` in order of last use, and its ``line_count``."""
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "description")))["description"]
-    products = _descriptions(lines).groupBy("stock_code")
-    return products.agg(in_order.alias("descriptions"), F.sum("line_count").alias("line_count"))
+    return _descriptions(lines).agg(in_order.alias("descriptions"), F.sum("line_count").alias("line_count"))
 
 
 def with_tokens(products: DataFrame, stop_words: Iterable[str]) -> DataFrame:
@@ -55,7 +56,7 @@ def token_features(
 ) -> FeatureDefinition:
     """Each product's latest description and its tokens. Text is cleaned once per product, not once per line."""
     return FeatureDefinition(
-        lambda lines: with_tokens(catalogue(lines).drop("line_id"), stop_words),
+        lambda lines: with_tokens(catalogue(lines).select("stock_code", "description"), stop_words),
         PRODUCT_KEY,
         parse_invoice_time(time_column),
     )

@@ -44,12 +44,13 @@ class TripEncoder:
     deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, trips: DataFrame) -> Self:
+    def fit(cls, trips: DataFrame, also_measure: Sequence[str] = ()) -> Self:
         """Learn the categories, of which there are at most 24 and 7, and the moments in one pass."""
+        measured = [*NUMERIC, *also_measure]
         seen = (F.sort_array(F.collect_set(name)).alias(name) for name in CATEGORICAL)
-        means = (F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in NUMERIC)
-        deviations = (F.coalesce(F.stddev_pop(name), F.lit(0.0)).alias(name) for name in NUMERIC)
-        summary = _inputs(trips).select("_inputs.*").agg(F.struct(*seen), F.struct(*means), F.struct(*deviations))
+        means = (F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in measured)
+        deviations = (F.coalesce(F.stddev_pop(name), F.lit(0.0)).alias(name) for name in measured)
+        summary = trips.withColumns(time_features()).agg(F.struct(*seen), F.struct(*means), F.struct(*deviations))
         return cls(*(part.asDict() for part in summary.first()))
 
     @property
@@ -88,8 +89,8 @@ class LinearFareModel(Model):
     @classmethod
     def fit(cls, trips: DataFrame, penalty: float = 0.0001) -> Self:
         """Minimise the mean squared error plus ``penalty`` times the squared weights, by the normal equations."""
-        encoder = TripEncoder.fit(trips)
-        mean, deviation = trips.agg(F.avg(LABEL), F.stddev_pop(LABEL)).first()
+        encoder = TripEncoder.fit(trips, also_measure=[LABEL])
+        mean, deviation = encoder.means[LABEL], encoder.deviations[LABEL]
         if not deviation:
             return cls(encoder, mean or 0.0, dict.fromkeys(encoder.feature_names, 0.0))
         # MLlib divides its penalty by the label's deviation.

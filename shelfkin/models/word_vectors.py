@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ class WordVectorModel(Model):
         table = materialize(vectors)
         return cls(table, WordVectors(table, dimension).dimension, input_column)
 
-    @property
+    @cached_property
     def word_vectors(self) -> WordVectors:
         return WordVectors(self.table, self.dimension)
 

@@ -62,9 +62,9 @@ class Inputs:
         return spread(sent.distinct(), scan=sent)
 
     def products(self) -> DataFrame:
-        """``(stock_code, description, description_preprocessed)``."""
+        """The catalogue, with each description's tokens."""
         lines = self.table("invoice_lines")
-        return with_tokens(spread(catalogue(lines).drop("line_id"), scan=lines), self.stop_words)
+        return with_tokens(spread(catalogue(lines), scan=lines), self.stop_words)
 
     def product_vectors(self, *columns: str) -> DataFrame:
         """``(id, vector, *columns)``: each product's code and the mean vector of its known tokens, or zeros."""

@@ -91,27 +91,30 @@ def frame_of(rows: DataFrame | Sized) -> DataFrame:
     return rows.frame if isinstance(rows, Sized) else rows
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    """Roughly what a value takes in Spark's row format: an eight-byte slot plus its variable part."""
-    if isinstance(kind, T.StructType):
-        variable = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
-    elif isinstance(kind, T.MapType):
-        keys = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
-        variable = keys + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        variable = F.array_size(value) * (4 if isinstance(kind.elementType, T.FloatType | T.IntegerType) else 8)
-    elif isinstance(kind, T.ArrayType):
-        variable = F.aggregate(value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType))
-    elif isinstance(kind, T.StringType | T.BinaryType):
-        variable = F.octet_length(value)
-    else:
-        return F.lit(8)
-    return F.coalesce(variable, F.lit(0)) + 8
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """SQL for roughly what a value takes in Spark's row format: an eight-byte slot plus its variable part."""
+    match kind:
+        case T.StructType():
+            variable = " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        case T.MapType():
+            keys = _value_bytes(f"map_keys({value})", T.ArrayType(kind.keyType))
+            variable = f"{keys} + {_value_bytes(f'map_values({value})', T.ArrayType(kind.valueType))}"
+        case T.ArrayType(elementType=T.FloatType() | T.IntegerType()):
+            variable = f"4L * array_size({value})"
+        case T.ArrayType(elementType=T.NumericType()):
+            variable = f"8L * array_size({value})"
+        case T.ArrayType():
+            variable = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
+        case T.StringType() | T.BinaryType():
+            variable = f"octet_length({value})"
+        case _:
+            return "8L"
+    return f"8L + coalesce({variable}, 0)"
 
 
 def row_bytes(frame: DataFrame) -> Column:
     """The uncompressed size of each of a frame's rows."""
-    return sum(_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
+    return F.expr(" + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema))
 
 
 def _size_metrics(frame: DataFrame) -> list[Column]:
