@@ -49,7 +49,8 @@ def shuffle_strategy(right: Sized) -> str:
 
 def _with_key_types(rows: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
     """Equal keys only have equal hashes if their types agree."""
-    return rows.withColumns({key: F.col(key).try_cast(model.schema[key].dataType) for key in keys})
+    types = dict(model.dtypes)
+    return rows.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], split_right: bool) -> DataFrame:

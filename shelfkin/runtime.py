@@ -75,9 +75,11 @@ class Sized:
         return self.bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     def select(self, *columns: Column | str) -> Sized:
-        """Keep or rename columns."""
         return replace(self, frame=self.frame.select(*columns), exact=False)
 
+    def renamed(self, *names: str) -> Sized:
+        return replace(self, frame=self.frame.toDF(*names))
+
     def where(self, condition: Column) -> Sized:
         return replace(self, frame=self.frame.where(condition), exact=False)
 

@@ -196,6 +196,7 @@ class Cells:
         return search_tiles(
             balanced_join(visits, lanes, ["tile"]).withColumn("lane", one_of(F.col("lanes"))).drop("lanes"),
             balanced_join(entries, lanes, ["tile"]).withColumn("lane", each_of(F.col("lanes"))).drop("lanes"),
-            lanes.frame.agg(F.sum("lanes")).first()[0] or 0,
+            int(layout.first_tile[-1] + layout.tile_count[-1]),
+            lanes.frame.agg(F.max("lanes")).first()[0] or 1,
             search,
         )

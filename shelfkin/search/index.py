@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -118,8 +117,7 @@ class SearchIndex:
             return Sized(entries.select(*names), state["size"], sum(state["bytes"][name] for name in names))
 
         asked, rule = _as_stored(embedded, state["metric"]), MatchRule(metric, limit, threshold)
-        held = stored(ties, "vector")
-        held = replace(held, frame=held.frame.toDF("id", "vector"))
+        held = stored(ties, "vector").renamed("id", "vector")
         exact = recall is None or sparse
         matches = nearest(asked, held, rule) if exact else nearest_approximately(asked, held, rule, recall)
         matches = matches.withColumnRenamed("match_id", ties)

@@ -3,18 +3,20 @@
 All vectors list their terms in one common order, rarest first. If two unit vectors first meet at some term, their
 cosine is at most the product of the lengths that remain of them from that term on. So only a vector's leading terms
 take part in the join, and frequent terms rarely do (Bayardo et al., 2007; Anastasiu and Karypis, 2014). A second
-bound, from the lengths within hashed groups of terms, discards most chance meetings. Pairs that pass both are
-scored on their whole vectors.
+bound, from what remains within each of a few hashed groups of terms, discards most chance meetings. Pairs that pass
+both are scored on their whole vectors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.arrays import flatten, to_lists, to_vectors
+from shelfkin.arrays import flatten, to_vectors
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.ordering import first_per_group
 from shelfkin.runtime import Sized, batch_function, materialize, ship_with_tasks
@@ -24,7 +26,8 @@ ship_with_tasks(__name__)
 
 TERM_GROUPS = 32
 # Allowance for floating-point error in the two bounds.
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
+VECTORS_PER_STEP = 500
 
 
 def applies_to(rule: MatchRule) -> bool:
@@ -37,36 +40,44 @@ def _content() -> Column:
     return F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
 
 
-def _distinct_vectors(side: Sized, floor: float) -> Sized:
-    """Each distinct vector once, with the remaining lengths at its leading terms and its lengths by term group."""
+def _distinct_vectors(side: Sized) -> Sized:
+    with_terms = side.frame.where(F.size("vector") > 0)
+    return materialize(with_terms.select(_content().alias("content"), "vector").dropDuplicates(["content"]))
 
-    @batch_function("remaining array<double>, sketch array<float>")
-    def summarise(weight_lists: pa.Array, hash_lists: pa.Array) -> pa.Array:
-        size = len(weight_lists)
-        rows, weights = flatten(weight_lists)
-        shares = np.square(weights.to_numpy())
-        shares /= np.bincount(rows, shares, size)[rows]
-        before = np.cumsum(shares) - shares
-        remaining = np.sqrt(np.maximum(1 - (before - before[np.searchsorted(rows, rows)]), 0))
-        leading = remaining >= floor
-        groups = rows * TERM_GROUPS + hash_lists.flatten().to_numpy() % TERM_GROUPS
-        sketch = np.sqrt(np.bincount(groups, shares, size * TERM_GROUPS)).astype(np.float32).reshape(size, -1)
-        prefix = to_lists(remaining[leading], np.bincount(rows[leading], minlength=size))
-        return pa.StructArray.from_arrays([prefix, to_vectors(sketch)], ["remaining", "sketch"])
 
-    with_terms = side.frame.where(F.size("vector") > 0)
-    distinct = with_terms.select(_content().alias("content"), "vector").dropDuplicates(["content"])
-    summary = summarise("vector.weight", F.transform("vector.term", lambda term: F.hash(term)))
-    return materialize(distinct.withColumn("summary", summary).select("content", "vector", "summary.*"))
+def _postings(vectors: Sized, side: str, floor: float) -> DataFrame:
+    """One row per leading ``term``, with the length that remains from it on: in all, and per group of terms."""
+    names = [side, "term", f"{side}_remaining", f"{side}_sketch"]
 
+    def leading_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), VECTORS_PER_STEP):
+                yield pa.record_batch(_leading_terms(batch.slice(start, VECTORS_PER_STEP), floor), names=names)
 
-def _postings(vectors: DataFrame, side: str) -> DataFrame:
-    leading = F.zip_with(
-        F.slice("vector.term", 1, F.size("remaining")),
-        "remaining",
-        lambda term, length: F.struct(term.alias("term"), length.alias(f"{side}_remaining")),
-    )
-    return vectors.select(F.col("content").alias(side), F.col("sketch").alias(f"{side}_sketch"), F.inline(leading))
+    groups = F.transform("vector.term", lambda term: F.pmod(F.hash(term), F.lit(TERM_GROUPS)))
+    types = ["struct<high: bigint, low: bigint>", "string", "double", "array<float>"]
+    schema = ", ".join(map(" ".join, zip(names, types)))
+    return vectors.spread().withColumn("groups", groups).mapInArrow(leading_terms, schema)
+
+
+def _leading_terms(vectors: pa.RecordBatch, floor: float) -> list[pa.Array]:
+    rows, entries = flatten(vectors["vector"])
+    terms, weights = entries.flatten()
+    groups, shares = vectors["groups"].flatten().to_numpy(), np.square(weights.to_numpy())
+    shares /= np.bincount(rows, shares)[rows]
+    remaining = np.sqrt(np.maximum(1 - _sums_before(shares, rows), 0))
+    leading = np.flatnonzero(remaining >= floor)
+
+    totals = np.bincount(rows * TERM_GROUPS + groups, shares, len(vectors) * TERM_GROUPS).reshape(-1, TERM_GROUPS)
+    passed = _sums_before(np.eye(TERM_GROUPS)[groups[leading]] * shares[leading, None], rows[leading])
+    sketches = np.sqrt(np.maximum(totals[rows[leading]] - passed, 0)).astype(np.float32)
+    return [vectors["content"].take(rows[leading]), terms.take(leading), remaining[leading], to_vectors(sketches)]
+
+
+def _sums_before(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each value, the sum of the earlier ones in its row."""
+    before = np.cumsum(values, axis=0) - values
+    return before - before[np.searchsorted(rows, rows)]
 
 
 def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -83,25 +94,34 @@ def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.bincount(rows[one] % size, weights[one] * weights[other], size), pa.float64())
 
 
-def candidate_matches(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFrame:
-    """``(query_id, match_id, score)`` for all the pairs that can be among the rule's matches."""
+def _similar_contents(asked: Sized, held: Sized, rule: MatchRule) -> DataFrame:
+    """``(asked, held, score)`` for the pairs of distinct vectors that pass the threshold."""
     floor = max(rule.threshold - rule.resolution - TOLERANCE, 0.0)
-    held = _distinct_vectors(corpus, floor)
-    asked = held if queries is corpus else _distinct_vectors(queries, floor)
-
+    meetings = balanced_join(_postings(asked, "asked", floor), _postings(held, "held", floor), ["term"])
+    if asked is held:
+        meetings = meetings.where(F.col("asked") < F.col("held"))
     sketch_product = F.expr(" + ".join(f"asked_sketch[{at}] * held_sketch[{at}]" for at in range(TERM_GROUPS)))
-    pairs = (
-        balanced_join(_postings(asked.spread(), "asked"), _postings(held.frame, "held"), ["term"])
-        .where((F.col("asked_remaining") * F.col("held_remaining") >= floor) & (sketch_product >= floor))
-        .select("asked", "held")
-        .distinct()
-    )
+    hopeful = (F.col("asked_remaining") * F.col("held_remaining") >= floor) & (sketch_product >= floor)
+    pairs = meetings.where(hopeful).select("asked", "held").distinct()
+
     for side, vectors in (("asked", asked), ("held", held)):
-        named = vectors.select(F.col("content").alias(side), F.col("vector").alias(f"{side}_vector"))
-        pairs = balanced_join(pairs, named, [side])
+        pairs = balanced_join(pairs, vectors.renamed(side, f"{side}_vector"), [side])
     score = batch_function("double")(_cosines)("asked_vector", "held_vector")
-    score = score if rule.decimals is None else F.round(score, rule.decimals)
-    scored = pairs.select("asked", "held", score.alias("score")).where(rule.accepts(F.col("score")))
+    scored = pairs.select(
+        "asked", "held", (score if rule.decimals is None else F.round(score, rule.decimals)).alias("score")
+    )
+    if asked is held:
+        both_ways = F.array(
+            F.struct("asked", "held"), F.struct(F.col("held").alias("asked"), F.col("asked").alias("held"))
+        )
+        scored = scored.select(F.inline(both_ways), "score").union(held.frame.select("content", "content", F.lit(1.0)))
+    return scored.where(rule.accepts(F.col("score")))
+
+
+def candidate_matches(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFrame:
+    """``(query_id, match_id, score)`` for all the pairs that can be among the rule's matches."""
+    held = _distinct_vectors(corpus)
+    scored = _similar_contents(held if queries is corpus else _distinct_vectors(queries), held, rule)
 
     # Ties go to the lowest ids, so of many copies only the first few can ever be matches.
     copies = corpus.frame.select(_content().alias("held"), F.col("id").alias("match_id"))

@@ -69,8 +69,8 @@ def each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
 
 
-def search_tiles(queries: DataFrame, corpus: DataFrame, groups: int, search: TileSearch) -> DataFrame:
-    """Call ``search`` on the queries and corpus rows of every ``(tile, lane)``, of which there are ``groups``."""
+def search_tiles(queries: DataFrame, corpus: DataFrame, tiles: int, lanes: int, search: TileSearch) -> DataFrame:
+    """Call ``search`` on the queries and corpus rows of every ``(tile, lane)``; both are numbered from 0."""
     schema = match_schema(queries, corpus)
     declared = to_arrow_schema(schema)
 
@@ -87,7 +87,9 @@ def search_tiles(queries: DataFrame, corpus: DataFrame, groups: int, search: Til
 
     both = packed(queries, "query").unionByName(packed(corpus, "entry"), allowMissingColumns=True)
     # A stated number of partitions keeps Spark from merging tasks that are small in bytes but heavy in arithmetic.
-    grouped = both.repartition(min(2 * groups + 1, MAX_TILE_TASKS), "tile", "lane").groupBy("tile", "lane")
+    tasks = min(tiles * lanes, MAX_TILE_TASKS)
+    numbered = both.withColumn("task", ((F.col("tile") * lanes + F.col("lane")) % tasks).cast("int"))
+    grouped = numbered.repartitionById(tasks, "task").groupBy("task", "tile", "lane")
     return grouped.applyInArrow(search_group, schema)
 
 
@@ -97,6 +99,7 @@ def search_grid(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFrame:
     return search_tiles(
         queries.frame.withColumn("lane", one_of(F.lit(lanes))).withColumn("tile", each_of(F.lit(tiles))),
         corpus.frame.withColumn("tile", one_of(F.lit(tiles))).withColumn("lane", each_of(F.lit(lanes))),
-        lanes * tiles,
+        tiles,
+        lanes,
         lambda asked, held: _search_all(asked, held, rule),
     )

@@ -13,7 +13,7 @@ from shelfkin.operators.projection import project_2d
 from shelfkin.runtime import BROADCAST_BYTES, TILE_ROWS, local_frame
 from shelfkin.search import blocks
 from shelfkin.search.neighbour_map import neighbour_map
-from shelfkin.search.neighbours import nearest, nearest_approximately, score_matrix
+from shelfkin.search.neighbours import nearest, nearest_approximately, nearest_others, score_matrix
 from shelfkin.search.recommend import SIMILAR_ITEMS, refresh_similar_items, similar_items
 from shelfkin.search.rules import MatchRule
 from tests.comparison import assert_same_rows, rows_of
@@ -91,6 +91,16 @@ def test_sparse_search(spark, either_size, rule):
     assert rows_of(found) == brute_force(points[:90], points, rule)
 
 
+@pytest.mark.parametrize(
+    "rule", [SIMILAR_ITEMS, MatchRule(limit=None, threshold=0.6, exclude_self=True)], ids=rule_name
+)
+def test_sparse_search_within_one_frame_of_long_vectors(spark, as_if_large, rule):
+    points = np.abs(
+        with_oddities(np.random.default_rng(2).poisson(np.linspace(1, 0.1, 90), size=(150, 90)).astype(float))
+    )
+    assert rows_of(nearest_others(sparse(spark, points), rule)) == brute_force(points, points, rule)
+
+
 @pytest.mark.parametrize("rule", RULES, ids=rule_name)
 def test_few_queries_against_a_large_corpus(spark, rule):
     points = with_oddities(clustered(240))
