@@ -75,7 +75,9 @@ class Sized:
         return self.bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     def select(self, *columns: Column | str) -> Sized:
-        return replace(self, frame=self.frame.select(*columns), exact=False)
+        """Keep or rename some of the columns."""
+        frame = self.frame.select(*columns)
+        return replace(self, frame=frame, exact=self.exact and len(frame.columns) == len(self.frame.columns))
 
     def renamed(self, *names: str) -> Sized:
         return replace(self, frame=self.frame.toDF(*names))

@@ -13,7 +13,7 @@ from shelfkin.functions.vectors import is_sparse, unit
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.ordering import with_position
 from shelfkin.runtime import Sized, row_bytes
-from shelfkin.search.neighbours import nearest, nearest_approximately
+from shelfkin.search.neighbours import Corpus
 from shelfkin.search.representations import Representation, load_representation
 from shelfkin.search.rules import MatchRule
 from shelfkin.sources.tables import SEGMENT, Snapshot, Table
@@ -32,6 +32,9 @@ class SearchIndex:
     def __init__(self, table: Table):
         self.table = table
         self._loaded: dict[str, Representation] = {}
+        # The entries as last prepared for searching, and for which version and rule; streams search many times.
+        self._corpus: Corpus | None = None
+        self._searched: tuple | None = None
 
     @property
     def size(self) -> int:
@@ -117,9 +120,10 @@ class SearchIndex:
             return Sized(entries.select(*names), state["size"], sum(state["bytes"][name] for name in names))
 
         asked, rule = _as_stored(embedded, state["metric"]), MatchRule(metric, limit, threshold)
-        held = stored(ties, "vector").renamed("id", "vector")
-        exact = recall is None or sparse
-        matches = nearest(asked, held, rule) if exact else nearest_approximately(asked, held, rule, recall)
+        if self._searched != (current.version, rule, ties):
+            self._corpus = Corpus(stored(ties, "vector").renamed("id", "vector"), rule)
+            self._searched = (current.version, rule, ties)
+        matches = self._corpus.nearest(asked) if recall is None else self._corpus.nearest_approximately(asked, recall)
         matches = matches.withColumnRenamed("match_id", ties)
         if details := [name for name in columns if name != ties]:
             matches = balanced_join(matches, stored(ties, *details), [ties])

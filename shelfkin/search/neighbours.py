@@ -5,26 +5,26 @@ A search returns ``(query_id, match_rank, match_id, score)``. How it runs depend
 * a small corpus is broadcast, and the queries stream past it;
 * a few queries are broadcast, and the corpus streams past them;
 * two large dense sides meet only in the cells that bounds cannot rule out (:mod:`shelfkin.search.cells`);
-* two large sparse sides meet only on their rare terms (:mod:`shelfkin.search.rare_terms`).
-
-Pairs that are not matches never become rows.
+* two large sparse sides meet only on their rare terms (:mod:`shelfkin.search.rare_terms`);
+* where the rule allows no pair to be ruled out, two large sides meet tile by tile.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import cached_property, reduce
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.vectors import is_sparse
 from shelfkin.operators.ordering import first_per_group
 from shelfkin.operators.splits import random_rows
-from shelfkin.runtime import Sized, frame_of, materialize
+from shelfkin.runtime import Sized, materialize
 from shelfkin.search import rare_terms
 from shelfkin.search.cells import Cells
-from shelfkin.search.rules import MatchRule
+from shelfkin.search.rules import MatchRule, match_schema
 from shelfkin.search.tiles import search_few_queries, search_grid, search_small_corpus
 
 # Beyond this many queries, dividing the corpus into cells costs less than scanning all of it for each.
@@ -35,29 +35,93 @@ FEW_SPARSE_PAIRS = 100_000_000
 TUNING_QUERIES = 1000
 
 
+class Corpus:
+    """Vectors to be searched under one rule. What a search has to prepare is kept for the next one."""
+
+    def __init__(self, rows: DataFrame | Sized, rule: MatchRule):
+        self.rows = materialize(rows.select("id", "vector"))
+        self.rule = rule
+        self._sparse = is_sparse(self.rows.frame.schema["vector"].dataType)
+
+    def nearest(self, queries: DataFrame | Sized) -> DataFrame:
+        """The exact matches of every query."""
+        rule = self.rule
+        queries = queries if queries is self.rows else queries.select("id", "vector")
+        if self._sparse and rare_terms.applies_to(rule):
+            queries = materialize(queries)
+            if not self.rows.broadcastable or queries.rows * self.rows.rows > FEW_SPARSE_PAIRS:
+                return rank(rare_terms.candidate_matches(queries, self.rows, rule), rule)
+        if not self.rows.broadcastable:
+            return rank(self._partial_matches(materialize(queries)), rule)
+        asked = queries.spread() if isinstance(queries, Sized) else queries
+        return search_small_corpus(asked, self._shared, rule, match_schema(asked, self.rows.frame))
+
+    def nearest_approximately(self, queries: DataFrame | Sized, recall: float = 0.97) -> DataFrame:
+        """Most of the matches of every query, each with its true score.
+
+        A query visits only its few nearest cells. A sample of queries is first answered exactly, to learn how many
+        cells it takes to find the share ``recall`` of the true matches. Sparse vectors are searched exactly.
+        """
+        rule = self.rule
+        if rule.limit is None:
+            raise ValueError("An approximate search needs a limit")
+        if self._sparse or not self._contenders.rows:
+            return self.nearest(queries)
+        queries = materialize(queries.select("id", "vector"))
+        sample = materialize(random_rows(queries, "id", TUNING_QUERIES, seed=2)).frame
+        true_matches = rank(search_few_queries(sample, self._contenders.frame, rule), rule)
+        probes = self._cells.probes_for(sample, true_matches, recall)
+        return rank(self._cells.search_nearest_cells(queries.spread(), probes), rule)
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self.rows.frame.sparkSession.sparkContext.broadcast(self.rows.frame.toArrow())
+
+    @cached_property
+    def _contenders(self) -> Sized:
+        """Ties go to the lowest ids, so of many rows with one vector only the first few can ever be matches."""
+        if self.rule.limit is None:
+            return self.rows
+        copies = [F.xxhash64("vector"), "vector"]
+        return materialize(first_per_group(self.rows.frame, copies, ["id"], self.rule.needed, "copy").drop("copy"))
+
+    @cached_property
+    def _cells(self) -> Cells:
+        return Cells(self._contenders, self.rule)
+
+    def _partial_matches(self, queries: Sized) -> DataFrame:
+        """Each query's best matches in each part of a large corpus that may hold one."""
+        rule = self.rule
+        if queries.broadcastable and queries.rows <= FEW_QUERIES:
+            return search_few_queries(queries.frame, self.rows.spread(), rule)
+        if self._sparse or (rule.limit is None and rule.threshold is None):
+            return search_grid(queries, self._contenders, rule)
+        if rule.limit is None:
+            return self._cells.search_within_reach(queries.spread().withColumn("floor", F.lit(rule.floor)))
+
+        # The matches in a query's own cell tell how good a match must be, and so which other cells can hold one.
+        at_home = rank(self._cells.search_nearest_cells(queries.spread(), 1), rule)
+        last_kept = at_home.where(F.col("match_rank") == rule.limit).select(F.col("query_id").alias("id"), "score")
+        floor = F.coalesce(F.col("score") * rule.sign, F.lit(rule.floor))
+        return self._cells.search_within_reach(queries.frame.join(last_kept, "id", "left").withColumn("floor", floor))
+
+
 def nearest(queries: DataFrame | Sized, corpus: DataFrame | Sized, rule: MatchRule) -> DataFrame:
     """The exact matches of every query."""
-    same = queries is corpus
-    corpus = materialize(corpus.select("id", "vector"))
-    queries = corpus if same else queries.select("id", "vector")
-    sparse = is_sparse(corpus.frame.schema["vector"].dataType)
+    return Corpus(corpus, rule).nearest(queries)
 
-    if sparse and rare_terms.applies_to(rule):
-        queries = materialize(queries)
-        if not corpus.broadcastable or queries.rows * corpus.rows > FEW_SPARSE_PAIRS:
-            return rank(rare_terms.candidate_matches(queries, corpus, rule), rule)
-    if corpus.broadcastable:
-        return search_small_corpus(_spread(queries), corpus.frame, rule)
 
-    queries, corpus = materialize(queries), materialize(_contenders(corpus, rule))
-    if _are_few(queries) or sparse or (rule.limit is None and rule.threshold is None):
-        return rank(_search_everything(queries, corpus, rule), rule)
-    return rank(_search_cells(queries, Cells(corpus, rule), rule), rule)
+def nearest_approximately(
+    queries: DataFrame | Sized, corpus: DataFrame | Sized, rule: MatchRule, recall: float = 0.97
+) -> DataFrame:
+    """About the share ``recall`` of the matches of every query."""
+    return Corpus(corpus, rule).nearest_approximately(queries, recall)
 
 
 def nearest_others(rows: DataFrame | Sized, rule: MatchRule) -> DataFrame:
     """The exact matches of every row among the other rows of the same frame."""
-    return nearest(rows, rows, replace(rule, exclude_self=True))
+    corpus = Corpus(rows, replace(rule, exclude_self=True))
+    return corpus.nearest(corpus.rows)
 
 
 def nearest_others_by_dimension(rows: Sized, rule: MatchRule) -> DataFrame:
@@ -68,35 +132,12 @@ def nearest_others_by_dimension(rows: Sized, rule: MatchRule) -> DataFrame:
     return reduce(DataFrame.union, (nearest_others(rows.frame.where(F.size("vector") == n), rule) for n in lengths))
 
 
-def nearest_approximately(
-    queries: DataFrame | Sized, corpus: DataFrame | Sized, rule: MatchRule, recall: float = 0.97
-) -> DataFrame:
-    """Most of the matches of every dense query, each with its true score.
-
-    A query visits only its few nearest cells. A sample of queries is first answered exactly, to learn how many
-    cells it takes to find the share ``recall`` of the true matches.
-    """
-    if rule.limit is None:
-        raise ValueError("An approximate search needs a limit")
-    queries = materialize(queries.select("id", "vector"))
-    corpus = materialize(_contenders(corpus.select("id", "vector"), rule))
-    if not corpus.rows:
-        return nearest(queries, corpus, rule)
-    cells = Cells(corpus, rule)
-    sample = materialize(random_rows(queries, "id", TUNING_QUERIES, seed=2)).frame
-    probes = cells.probes_for(sample, rank(search_few_queries(sample, corpus.frame, rule), rule), recall)
-    return rank(cells.search_nearest_cells(queries.spread(), probes), rule)
-
-
 def score_matrix(
     left: DataFrame | Sized, right: DataFrame | Sized, metric: str, decimals: int | None = None
 ) -> DataFrame:
     """``(query_id, match_id, score)`` for every left row and every right row, for when the matrix is the goal."""
-    rule = MatchRule(metric, limit=None, threshold=None, decimals=decimals)
-    left, right = left.select("id", "vector"), materialize(right.select("id", "vector"))
-    if right.broadcastable:
-        return search_small_corpus(_spread(left), right.frame, rule).drop("match_rank")
-    return _search_everything(materialize(left), right, rule).drop("match_rank")
+    # With the rank dropped, Spark also drops the shuffle and the sort that would compute it.
+    return nearest(left, right, MatchRule(metric, limit=None, threshold=None, decimals=decimals)).drop("match_rank")
 
 
 def rank(pairs: DataFrame, rule: MatchRule) -> DataFrame:
@@ -110,36 +151,3 @@ def match_lists(matches: DataFrame, key: str, match: str, name: str) -> DataFram
     entry = F.struct(F.col("match_id").alias(match), "score").alias("entry")
     ordered = F.sort_array(F.collect_list(F.struct("match_rank", entry)))["entry"]
     return matches.groupBy(F.col("query_id").alias(key)).agg(ordered.alias(name))
-
-
-def _spread(rows: DataFrame | Sized) -> DataFrame:
-    return rows.spread() if isinstance(rows, Sized) else rows
-
-
-def _are_few(queries: Sized) -> bool:
-    return queries.broadcastable and queries.rows <= FEW_QUERIES
-
-
-def _contenders(corpus: DataFrame | Sized, rule: MatchRule) -> DataFrame | Sized:
-    """Ties go to the lowest ids, so of many rows with one vector only the first few can ever be matches."""
-    if rule.limit is None:
-        return corpus
-    return first_per_group(frame_of(corpus), [F.xxhash64("vector"), "vector"], ["id"], rule.needed, "copy").drop("copy")
-
-
-def _search_everything(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFrame:
-    if _are_few(queries):
-        return search_few_queries(queries.frame, corpus.spread(), rule)
-    return search_grid(queries, corpus, rule)
-
-
-def _search_cells(queries: Sized, cells: Cells, rule: MatchRule) -> DataFrame:
-    """The matches in a query's own cell tell how good a match must be, and so which other cells can hold one."""
-    floor = F.lit(rule.floor)
-    if rule.limit is None:
-        return cells.search_within_reach(queries.spread().withColumn("floor", floor))
-    last_kept = rank(cells.search_nearest_cells(queries.spread(), 1), rule).where(F.col("match_rank") == rule.limit)
-    floors = last_kept.select(F.col("query_id").alias("id"), (F.col("score") * rule.sign).alias("floor"))
-    return cells.search_within_reach(
-        queries.frame.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", floor))
-    )

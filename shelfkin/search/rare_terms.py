@@ -100,7 +100,9 @@ def _similar_contents(asked: Sized, held: Sized, rule: MatchRule) -> DataFrame:
     meetings = balanced_join(_postings(asked, "asked", floor), _postings(held, "held", floor), ["term"])
     if asked is held:
         meetings = meetings.where(F.col("asked") < F.col("held"))
-    sketch_product = F.expr(" + ".join(f"asked_sketch[{at}] * held_sketch[{at}]" for at in range(TERM_GROUPS)))
+    sketch_product = F.expr(
+        " + ".join(f"get(asked_sketch, {at}) * get(held_sketch, {at})" for at in range(TERM_GROUPS))
+    )
     hopeful = (F.col("asked_remaining") * F.col("held_remaining") >= floor) & (sketch_product >= floor)
     pairs = meetings.where(hopeful).select("asked", "held").distinct()
 

@@ -84,16 +84,16 @@ def customer_vectors(bought: DataFrame, known: Sized, keys: Sequence[str] = ("cu
     return means.withColumnsRenamed({"items": "purchases", "known_items": "known_purchases"})
 
 
-def recommend(
-    bought: DataFrame, known: Sized, rule: MatchRule = RECOMMENDATIONS, keys: Sequence[str] = ("customer_id",)
-) -> DataFrame:
-    """The :func:`candidates` nearest to the mean of each customer's purchases, bought ones included.
+def tastes(bought: DataFrame, known: Sized, keys: Sequence[str] = ("customer_id",)) -> Sized:
+    """The customers that have a direction, as queries. With several ``keys``, the ``id`` is a struct of them."""
+    key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
+    queries = customer_vectors(bought, known, keys).select(key.alias("id"), "vector")
+    return materialize(queries).where(is_nonzero("vector"))
 
-    With several ``keys``, ``query_id`` is a struct of them.
-    """
-    tastes = customer_vectors(bought, known, keys)
-    queries = tastes.select((F.struct(*keys) if len(keys) > 1 else F.col(keys[0])).alias("id"), "vector")
-    return nearest(materialize(queries).where(is_nonzero("vector")), known, rule)
+
+def recommend(bought: DataFrame, known: Sized, rule: MatchRule = RECOMMENDATIONS) -> DataFrame:
+    """The :func:`candidates` nearest to the mean of each customer's purchases, bought ones included."""
+    return nearest(tastes(bought, known), known, rule)
 
 
 def hit_rates(
@@ -111,7 +111,7 @@ def hit_rates(
     last_few = latest.frame.where(F.col("recency") > 1).select(history.columns)
     evidence = history.withColumn("method", F.lit("history")).union(last_few.withColumn("method", F.lit("recent")))
 
-    offered = recommend(evidence, known, rule, ["customer_id", "method"])
+    offered = nearest(tastes(evidence, known, ["customer_id", "method"]), known, rule)
     offered = offered.select("query_id.*", F.col("match_id").alias("stock_code"))
     hits = balanced_join(offered, held_out.select(*purchase), purchase, "left_semi")
     methods = F.explode(F.array(F.lit("history"), F.lit("recent"))).alias("method")

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfkin.arrays import contiguous
 from shelfkin.runtime import TILE_ROWS, Sized, ship_with_tasks
@@ -30,9 +31,8 @@ def _search_all(queries: pa.Table, corpus: pa.Table | pa.RecordBatch, rule: Matc
     return block.search(contiguous(queries["id"]), prepare(queries["vector"], rule))
 
 
-def search_small_corpus(queries: DataFrame, corpus: DataFrame, rule: MatchRule) -> DataFrame:
-    """Send a corpus of checked size to the queries. The matches are final, and nothing is shuffled."""
-    shared = queries.sparkSession.sparkContext.broadcast(corpus.toArrow())
+def search_small_corpus(queries: DataFrame, shared: Broadcast, rule: MatchRule, schema: StructType) -> DataFrame:
+    """Search a corpus of checked size that was broadcast as an Arrow table. Nothing is shuffled."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = None
@@ -40,7 +40,7 @@ def search_small_corpus(queries: DataFrame, corpus: DataFrame, rule: MatchRule)
             block = block or Block(shared.value["id"], shared.value["vector"], rule)
             yield from block.search(batch["id"], prepare(batch["vector"], rule))
 
-    return queries.mapInArrow(search, match_schema(queries, corpus))
+    return queries.mapInArrow(search, schema)
 
 
 def search_few_queries(queries: DataFrame, corpus: DataFrame, rule: MatchRule) -> DataFrame:

@@ -57,6 +57,10 @@ def test_limits_apply_before_the_shuffle(spark, tiny_dir, plan_of):
     )
 
 
+def test_a_large_matrix_is_not_ranked(spark, tiny_dir, as_if_large, plan_of):
+    assert "Window" not in plan_of(matching.distance_matrix(spark, tiny_dir))
+
+
 @pytest.mark.parametrize("query", [matching.similarity_matrix, matching.query_top_matches, text.bag_of_words])
 def test_large_inputs_meet_neither_in_a_cross_join_nor_in_one_task(spark, tiny_dir, as_if_large, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan_of(query(spark, tiny_dir)))

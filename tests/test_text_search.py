@@ -85,6 +85,14 @@ def test_limit_and_threshold_can_each_be_switched_off(spark, warehouse):
     assert index.table.snapshot().version == version
 
 
+def test_repeated_searches_see_later_appends(spark, warehouse, either_size):
+    index = SearchIndex(warehouse.table("texts"))
+    index.append(texts(spark, "red"), by_vectors(spark))
+    assert [index.search(texts(spark, word)).count() for word in ("red", "mug")] == [1, 0]
+    SearchIndex(warehouse.table("texts")).append(texts(spark, "mug", first_id=1))
+    assert index.search(texts(spark, "mug")).count() == 1
+
+
 def test_term_weights_are_frozen_at_the_first_build(spark, warehouse):
     SearchIndex(warehouse.table("texts")).append(texts(spark, "red mug", "cup"), representation("tfidf"))
     index = SearchIndex(warehouse.table("texts"))
