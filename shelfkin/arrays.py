@@ -46,6 +46,17 @@ def positions_in(values: pa.Array | pa.ChunkedArray, known: pa.Array | pa.Chunke
     return pc.index_in(values, value_set=contiguous(known)).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def dense_ranks(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each value's place among the distinct values in ascending order, and those values. Flat structs are allowed."""
+    fields = values.flatten() if pa.types.is_struct(values.type) else [values]
+    field_ranks = np.array([pc.rank(field, tiebreaker="dense") for field in fields])
+    order = np.lexsort(field_ranks[::-1])
+    is_new = np.diff(field_ranks[:, order], prepend=0).any(axis=0)
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(is_new) - 1
+    return ranks, values.take(order[is_new])
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale every row to length one. All-zero rows stay as they are."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

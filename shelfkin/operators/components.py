@@ -6,13 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.arrays import positions_in
+from shelfkin.arrays import dense_ranks
 from shelfkin.operators.joins import balanced_join
-from shelfkin.runtime import TASK_ROWS, materialize, ship_with_tasks
+from shelfkin.runtime import TASK_ROWS, Sized, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -27,7 +26,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     ends = (F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root"))
     edges = links.select(*ends).where(F.col("node") != F.col("root"))
     while True:
-        edges = materialize(_collapse_locally(edges)).frame
+        edges = materialize(_collapse_locally(materialize(edges))).frame
         if _only_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)).frame)
@@ -57,8 +56,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def _collapse_locally(edges: DataFrame) -> DataFrame:
-    most_rows = TASK_ROWS.of(edges.sparkSession)
+def _collapse_locally(edges: Sized) -> DataFrame:
+    most_rows = TASK_ROWS.of(edges.frame.sparkSession)
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -70,13 +69,14 @@ def _collapse_locally(edges: DataFrame) -> DataFrame:
         if held:
             yield _stars(pa.concat_batches(held))
 
-    return edges.mapInArrow(collapse, edges.schema.toNullable())
+    full_tasks = edges.frame.coalesce(edges.rows // most_rows + 1)
+    return full_tasks.mapInArrow(collapse, full_tasks.schema.toNullable())
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Replace a batch of edges by one star per component that they form."""
-    names = pc.unique(pa.concat_arrays(edges.columns)).sort()
-    ends = np.array([positions_in(column, names) for column in edges.columns])
+    ranks, names = dense_ranks(pa.concat_arrays(edges.columns))
+    ends = ranks.reshape(2, -1)
     roots = np.arange(len(names))
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))

@@ -10,10 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.times import floor_time
+from shelfkin.operators.rows import row_hash
 from shelfkin.runtime import BROADCAST_BYTES, TASK_ROWS, Sized, frame_of, materialize
 
-# At most this many of the heaviest keys are split. Any other key is lighter than all of them and joins as usual.
-MAX_HOT_KEYS = 100_000
+# Keys are hashed to this many slots, and a slot is split as far as its heaviest key needs. So the table of splits
+# has a fixed bound, however many keys are heavy.
+KEY_SLOTS = 1 << 20
+
+
+def measured_join(left: DataFrame, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join on keys that rarely repeat. ``right`` is broadcast if its measured size allows."""
+    right = materialize(right)
+    return left.join(right.frame.hint("broadcast" if right.broadcastable else shuffle_strategy(right)), list(keys), how)
 
 
 def balanced_join(
@@ -21,21 +29,20 @@ def balanced_join(
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` equi-join in which no key overloads a task.
 
-    ``right`` is broadcast if its measured size allows. Otherwise both sides are shuffled, and each key with too
-    many pairs of rows is cut into a grid of tasks.
+    A side is broadcast if its measured size allows. Otherwise both sides are shuffled, and each key with too many
+    pairs of rows is cut into a grid of tasks. ``left`` is never copied; its keys are read once more to count them.
     """
-    keys, right = list(keys), materialize(right)
+    keys, right, rows = list(keys), materialize(right), frame_of(left)
     if right.broadcastable:
-        return frame_of(left).join(F.broadcast(right.frame), keys, how)
-    left = materialize(left)
-    if how == "inner" and left.broadcastable:
-        return F.broadcast(left.frame).join(right.frame, keys)
+        return measured_join(rows, right, keys, how)
+    if how == "inner" and isinstance(left, Sized) and left.broadcastable:
+        return F.broadcast(rows).join(right.frame, keys)
 
-    hot = materialize(_hot_keys(left.frame, right.frame, keys, split_right=how == "inner"))
+    hot = materialize(_hot_slots(rows, right.frame, keys, split_right=how == "inner"))
     if not hot.rows:
-        return left.frame.join(right.frame.hint(shuffle_strategy(right)), keys, how)
-    left_grid = _on_grid(left.frame, keys, hot.frame, "_grid_left", "_grid_right")
-    right_grid = _on_grid(_with_key_types(right.frame, left.frame, keys), keys, hot.frame, "_grid_right", "_grid_left")
+        return measured_join(rows, right, keys, how)
+    left_grid = _on_grid(rows, keys, hot.frame, "_grid_left", "_grid_right")
+    right_grid = _on_grid(_with_key_types(right.frame, rows, keys), keys, hot.frame, "_grid_right", "_grid_left")
     joined = left_grid.join(right_grid.hint(shuffle_strategy(right)), [*keys, "_grid_left", "_grid_right"], how)
     return joined.drop("_grid_left", "_grid_right")
 
@@ -49,47 +56,41 @@ def shuffle_strategy(right: Sized) -> str:
 
 def _with_key_types(rows: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
     """Equal keys only have equal hashes if their types agree."""
-    types = dict(model.dtypes)
-    return rows.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
+    return rows.withColumns({key: F.col(key).try_cast(model.schema[key].dataType.toNullable()) for key in keys})
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], split_right: bool) -> DataFrame:
-    """The hashes of the keys to split, with the number of lanes for each side."""
+def _hot_slots(left: DataFrame, right: DataFrame, keys: list[str], split_right: bool) -> DataFrame:
+    """The slots of the keys to split, with the number of lanes for each side."""
     budget = TASK_ROWS.of(left.sparkSession)
-    digest = F.xxhash64(*keys).alias("_grid_digest")
+    digest = F.xxhash64(*keys).alias("digest")
     right_digests = _with_key_types(right, left, keys).select(digest, F.lit(False))
     sides = left.select(digest, F.lit(True).alias("is_left")).union(right_digests)
-    sizes = sides.groupBy("_grid_digest").agg(
+    sizes = sides.groupBy("digest").agg(
         F.greatest(F.count_if("is_left"), F.lit(1)).cast("double").alias("left"),
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).cast("double").alias("right"),
     )
 
     def lanes(own: str, other: str) -> Column:
-        return F.ceil(F.col(own) / F.greatest(F.lit(math.sqrt(budget)), budget / F.col(other)))
+        return F.max(F.ceil(F.col(own) / F.greatest(F.lit(math.sqrt(budget)), budget / F.col(other))))
 
-    pairs = F.col("left") * F.col("right")
-    return (
-        sizes.where(pairs > budget)
-        .orderBy(pairs.desc())
-        .limit(MAX_HOT_KEYS)
-        .select(
-            "_grid_digest",
-            lanes("left", "right").alias("_grid_left_lanes"),
-            (lanes("right", "left") if split_right else F.lit(1).cast("bigint")).alias("_grid_right_lanes"),
-        )
+    heavy = sizes.where(F.col("left") * F.col("right") > budget)
+    return heavy.groupBy(F.pmod("digest", F.lit(KEY_SLOTS)).alias("_grid_slot")).agg(
+        lanes("left", "right").alias("_grid_left_lanes"),
+        (lanes("right", "left") if split_right else F.lit(1).cast("bigint")).alias("_grid_right_lanes"),
     )
 
 
 def _on_grid(rows: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one lane of its own side and copy it to every lane of the other side."""
-    # Stored rows are read in the same order by a retried task, and a serial number also separates exact copies.
-    numbered = rows.withColumns({"_grid_digest": F.xxhash64(*keys), "_grid_serial": F.monotonically_increasing_id()})
     own_lanes, other_lanes = (F.coalesce(f"{side}_lanes", F.lit(1)) for side in (own, other))
+    # The salt does not depend on row order, which a retried task may change. The partition separates exact copies.
+    salt = F.shiftrightunsigned(row_hash(rows), 2) + F.spark_partition_id()
     return (
-        numbered.join(F.broadcast(hot), "_grid_digest", "left")
-        .withColumn(own, F.pmod(F.xxhash64("_grid_serial"), own_lanes))
+        rows.withColumns({"_grid_slot": F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)), "_grid_salt": salt})
+        .join(F.broadcast(hot), "_grid_slot", "left")
+        .withColumn(own, F.col("_grid_salt") % own_lanes)
         .withColumn(other, F.explode(F.sequence(F.lit(0), other_lanes - 1)))
-        .drop("_grid_digest", "_grid_serial", f"{own}_lanes", f"{other}_lanes")
+        .drop("_grid_slot", "_grid_salt", f"{own}_lanes", f"{other}_lanes")
     )
 
 

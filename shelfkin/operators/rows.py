@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -28,6 +29,12 @@ def is_complete(rows: DataFrame) -> Column:
     return reduce(and_, _is_present(rows).values())
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all of a row's values. Maps and variants, which Spark cannot hash, count by their text."""
+    columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)
+    return F.xxhash64(*(value.cast("string") if re.search("map<|variant", kind) else value for value, kind in columns))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Keep each key's row with the highest ``order``. Rows are reduced before the shuffle."""
     values = F.struct(*(name for name in rows.columns if name not in keys))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -34,6 +35,8 @@ BROADCAST_BYTES = Setting("spark.shelfkin.broadcastBytes", 64 << 20)
 TASK_ROWS = Setting("spark.shelfkin.taskRows", 250_000)
 # The number of vectors from each side that one task of a partitioned search holds in memory.
 TILE_ROWS = Setting("spark.shelfkin.tileRows", 32_768)
+# Stored partitions are merged up to this many uncompressed bytes.
+TASK_BYTES = 32 << 20
 
 
 @cache
@@ -90,6 +93,12 @@ class Sized:
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
         return self.frame if self.frame.rdd.getNumPartitions() >= cores else self.frame.repartition(cores)
 
+    def packed(self) -> Sized:
+        """The rows without needlessly small partitions, which cost a task each on every read."""
+        spark = self.frame.sparkSession
+        needed = max(self.rows / TASK_ROWS.of(spark), self.bytes / TASK_BYTES, spark.sparkContext.defaultParallelism)
+        return replace(self, frame=self.frame.coalesce(math.ceil(needed)))
+
 
 def frame_of(rows: DataFrame | Sized) -> DataFrame:
     return rows.frame if isinstance(rows, Sized) else rows
