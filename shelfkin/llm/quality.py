@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfkin.arrays import run_starts, to_matrix, to_vectors
 from shelfkin.llm.batches import hash_words, raw_bytes, row_spans, sliced_function
 from shelfkin.llm.documents import document_key, restore, set_aside, store
-from shelfkin.llm.shrinkage import lineage, nested_posteriors
+from shelfkin.llm.shrinkage import lineage, nested_posteriors, posterior_mean
 from shelfkin.operators.joins import balanced_join, measured_join
 from shelfkin.operators.splits import random_rows
 from shelfkin.runtime import ship_with_tasks
@@ -68,12 +68,12 @@ class QualityClassifier:
 
     def evidence(self, text: Column | str) -> Column:
         """The log of how much likelier a text is among good documents than among bad ones; null without words."""
+        weights, offset = self.weights, self.intercept - self.base_log_odds
 
         @sliced_function("double")
         def quality_evidence(texts: pa.Array) -> pa.Array:
             features = text_features(texts)
-            log_odds = (features * self.weights).sum(axis=1) + self.intercept
-            return pa.array(log_odds - self.base_log_odds, mask=~features.any(axis=1))
+            return pa.array((features * weights).sum(axis=1) + offset, mask=~features.any(axis=1))
 
         return quality_evidence(text)
 
@@ -179,10 +179,10 @@ def _rated(
     scored = docs.select(document_key(key, text), lineage(site), classifier.evidence(text))
     scored = scored.toDF("document", "lineage", "evidence")
     scored = store(scored.withColumn("text_quality", posterior(classifier.base_log_odds))).frame
-    has_words = F.isnotnull("evidence")
-    sites = nested_posteriors(scored.withColumn("outcome", F.when(has_words, F.col("text_quality"))), len(site))
+    outcome = F.when(F.isnotnull("evidence"), F.col("text_quality"))
+    sites = nested_posteriors(scored.withColumn("outcome", outcome), len(site))
 
-    others = (F.col("alpha") - F.col("text_quality")) / (F.col("alpha") + F.col("beta") - has_words.cast("int"))
+    others = F.coalesce(F.col("others") - F.col("own_weight") * outcome, posterior_mean())
     prior = F.least(F.greatest(others, F.lit(1 - SUREST_SITE)), F.lit(SUREST_SITE))
     located = balanced_join(scored, sites, ["lineage"])
     return located.withColumns({"site_quality": prior, "quality": posterior(F.log(prior / (1 - prior)))})

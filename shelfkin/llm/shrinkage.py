@@ -24,27 +24,36 @@ def lineage(levels: Sequence[Column | str]) -> Column:
 
 
 def nested_posteriors(observations: DataFrame, depth: int) -> Sized:
-    """``(lineage, alpha, beta)``: the beta posterior of the success rate in each narrowest group.
+    """``(lineage, alpha, beta, others, own_weight)``: the beta posterior of the success rate in each narrowest group.
 
     ``observations`` has a ``lineage`` of ``depth`` names and an ``outcome`` from 0 to 1, or null if it is unknown.
     Each group's prior is centred on the posterior mean of its parent, and at the top on the rate of all rows. The
     strength of the priors is estimated per level, from how much siblings differ. So a group with few outcomes stays
     near its parent, and one without any takes its parent's mean.
+
+    Had one of a group's outcomes not been seen on any level, its mean would be ``others - own_weight * outcome``.
     """
     tallies = F.coalesce(F.sum("outcome"), F.lit(0.0)).alias("successes"), F.count("outcome").alias("trials")
     leaves = store(observations.groupBy("lineage").agg(*tallies)).frame
-    groups = _updated(_totals(leaves, 0), prior_mean=F.lit(0.5), strength=2.0)
+    uniform = {"parent_mean": F.lit(0.5), "others": F.lit(0.5), "own_weight": F.lit(0.0)}
+    groups = _updated(_totals(leaves, 0).withColumns(uniform), strength=2.0)
     for level in range(1, depth + 1):
         parents = groups.select(
             F.col("lineage").alias("parent"),
-            (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("parent_mean"),
+            posterior_mean().alias("parent_mean"),
             F.try_divide("successes", "trials").alias("parent_rate"),
             F.col("trials").alias("parent_trials"),
+            "others",
+            "own_weight",
         )
         children = _totals(leaves, level).withColumn("parent", F.slice("lineage", 1, level - 1))
         families = store(balanced_join(children, store(parents), ["parent"])).frame
-        groups = _updated(families, F.col("parent_mean"), _prior_strength(families))
-    return store(groups.select("lineage", "alpha", "beta"))
+        groups = _updated(families, _prior_strength(families))
+    return store(groups.select("lineage", "alpha", "beta", "others", "own_weight"))
+
+
+def posterior_mean() -> Column:
+    return F.col("alpha") / (F.col("alpha") + F.col("beta"))
 
 
 def _totals(leaves: DataFrame, level: int) -> DataFrame:
@@ -52,10 +61,16 @@ def _totals(leaves: DataFrame, level: int) -> DataFrame:
     return leaves.groupBy(F.slice("lineage", 1, level).alias("lineage")).agg(*sums)
 
 
-def _updated(groups: DataFrame, prior_mean: Column, strength: float) -> DataFrame:
-    successes, failures = F.col("successes"), F.col("trials") - F.col("successes")
+def _updated(groups: DataFrame, strength: float) -> DataFrame:
+    successes, failures, prior = F.col("successes"), F.col("trials") - F.col("successes"), F.col("parent_mean")
+    without_one = strength + F.greatest(F.col("trials") - 1, F.lit(0))
     return groups.withColumns(
-        {"alpha": strength * prior_mean + successes, "beta": strength * (1 - prior_mean) + failures}
+        {
+            "alpha": strength * prior + successes,
+            "beta": strength * (1 - prior) + failures,
+            "others": (strength * F.col("others") + successes) / without_one,
+            "own_weight": (strength * F.col("own_weight") + 1) / without_one,
+        }
     )
 
 

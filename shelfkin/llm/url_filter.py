@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfkin.functions.text import lower_ascii
 from shelfkin.functions.vectors import constant
 from shelfkin.llm.documents import restore, set_aside
-from shelfkin.llm.shrinkage import lineage, nested_posteriors
+from shelfkin.llm.shrinkage import lineage, nested_posteriors, posterior_mean
 from shelfkin.operators.joins import balanced_join
 
 # The host and the path that follow the first "://".
@@ -84,7 +84,7 @@ def judge_urls(
         path=F.col("path"),
         rule=F.concat("rule.host", "rule.path"),
         verdict=F.coalesce("rule.verdict", learned),
-        reputation=F.col("alpha") / (F.col("alpha") + F.col("beta")),
+        reputation=posterior_mean(),
         reputation_bound=F.col("bound"),
     )
 
