@@ -94,7 +94,8 @@ def join_tokens(tokens: Column | str, separator: str = " ") -> Column:
 
 def tokenize(text: Column | str, stop_words: Iterable[str] = ()) -> Column:
     """Clean a raw text, split it and drop the stop words."""
-    return without_words(split_tokens(clean(text)), stop_words)
+    tokens = split_tokens(clean(text))
+    return without_words(tokens, stop_words) if stop_words else tokens
 
 
 def ascii_words(text: Column | str) -> Column:

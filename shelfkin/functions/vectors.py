@@ -46,6 +46,16 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
 
 
+def vector_sum(vectors: Column | str) -> Column:
+    """The sum of a non-empty array of equally long vectors."""
+
+    def add_up(listed: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0.0), F.size(listed[0]))
+        return F.aggregate(listed, zeros, lambda sums, vector: F.zip_with(sums, vector, lambda a, b: a + b))
+
+    return let(vectors, add_up)
+
+
 def divide(vector: Column | str, divisor: Column | str) -> Column:
     return let(divisor, lambda by: F.transform(vector, lambda value: value / by))
 

@@ -5,19 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.times import floor_time
 from shelfkin.operators.rows import row_hash
-from shelfkin.runtime import BROADCAST_BYTES, TASK_ROWS, Sized, frame_of, materialize
+from shelfkin.runtime import BROADCAST_BYTES, TASK_ROWS, Sized, frame_of, materialize, row_bytes
 
 # Keys are hashed to this many slots, and a slot is split as far as its heaviest key needs. So the table of splits
 # has a fixed bound, however many keys are heavy.
 KEY_SLOTS = 1 << 20
 
 
+def key_slot(key_hash: Column | str) -> Column:
+    return F.pmod(key_hash, F.lit(KEY_SLOTS))
+
+
 def measured_join(left: DataFrame, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on keys that rarely repeat. ``right`` is broadcast if its measured size allows."""
     right = materialize(right)
@@ -47,6 +52,26 @@ def balanced_join(
     return joined.drop("_grid_left", "_grid_right")
 
 
+def head_and_tail_join(rows: DataFrame, known: Sized, key: str, frequency: str, how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left`` join of cheaply recomputed rows to a table that knows each key's ``frequency``.
+
+    If the table is too large to broadcast, as many of its most frequent keys as fit still are. They cover most rows
+    and every hot key, so only a thin and even tail is shuffled.
+    """
+    if known.broadcastable:
+        return measured_join(rows, known, [key], how)
+    level = F.floor(4 * F.log2(frequency))
+    sizes = sorted(known.frame.groupBy(level).agg(F.sum(row_bytes(known.frame))).collect(), reverse=True)
+    limit = BROADCAST_BYTES.of(rows.sparkSession)
+    fitting = [row[0] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total <= limit]
+    if not fitting:
+        return balanced_join(rows, known, [key], how)
+
+    frequent, rare = F.broadcast(known.frame.where(level >= fitting[-1])), known.frame.where(level < fitting[-1])
+    tail = rows.join(frequent, key, "left_anti").join(rare.hint(shuffle_strategy(known)), key, how)
+    return rows.join(frequent, key).unionByName(tail)
+
+
 def shuffle_strategy(right: Sized) -> str:
     """The hint for a shuffled join: a hash join, which sorts nothing, if each task's share of ``right`` is small."""
     spark = right.frame.sparkSession
@@ -56,7 +81,8 @@ def shuffle_strategy(right: Sized) -> str:
 
 def _with_key_types(rows: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
     """Equal keys only have equal hashes if their types agree."""
-    return rows.withColumns({key: F.col(key).try_cast(model.schema[key].dataType.toNullable()) for key in keys})
+    types = model.schema.toNullable()
+    return rows.withColumns({key: F.col(key).try_cast(types[key].dataType) for key in keys})
 
 
 def _hot_slots(left: DataFrame, right: DataFrame, keys: list[str], split_right: bool) -> DataFrame:
@@ -74,7 +100,7 @@ def _hot_slots(left: DataFrame, right: DataFrame, keys: list[str], split_right:
         return F.max(F.ceil(F.col(own) / F.greatest(F.lit(math.sqrt(budget)), budget / F.col(other))))
 
     heavy = sizes.where(F.col("left") * F.col("right") > budget)
-    return heavy.groupBy(F.pmod("digest", F.lit(KEY_SLOTS)).alias("_grid_slot")).agg(
+    return heavy.groupBy(key_slot("digest").alias("_grid_slot")).agg(
         lanes("left", "right").alias("_grid_left_lanes"),
         (lanes("right", "left") if split_right else F.lit(1).cast("bigint")).alias("_grid_right_lanes"),
     )
@@ -83,14 +109,13 @@ def _hot_slots(left: DataFrame, right: DataFrame, keys: list[str], split_right:
 def _on_grid(rows: DataFrame, keys: list[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one lane of its own side and copy it to every lane of the other side."""
     own_lanes, other_lanes = (F.coalesce(f"{side}_lanes", F.lit(1)) for side in (own, other))
-    # The salt does not depend on row order, which a retried task may change. The partition separates exact copies.
-    salt = F.shiftrightunsigned(row_hash(rows), 2) + F.spark_partition_id()
+    slotted = rows.withColumn("_grid_slot", key_slot(F.xxhash64(*keys))).join(F.broadcast(hot), "_grid_slot", "left")
+    # A serial number separates even exact copies. Sorting first gives a retried task the same numbers.
     return (
-        rows.withColumns({"_grid_slot": F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)), "_grid_salt": salt})
-        .join(F.broadcast(hot), "_grid_slot", "left")
-        .withColumn(own, F.col("_grid_salt") % own_lanes)
+        slotted.sortWithinPartitions(F.when(own_lanes > 1, row_hash(rows)))
+        .withColumn(own, F.pmod(F.xxhash64(F.monotonically_increasing_id()), own_lanes))
         .withColumn(other, F.explode(F.sequence(F.lit(0), other_lanes - 1)))
-        .drop("_grid_slot", "_grid_salt", f"{own}_lanes", f"{other}_lanes")
+        .drop("_grid_slot", f"{own}_lanes", f"{other}_lanes")
     )
 
 

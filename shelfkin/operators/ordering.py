@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.vectors import constant
+from shelfkin.operators.joins import balanced_join, key_slot
 from shelfkin.runtime import TASK_ROWS, Sized, materialize
 
 Order = Sequence[Column | str]
 
-# At most this many of the largest groups are sliced. Any other holds under a thousandth of the rows.
-MAX_SLICED_GROUPS = 1_000
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 ROW_BITS = 33
 
@@ -49,14 +48,14 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Order, totals:
     range starts from the totals of those before it.
     """
     budget = TASK_ROWS.of(rows.sparkSession)
-    digest = F.xxhash64(*group)
-    sizes = rows.groupBy(digest).count().where(F.col("count") > budget)
-    large = dict(sizes.orderBy(F.desc("count")).take(MAX_SLICED_GROUPS))
-    if not large:
+    sizes = rows.groupBy(F.xxhash64(*group).alias("digest")).count().where(F.col("count") > budget)
+    large = materialize(sizes.groupBy(key_slot("digest").alias("_slot")).agg(F.sum("count").alias("_rows")))
+    if not large.rows:
         return _accumulate(rows, group, order, totals)
 
-    is_large = digest.isin(list(large))
-    ranges = rows.where(is_large).repartitionByRange(math.ceil(2 * sum(large.values()) / budget), *group, *order)
+    slots, in_slot = F.broadcast(large.frame), key_slot(F.xxhash64(*group)) == F.col("_slot")
+    slices = math.ceil(2 * large.frame.agg(F.sum("_rows")).first()[0] / budget)
+    ranges = rows.join(slots, in_slot, "left_semi").repartitionByRange(slices, *group, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id())).frame
     sliced = sliced.withColumn("_group", F.struct(*group))
 
@@ -66,9 +65,9 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Order, totals:
     before = F.struct(*((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in totals))
     shifts = sums.select("_group", "_slice", before.alias("_before"))
 
-    shifted = _accumulate(sliced, [*group, "_slice"], order, totals).join(F.broadcast(shifts), ["_group", "_slice"])
+    shifted = _accumulate(balanced_join(sliced, shifts, ["_group", "_slice"]), [*group, "_slice"], order, totals)
     shifted = shifted.withColumns({name: F.col(name) + F.col("_before")[name] for name in totals})
-    ordinary = _accumulate(rows.where(~is_large), group, order, totals)
+    ordinary = _accumulate(rows.join(slots, in_slot, "left_anti"), group, order, totals)
     return ordinary.unionByName(shifted.drop("_group", "_slice", "_before"))
 
 

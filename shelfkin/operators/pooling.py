@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from shelfkin.arrays import contiguous, flatten, positions_in, to_matrix, to_vectors
 from shelfkin.functions.binding import pinned
 from shelfkin.functions.text import tally
-from shelfkin.functions.vectors import constant, divide
-from shelfkin.operators.joins import balanced_join
+from shelfkin.functions.vectors import constant, divide, vector_sum
+from shelfkin.operators.joins import balanced_join, head_and_tail_join, measured_join
+from shelfkin.operators.rows import digest
 from shelfkin.runtime import Sized, batch_function, materialize, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,19 +71,21 @@ class WordVectors:
         return pooled.select("*", "_pooled.*").drop("_pooled")
 
     def _embed_by_join(self, rows: DataFrame, tokens: str, fallback_word: str | None, count_unknown: bool) -> DataFrame:
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id())).frame
-        counts = numbered.select("_row", F.inline(tally(tokens))).withColumnRenamed("term", "word")
-        known = balanced_join(counts, self.table, ["word"])
-        sums = sum_vectors(known, ["_row"], self.dimension)
-        sums = sums.select("_row", F.col("known").alias("_known"), F.col("vector").alias("_sum"))
+        """Pool each distinct token list once. Its frequent words are added up where it is, before any shuffle."""
+        keyed = rows.withColumn("_list", digest(tokens))
+        lists = materialize(keyed.select("_list", tally(tokens).alias("terms")).dropDuplicates(["_list"])).frame
+        counts = lists.select("_list", F.inline("terms")).withColumnRenamed("term", "word")
+        used = materialize(measured_join(counts.groupBy("word").agg(F.count("*").alias("lists")), self.table, ["word"]))
+        sums = sum_vectors(head_and_tail_join(counts, used, "word", "lists"), ["_list"], self.dimension)
+        sums = sums.select("_list", F.col("known").alias("_known"), F.col("vector").alias("_sum"))
         found = fallback_word is not None and self.table.frame.where(F.col("word") == fallback_word).first()
         fallback = constant(found.vector if found else [0.0] * self.dimension)
         mean = divide("_sum", F.size(tokens) if count_unknown else "_known")
         return (
-            numbered.join(sums.hint("merge"), "_row", "left")
+            balanced_join(keyed, sums, ["_list"], "left")
             .withColumn("known_tokens", F.coalesce("_known", F.lit(0)).cast("int"))
             .withColumn("vector", F.coalesce(mean, fallback))
-            .drop("_row", "_known", "_sum")
+            .drop("_list", "_known", "_sum")
         )
 
 
@@ -137,10 +140,7 @@ def mean_item_vectors(rows: DataFrame, keys: Sequence[str], item: str, item_vect
     ``vector``, which is null if no item has a vector.
     """
     item_vectors = materialize(item_vectors.select(item, "vector"))
-    if item_vectors.broadcastable:
-        counted = rows.select(*keys, item, F.lit(1).alias("count"))
-    else:
-        counted = rows.groupBy(*keys, item).count()
+    counted = rows.groupBy(*keys, item).count()
     sums = sum_vectors(balanced_join(counted, item_vectors, [item], "left"), keys, dimension_of(item_vectors.frame))
     mean = F.when(F.col("known") > 0, divide("vector", "known"))
     return sums.select(*keys, F.col("count").alias("items"), F.col("known").alias("known_items"), mean.alias("vector"))
@@ -160,11 +160,7 @@ def pool_states(states: DataFrame, key: str, position: str, state: str) -> DataF
     # Gathering a text in stretches of bounded length drops the repeats and leaves one row each for the second step.
     stretch = F.floor(F.col(position) / STRETCH_TOKENS)
     stretches = states.groupBy(key, stretch).agg(F.collect_set(entry).alias("entries"))
-    total = F.aggregate(
-        F.sort_array("entries")["state"],
-        constant([0] * dimension),
-        lambda sums, values: F.zip_with(sums, values, lambda a, b: a + b),
-    )
+    total = vector_sum(F.sort_array("entries")["state"])
     sums = stretches.select(key, F.size("entries"), F.array_min("entries"), total).toDF(key, "tokens", "first", "total")
     means = ", ".join(f"sum(total[{at}]) / sum(tokens)" for at in range(dimension))
     return sums.groupBy(key).agg(

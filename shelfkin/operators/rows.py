@@ -29,19 +29,17 @@ def is_complete(rows: DataFrame) -> Column:
     return reduce(and_, _is_present(rows).values())
 
 
+def digest(value: Column | str) -> Column:
+    """128 bits that can stand in for a long value as a key."""
+    return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A hash of all of a row's values. Maps and variants, which Spark cannot hash, count by their text."""
     columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)
     return F.xxhash64(*(value.cast("string") if re.search("map<|variant", kind) else value for value, kind in columns))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Keep each key's row with the highest ``order``. Rows are reduced before the shuffle."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    latest = rows.groupBy(*keys).agg(F.max_by(values, order).alias("_row"))
-    return latest.select(*keys, "_row.*").select(rows.columns)
-
-
 def stamp(rows: DataFrame, model_version: int, run_time: Moment) -> DataFrame:
     """Record which model version produced the rows and when, in whole seconds."""
     moment = instant(run_time).replace(microsecond=0)

@@ -10,9 +10,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfkin.operators.joins import measured_join
 from shelfkin.operators.ordering import with_position
 from shelfkin.runtime import Sized
 
+# The slots that a choice of average weight has in an urn. Every choice has at least one.
+URN_SLOTS = 8
+
 
 def draw(key: Column | str, seed: int) -> Column:
     """A number that is uniform on [0, 1) and the same for equal keys."""
@@ -35,6 +39,20 @@ def random_rows(rows: Sized, key: str, count: int, seed: int) -> DataFrame:
     return rows.frame.where(value < 2 * count / max(rows.rows, 1)).orderBy(value).limit(count)
 
 
+def weighted_draws(rows: DataFrame, choices: Sized, weight: Column | str, count: int, seed: int) -> DataFrame:
+    """Repeat each row ``count`` times, each with an ``other``: the ``id`` of a choice drawn by its positive weight.
+
+    The choices fill the slots of an urn by weight, and a draw is a join on a slot that the row's ``id`` decides.
+    """
+    weighted = choices.frame.select(F.col("id").alias("other"), weight).toDF("other", "weight")
+    slots = F.ceil(F.col("weight") * (URN_SLOTS / weighted.agg(F.avg("weight")).first()[0]) - 1e-6)
+    filled = weighted.select("other", F.explode(F.sequence(F.lit(1), F.greatest(slots, F.lit(1)))).alias("copy"))
+    urn = with_position(filled, ["other", "copy"], "_slot")
+    turns = rows.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    drawn = turns.withColumn("_slot", F.floor(draw(F.struct("id", "_turn"), seed + 1) * urn.rows))
+    return measured_join(drawn, urn.select("_slot", "other"), ["_slot"]).drop("_slot", "_turn")
+
+
 def exact_holdout(rows: DataFrame, key: str, share: float, seed: int) -> DataFrame:
     """Hold out exactly ``ceil(share * n)`` of ``n`` rows with distinct keys.
 

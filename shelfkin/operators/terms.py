@@ -5,9 +5,6 @@ A corpus is a frame with one row per text and a ``terms`` column made by :func:`
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,16 +14,16 @@ from shelfkin.arrays import contiguous, flatten, positions_in, to_lists
 from shelfkin.functions import text
 from shelfkin.functions.binding import let, pinned
 from shelfkin.functions.vectors import norm
-from shelfkin.operators.joins import balanced_join, shuffle_strategy
+from shelfkin.operators.joins import head_and_tail_join
 from shelfkin.operators.ordering import with_position
-from shelfkin.runtime import BROADCAST_BYTES, Sized, batch_function, materialize, row_bytes, ship_with_tasks
+from shelfkin.runtime import Sized, batch_function, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-def count_terms(raw_text: Column | str, stop_words: Iterable[str], ngram_range: tuple[int, int] = (1, 1)) -> Column:
-    """A raw text's n-grams and how often each occurs, as an array of ``(term, count)``."""
-    return text.tally(text.ngrams(text.terms(text.tokenize(raw_text, stop_words)), *ngram_range))
+def count_terms(tokens: Column | str, ngram_range: tuple[int, int] = (1, 1)) -> Column:
+    """The n-grams of a token list and how often each occurs, as an array of ``(term, count)``."""
+    return text.tally(text.ngrams(text.terms(tokens), *ngram_range))
 
 
 def word_counts(rows: DataFrame, tokens: str, min_count: int = 1) -> DataFrame:
@@ -131,20 +128,4 @@ def _weigh_in_place(terms: str, known: Sized, use_idf: bool) -> Column:
 
 
 def _join_vocabulary(entries: DataFrame, known: Sized, how: str = "inner") -> DataFrame:
-    """Add the vocabulary's columns to cheaply recomputed rows with a ``term``.
-
-    If the vocabulary is too large to broadcast, as many of its most frequent terms as fit still are. They cover
-    most rows and every hot key, so only a thin and even tail is shuffled.
-    """
-    if known.broadcastable:
-        return entries.join(F.broadcast(known.frame), "term", how)
-    level = F.floor(4 * F.log2("doc_freq"))
-    sizes = sorted(known.frame.groupBy(level).agg(F.sum(row_bytes(known.frame))).collect(), reverse=True)
-    limit = BROADCAST_BYTES.of(entries.sparkSession)
-    fitting = [row[0] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total <= limit]
-    if not fitting:
-        return balanced_join(entries, known, ["term"], how)
-
-    frequent, rare = F.broadcast(known.frame.where(level >= fitting[-1])), known.frame.where(level < fitting[-1])
-    tail = entries.join(frequent, "term", "left_anti").join(rare.hint(shuffle_strategy(known)), "term", how)
-    return entries.join(frequent, "term").unionByName(tail)
+    return head_and_tail_join(entries, known, "term", "doc_freq", how)

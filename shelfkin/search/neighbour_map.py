@@ -1,113 +1,56 @@
 """A non-linear two-dimensional map on which every vector lies close to its nearest neighbours.
 
 As in LargeVis (Tang et al., 2016) and UMAP (McInnes et al., 2018), neighbours attract each other and randomly drawn
-points repel. The map starts from the principal axes and is refined in sweeps. In each sweep it is cut into strips
-of bounded size, alternately along x and y, and one task moves a strip's points while all others stand still.
+points repel. The map starts from the principal axes, and every epoch is one distributed step over all links.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.arrays import flatten, positions_in
-from shelfkin.operators.joins import balanced_join
+from shelfkin.operators.descent import descend
 from shelfkin.operators.projection import project_2d
-from shelfkin.operators.splits import draw, random_rows
-from shelfkin.runtime import TILE_ROWS, Sized, materialize, ship_with_tasks
+from shelfkin.operators.splits import draw, weighted_draws
+from shelfkin.runtime import Sized, materialize, ship_with_tasks
 from shelfkin.search.neighbours import nearest_others
 from shelfkin.search.rules import MatchRule
 
 ship_with_tasks(__name__)
 
-SWEEPS = 8
-# The number of points that stand for everything outside a strip when it draws points to repel.
-LANDMARKS = 8192
-REPULSIONS_PER_PULL = 5
-START_SPREAD = 4.0
-MAX_FORCE = 4.0
+# Each point is repelled by this many others, drawn from all points, each with this strength.
+REPELLING_POINTS = 100
+REPULSION = 0.15
+START_SPREAD = 2.0
+START_RATE = 2.0
 
 
-def neighbour_map(rows: DataFrame | Sized, neighbours: int = 30, epochs: int = 200, seed: int = 42) -> DataFrame:
-    """``(id, x, y)`` for rows of ``(id, vector)``, with neighbours chosen by cosine."""
+def neighbour_map(rows: DataFrame | Sized, neighbours: int = 30, epochs: int = 20, seed: int = 42) -> DataFrame:
+    """``(id, x, y)`` for rows of ``(id, vector)``, with neighbours chosen by cosine. Nearer ones pull harder."""
     rows = materialize(rows.select("id", "vector"))
-    points = _starting_points(rows, seed)
-    if not rows.rows:
-        return points.frame
-    links = nearest_others(rows, MatchRule(limit=neighbours, threshold=0, strict=True))
-    links = materialize(links.drop("score")).frame
+    projected = materialize(project_2d(rows))
+    if not projected.rows:
+        return projected.frame
+    nearest = nearest_others(rows, MatchRule(limit=neighbours, threshold=None))
+    pulls = nearest.select("query_id", "match_id", F.col("match_rank") ** -0.75, F.lit(0.0))
+    drawn = weighted_draws(projected.frame, projected, F.lit(1), REPELLING_POINTS, seed)
+    links = pulls.union(drawn.select("id", "other", F.lit(0.0), F.lit(REPULSION))).toDF("id", "other", "pull", "push")
 
-    strips = math.ceil(4 * rows.rows / TILE_ROWS.of(rows.frame.sparkSession))
-    schedule = np.array_split(np.linspace(1, 0, epochs, endpoint=False), SWEEPS if strips > 1 else 1)
-    for number, rates in enumerate(schedule):
-        points = materialize(_sweep(points, links, strips, "xy"[number % 2], rates, seed + number))
-    return points.frame
+    rates = np.linspace(START_RATE, 0, epochs, endpoint=False)
+    placed = descend(_starting_points(projected.frame, seed), materialize(links), _forces, rates)
+    return placed.select("id", F.col("vector")[0].alias("x"), F.col("vector")[1].alias("y"))
 
 
-def _starting_points(rows: Sized, seed: int) -> Sized:
+def _starting_points(projected: DataFrame, seed: int) -> DataFrame:
     """The linear projection at a standard width, with a little noise to separate equal vectors."""
-    projected = materialize(project_2d(rows)).frame
-    scale = START_SPREAD / (projected.agg(F.stddev_pop("x")).first()[0] or 1.0)
-    noisy = {axis: F.col(axis) * scale + draw(F.struct("id", F.lit(axis)), seed) / 100 for axis in "xy"}
-    return materialize(projected.withColumns(noisy))
-
-
-def _sweep(points: Sized, links: DataFrame, strips: int, axis: str, rates: np.ndarray, seed: int) -> DataFrame:
-    sampled = random_rows(points, "id", LANDMARKS, seed).toArrow()
-    landmarks, total = points.frame.sparkSession.sparkContext.broadcast(sampled), points.rows
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            strip = pa.concat_batches(held).sort_by("id")
-            moved = _relax(strip, landmarks.value, total, rates, np.random.default_rng(seed))
-            yield pa.record_batch(
-                [strip["id"], moved.real.astype(float), moved.imag.astype(float)], names=["id", "x", "y"]
-            )
-
-    targets = balanced_join(links, points.select(F.col("id").alias("match_id"), "x", "y"), ["match_id"])
-    pulls = F.sort_array(F.collect_list(F.struct("match_rank", "match_id", "x", "y"))).alias("pulls")
-    linked = points.frame.join(targets.groupBy(F.col("query_id").alias("id")).agg(pulls), "id", "left")
-    return linked.repartitionByRange(strips, axis, "id").mapInArrow(move, points.frame.schema.toNullable())
-
-
-def _as_complex(x: pa.Array, y: pa.Array) -> np.ndarray:
-    return (x.to_numpy() + 1j * y.to_numpy()).astype(np.complex64)
-
-
-def _relax(
-    strip: pa.RecordBatch, landmarks: pa.Table, total: int, rates: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Run some epochs on a strip. Points are complex numbers; those after the strip's own do not move."""
-    size = len(strip)
-    sources, pulls = flatten(strip["pulls"])
-    ranks, target_ids, *target_places = pulls.flatten()
-    inside = positions_in(target_ids, strip["id"])
-    outside = _as_complex(landmarks["x"], landmarks["y"])[positions_in(landmarks["id"], strip["id"]) < 0]
-    points = np.concatenate([_as_complex(strip["x"], strip["y"]), outside, _as_complex(*target_places)[inside < 0]])
-    targets = np.where(inside >= 0, inside, size + len(outside) + np.cumsum(inside < 0) - 1)
-    # Nearer neighbours pull more often.
-    chances = ranks.to_numpy() ** -0.75
-
-    def shift(moved: np.ndarray, forces: np.ndarray) -> None:
-        points[:size] += (np.bincount(moved, forces.real, size) + 1j * np.bincount(moved, forces.imag, size))[:size]
-
-    for rate in rates:
-        active = np.flatnonzero(random.random(len(chances)) < chances)
-        here, there = sources[active], targets[active]
-        gaps = points[there] - points[here]
-        attraction = gaps / (1 + np.abs(gaps) ** 2)
+    scale = START_SPREAD / max(projected.agg(F.stddev_pop("x")).first()[0], 1e-9)
+    noisy = (F.col(axis) * scale + draw(F.struct("id", F.lit(axis)), seed) / 100 for axis in "xy")
+    return projected.select("id", F.array(*noisy).alias("vector"))
 
-        drawn = random.integers(total if len(outside) else size, size=(REPULSIONS_PER_PULL, len(active)))
-        drawn = np.where(drawn < size, drawn, size + drawn % max(len(outside), 1))
-        gaps = points[here] - points[drawn]
-        lengths = np.abs(gaps)
-        repulsion = gaps / np.maximum((0.001 + lengths**2) * (1 + lengths**2), lengths / MAX_FORCE)
 
-        shift(here, rate * (attraction + repulsion.sum(axis=0)))
-        shift(np.minimum(there, size), -rate * attraction)
-    return points[:size]
+def _forces(own: np.ndarray, others: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    gaps = others - own
+    squares = np.einsum("ij,ij->i", gaps, gaps)
+    attraction, repulsion = weights / (1 + squares)
+    return (attraction - repulsion / (0.1 + squares))[:, None] * gaps, attraction

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfkin.features.purchases import most_recent
 from shelfkin.functions.vectors import constant, cosine, is_nonzero, unit
 from shelfkin.operators.components import connected_components
-from shelfkin.operators.joins import balanced_join
+from shelfkin.operators.joins import balanced_join, measured_join
 from shelfkin.operators.ordering import with_position
 from shelfkin.operators.pooling import mean_item_vectors
 from shelfkin.runtime import Sized, frame_of, materialize
@@ -107,7 +107,7 @@ def hit_rates(
     latest = materialize(most_recent(bought, recent + 1).drop("purchased_at"))
     held_out = latest.where(F.col("recency") == 1)
     purchase = ["customer_id", "stock_code"]
-    history = balanced_join(bought.select(*purchase, "line_id"), held_out.select("line_id"), ["line_id"], "left_anti")
+    history = measured_join(bought.select(*purchase, "line_id"), held_out.select("line_id"), ["line_id"], "left_anti")
     last_few = latest.frame.where(F.col("recency") > 1).select(history.columns)
     evidence = history.withColumn("method", F.lit("history")).union(last_few.withColumn("method", F.lit("recent")))
 

@@ -219,8 +219,8 @@ def _rows() -> dict[str, list[tuple]]:
     }
 
 
-def write_tables(folder: Path, with_rows: bool = True) -> str:
-    """Write every input table. Without rows, only the word vectors are filled."""
+def write_tables(folder: Path, with_rows: bool = True, files: int = 1) -> str:
+    """Write every input table, dealt out over some files. Without rows, only the word vectors are filled."""
     schemas = {name: to_arrow_schema(schema) for name, schema in TABLE_SCHEMAS.items()}
     schemas["embeddings"] = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
     schemas["documents"] = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
@@ -228,5 +228,9 @@ def write_tables(folder: Path, with_rows: bool = True) -> str:
     content = {"word_vectors": _word_vectors(), **(_rows() if with_rows else {})}
     for name, schema in schemas.items():
         records = [dict(zip(schema.names, row)) for row in content.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        for part in range(files):
+            file = path / f"part-{part}.parquet" if files > 1 else path
+            file.parent.mkdir(exist_ok=True)
+            pq.write_table(pa.Table.from_pylist(records[part::files], schema), file)
     return str(folder)

@@ -16,6 +16,7 @@ from tests.awkward_tables import write_tables
 
 # With these, a few hundred rows take the routes that are meant for tables too large to broadcast.
 AS_IF_LARGE = {BROADCAST_BYTES.key: "0", TASK_ROWS.key: "50", TILE_ROWS.key: "40"}
+UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,15 @@ def either_size(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator
         yield
 
 
+@pytest.fixture
+def stored_columns(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[set[str]]:
+    """The columns of each intermediate result that is checkpointed during a test."""
+    frame_class, stored = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: stored.append(set(frame.columns)) or checkpoint(frame))
+    return stored
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}")
@@ -86,3 +96,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), with_rows=False)
+
+
+@pytest.fixture(scope="session")
+def scattered_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("scattered"), files=3)

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from shelfkin.arrays import unit_rows
-from shelfkin.models.skip_gram import SkipGram, train_skip_gram, train_with_mllib
+from shelfkin.jobs.experiments import QUICK_TRAINING
+from shelfkin.models.skip_gram import SkipGram, train_skip_gram
 from shelfkin.plans import (
     inputs_sql,
     invoices,
@@ -22,9 +23,9 @@ from shelfkin.plans import (
     trips,
     trips_sql,
 )
-from shelfkin.runtime import TASK_ROWS, TILE_ROWS, local_frame
+from shelfkin.runtime import local_frame
 from tests.comparison import rows_of, run_sql
-from tests.conftest import session_settings
+from tests.conftest import AS_IF_LARGE, session_settings
 
 OPEN_PLANS = [
     invoices.product_holdout_split,
@@ -80,36 +81,26 @@ def test_empty_tables_give_no_rows(spark, empty_dir, plan):
     assert plan(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize(
-    ("train", "limits"),
-    [
-        pytest.param(train_skip_gram, {}, id="one shard"),
-        pytest.param(train_skip_gram, {TASK_ROWS.key: "1500"}, id="several shards"),
-        pytest.param(train_skip_gram, {TASK_ROWS.key: "1500", TILE_ROWS.key: "2"}, id="very many shards"),
-        pytest.param(train_with_mllib, {}, id="mllib"),
-    ],
-)
-def test_words_of_one_topic_become_neighbours(spark, train, limits):
+@pytest.mark.parametrize("settings", [SkipGram(), QUICK_TRAINING], ids=["ten passes", "one pass"])
+def test_words_of_one_topic_become_neighbours(spark, settings):
     draw = random.Random(0)
     sentences = [[f"{topic}{draw.randrange(6)}" for _ in range(8)] for topic in draw.choices("abcde", k=1000)]
     sentences += [sentences[0]] * 500 + [[], ["rare"], ["alone"], *[["alone"]] * 4]
-    with session_settings(spark, limits):
-        frame = local_frame(spark, [(words,) for words in [*sentences, None]], "tokens array<string>")
-        words, counts, vectors = zip(*rows_of(train(frame, "tokens", SkipGram())))
+    frame = local_frame(spark, [(words,) for words in [*sentences, None]], "tokens array<string>")
+    words, counts, vectors = zip(*rows_of(train_skip_gram(frame, "tokens", settings)))
     assert dict(zip(words, counts)) == frequent(sentences)
     assert_usable(np.array(vectors))
     cosines = unit_rows(np.array(vectors)) @ unit_rows(np.array(vectors)).T - 2 * np.eye(len(words))
     assert all(word[0] == words[nearest][0] for word, nearest in zip(words, cosines.argmax(axis=1)) if word != "alone")
 
 
-def test_training_does_not_depend_on_the_row_order(spark):
+def test_training_depends_neither_on_the_layout_nor_on_the_size_settings(spark):
     draw = random.Random(1)
     frame = local_frame(spark, [(draw.choices("abcdefg", k=4),) for _ in range(300)], "tokens array<string>")
-    with session_settings(spark, {TASK_ROWS.key: "2000"}):
-        first, second = (
-            rows_of(train_skip_gram(rows, "tokens", SkipGram(passes=2))) for rows in (frame, frame.repartition(5))
-        )
-    assert first == second
+    first = rows_of(train_skip_gram(frame.coalesce(1), "tokens", SkipGram(passes=3)))
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"}):
+        second = rows_of(train_skip_gram(frame.repartition(11), "tokens", SkipGram(passes=3)))
+    assert first == [(word, count, pytest.approx(vector, abs=1e-5)) for word, count, vector in second]
 
 
 def test_description_words_that_occur_together_end_up_closer(spark, small_dir):

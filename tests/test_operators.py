@@ -9,20 +9,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfkin.functions.text import ngrams
+from shelfkin.functions.text import ngrams, tokenize
 from shelfkin.operators.components import connected_components
 from shelfkin.operators.joins import balanced_join, latest_at
 from shelfkin.operators.ordering import running_totals, with_position
 from shelfkin.operators.pooling import WordVectors, mean_item_vectors
 from shelfkin.operators.projection import project_2d
 from shelfkin.operators.rows import distinct_estimates, null_profile
-from shelfkin.operators.splits import exact_holdout, random_split
+from shelfkin.operators.splits import exact_holdout, random_split, weighted_draws
 from shelfkin.operators.terms import count_terms, tfidf_matrix, vocabulary, weighted_vectors
 from shelfkin.runtime import BROADCAST_BYTES, local_frame, materialize
 from tests.comparison import assert_same_rows, rows_of
-from tests.conftest import session_settings
-
-UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.conftest import UNMERGED_TASKS, session_settings
 
 
 def skewed(spark, rows, value):
@@ -109,6 +107,17 @@ def test_word_vector_pooling(spark, either_size, options, expected):
     assert rows_of(pooled) == list(zip(range(4), [3, 0, 0, 0], expected))
 
 
+def test_pooling_gives_the_same_vectors_when_only_the_frequent_words_are_broadcast(spark):
+    draw = random.Random(4)
+    vectors = [(f"w{number}", [draw.random(), draw.random()]) for number in range(40)]
+    table = local_frame(spark, vectors, "word string, vector array<float>")
+    lists = [[f"w{int(draw.paretovariate(0.7))}" for _ in range(6)] for _ in range(80)]
+    texts = local_frame(spark, enumerate(lists + lists[:9]), "id int, tokens array<string>")
+    expected = WordVectors(table).embed(texts, "tokens")
+    with session_settings(spark, {BROADCAST_BYTES.key: "150"}):
+        assert_same_rows(WordVectors(table).embed(texts, "tokens"), expected)
+
+
 def test_pooling_takes_tokens_that_nested_lambdas_compute(spark):
     table = local_frame(spark, [("a b c", [1, 2])], "word string, vector array<float>")
     phrases = spark.range(1).select(ngrams(F.split(F.concat(F.lit("a b c "), "id"), " "), 1, 3).alias("tokens"))
@@ -128,7 +137,7 @@ def test_mean_item_vectors(spark, either_size, dimension):
 def test_tfidf_of_a_worked_example(spark):
     texts = ["first document.", "second second document.", "third one", "first document?"]
     corpus = local_frame(spark, enumerate(texts), "id int, text string").select(
-        "id", count_terms("text", []).alias("terms")
+        "id", count_terms(tokenize("text")).alias("terms")
     )
     weights = [weight for _, _, weight in rows_of(tfidf_matrix(corpus, "id"))]
     assert weights == pytest.approx(
@@ -140,9 +149,8 @@ def test_tfidf_of_a_worked_example(spark):
 def test_term_weights_do_not_depend_on_how_much_vocabulary_is_broadcast(spark, limit):
     draw = random.Random(3)
     texts = ["", *(" ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(12)) for _ in range(60))]
-    corpus = materialize(
-        local_frame(spark, enumerate(texts), "id int, text string").withColumn("terms", count_terms("text", []))
-    )
+    frame = local_frame(spark, enumerate(texts), "id int, text string")
+    corpus = materialize(frame.withColumn("terms", count_terms(tokenize("text"))))
 
     def weights():
         return tfidf_matrix(corpus.frame, "id", 2), weighted_vectors(
@@ -183,6 +191,12 @@ def test_random_split_follows_its_chances_and_seed(spark):
         random_split("id", {"a": 0.5}, 1)
 
 
+def test_draws_follow_the_weights(spark):
+    choices = materialize(local_frame(spark, [("a", 1), ("b", 3), ("c", 4)], "id string, size int"))
+    drawn = weighted_draws(spark.range(800), choices, "size", 10, seed=1)
+    assert dict(rows_of(drawn.groupBy("other").count())) == pytest.approx({"a": 1000, "b": 3000, "c": 4000}, rel=0.1)
+
+
 def test_profiles(spark):
     rows = local_frame(spark, [("", float("nan")), (None, 1.0), ("a", None), ("A", 1.0)], "text string, number double")
     assert rows_of(null_profile(rows)) == [("number", 2), ("text", 1)]
