@@ -2,39 +2,39 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfkin.arrays import contiguous, flatten, positions_in, run_starts, to_matrix, unit_rows
+from shelfkin.arrays import contiguous, flatten, positions_in, to_matrix, unit_rows
 from shelfkin.runtime import ship_with_tasks
-from shelfkin.search.geometry import (
-    SAMPLE_ROWS_PER_CELL,
-    STEP_VALUES,
-    fit_centres,
-    gaps_to,
-    nearest_centres,
-    reach_of,
-    squared_distances,
-    squares_of,
-    widened,
-)
 from shelfkin.search.rules import MatchRule
 
 ship_with_tasks(__name__)
 
+# Working memory is bounded by handling about this many values at a time.
+STEP_VALUES = 1 << 20
 MIN_STEP_QUERIES = 64
-# From these sizes on, it pays to divide a dense block into cells, most of which a query can skip.
-MIN_ROWS_FOR_CELLS = 8192
-MIN_QUERIES_FOR_CELLS = 2048
 
 Vectors = np.ndarray | pa.Array
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def squares_of(matrix: np.ndarray) -> np.ndarray:
+    """Each row's squared length."""
+    return np.einsum("ij,ij->i", matrix, matrix)
+
+
+def squared_distances(dots: np.ndarray, left_squares: np.ndarray, right_squares: np.ndarray) -> np.ndarray:
+    """Turn a matrix of inner products, in place, into squared distances."""
+    dots *= -2
+    dots += left_squares[:, None]
+    dots += right_squares
+    return np.maximum(dots, 0, out=dots)
+
+
 def prepare(vectors: pa.Array | pa.ChunkedArray, rule: MatchRule) -> Vectors:
     """Dense vectors as a matrix, at unit length for cosines. Sparse vectors stay in Arrow."""
     if pa.types.is_struct(vectors.type.value_type):
@@ -63,24 +63,16 @@ class Block:
         if not len(self._ids):
             return
         floors = np.maximum(np.full(len(ids), -np.inf) if floors is None else floors, self._rule.floor)
-        if isinstance(self._scorer, _DenseScorer) and len(ids) >= MIN_QUERIES_FOR_CELLS:
-            self._scorer.divide()
         step = max(MIN_STEP_QUERIES, STEP_VALUES // self._scorer.width)
         for start in range(0, len(ids), step):
-            part, found, unsifted = slice(start, start + step), [], 0
-            for some in self._scorer.candidates(queries[part], floors[part]):
-                if unsifted > STEP_VALUES:
-                    found, unsifted = [self._best(ids[part], found)], 0
-                found.append(some)
-                unsifted += len(some[0])
-            rows, columns, scores = self._best(ids[part], found)
+            part = slice(start, start + step)
+            rows, columns, scores = self._best(ids[part], *self._scorer.candidates(queries[part], floors[part]))
             values = [ids[part].take(rows), _ranks(rows).astype(np.int32), self._ids.take(columns), scores]
             yield pa.record_batch(values, names=["query_id", "match_rank", "match_id", "score"])
 
-    def _best(self, ids: pa.Array, found: list[Candidates]) -> Candidates:
+    def _best(self, ids: pa.Array, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> Candidates:
         """The candidates that the rule keeps, by query and then best first."""
         rule = self._rule
-        rows, columns, scores = map(np.concatenate, zip(*found))
         scores = _to_precision(scores, rule)
         wanted = rule.accepts(scores)
         if rule.exclude_self:
@@ -113,18 +105,17 @@ def _to_precision(scores: np.ndarray, rule: MatchRule) -> np.ndarray:
     return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0
 
 
-def _shortlist(merits: np.ndarray, floors: np.ndarray, needed: int | None, margin: float | np.ndarray) -> Candidates:
-    """Rows and columns of a small superset of each row's best merits, allowing for errors up to ``margin``.
-
-    Also returns the floors, raised to what these merits have shown to be attainable.
-    """
+def _shortlist(
+    merits: np.ndarray, floors: np.ndarray, needed: int | None, margin: float | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a small superset of each row's best merits, allowing for errors up to ``margin``."""
     height, width = merits.shape
     if needed is not None and width >= needed:
         # The k-th best of a few groups' maxima is at most the k-th best of the row, and far cheaper to find.
         groups = min(width, max(64, 4 * needed))
         maxima = merits[:, : width - width % groups].reshape(height, width // groups, groups).max(axis=1)
         floors = np.maximum(floors, np.partition(maxima, -needed, axis=1)[:, -needed])
-    return *np.divmod(np.flatnonzero(merits >= (floors - margin).astype(merits.dtype)[:, None]), width), floors
+    return np.divmod(np.flatnonzero(merits >= (floors - margin).astype(merits.dtype)[:, None]), width)
 
 
 class _DenseScorer:
@@ -137,70 +128,31 @@ class _DenseScorer:
         self._corpus, self._rule = corpus, rule
         squares = squares_of(corpus)
         self._largest_square = squares.max(initial=0)
-        screen = corpus.astype(np.float32) if rule.is_similarity else np.c_[2 * corpus, -squares, -np.ones(len(corpus))]
-        self._cells = [(np.arange(len(corpus)), screen)]
-        self._centres = self._radii = None
+        ones = np.ones(len(corpus))
+        self._screen = corpus.astype(np.float32) if rule.is_similarity else np.c_[2 * corpus, -squares, -ones]
         self.width = len(corpus)
 
-    def divide(self) -> None:
-        """Replace the one cell that holds everything by many, unless that is done or not worth it."""
-        corpus, rule = self._corpus, self._rule
-        if self._centres is not None or len(corpus) < MIN_ROWS_FOR_CELLS or rule.limit is None:
-            return
-        count, screen = math.isqrt(len(corpus)), self._cells[0][1]
-        drawn = np.random.default_rng(0).permutation(len(corpus))[: count * SAMPLE_ROWS_PER_CELL]
-        centres = fit_centres(corpus[drawn], count, rule)
-        cells, gaps = nearest_centres(corpus, centres, rule)
-        order = np.argsort(cells, kind="stable")
-        starts = run_starts(cells[order])
-        self._centres, self._radii = centres[cells[order[starts]]], np.maximum.reduceat(gaps[order], starts)
-        self._cells = [(members, screen[members]) for members in np.split(order, starts[1:])]
-        # Only some of a step's queries visit any one cell, so a step can take several times as many.
-        self.width = np.bincount(cells).max() // 8 + 1
-
-    def candidates(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[Candidates]:
+    def candidates(self, queries: np.ndarray, floors: np.ndarray) -> Candidates:
         rule, dimension = self._rule, self._corpus.shape[1]
         if queries.shape[1] != dimension:
             raise ValueError(f"Queries have {queries.shape[1]} dimensions, but the corpus has {dimension}")
-        step = STEP_VALUES // max(8 * dimension, 1) + 1
-        for rows, columns in self._screen(queries, floors):
-            scores = np.empty(len(rows))
-            for start in range(0, len(rows), step):
-                part = slice(start, start + step)
-                left, right = queries[rows[part]], self._corpus[columns[part]]
-                scores[part] = (left * right if rule.is_similarity else np.square(left - right)).sum(axis=1)
-            yield rows, columns, np.sqrt(scores) if rule.metric == "euclidean" else scores
-
-    def _screen(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows, columns = self._survivors(queries, floors)
+        scores, step = np.empty(len(rows)), STEP_VALUES // max(8 * dimension, 1) + 1
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            left, right = queries[rows[part]], self._corpus[columns[part]]
+            scores[part] = (left * right if rule.is_similarity else np.square(left - right)).sum(axis=1)
+        return rows, columns, np.sqrt(scores) if rule.metric == "euclidean" else scores
+
+    def _survivors(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rule, squares = self._rule, squares_of(queries)
         probes = queries.astype(np.float32) if rule.is_similarity else np.c_[queries, np.ones(len(queries)), squares]
         # Twice the worst-case error of a floating-point inner product, plus the width of a tie.
         size = squares + self._largest_square
         tie = rule.resolution * (4 * np.sqrt(size) + 1 if rule.metric == "euclidean" else 1)
         margins = 2 * (probes.shape[1] + 4) * np.finfo(probes.dtype).eps * size + tie
-        floors = floors * np.abs(floors) if rule.metric == "euclidean" else floors.copy()
-
-        def visit(cell: int, visitors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            members, screen = self._cells[cell]
-            merits = probes[visitors] @ screen.T
-            hopeful = merits.max(axis=1) >= floors[visitors] - margins[visitors]
-            if not hopeful.all():
-                merits, visitors = merits[hopeful], visitors[hopeful]
-            rows, columns, floors[visitors] = _shortlist(merits, floors[visitors], rule.needed, margins[visitors])
-            return visitors[rows], members[columns]
-
-        if self._centres is None:
-            yield visit(0, np.arange(len(queries)))
-            return
-        gaps = np.concatenate([some for _, some in gaps_to(queries, self._centres, rule)])
-        homes = gaps.argmin(axis=1)
-        yield from (visit(cell, np.flatnonzero(homes == cell)) for cell in np.unique(homes))
-
-        assured = -np.sqrt(np.maximum(margins - floors, 0)) if rule.metric == "euclidean" else floors - margins
-        reach = widened(reach_of(assured, rule), self._centres, self._radii)
-        visits = (gaps - self._radii <= reach[:, None]).T.copy()
-        visits[homes, np.arange(len(queries))] = False
-        yield from (visit(cell, np.flatnonzero(visits[cell])) for cell in np.flatnonzero(visits.any(axis=1)))
+        floors = floors * np.abs(floors) if rule.metric == "euclidean" else floors
+        return _shortlist(probes @ self._screen.T, floors, rule.needed, margins)
 
 
 class _SparseScorer:
@@ -234,7 +186,7 @@ class _SparseScorer:
             np.add.at(dots, targets, np.repeat(weights[part], sizes) * self._weights[postings])
         return dots.reshape(height, width)
 
-    def candidates(self, queries: pa.Array, floors: np.ndarray) -> Iterator[Candidates]:
+    def candidates(self, queries: pa.Array, floors: np.ndarray) -> Candidates:
         rule = self._rule
         rows, terms, weights, squares = self._entries(queries)
         terms = positions_in(terms, self._terms)
@@ -242,9 +194,9 @@ class _SparseScorer:
         if not rule.is_similarity:
             scores = squared_distances(scores, squares, self._squares)
             scores = np.sqrt(scores) if rule.metric == "euclidean" else scores
-        rows, columns, _ = _shortlist(rule.sign * scores, floors, rule.needed, rule.resolution)
+        rows, columns = _shortlist(rule.sign * scores, floors, rule.needed, rule.resolution)
         if rule.limit is not None and len(rows) > 16 * rule.needed * len(queries):
             # Copies, or pairs without a common term, tie. A bonus too small to reorder others favours low ids.
             merits = rule.sign * _to_precision(scores, rule) + np.linspace(rule.resolution / 2, 0, self.width)
-            rows, columns, _ = _shortlist(merits, floors, rule.needed, 0.0)
-        yield rows, columns, scores[rows, columns]
+            rows, columns = _shortlist(merits, floors, rule.needed, 0.0)
+        return rows, columns, scores[rows, columns]

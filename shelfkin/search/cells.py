@@ -21,43 +21,40 @@ from pyspark.sql import functions as F
 from shelfkin.arrays import contiguous, run_starts, to_lists
 from shelfkin.functions.vectors import constant
 from shelfkin.operators.joins import balanced_join
-from shelfkin.operators.splits import random_rows
+from shelfkin.operators.ordering import first_per_group
 from shelfkin.runtime import Sized, batch_function, materialize, ship_with_tasks
-from shelfkin.search.blocks import Block, prepare
-from shelfkin.search.geometry import (
-    SAMPLE_ROWS_PER_CELL,
-    fit_centres,
-    gaps_to,
-    nearest_centres,
-    reach_of,
-    squares_of,
-    widened,
-)
+from shelfkin.search.blocks import Block, prepare, squares_of
+from shelfkin.search.geometry import gaps_to, reach_of, widened
 from shelfkin.search.rules import MatchRule
 from shelfkin.search.tiles import each_of, one_of, rows_per_tile, search_tiles
 
 ship_with_tasks(__name__)
 
-# Centres are fitted on a sample of at most this size, which therefore also bounds what is broadcast.
-SAMPLE_BYTES = 48 << 20
 
+def contenders(corpus: Sized, rule: MatchRule) -> Sized:
+    """Ties go to the lowest ids, so of many rows with one vector only the first few can ever be matches."""
+    if rule.limit is None:
+        return corpus
+    copies = [F.xxhash64("vector"), "vector"]
+    return materialize(first_per_group(corpus.frame, copies, ["id"], rule.needed, "copy").drop("copy"))
 
-def _in_spatial_order(centres: np.ndarray) -> np.ndarray:
-    """Halve the centres again and again along a wide direction, so that neighbours get nearby numbers."""
+
+def _spatial_order(centres: np.ndarray) -> np.ndarray:
+    """Halve the centres again and again along a wide direction, so that neighbours follow one another."""
     if len(centres) <= 2:
-        return centres
+        return np.arange(len(centres))
     one_end = centres[squares_of(centres - centres[0]).argmax()]
     other_end = centres[squares_of(centres - one_end).argmax()]
-    ordered = centres[np.argsort(centres @ (other_end - one_end), kind="stable")]
-    return np.concatenate([_in_spatial_order(half) for half in np.array_split(ordered, 2)])
+    halves = np.array_split(np.argsort(centres @ (other_end - one_end), kind="stable"), 2)
+    return np.concatenate([half[_spatial_order(centres[half])] for half in halves])
 
 
-def _fit_centres(corpus: Sized, rule: MatchRule) -> np.ndarray:
-    most_rows = max(2, SAMPLE_BYTES * corpus.rows // corpus.bytes)
-    count = min(math.isqrt(corpus.rows), most_rows // 2)
-    drawn = random_rows(corpus, "id", min(SAMPLE_ROWS_PER_CELL * count, most_rows), seed=1)
-    sample = prepare(drawn.toArrow()["vector"], rule)
-    return _in_spatial_order(fit_centres(sample, count, rule))
+def _sizes_and_radii(placed: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    summary = placed.groupBy("cell").agg(F.count("*"), F.max("gap")).toArrow()
+    cells, counts, widest = (column.to_numpy() for column in summary.columns)
+    sizes, radii = np.zeros(count, np.int64), np.full(count, -np.inf)
+    sizes[cells], radii[cells] = counts, widest
+    return sizes, radii
 
 
 class _Layout(NamedTuple):
@@ -69,15 +66,15 @@ class _Layout(NamedTuple):
     tile_count: np.ndarray
 
 
-def _pack(sizes: np.ndarray, tile_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fill tiles with consecutive cells. Returns each cell's first tile and its number of tiles."""
+def _pack(sizes: np.ndarray, order: np.ndarray, tile_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fill tiles with the cells in order. Returns each cell's first tile and its number of tiles."""
     counts = np.maximum(1, -(-sizes // tile_rows))
     firsts, tile, filled = np.zeros_like(counts), 0, 0
-    for cell, size in enumerate(sizes):
-        if filled and filled + size > tile_rows:
+    for cell in order:
+        if filled and filled + sizes[cell] > tile_rows:
             tile, filled = tile + 1, 0
         firsts[cell] = tile
-        tile, filled = tile + counts[cell] - 1, filled + size
+        tile, filled = tile + counts[cell] - 1, filled + sizes[cell]
     return firsts, counts
 
 
@@ -86,9 +83,9 @@ def _tiles_of(visits: np.ndarray, layout: _Layout) -> pa.Array:
     rows, cells = np.nonzero(visits)
     counts = layout.tile_count[cells]
     tiles = np.repeat(layout.first_tile[cells] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    rows = np.repeat(rows, counts)
-    distinct = run_starts(rows * (tiles.max(initial=0) + 1) + tiles)
-    return to_lists(tiles[distinct].astype(np.int32), np.bincount(rows[distinct], minlength=len(visits)))
+    codes = np.sort(np.repeat(rows, counts) << 32 | tiles)
+    codes = codes[run_starts(codes)]
+    return to_lists(codes.astype(np.int32), np.bincount(codes >> 32, minlength=len(visits)))
 
 
 def _head_starts(layout: _Layout, probes: int | None) -> np.ndarray:
@@ -97,16 +94,19 @@ def _head_starts(layout: _Layout, probes: int | None) -> np.ndarray:
 
 
 def _route(queries: np.ndarray, floors: np.ndarray, layout: _Layout, rule: MatchRule, probes: int | None) -> pa.Array:
-    """How far each query has to look, and the tiles that hold cells within that reach."""
-    reach, tiles = reach_of(floors, rule), []
+    """How far each query has to look, the cell that it has searched before, and the tiles that it has to visit."""
+    reach, searched, tiles = reach_of(floors, rule), np.full(len(queries), -1, np.int32), []
     for part, gaps in gaps_to(queries, layout.centres, rule):
-        gaps -= _head_starts(layout, probes)
-        if probes is not None:
+        reduced = gaps - _head_starts(layout, probes)
+        if probes is None:
+            searched[part] = (gaps - _head_starts(layout, 1)).argmin(axis=1)
+        else:
             last = min(probes, len(layout.centres)) - 1
-            reach[part] = np.partition(gaps, last, axis=1)[:, last]
+            reach[part] = np.partition(reduced, last, axis=1)[:, last]
         reach[part] = widened(reach[part], layout.centres, layout.radii)
-        tiles.append(_tiles_of(gaps <= reach[part, None], layout))
-    return pa.StructArray.from_arrays([reach, pa.concat_arrays(tiles)], ["reach", "tiles"])
+        is_new = np.arange(len(layout.centres)) != searched[part, None]
+        tiles.append(_tiles_of((reduced <= reach[part, None]) & is_new, layout))
+    return pa.StructArray.from_arrays([reach, searched, pa.concat_arrays(tiles)], ["reach", "searched", "tiles"])
 
 
 def _search_tile(
@@ -120,6 +120,7 @@ def _search_tile(
     visits = np.empty((len(cells), len(ids)), bool)
     for part, gaps in gaps_to(queries, layout.centres[cells], rule):
         visits[:, part] = (gaps - _head_starts(layout, probes)[cells] <= reach[part, None]).T
+    visits &= cells[:, None] != asked["searched"].to_numpy()
     for start, size, visitors in zip(starts, sizes, map(np.flatnonzero, visits)):
         if len(visitors):
             members = held.slice(start, size)
@@ -128,28 +129,18 @@ def _search_tile(
 
 
 class Cells:
-    """A non-empty corpus of ``(id, vector)``, divided into cells for one rule."""
-
-    def __init__(self, corpus: Sized, rule: MatchRule):
-        context = corpus.frame.sparkSession.sparkContext
-        centres = _fit_centres(corpus, rule)
-        shared = context.broadcast(centres)
-
-        @batch_function("cell int, gap double")
-        def place(vectors: pa.Array) -> pa.Array:
-            cells, gaps = nearest_centres(prepare(vectors, rule), shared.value, rule)
-            return pa.StructArray.from_arrays([cells, gaps], ["cell", "gap"])
-
-        placed = corpus.spread().withColumn("place", place("vector")).select("id", "vector", "place.*")
-        self._placed = materialize(placed).frame
-        summary = self._placed.groupBy("cell").agg(F.count("*"), F.max("gap")).toArrow()
-        cells, counts, widest = (column.to_numpy() for column in summary.columns)
-        sizes, radii = np.zeros(len(centres), np.int64), np.full(len(centres), -np.inf)
-        sizes[cells], radii[cells] = counts, widest
-
-        self._rule = rule
-        tile_rows = min(rows_per_tile(corpus), math.ceil(corpus.rows / context.defaultParallelism))
-        self._layout = _Layout(centres, radii, *_pack(sizes, tile_rows))
+    """A non-empty corpus of ``(id, vector, cell, gap)`` with the centres of its cells, to be searched under a rule."""
+
+    def __init__(self, placed: Sized, centres: np.ndarray, rule: MatchRule):
+        context = placed.frame.sparkSession.sparkContext
+        sizes, radii = _sizes_and_radii(placed.frame, len(centres))
+        if sizes.max() > rows_per_tile(placed):
+            placed = contenders(placed, rule)
+            sizes, radii = _sizes_and_radii(placed.frame, len(centres))
+
+        self._placed, self._rule = placed.frame, rule
+        tile_rows = min(rows_per_tile(placed), math.ceil(sizes.sum() / context.defaultParallelism))
+        self._layout = _Layout(centres, radii, *_pack(sizes, _spatial_order(centres), tile_rows))
         self._shared = context.broadcast(tuple(self._layout))
 
     def probes_for(self, sample: DataFrame, true_matches: DataFrame, recall: float) -> int:
@@ -170,14 +161,14 @@ class Cells:
         """Each query's best matches in each of its ``probes`` nearest cells."""
         return self._search(queries.withColumn("floor", F.lit(-math.inf)), probes)
 
-    def search_within_reach(self, queries: DataFrame) -> DataFrame:
-        """Each query's best matches in every cell that may hold a merit of at least the query's ``floor``."""
+    def search_other_cells(self, queries: DataFrame) -> DataFrame:
+        """Each query's best matches in every cell but its nearest that may hold a merit of at least its ``floor``."""
         return self._search(queries, None)
 
     def _search(self, queries: DataFrame, probes: int | None) -> DataFrame:
         rule, shared, layout = self._rule, self._shared, self._layout
 
-        @batch_function("reach double, tiles array<int>")
+        @batch_function("reach double, searched int, tiles array<int>")
         def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             return _route(prepare(vectors, rule), floors.to_numpy(), _Layout(*shared.value), rule, probes)
 
@@ -196,7 +187,7 @@ class Cells:
         return search_tiles(
             balanced_join(visits, lanes, ["tile"]).withColumn("lane", one_of(F.col("lanes"))).drop("lanes"),
             balanced_join(entries, lanes, ["tile"]).withColumn("lane", each_of(F.col("lanes"))).drop("lanes"),
-            int(layout.first_tile[-1] + layout.tile_count[-1]),
+            int((layout.first_tile + layout.tile_count).max()),
             lanes.frame.agg(F.max("lanes")).first()[0] or 1,
             search,
         )

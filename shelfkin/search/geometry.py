@@ -1,4 +1,4 @@
-"""Cells of nearby vectors, and the bound that lets a search skip them.
+"""The centres that divide dense vectors into cells, and the bound that lets a search skip a cell.
 
 A cell has a centre and a radius, measured as an angle for similarities and as a length for distances. By the
 triangle inequality, no member is closer to a query than the centre is, less the radius.
@@ -6,35 +6,32 @@ triangle inequality, no member is closer to a query than the centre is, less the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-
-from shelfkin.arrays import sum_rows_by, unit_rows
-from shelfkin.runtime import ship_with_tasks
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.arrays import to_matrix, unit_rows
+from shelfkin.functions.vectors import divide, unit, vector_sum
+from shelfkin.operators.ordering import first_per_group
+from shelfkin.operators.splits import draw
+from shelfkin.runtime import Sized, batch_function, ship_with_tasks
+from shelfkin.search.blocks import STEP_VALUES, prepare, squared_distances, squares_of
 from shelfkin.search.rules import MatchRule
 
 ship_with_tasks(__name__)
 
-# Working memory is bounded by handling about this many values at a time.
-STEP_VALUES = 1 << 20
 # Relative allowance for floating-point error in every bound.
 TOLERANCE = 1e-6
-SAMPLE_ROWS_PER_CELL = 24
-FITTING_STEPS = 5
-
-
-def squares_of(matrix: np.ndarray) -> np.ndarray:
-    """Each row's squared length."""
-    return np.einsum("ij,ij->i", matrix, matrix)
-
-
-def squared_distances(dots: np.ndarray, left_squares: np.ndarray, right_squares: np.ndarray) -> np.ndarray:
-    """Turn a matrix of inner products, in place, into squared distances."""
-    dots *= -2
-    dots += left_squares[:, None]
-    dots += right_squares
-    return np.maximum(dots, 0, out=dots)
+# Centres are sent to every executor, so together they hold at most this many numbers. With 100 dimensions there is
+# a centre per square root of the rows up to 100 billion rows.
+CENTRE_VALUES = 1 << 25
+# A step of k-means moves each centre to the mean of a random sample of this many of its members.
+SAMPLE_ROWS_PER_CELL = 32
+FITTING_STEPS = 2
 
 
 def gaps_to(points: np.ndarray, centres: np.ndarray, rule: MatchRule) -> Iterator[tuple[slice, np.ndarray]]:
@@ -48,21 +45,48 @@ def gaps_to(points: np.ndarray, centres: np.ndarray, rule: MatchRule) -> Iterato
             yield part, np.sqrt(squared_distances(points[part] @ centres.T, squares_of(points[part]), centre_squares))
 
 
-def nearest_centres(points: np.ndarray, centres: np.ndarray, rule: MatchRule) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cell, and its gap to that cell's centre."""
-    cells, distances = np.empty(len(points), np.int32), np.empty(len(points))
-    for part, gaps in gaps_to(points, centres, rule):
-        cells[part], distances[part] = gaps.argmin(axis=1), gaps.min(axis=1)
-    return cells, distances
+def with_cells(rows: DataFrame, centres: np.ndarray, rule: MatchRule) -> DataFrame:
+    """Add the number of the ``cell`` whose centre is nearest to each ``vector``, and the ``gap`` to that centre."""
+    shared = rows.sparkSession.sparkContext.broadcast(centres)
+
+    @batch_function("cell int, gap double")
+    def place(vectors: pa.Array) -> pa.Array:
+        cells, nearest = np.empty(len(vectors), np.int32), np.empty(len(vectors))
+        for part, gaps in gaps_to(prepare(vectors, rule), shared.value, rule):
+            cells[part], nearest[part] = gaps.argmin(axis=1), gaps.min(axis=1)
+        return pa.StructArray.from_arrays([cells, nearest], ["cell", "gap"])
+
+    return rows.withColumn("_place", place("vector")).select(*rows.columns, "_place.*")
+
+
+def fit_centres(rows: Sized, rule: MatchRule, earlier: np.ndarray | None = None, earlier_rows: int = 0) -> np.ndarray:
+    """About one centre per square root of the rows, by k-means. Centres affect speed, never an exact result.
+
+    ``rows`` has ``id`` and ``vector`` and is not empty. The ``earlier`` centres of a growing corpus keep their places
+    and numbers, and are joined by as many new ones as the growth calls for. Executors assign and average the rows;
+    only the centres pass through the driver.
+    """
+    luck = draw("id", 1)
+    dimension = len(rows.frame.first().vector) if earlier is None else earlier.shape[1]
+    centres = np.empty((0, dimension)) if earlier is None else earlier
+    fixed = len(centres)
+    missing = min(math.isqrt(earlier_rows + rows.rows), CENTRE_VALUES // max(dimension, 1)) - fixed
+    if missing <= 0:
+        return centres
 
+    def as_centres(vectors: pa.ChunkedArray) -> np.ndarray:
+        return unit_rows(to_matrix(vectors)) if rule.is_similarity else to_matrix(vectors)
 
-def fit_centres(sample: np.ndarray, count: int, rule: MatchRule) -> np.ndarray:
-    """At most ``count`` centres by k-means on a shuffled sample. They affect speed, never an exact result."""
-    centres = sample[:count]
+    seeds = rows.frame.where(luck < (2 * missing + 100) / rows.rows).orderBy(luck).limit(missing)
+    centres = np.r_[centres, np.unique(as_centres(seeds.toArrow()["vector"]), axis=0)]
+    sample = rows.frame.where(luck < 2 * SAMPLE_ROWS_PER_CELL * len(centres) / rows.rows).select("id", "vector")
+    mean = divide(vector_sum(F.collect_list(unit("vector") if rule.is_similarity else "vector")), F.count("*"))
     for _ in range(FITTING_STEPS):
-        cells, _ = nearest_centres(sample, centres, rule)
-        used, sums = sum_rows_by(cells, sample)
-        centres = unit_rows(sums) if rule.is_similarity else sums / np.bincount(cells)[used, None]
+        placed = with_cells(sample, centres, rule).where(F.col("cell") >= fixed)
+        members = first_per_group(placed, ["cell"], [luck], SAMPLE_ROWS_PER_CELL, "turn")
+        cells, means = members.groupBy("cell").agg(mean).toArrow().columns
+        if len(cells):
+            centres[cells.to_numpy()] = as_centres(means)
     return centres
 
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfkin.functions.vectors import is_sparse, unit
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.ordering import with_position
-from shelfkin.runtime import Sized, row_bytes
+from shelfkin.runtime import Sized, materialize, row_bytes
+from shelfkin.search.geometry import fit_centres, with_cells
 from shelfkin.search.neighbours import Corpus
 from shelfkin.search.representations import Representation, load_representation
 from shelfkin.search.rules import MatchRule
+from shelfkin.sources.storage import Folder
 from shelfkin.sources.tables import SEGMENT, Snapshot, Table
 
 INDEX_METRICS = ("cosine", "euclidean")
@@ -26,11 +30,13 @@ class SearchIndex:
 
     The first append fixes the metric and the representation, including any vocabulary and term weights. Both are
     stored with the entries, so the table alone is enough to reopen the index. Dense vectors are kept as 32-bit
-    floats, at unit length in a cosine index.
+    floats, at unit length in a cosine index. Each is stored with the cell that it lies in, and every append adds
+    centres for its own rows, so a search has nothing to fit.
     """
 
     def __init__(self, table: Table):
         self.table = table
+        self._centre_folder = Folder(table.spark, f"{table.location}/centres")
         self._loaded: dict[str, Representation] = {}
         # The entries as last prepared for searching, and for which version and rule; streams search many times.
         self._corpus: Corpus | None = None
@@ -45,7 +51,7 @@ class SearchIndex:
         return self.table.properties().get("metric")
 
     def entries(self) -> DataFrame:
-        return self.table.read().drop(SEGMENT)
+        return self.table.read().drop(SEGMENT, "cell", "gap")
 
     def append(
         self,
@@ -80,6 +86,8 @@ class SearchIndex:
 
         entries = _as_stored(embedded, state["metric"]).withColumnRenamed("id", "text_index")
         entries = entries.withColumnRenamed("_id", "id").select(*texts.columns, "text_index", "vector")
+        if not is_sparse(entries.schema["vector"].dataType):
+            entries = self._in_cells(materialize(entries), state)
         observed = Observation()
         sizes = (F.sum(row_bytes(entries.select(name))).alias(name) for name in entries.columns)
         staged = self.table.stage_segment(entries.observe(observed, *sizes), current)
@@ -119,9 +127,12 @@ class SearchIndex:
         def stored(*names: str) -> Sized:
             return Sized(entries.select(*names), state["size"], sum(state["bytes"][name] for name in names))
 
+        def stored_cells() -> tuple[Sized, np.ndarray]:
+            return stored(ties, "vector", "cell", "gap").renamed("id", "vector", "cell", "gap"), self._centres(state)
+
         asked, rule = _as_stored(embedded, state["metric"]), MatchRule(metric, limit, threshold)
         if self._searched != (current.version, rule, ties):
-            self._corpus = Corpus(stored(ties, "vector").renamed("id", "vector"), rule)
+            self._corpus = Corpus(stored(ties, "vector").renamed("id", "vector"), rule, stored_cells)
             self._searched = (current.version, rule, ties)
         matches = self._corpus.nearest(asked) if recall is None else self._corpus.nearest_approximately(asked, recall)
         matches = matches.withColumnRenamed("match_id", ties)
@@ -129,6 +140,22 @@ class SearchIndex:
             matches = balanced_join(matches, stored(ties, *details), [ties])
         return matches.select("query_id", "match_rank", *columns, "score")
 
+    def _in_cells(self, entries: Sized, state: dict[str, Any]) -> DataFrame:
+        """New dense entries with their cells, in order of cell. The centres are stored, and named in ``state``."""
+        if not entries.rows:
+            return entries.frame.withColumns({"cell": F.lit(0), "gap": F.lit(0.0)})
+        rule, earlier = MatchRule(state["metric"]), self._centres(state)
+        points = entries.select(F.col("text_index").alias("id"), "vector")
+        centres = fit_centres(points, rule, earlier, state.get("size", 0))
+        if centres is not earlier:
+            content, state["centres"] = io.BytesIO(), f"{uuid.uuid4().hex}.npy"
+            np.save(content, centres)
+            self._centre_folder.write_bytes(state["centres"], content.getvalue())
+        return with_cells(entries.frame, centres, rule).sortWithinPartitions("cell")
+
+    def _centres(self, state: Mapping[str, Any]) -> np.ndarray | None:
+        return np.load(io.BytesIO(self._centre_folder.read_bytes(state["centres"]))) if "centres" in state else None
+
     def _check(self, state: Mapping[str, Any], method: Representation | None, metric: str | None) -> None:
         if metric is not None and metric not in INDEX_METRICS:
             raise ValueError(f"Unknown metric {metric!r}; choose from {INDEX_METRICS}")

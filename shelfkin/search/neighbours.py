@@ -7,23 +7,30 @@ A search returns ``(query_id, match_rank, match_id, score)``. How it runs depend
 * two large dense sides meet only in the cells that bounds cannot rule out (:mod:`shelfkin.search.cells`);
 * two large sparse sides meet only on their rare terms (:mod:`shelfkin.search.rare_terms`);
 * where the rule allows no pair to be ruled out, two large sides meet tile by tile.
+
+Where both sides are large, each distinct query vector is searched once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property, reduce
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.vectors import is_sparse
+from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.ordering import first_per_group
+from shelfkin.operators.rows import digest
 from shelfkin.operators.splits import random_rows
-from shelfkin.runtime import Sized, materialize
+from shelfkin.runtime import Sized, materialize, measure
 from shelfkin.search import rare_terms
-from shelfkin.search.cells import Cells
+from shelfkin.search.cells import Cells, contenders
+from shelfkin.search.geometry import fit_centres, with_cells
 from shelfkin.search.rules import MatchRule, match_schema
 from shelfkin.search.tiles import search_few_queries, search_grid, search_small_corpus
 
@@ -31,17 +38,24 @@ from shelfkin.search.tiles import search_few_queries, search_grid, search_small_
 FEW_QUERIES = 2048
 # Below this many pairs, scoring sparse vectors directly costs less than setting up the join on rare terms.
 FEW_SPARSE_PAIRS = 100_000_000
-# The number of queries that are answered exactly to tune an approximate search.
-TUNING_QUERIES = 1000
 
 
 class Corpus:
     """Vectors to be searched under one rule. What a search has to prepare is kept for the next one."""
 
-    def __init__(self, rows: DataFrame | Sized, rule: MatchRule):
+    def __init__(
+        self,
+        rows: DataFrame | Sized,
+        rule: MatchRule,
+        stored_cells: Callable[[], tuple[Sized, np.ndarray]] | None = None,
+    ):
+        """``stored_cells`` reads the rows with their ``cell`` and ``gap``, and the centres, so none are fitted."""
         self.rows = materialize(rows.select("id", "vector"))
         self.rule = rule
         self._sparse = is_sparse(self.rows.frame.schema["vector"].dataType)
+        self._placement = stored_cells or self._fitted_cells
+        # Queries with one vector share a search. It keeps one more match where each has to leave itself out.
+        self._shared_rule = replace(rule, limit=rule.needed, exclude_self=False)
 
     def nearest(self, queries: DataFrame | Sized) -> DataFrame:
         """The exact matches of every query."""
@@ -51,59 +65,69 @@ class Corpus:
             queries = materialize(queries)
             if not self.rows.broadcastable or queries.rows * self.rows.rows > FEW_SPARSE_PAIRS:
                 return rank(rare_terms.candidate_matches(queries, self.rows, rule), rule)
-        if not self.rows.broadcastable:
-            return rank(self._partial_matches(materialize(queries)), rule)
-        asked = queries.spread() if isinstance(queries, Sized) else queries
-        return search_small_corpus(asked, self._shared, rule, match_schema(asked, self.rows.frame))
+        if self.rows.broadcastable:
+            asked = queries.spread() if isinstance(queries, Sized) else queries
+            return search_small_corpus(asked, self._shared, rule, match_schema(asked, self.rows.frame))
 
-    def nearest_approximately(self, queries: DataFrame | Sized, recall: float = 0.97) -> DataFrame:
+        queries = materialize(queries)
+        if queries.broadcastable and queries.rows <= FEW_QUERIES:
+            return rank(search_few_queries(queries.frame, self.rows.spread(), rule), rule)
+        if rule.limit is None and rule.threshold is None:
+            return rank(search_grid(queries, self.rows, rule), rule)
+        return self._once_per_vector(queries, self._search_tiles if self._sparse else self._search_cells)
+
+    def nearest_approximately(
+        self, queries: DataFrame | Sized, recall: float = 0.97, tuning_queries: int = 1000
+    ) -> DataFrame:
         """Most of the matches of every query, each with its true score.
 
-        A query visits only its few nearest cells. A sample of queries is first answered exactly, to learn how many
-        cells it takes to find the share ``recall`` of the true matches. Sparse vectors are searched exactly.
+        A query visits only its few nearest cells. A random sample of ``tuning_queries`` is first answered exactly,
+        to learn how many cells it takes to find the share ``recall`` of the true matches; the error of that estimate
+        does not depend on the number of queries. Sparse vectors are searched exactly.
         """
         rule = self.rule
         if rule.limit is None:
             raise ValueError("An approximate search needs a limit")
-        if self._sparse or not self._contenders.rows:
+        if self._sparse or self.rows.frame.isEmpty():
             return self.nearest(queries)
         queries = materialize(queries.select("id", "vector"))
-        sample = materialize(random_rows(queries, "id", TUNING_QUERIES, seed=2)).frame
-        true_matches = rank(search_few_queries(sample, self._contenders.frame, rule), rule)
+        sample = materialize(random_rows(queries, "id", tuning_queries, seed=2)).frame
+        true_matches = rank(search_few_queries(sample, self.rows.frame, rule), rule)
         probes = self._cells.probes_for(sample, true_matches, recall)
-        return rank(self._cells.search_nearest_cells(queries.spread(), probes), rule)
+        return self._once_per_vector(queries, lambda asked: self._cells.search_nearest_cells(asked.spread(), probes))
 
     @cached_property
     def _shared(self) -> Broadcast:
         return self.rows.frame.sparkSession.sparkContext.broadcast(self.rows.frame.toArrow())
 
-    @cached_property
-    def _contenders(self) -> Sized:
-        """Ties go to the lowest ids, so of many rows with one vector only the first few can ever be matches."""
-        if self.rule.limit is None:
-            return self.rows
-        copies = [F.xxhash64("vector"), "vector"]
-        return materialize(first_per_group(self.rows.frame, copies, ["id"], self.rule.needed, "copy").drop("copy"))
-
     @cached_property
     def _cells(self) -> Cells:
-        return Cells(self._contenders, self.rule)
-
-    def _partial_matches(self, queries: Sized) -> DataFrame:
-        """Each query's best matches in each part of a large corpus that may hold one."""
-        rule = self.rule
-        if queries.broadcastable and queries.rows <= FEW_QUERIES:
-            return search_few_queries(queries.frame, self.rows.spread(), rule)
-        if self._sparse or (rule.limit is None and rule.threshold is None):
-            return search_grid(queries, self._contenders, rule)
-        if rule.limit is None:
-            return self._cells.search_within_reach(queries.spread().withColumn("floor", F.lit(rule.floor)))
-
-        # The matches in a query's own cell tell how good a match must be, and so which other cells can hold one.
-        at_home = rank(self._cells.search_nearest_cells(queries.spread(), 1), rule)
+        return Cells(*self._placement(), self._shared_rule)
+
+    def _fitted_cells(self) -> tuple[Sized, np.ndarray]:
+        centres = fit_centres(self.rows if self.rows.exact else measure(self.rows.frame), self.rule)
+        return materialize(with_cells(self.rows.spread(), centres, self.rule)), centres
+
+    def _once_per_vector(self, queries: Sized, search: Callable[[Sized], DataFrame]) -> DataFrame:
+        """Search each distinct vector once, and give its matches to all the queries that have it."""
+        distinct = queries.frame.select(digest("vector").alias("id"), "vector").dropDuplicates(["id"])
+        found = rank(search(materialize(distinct)), self._shared_rule).withColumnRenamed("query_id", "asked")
+        askers = queries.frame.select(F.col("id").alias("query_id"), digest("vector").alias("asked"))
+        matches = balanced_join(askers, found, ["asked"]).drop("asked")
+        return rank(matches.where("query_id != match_id"), self.rule) if self.rule.exclude_self else matches
+
+    def _search_tiles(self, queries: Sized) -> DataFrame:
+        return search_grid(queries, contenders(self.rows, self._shared_rule), self._shared_rule)
+
+    def _search_cells(self, queries: Sized) -> DataFrame:
+        """The matches in a query's own cell tell how good a match must be, and so which other cells can hold one."""
+        rule = self._shared_rule
+        at_home = materialize(rank(self._cells.search_nearest_cells(queries.spread(), 1), rule)).frame
         last_kept = at_home.where(F.col("match_rank") == rule.limit).select(F.col("query_id").alias("id"), "score")
         floor = F.coalesce(F.col("score") * rule.sign, F.lit(rule.floor))
-        return self._cells.search_within_reach(queries.frame.join(last_kept, "id", "left").withColumn("floor", floor))
+        away = self._cells.search_other_cells(queries.frame.join(last_kept, "id", "left").withColumn("floor", floor))
+        # A query that lies right between two centres has searched both cells already.
+        return at_home.union(away).repartition("query_id").dropDuplicates(["query_id", "match_id"])
 
 
 def nearest(queries: DataFrame | Sized, corpus: DataFrame | Sized, rule: MatchRule) -> DataFrame:

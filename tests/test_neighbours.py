@@ -10,14 +10,15 @@ import pytest
 
 from shelfkin.arrays import to_vectors, unit_rows
 from shelfkin.operators.projection import project_2d
-from shelfkin.runtime import BROADCAST_BYTES, TILE_ROWS, local_frame
+from shelfkin.runtime import BROADCAST_BYTES, local_frame
 from shelfkin.search import blocks
+from shelfkin.search.cells import Cells
 from shelfkin.search.neighbour_map import neighbour_map
 from shelfkin.search.neighbours import nearest, nearest_approximately, nearest_others, score_matrix
 from shelfkin.search.recommend import SIMILAR_ITEMS, refresh_similar_items, similar_items
 from shelfkin.search.rules import MatchRule
 from tests.comparison import assert_same_rows, rows_of
-from tests.conftest import session_settings
+from tests.conftest import AS_IF_LARGE, session_settings
 
 RULES = [
     SIMILAR_ITEMS,
@@ -111,11 +112,11 @@ def test_few_queries_against_a_large_corpus(spark, rule):
 
 @pytest.mark.parametrize("rule", RULES, ids=rule_name)
 @pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-4, 0), (1, 1e4)])
-def test_a_block_large_enough_for_cells(rule, scale, offset):
-    points = clustered(blocks.MIN_ROWS_FOR_CELLS) * scale + offset
+def test_a_large_block_at_any_scale_of_values(rule, scale, offset):
+    points = clustered(8192) * scale + offset
     points[:30] = with_oddities(points[:30])
     ids, vectors = pa.array(range(len(points))), to_vectors(points)
-    asked = slice(blocks.MIN_QUERIES_FOR_CELLS if rule.limit else 60)
+    asked = slice(300 if rule.limit else 60)
     found = blocks.Block(ids, vectors, rule).search(ids[asked], blocks.prepare(vectors[asked], rule))
     rows = pa.Table.from_batches(found).filter(pc.field("query_id") < 60).to_pylist()
     assert [tuple(row.values()) for row in rows] == brute_force(points[:60], points, rule)
@@ -164,8 +165,7 @@ def test_refreshing_equals_recomputing(spark):
     assert_same_rows(refresh_similar_items(similar_items(dense(spark, before)), items, changed), similar_items(items))
 
 
-@pytest.mark.parametrize("tile_rows", [32768, 1000], ids=["one strip", "three strips"])
-def test_the_map_keeps_more_neighbours_than_a_linear_projection(spark, tile_rows):
+def test_the_map_keeps_more_neighbours_than_a_linear_projection(spark):
     points = clustered(720, dimension=20)
     rule = MatchRule(limit=30, threshold=None, exclude_self=True)
     neighbours = {(row[0], row[2]) for row in brute_force(points, points, rule)}
@@ -175,8 +175,22 @@ def test_the_map_keeps_more_neighbours_than_a_linear_projection(spark, tile_rows
         nearby = {(row[0], row[2]) for row in brute_force(places, places, replace(rule, metric="euclidean"))}
         return len(neighbours & nearby) / len(neighbours)
 
-    with session_settings(spark, {TILE_ROWS.key: str(tile_rows)}):
-        assert share_kept(neighbour_map(dense(spark, points))) > share_kept(project_2d(dense(spark, points))) + 0.05
+    assert share_kept(neighbour_map(dense(spark, points))) > share_kept(project_2d(dense(spark, points))) + 0.05
+
+
+def test_the_map_does_not_depend_on_the_size_settings(spark):
+    points = dense(spark, clustered(90))
+    expected = np.array(rows_of(neighbour_map(points, epochs=2)))
+    with session_settings(spark, AS_IF_LARGE):
+        assert np.array(rows_of(neighbour_map(points, epochs=2))) == pytest.approx(expected, abs=1e-4)
+
+
+def test_queries_with_one_vector_share_a_search(spark, as_if_large, monkeypatch):
+    searched, search = [], Cells.search_other_cells
+    monkeypatch.setattr(Cells, "search_other_cells", lambda own, rows: searched.append(rows) or search(own, rows))
+    points = clustered(4).repeat(30, axis=0)
+    assert rows_of(nearest_others(dense(spark, points), SIMILAR_ITEMS)) == brute_force(points, points, SIMILAR_ITEMS)
+    assert [rows.count() for rows in searched] == [4]
 
 
 @pytest.mark.parametrize(("vector", "message"), [([1.0], "dimensions"), ([math.nan] * 8, "finite"), (None, "present")])

@@ -3,12 +3,14 @@
 import pytest
 
 from shelfkin.operators.pooling import WordVectors
-from shelfkin.runtime import local_frame
+from shelfkin.runtime import local_frame, materialize
+from shelfkin.search import neighbours
 from shelfkin.search.index import SearchIndex
 from shelfkin.search.representations import representation
 from shelfkin.search.rules import MatchRule
 from shelfkin.search.texts import pair_scores, pair_up, text_matrix, top_matches
 from tests.comparison import assert_same_rows, rows_of
+from tests.conftest import AS_IF_LARGE, session_settings
 
 
 def texts(spark, *values, first_id=0):
@@ -93,6 +95,24 @@ def test_repeated_searches_see_later_appends(spark, warehouse, either_size):
     assert index.search(texts(spark, "mug")).count() == 1
 
 
+def test_a_reopened_index_searches_its_stored_cells_and_fits_nothing(spark, warehouse, monkeypatch):
+    mixes = [" ".join(["red"] * reds + ["mug"] * mugs) for reds in range(1, 9) for mugs in range(8)]
+    SearchIndex(warehouse.table("texts")).append(texts(spark, *mixes[:9]), by_vectors(spark))
+    SearchIndex(warehouse.table("texts")).append(texts(spark, *mixes[9:], first_id=9))
+    expected = rows_of(SearchIndex(warehouse.table("texts")).search(texts(spark, *mixes)))
+    assert warehouse.read("texts").select("cell").distinct().count() > 4
+
+    monkeypatch.delattr(neighbours, "fit_centres")
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_of(SearchIndex(warehouse.table("texts")).search(texts(spark, *mixes))) == expected
+
+
+def test_a_stop_list_that_is_a_table_is_stored_with_the_index(spark, warehouse):
+    method = representation("bow", stop_words=materialize(local_frame(spark, [("red",)], "stopword string")))
+    SearchIndex(warehouse.table("texts")).append(texts(spark, "red mug"), method)
+    assert rows_of(SearchIndex(warehouse.table("texts")).search(texts(spark, "red red mug"), columns=[])) == [(0, 1, 1)]
+
+
 def test_term_weights_are_frozen_at_the_first_build(spark, warehouse):
     SearchIndex(warehouse.table("texts")).append(texts(spark, "red mug", "cup"), representation("tfidf"))
     index = SearchIndex(warehouse.table("texts"))
