@@ -2,63 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfkin.features.definition import FeatureDefinition
 from shelfkin.features.store import FeatureLookup, TableKey
-from shelfkin.functions.text import tokenize
 from shelfkin.functions.times import parse_invoice_time
 from shelfkin.operators.rows import is_complete
-from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS
+from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS, StopList, tokenized
 
 TOKENS = "description_preprocessed"
 PRODUCT_KEY = TableKey(("stock_code",))
 
 
+@dataclass(frozen=True)
+class InvoiceColumns:
+    """What a table of invoice lines calls the columns that the product jobs read. Results use the default names."""
+
+    code: str = "stock_code"
+    description: str = "description"
+    order: Sequence[str] = ("line_id",)
+    """The columns that give the order of entry. Without any, a product's last description by code point counts."""
+    customer: str = "customer_id"
+    time: str = "invoice_date"
+
+    @property
+    def stock_code(self) -> Column:
+        return F.col(self.code).cast("string").alias("stock_code")
+
+    @property
+    def line_id(self) -> Column:
+        order = self.order or [self.description]
+        return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def complete_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_complete(lines))
 
 
-def product_codes(lines: DataFrame) -> DataFrame:
-    return complete_lines(lines).select("stock_code").distinct()
+def product_codes(lines: DataFrame, columns: InvoiceColumns = InvoiceColumns()) -> DataFrame:
+    return complete_lines(lines).select(columns.stock_code).distinct()
 
 
-def _descriptions(lines: DataFrame) -> GroupedData:
-    """Each product's distinct descriptions. This hash aggregate shrinks the lines before anything is sorted."""
-    grouped = complete_lines(lines).groupBy("stock_code", "description")
-    return grouped.agg(F.max("line_id").alias("line_id"), F.count("*").alias("line_count")).groupBy("stock_code")
+def _descriptions(lines: DataFrame, columns: InvoiceColumns) -> GroupedData:
+    """Each product's distinct descriptions. This aggregate shrinks the lines before anything is shuffled."""
+    grouped = complete_lines(lines).groupBy(columns.stock_code, F.col(columns.description).alias("description"))
+    return grouped.agg(F.max(columns.line_id).alias("line_id"), F.count("*").alias("line_count")).groupBy("stock_code")
 
 
-def catalogue(lines: DataFrame) -> DataFrame:
+def catalogue(lines: DataFrame, columns: InvoiceColumns = InvoiceColumns()) -> DataFrame:
     """``(stock_code, line_id, description)`` from each product's most recently entered line, and its ``line_count``."""
-    return _descriptions(lines).agg(
+    return _descriptions(lines, columns).agg(
         F.max("line_id").alias("line_id"),
         F.max_by("description", "line_id").alias("description"),
         F.sum("line_count").alias("line_count"),
     )
 
 
-def description_history(lines: DataFrame) -> DataFrame:
+def description_history(lines: DataFrame, columns: InvoiceColumns = InvoiceColumns()) -> DataFrame:
     """Each product's distinct ``descriptions`` in order of last use, and its ``line_count``."""
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "description")))["description"]
-    return _descriptions(lines).agg(in_order.alias("descriptions"), F.sum("line_count").alias("line_count"))
+    return _descriptions(lines, columns).agg(in_order.alias("descriptions"), F.sum("line_count").alias("line_count"))
 
 
-def with_tokens(products: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    return products.withColumn(TOKENS, tokenize("description", stop_words))
+def with_tokens(products: DataFrame, stop_words: StopList) -> DataFrame:
+    return tokenized(products, TOKENS, "description", stop_words)
 
 
 def token_features(
-    stop_words: Iterable[str] = DEFAULT_STOP_WORDS, time_column: str = "invoice_date"
+    stop_words: StopList = DEFAULT_STOP_WORDS, columns: InvoiceColumns = InvoiceColumns(), with_line: bool = False
 ) -> FeatureDefinition:
-    """Each product's latest description and its tokens. Text is cleaned once per product, not once per line."""
+    """Each product's latest description and its tokens. Text is cleaned once per product, not once per line.
+
+    ``with_line`` adds ``line_id``, the order of the line that the description comes from.
+    """
+    kept = ["stock_code", "line_id", "description"] if with_line else ["stock_code", "description"]
     return FeatureDefinition(
-        lambda lines: with_tokens(catalogue(lines).select("stock_code", "description"), stop_words),
+        lambda lines: with_tokens(catalogue(lines, columns).select(kept), stop_words),
         PRODUCT_KEY,
-        parse_invoice_time(time_column),
+        parse_invoice_time(columns.time),
     )
 
 
@@ -66,13 +91,13 @@ def token_lookup(table_name: str, found_flag: str | None = None) -> FeatureLooku
     return FeatureLookup(table_name, [TOKENS], ["stock_code"], found_flag=found_flag)
 
 
-def overview(lines: DataFrame) -> DataFrame:
+def overview(lines: DataFrame, columns: InvoiceColumns = InvoiceColumns()) -> DataFrame:
     """One row: the table's size, and how many lines, products and customers remain without incomplete lines."""
-    flagged = lines.select("stock_code", "customer_id", is_complete(lines).alias("complete"))
+    flagged = lines.select(columns.code, columns.customer, is_complete(lines)).toDF("code", "customer", "complete")
     return flagged.agg(
         F.count("*").alias("line_count"),
         F.lit(len(lines.columns)).alias("column_count"),
         F.count_if("complete").alias("complete_lines"),
-        F.count_distinct(F.when(F.col("complete"), F.col("stock_code"))).alias("products"),
-        F.count_distinct(F.when(F.col("complete"), F.col("customer_id"))).alias("customers"),
+        F.count_distinct(F.when(F.col("complete"), F.col("code"))).alias("products"),
+        F.count_distinct(F.when(F.col("complete"), F.col("customer"))).alias("customers"),
     )

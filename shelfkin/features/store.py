@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfkin.functions.times import floor_time
 from shelfkin.operators.joins import balanced_join, latest_at
-from shelfkin.operators.rows import key_violations, latest_per_key
-from shelfkin.runtime import measure
-from shelfkin.sources.tables import Table, Warehouse
+from shelfkin.operators.rows import key_violations
+from shelfkin.runtime import Setting, materialize, measure
+from shelfkin.sources.tables import BUCKET, Snapshot, Table, Warehouse
+
+# The number of hash partitions that a new feature table without a partition column gets.
+KEY_BUCKETS = Setting("spark.shelfkin.keyBuckets", 8)
+# Spark's name for the partition of null and empty values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -25,7 +30,7 @@ class TableKey:
     time: str | None = None
     """In a time series, the column that says from when a row holds. It is part of the key."""
     partition: str | None = None
-    """A column that follows from the key. A merge rewrites only the partitions that it touches."""
+    """A column that follows from the key. Without one, the table is partitioned by a hash of the key."""
 
     @property
     def all_columns(self) -> list[str]:
@@ -42,32 +47,49 @@ def merge(
     """Replace the rows whose keys are in ``updates``, add the new keys and keep the rest.
 
     The table is created if it is missing. Null or repeated keys are refused, and so is a table with other columns
-    or another key. With ``newest_by``, a stored row stays if it has the higher value in that column. The table
-    changes only in the last step, so a merge that is stopped leaves it as it was.
+    or another key. With ``newest_by``, a stored row stays if it has the higher value in that column. Only partitions
+    in which a row really changes are rewritten. The table changes in the last step, so a merge that is stopped
+    leaves it as it was.
     """
-    current, keys = table.snapshot(), key.all_columns
+    current, keys, partition = table.snapshot(), key.all_columns, key.partition or BUCKET
+    buckets = (current.properties if current else {}).get("buckets") or KEY_BUCKETS.of(table.spark)
+
+    def partitioned(rows: DataFrame) -> DataFrame:
+        return rows if key.partition else rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+
+    def stage(rows: DataFrame) -> Snapshot:
+        return table.stage(rows if key.partition else partitioned(rows).hint("rebalance", BUCKET), partition)
+
     described = {"keys": list(key.columns), "time_key": key.time}
     if current:
-        current.check_columns(updates)
         stored = {name: current.properties.get(name) for name in described}
-        if (stored, current.partition_column) != (described, key.partition):
+        current.check_columns(partitioned(updates))
+        if (stored, current.partition_column) != (described, partition):
             raise ValueError(f"Table {table.name} has another key or partition column: {stored}")
-        updates = updates.select(current.schema.names)
+        updates = updates.select([name for name in current.schema.names if name != BUCKET])
 
-    staged = table.stage(updates, key.partition)
+    staged = stage(updates)
     if broken := key_violations(table.read(staged), keys).take(3):
         raise ValueError(f"Null or repeated keys for table {table.name}, such as {[row.asDict() for row in broken]}")
 
-    touched = staged.folders.keys() & current.folders.keys() if current else ()
-    if touched:
-        old, new = table.read(current.only(touched)), table.read(staged.only(touched))
-        if newest_by:
-            merged = latest_per_key(old.unionByName(new), keys, newest_by)
-        else:
-            merged = old.join(new.select(keys), keys, "left_anti").unionByName(new)
-        rewritten = table.stage(merged.select(current.schema.names), key.partition)
-        staged = replace(staged, folders={**staged.folders, **rewritten.folders})
-    table.commit_partitions(staged, current, {**described, **(properties or {})})
+    shared = staged.folders.keys() & current.folders.keys() if current else set()
+    folders = dict(staged.only(staged.folders.keys() - shared).folders)
+    if shared:
+        changes = _changes(table.read(current.only(shared)), table.read(staged.only(shared)), keys, newest_by)
+        touched = partitioned(changes).select(F.col(partition).cast("string")).distinct().collect()
+        if touched:
+            old = table.read(current.only(row[0] or NULL_PARTITION for row in touched))
+            folders |= stage(old.join(changes, keys, "left_anti").unionByName(changes).select(old.columns)).folders
+    properties = {**described, "buckets": buckets, **(properties or {})}
+    table.commit_partitions(replace(staged, folders=folders), current, properties)
+
+
+def _changes(old: DataFrame, new: DataFrame, keys: list[str], newest_by: str | None) -> DataFrame:
+    """The new rows that differ from the stored row of their key, if there is one, and are not older than it."""
+    content = F.struct(*(F.to_json(name).alias(name) if "map<" in kind else name for name, kind in new.dtypes))
+    compared = new.join(old.select(*keys, content.alias("_stored")), keys, "left")
+    is_stale = (F.col(newest_by) < F.col("_stored")[newest_by]).eqNullSafe(True) if newest_by else F.lit(False)
+    return materialize(compared.where(~content.eqNullSafe(F.col("_stored")) & ~is_stale).drop("_stored")).frame
 
 
 def with_merge_outcome(merged: DataFrame, before: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

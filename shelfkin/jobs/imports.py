@@ -9,33 +9,34 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfkin.operators.ordering import with_position
-from shelfkin.sources.csv_files import conform, read_dataset, read_text_csv
+from shelfkin.sources.csv_files import csv_rows, read_dataset
 from shelfkin.sources.schemas import INVOICE_FIELDS, TRIP_FILE
 from shelfkin.sources.stop_words import read_word_list
 from shelfkin.sources.storage import Journal
 from shelfkin.sources.tables import Table, Warehouse
-from shelfkin.sources.text_files import read_lines, with_row_numbers, write_lines
+from shelfkin.sources.text_files import read_lines, write_lines
 from shelfkin.sources.vector_files import add_headers, read_vector_files
 
 log = logging.getLogger(__name__)
 
 
-def _store(table: Table, rows: DataFrame) -> Table:
-    table.replace(rows)
+def _store(table: Table, rows: DataFrame, output_format: str = "parquet") -> Table:
+    table.replace(rows, file_format=output_format)
     log.info("Replaced table %s", table.name)
     return table
 
 
-def import_invoices(warehouse: Warehouse, input_path: str, output_table: str, numbered: bool = False) -> Table:
+def import_invoices(
+    warehouse: Warehouse, input_path: str, output_table: str, numbered: bool = False, output_format: str = "parquet"
+) -> Table:
     """Load invoice CSV files, keeping all eight fields as text.
 
-    With ``numbered``, lines get the ``line_id`` that the product jobs need: their place by file name and position.
+    With ``numbered``, lines get a ``line_id`` that records their order of entry: by file name, then by position.
     """
-    table, lines = warehouse.table(output_table), read_text_csv(warehouse.spark, input_path, INVOICE_FIELDS)
+    table, lines = warehouse.table(output_table), csv_rows(read_lines(warehouse.spark, input_path), INVOICE_FIELDS)
     if numbered:
-        placed = with_position(with_row_numbers(lines, "row_no"), ["file_name", "row_no"], "line_id")
-        lines = placed.frame.select("line_id", *INVOICE_FIELDS)
-    return _store(table, lines)
+        lines = with_position(lines, ["file_name", "line_no"], "line_id").frame.select("line_id", *INVOICE_FIELDS)
+    return _store(table, lines.drop("file_name", "line_no"), output_format)
 
 
 def import_stop_words(warehouse: Warehouse, input_path: str, output_table: str) -> Table:
@@ -46,7 +47,12 @@ def import_stop_words(warehouse: Warehouse, input_path: str, output_table: str)
 def import_trips(warehouse: Warehouse, input_path: str, output_table: str, file_format: str = "csv") -> Table:
     """Load a dataset of trip files as one typed table."""
     table = warehouse.table(output_table)
-    return _store(table, conform(read_dataset(warehouse.spark, input_path, file_format), TRIP_FILE))
+    return _store(table, read_dataset(warehouse.spark, input_path, file_format, TRIP_FILE))
+
+
+def import_dataset(warehouse: Warehouse, input_path: str, output_table: str, output_format: str = "parquet") -> Table:
+    """Load any CSV files as one table, with names from the header and types from the content."""
+    return _store(warehouse.table(output_table), read_dataset(warehouse.spark, input_path), output_format)
 
 
 def import_vectors(

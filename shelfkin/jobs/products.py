@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+import uuid
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.features.products import TOKENS, product_codes, token_features, token_lookup
+from shelfkin.features.products import TOKENS, InvoiceColumns, product_codes, token_features, token_lookup
 from shelfkin.features.store import with_features
 from shelfkin.functions.times import Moment
 from shelfkin.jobs.features import write_features
@@ -24,8 +25,10 @@ from shelfkin.runtime import materialize
 from shelfkin.search.neighbours import match_lists
 from shelfkin.search.recommend import SIMILAR_ITEMS, refresh_similar_items, similar_items
 from shelfkin.search.rules import MatchRule
-from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS
+from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS, StopList
 from shelfkin.sources.tables import Table, Warehouse
+from shelfkin.streaming.invoices import ARRIVAL_ORDER, import_arriving_invoices
+from shelfkin.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +41,12 @@ def train_description_model(
     feature_table: str,
     model_name: str = MODEL_NAME,
     settings: SkipGram = SkipGram(),
+    columns: InvoiceColumns = InvoiceColumns(),
 ) -> int:
     """Learn word vectors from the stored tokens of every product that was sold; return the new version's number."""
     versions = ModelVersions(warehouse, model_name)
     lookups = [token_lookup(warehouse.table(feature_table).name)]
-    products = with_features(warehouse, product_codes(warehouse.read(training_data_path)), lookups)
+    products = with_features(warehouse, product_codes(warehouse.read(training_data_path), columns), lookups)
     model = WordVectorModel.of(train_skip_gram(products, TOKENS, settings), TOKENS, settings.dimension)
     version = versions.register(PackagedModel(model, asdict(settings), lookups))
     log.info("Registered version %d of model %s with %d words", version, model_name, model.table.rows)
@@ -57,20 +61,27 @@ def find_similar_products(
     model_name: str = MODEL_NAME,
     run_time: Moment | None = None,
     rule: MatchRule = SIMILAR_ITEMS,
+    columns: InvoiceColumns = InvoiceColumns(),
+    output_format: str = "parquet",
 ) -> Table:
     """Embed every product of a table of invoice lines with the deployed model, and store its best matches."""
     if not input_table or not output_table:
         raise ValueError("The input and output table names must not be empty")
     table, versions = warehouse.table(output_table), ModelVersions(warehouse, model_name)
     version = versions.deployed(environment)
-    scored = versions.load(version).score(warehouse, product_codes(warehouse.read(input_table)))
-    store_similar_products(table, stamp(scored, version, run_time or datetime.now(UTC)), rule)
+    scored = versions.load(version).score(warehouse, product_codes(warehouse.read(input_table), columns))
+    stamped = stamp(scored, version, run_time or datetime.now(UTC))
+    store_similar_products(table, stamped, rule, output_format=output_format)
     log.info("Replaced table %s using version %d of model %s", table.name, version, model_name)
     return table
 
 
 def store_similar_products(
-    table: Table, products: DataFrame, rule: MatchRule = SIMILAR_ITEMS, incremental: bool = False
+    table: Table,
+    products: DataFrame,
+    rule: MatchRule = SIMILAR_ITEMS,
+    incremental: bool = False,
+    output_format: str = "parquet",
 ) -> None:
     """Replace a table by ``products``, each with ``similar_products``: an ordered list of ``(similar_code, score)``.
 
@@ -93,6 +104,7 @@ def store_similar_products(
     table.replace(
         listed.withColumn("similar_products", F.coalesce("similar_products", F.array())),
         properties={"rule": asdict(rule)},
+        file_format=output_format,
     )
 
 
@@ -111,18 +123,56 @@ def run_daily(
     feature_table: str = "product_features",
     output_table: str = "similar_products",
     model_name: str = MODEL_NAME,
-    stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
+    stop_words: StopList = DEFAULT_STOP_WORDS,
     run_time: Moment | None = None,
+    columns: InvoiceColumns = InvoiceColumns(),
+    output_format: str = "parquet",
+    with_line: bool = False,
 ) -> Table:
     """Update the features, train and deploy a model, and replace the similar products.
 
     ``invoice_lines`` is a path or a table. Each step commits as a whole, so a stopped run can be started again.
+    With ``with_line``, the feature table also records which line each description comes from.
     """
     stage_of(environment)
     versions = ModelVersions(warehouse, model_name)
-    write_features(warehouse, invoice_lines, feature_table, token_features(stop_words))
-    version = train_description_model(warehouse, invoice_lines, feature_table, model_name)
+    write_features(warehouse, invoice_lines, feature_table, token_features(stop_words, columns, with_line))
+    version = train_description_model(warehouse, invoice_lines, feature_table, model_name, columns=columns)
     # Word vectors have no target to be checked against.
     validate_model(versions, version, None, rules=(), mode="disabled")
     versions.deploy(version, environment)
-    return find_similar_products(warehouse, environment, invoice_lines, output_table, model_name, run_time)
+    return find_similar_products(
+        warehouse, environment, invoice_lines, output_table, model_name, run_time, SIMILAR_ITEMS, columns, output_format
+    )
+
+
+def run_daily_from_uploads(
+    warehouse: Warehouse,
+    environment: str,
+    upload_folder: str,
+    invoice_table: str = "invoices",
+    feature_table: str = "product_features",
+    output_table: str = "similar_products",
+    code_column: str | None = None,
+    description_column: str | None = None,
+    order_columns: Sequence[str] = ARRIVAL_ORDER,
+    output_format: str = "parquet",
+    stop_words: StopList = DEFAULT_STOP_WORDS,
+) -> Table:
+    """Append the invoice files that have arrived since the last run, under their own column names; then run the day.
+
+    The code and the description default to a file's second and third field.
+    """
+    invoices = import_uploads(warehouse, upload_folder, invoice_table)
+    _, code, description, *_ = invoices.read().drop(*ARRIVAL_ORDER).columns
+    columns = InvoiceColumns(code_column or code, description_column or description, order_columns)
+    options = {"stop_words": stop_words, "columns": columns, "output_format": output_format, "with_line": True}
+    return run_daily(warehouse, environment, invoices.name, feature_table, output_table, **options)
+
+
+def import_uploads(warehouse: Warehouse, upload_folder: str, invoice_table: str) -> Table:
+    """Append each new file of a folder once, under its header's column names. Progress is kept with the table."""
+    table = warehouse.table(invoice_table)
+    run = StreamRun(f"{table.location}/progress/{uuid.uuid5(uuid.NAMESPACE_URL, upload_folder.rstrip('/')).hex}")
+    import_arriving_invoices(upload_folder, table, run, own_names=True).awaitTermination()
+    return table

@@ -6,21 +6,24 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfkin.models.metrics import FARE_METRICS, Metric, evaluate
-from shelfkin.models.registry import ModelVersions
+from shelfkin.models.adapters import LoggedModel
+from shelfkin.models.metrics import FARE_METRICS, SCORE_METRICS, Metric, classifier_metrics, evaluate
+from shelfkin.models.packaging import PackagedModel
+from shelfkin.models.registry import VALIDATION, ModelVersions, ValidationError
 from shelfkin.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
 MODES = ("disabled", "dry_run", "enabled")
 MEASURES = ("value", "gain", "relative_gain")
+MODEL_TYPES = ("regressor", "classifier")
 BASELINE = "baseline_prediction"
 
-
-class ValidationError(RuntimeError):
-    """A rule failed in the mode ``enabled``."""
+Comparison = Sequence[tuple[str, float | None, float | None]]
+"""Rows of a metric's name, its value for the candidate and its value for the baseline."""
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,8 @@ class Rule:
     bound: float
     measure: str = "value"
     higher_is_better: bool = False
+    decimals: int | None = None
+    """The precision at which the observation is compared with the bound; by default in full."""
 
     def __post_init__(self) -> None:
         if self.measure not in MEASURES:
@@ -44,8 +49,9 @@ class Rule:
     def check(self, candidate: float | None, baseline: float | None) -> RuleResult:
         """An undefined observation fails."""
         observed = self._observe(candidate, baseline)
+        compared = observed if observed is None or self.decimals is None else round(observed, self.decimals)
         at_least = self.higher_is_better or self.measure != "value"
-        passed = observed is not None and (observed >= self.bound if at_least else observed <= self.bound)
+        passed = compared is not None and (compared >= self.bound if at_least else compared <= self.bound)
         return RuleResult(self.name, observed, float(self.bound), passed)
 
     def _observe(self, candidate: float | None, baseline: float | None) -> float | None:
@@ -83,7 +89,19 @@ def compare(predictions: DataFrame, target: str = "target", metrics: Mapping[str
     return evaluate(predictions, {"candidate": "prediction"}, target, metrics).selectExpr("*", "double(NULL) baseline")
 
 
-def format_report(comparison: Sequence[Row]) -> str:
+def compare_classifiers(predictions: DataFrame, target: str = "target") -> Comparison:
+    """The same for predicted classes. A binary candidate's ``score``, if it is there, is its probability of class 1."""
+
+    def column(name: str) -> Column:
+        return F.col(name) if name in predictions.columns else F.lit(None)
+
+    roles = F.lit("candidate"), column("prediction"), column("score"), F.lit("baseline"), column(BASELINE), F.lit(None)
+    stacked = predictions.select(target, F.stack(F.lit(2), *roles)).toDF("target", "role", "prediction", "score")
+    found = dict(classifier_metrics(stacked, "role").collect())
+    return [(name, value, found.get("baseline", {}).get(name)) for name, value in sorted(found["candidate"].items())]
+
+
+def format_report(comparison: Comparison) -> str:
     """The rows of :func:`compare` as aligned text, with ``N/A`` for a missing value."""
     lines = [("metric_name", "candidate", "baseline"), *comparison]
     cells = [["N/A" if value is None else str(value) for value in line] for line in lines]
@@ -113,37 +131,91 @@ def validate_model(
     mode: str,
     *,
     target: str = "target",
+    model_type: str = "regressor",
     metrics: Mapping[str, Metric] = FARE_METRICS,
 ) -> Validation:
     """Check a version's predictions against rules, and record the rules, report and outcome with the version.
 
-    The mode ``disabled`` evaluates nothing, ``dry_run`` only reports a failure, and ``enabled`` raises
-    :class:`ValidationError` for it. An evaluation that cannot be carried out is a failure too.
+    The mode ``disabled`` evaluates nothing, and ``dry_run`` only reports a failure. In the mode ``enabled`` a failure
+    raises :class:`ValidationError`, and the version cannot be deployed until it has passed in that mode. An
+    evaluation that cannot be carried out is a failure too. ``metrics`` are those of a regressor.
     """
-    if mode not in MODES:
-        raise ValueError(f"Unknown mode {mode!r}; choose from {MODES}")
+    _check_choices(mode, model_type)
     if mode == "disabled":
         return Validation("SKIPPED")
 
     cause = None
     try:
         rows = predictions if isinstance(predictions, DataFrame) else predictions()
-        outcome = _check_rules(compare(rows, target, metrics).collect(), rules)
+        is_regressor = model_type == "regressor"
+        comparison = compare(rows, target, metrics).collect() if is_regressor else compare_classifiers(rows, target)
+        outcome = _check_rules(comparison, rules)
     except Exception as error:
         cause, outcome = error, Validation("FAILURE", reason=f"The evaluation failed: {type(error).__name__}: {error}")
-    versions.note(version, "validation", {"mode": mode, "rules": [asdict(rule) for rule in rules], **asdict(outcome)})
-
-    if outcome.status == "FAILURE":
-        message = f"Version {version} of model {versions.name} failed validation. {outcome.reason}"
-        if mode == "enabled":
-            raise ValidationError(message) from cause
-        log.warning(message)
+    if failure := _record(versions, version, rules, mode, outcome):
+        raise ValidationError(failure) from cause
     return outcome
 
 
-def _check_rules(comparison: Sequence[Row], rules: Sequence[Rule]) -> Validation:
-    values = {row.metric_name: (row.candidate, row.baseline) for row in comparison}
-    results = [rule.check(*values[rule.metric]) for rule in rules]
+def validate_logged_models(
+    warehouse: Warehouse,
+    logged: DataFrame,
+    model_type: str,
+    rules: Sequence[Rule],
+    mode: str,
+    model: str = "model_name",
+) -> dict[str, Validation]:
+    """Validate every model in a table of ``(model, target, prediction)`` rows, which may also hold a ``score``.
+
+    All models are measured in one aggregation, and only their metrics are read back. Each outcome is recorded with
+    the model's latest version; a model that has none is registered as one that runs elsewhere. The modes are those
+    of :func:`validate_model`, and ``enabled`` raises only after every model has been recorded.
+    """
+    _check_choices(mode, model_type)
+    if mode == "disabled":
+        return {}
+    if model_type == "classifier":
+        measured = classifier_metrics(logged, model, score="score" if "score" in logged.columns else None)
+    else:
+        values = evaluate(logged, {"value": "prediction"}, metrics=FARE_METRICS, by=[model]).groupBy(model)
+        measured = values.agg(F.map_from_entries(F.collect_list(F.struct("metric_name", "value"))))
+
+    outcomes, failures = {}, []
+    for name, found in measured.toLocalIterator():
+        versions = ModelVersions(warehouse, name or "unnamed")
+        version = max(versions.numbers(), default=0) or versions.register(PackagedModel(LoggedModel("prediction")))
+        outcomes[name] = _check_rules([(metric, value, None) for metric, value in sorted(found.items())], rules)
+        failures.append(_record(versions, version, rules, mode, outcomes[name]))
+    if any(failures):
+        raise ValidationError("\n".join(filter(None, failures)))
+    return outcomes
+
+
+def _check_choices(mode: str, model_type: str) -> None:
+    if mode not in MODES:
+        raise ValueError(f"Unknown mode {mode!r}; choose from {MODES}")
+    if model_type not in MODEL_TYPES:
+        raise ValueError(f"Unknown model type {model_type!r}; choose from {MODEL_TYPES}")
+
+
+def _record(versions: ModelVersions, version: int, rules: Sequence[Rule], mode: str, outcome: Validation) -> str | None:
+    """Note an outcome with the version. Returns the message of a failure that has to stop the job."""
+    failed = outcome.status == "FAILURE"
+    blocked = failed if mode == "enabled" else versions.latest_note(version, VALIDATION).get("blocked", False)
+    note = {"mode": mode, "blocked": blocked, "rules": [asdict(rule) for rule in rules], **asdict(outcome)}
+    versions.note(version, VALIDATION, note)
+    if not failed:
+        return None
+    message = f"Version {version} of model {versions.name} failed validation. {outcome.reason}"
+    log.warning(message)
+    return message if mode == "enabled" else None
+
+
+def _check_rules(comparison: Comparison, rules: Sequence[Rule]) -> Validation:
+    """Rules on scores do not apply to a model that cannot have any, as one with more than two classes."""
+    values = {name: (candidate, baseline) for name, candidate, baseline in comparison}
+    applying = [rule for rule in rules if rule.metric in values or rule.metric not in SCORE_METRICS]
+    results = [rule.check(*values[rule.metric]) for rule in applying]
     if failed := [result.rule_name for result in results if not result.passed]:
         return Validation("FAILURE", results, format_report(comparison), f"Rules not met: {', '.join(failed)}")
     return Validation("SUCCESS", results, format_report(comparison))

@@ -1,42 +1,48 @@
-"""Running a pre-trained transformer, exported to ONNX, over a column of texts.
+"""Encoding a table of texts with a pre-trained transformer that was exported to ONNX.
 
-Executors need the optional packages ``onnxruntime`` and ``tokenizers``.
+Texts are cut into windows, and the windows become rows. Spark sorts those by length within each task, so the network
+runs on full batches with little padding, and sums the states by text. Executors need the optional packages
+``onnxruntime`` and ``tokenizers``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.arrays import to_vectors
-from shelfkin.runtime import batch_function, ship_with_tasks
+from shelfkin.arrays import flatten, run_starts, to_lists, to_vectors
+from shelfkin.functions.vectors import divide, vector_sum
+from shelfkin.operators.joins import balanced_join
+from shelfkin.operators.rows import digest
+from shelfkin.runtime import batch_function, materialize, ship_with_tasks
+from shelfkin.sources.storage import Folder
 
 ship_with_tasks(__name__)
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
-# The files are broadcast. Their size does not depend on the data, but is checked all the same.
-MAX_FILE_BYTES = 900 << 20
-# Token states leave a task in batches of about this many rows.
-STATE_BATCH_ROWS = 8192
+# The network takes about this many tokens at a time.
+BATCH_TOKENS = 4096
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A folder with ``model.onnx``, whose first output is the last hidden state, and ``tokenizer.json``.
+    """The two files of a model whose first output is the last hidden state. Their size does not depend on the data.
 
     A text longer than ``max_tokens`` is encoded in consecutive windows, each with its own special tokens, so no
     part of it is lost. ``pooling`` is ``first`` for the mean of the windows' first states, or ``mean`` for that of
     all states.
     """
 
-    location: str
+    model: bytes = field(repr=False)
+    tokenizer: bytes = field(repr=False)
     pooling: str = "first"
     max_tokens: int = 512
 
@@ -44,86 +50,85 @@ class Encoder:
         if self.pooling not in ("first", "mean"):
             raise ValueError(f"Unknown pooling {self.pooling!r}; choose 'first' or 'mean'")
 
-    def embed(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add a pooled ``vector`` for a non-null text. The per-token states never leave the task."""
-        files, max_tokens, first_only = self._files(rows.sparkSession), self.max_tokens, self.pooling == "first"
+    @classmethod
+    def from_folder(cls, folder: Folder, **options) -> Self:
+        return cls(folder.read_bytes(MODEL_FILE), folder.read_bytes(TOKENIZER_FILE), **options)
 
-        @batch_function("array<double>")
-        def pooled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            network = _Network(*files.value, max_tokens)
-            for texts in batches:
-                yield to_vectors(np.array([network.pool(one, first_only) for one in texts.to_pylist()]))
+    @classmethod
+    def from_table(cls, files: DataFrame, **options) -> Self:
+        """Read a model folder that is stored as rows of ``(file_name, content)``."""
+        wanted = files.where(F.col("file_name").isin(MODEL_FILE, TOKENIZER_FILE))
+        content = dict(wanted.select("file_name", "content").take(2))
+        return cls(bytes(content[MODEL_FILE]), bytes(content[TOKENIZER_FILE]), **options)
 
-        return rows.withColumn("vector", pooled(text))
+    def write(self, folder: Folder) -> None:
+        folder.write_bytes(MODEL_FILE, self.model)
+        folder.write_bytes(TOKENIZER_FILE, self.tokenizer)
 
     def token_states(self, rows: DataFrame, key: str, text: Column) -> DataFrame:
         """``(key, token_pos, token, hidden_state)`` for every token of every non-null text."""
-        files, max_tokens = self._files(rows.sparkSession), self.max_tokens
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network = _Network(*files.value, max_tokens)
-            pending, pending_rows = [], 0
-            for batch in batches:
-                for text_key, one in zip(batch[key], batch["text"].to_pylist()):
-                    position = 0
-                    for tokens, states in network.windows(one):
-                        places = np.arange(position, position + len(tokens), dtype=np.int32)
-                        columns = [pa.repeat(text_key, len(tokens)), places, tokens, to_vectors(states)]
-                        pending.append(pa.record_batch(columns, names=[key, "token_pos", "token", "hidden_state"]))
-                        position, pending_rows = position + len(tokens), pending_rows + len(tokens)
-                        if pending_rows >= STATE_BATCH_ROWS:
-                            yield pa.concat_batches(pending)
-                            pending, pending_rows = [], 0
-            if pending:
-                yield pa.concat_batches(pending)
-
-        schema = f"{rows.select(key).schema.toDDL()}, token_pos int, token string, hidden_state array<float>"
-        return rows.select(key, text.alias("text")).where(F.isnotnull("text")).mapInArrow(encode, schema)
-
-    def _files(self, spark: SparkSession) -> Broadcast:
-        def content(name: str) -> bytes:
-            found = spark.read.format("binaryFile").load(f"{self.location}/{name}")
-            small_enough = found.where(F.col("length") <= MAX_FILE_BYTES).first()
-            if small_enough is None:
-                raise ValueError(f"{self.location}/{name} is empty or larger than {MAX_FILE_BYTES} bytes")
-            return bytes(small_enough.content)
-
-        return spark.sparkContext.broadcast((content(MODEL_FILE), content(TOKENIZER_FILE)))
-
-
-class _Network:
-    """The tokenizer and the network, loaded once per task."""
-
-    def __init__(self, model: bytes, tokenizer: bytes, max_tokens: int):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
-        self._inputs = [wanted.name for wanted in self._session.get_inputs()]
-        self._tokenizer = Tokenizer.from_buffer(tokenizer)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._window = max_tokens - self._tokenizer.num_special_tokens_to_add(False)
-
-    def windows(self, text: str) -> Iterator[tuple[list[str], np.ndarray]]:
-        """The tokens and states of each window of the text."""
-        head = self._tokenizer.encode(text, add_special_tokens=False)
-        head.truncate(self._window)
-        for piece in (head, *head.overflowing):
-            window = self._tokenizer.post_process(piece)
-            offered = {
-                "input_ids": window.ids,
-                "attention_mask": window.attention_mask,
-                "token_type_ids": window.type_ids,
-            }
-            states = self._session.run(None, {name: np.array([offered[name]], np.int64) for name in self._inputs})
-            yield window.tokens, states[0][0].astype(np.float32)
-
-    def pool(self, text: str, first_only: bool) -> np.ndarray:
-        total, count = 0.0, 0
-        for _, states in self.windows(text):
-            pooled = states[:1] if first_only else states
-            total, count = total + pooled.sum(axis=0, dtype=np.float64), count + len(pooled)
-        return total / count
+        windows = self._encoded_windows(rows.select(key, text.alias("text")))
+        tokens = windows.select(key, "window", F.posexplode(F.arrays_zip("tokens", "states")))
+        position = F.col("window") * self.max_tokens + F.col("pos")
+        return tokens.select(key, position, "col.*").toDF(key, "token_pos", "token", "hidden_state")
+
+    def embed(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add the pooled ``vector`` of a text, or null for a null text. Each distinct text is encoded once."""
+        distinct = materialize(rows.select(text.alias("text")).distinct()).spread()
+        windows = self._encoded_windows(distinct.withColumn("_text", digest("text")))
+        states = F.slice("states", 1, 1) if self.pooling == "first" else F.col("states")
+        mean = divide(vector_sum(F.collect_list(vector_sum(states))), F.sum(F.size(states)))
+        vectors = windows.groupBy("_text").agg(mean.alias("vector"))
+        return balanced_join(rows.withColumn("_text", digest(text)), vectors, ["_text"], "left").drop("_text")
+
+    def _encoded_windows(self, texts: DataFrame) -> DataFrame:
+        """One row per ``window`` of each ``text``, with its ``tokens`` and their ``states``."""
+        model, tokenizer = map(texts.sparkSession.sparkContext.broadcast, (self.model, self.tokenizer))
+        max_tokens = self.max_tokens
+
+        @batch_function("array<struct<ids: array<bigint>, tokens: array<string>>>")
+        def cut_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _windows(batches, tokenizer.value, max_tokens)
+
+        @batch_function("array<array<float>>")
+        def run_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _states(batches, model.value)
+
+        cut = texts.where(F.isnotnull("text")).withColumn("text", cut_windows("text"))
+        windows = cut.select("*", F.posexplode("text").alias("window", "cut")).select("*", "cut.*").drop("text", "cut")
+        return windows.sortWithinPartitions(F.size("ids")).withColumn("states", run_network("ids"))
+
+
+def _windows(batches: Iterator[pa.Array], tokenizer_file: bytes, max_tokens: int) -> Iterator[pa.Array]:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(tokenizer_file)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+
+    def windows_of(text: str) -> list[tuple]:
+        head = tokenizer.encode(text, add_special_tokens=False)
+        head.truncate(max_tokens - tokenizer.num_special_tokens_to_add(False))
+        return [(window.ids, window.tokens) for window in map(tokenizer.post_process, (head, *head.overflowing))]
+
+    kind = pa.list_(pa.struct({"ids": pa.list_(pa.int64()), "tokens": pa.list_(pa.string())}))
+    return (pa.array(map(windows_of, texts.to_pylist()), kind) for texts in batches)
+
+
+def _states(batches: Iterator[pa.Array], model_file: bytes) -> Iterator[pa.Array]:
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    network = onnxruntime.InferenceSession(model_file, options, providers=["CPUExecutionProvider"])
+    for windows in batches:
+        lengths = windows.value_lengths().to_numpy()
+        # A batch also ends where lengths double, so that one long window does not pad many short ones.
+        cuts = run_starts(np.cumsum(lengths) // BATCH_TOKENS + np.frexp(lengths)[1])
+        for start, end in pairwise([*cuts, len(windows)]):
+            is_token = np.arange(lengths[start:end].max()) < lengths[start:end, None]
+            ids = np.zeros(is_token.shape, np.int64)
+            ids[is_token] = flatten(windows[start:end])[1]
+            offered = {"input_ids": ids, "attention_mask": is_token.astype(np.int64), "token_type_ids": 0 * ids}
+            states = network.run(None, {wanted.name: offered[wanted.name] for wanted in network.get_inputs()})[0]
+            yield to_lists(to_vectors(states[is_token].astype(np.float32)), lengths[start:end])

@@ -17,6 +17,7 @@ from shelfkin.features.trips import time_features
 from shelfkin.functions.vectors import constant, is_finite
 from shelfkin.models.adapters import MllibModel
 from shelfkin.models.base import Model
+from shelfkin.models.metrics import variance
 from shelfkin.runtime import materialize
 from shelfkin.sources.storage import Folder
 
@@ -49,7 +50,7 @@ class TripEncoder:
         measured = [*NUMERIC, *also_measure]
         seen = (F.sort_array(F.collect_set(name)).alias(name) for name in CATEGORICAL)
         means = (F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in measured)
-        deviations = (F.coalesce(F.stddev_pop(name), F.lit(0.0)).alias(name) for name in measured)
+        deviations = (F.sqrt(variance(name)).alias(name) for name in measured)
         summary = trips.withColumns(time_features()).agg(F.struct(*seen), F.struct(*means), F.struct(*deviations))
         return cls(*(part.asDict() for part in summary.first()))
 

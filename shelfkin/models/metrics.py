@@ -17,6 +17,8 @@ from shelfkin.runtime import materialize
 Metric = Callable[[Column, Column], Column]
 
 SMALLEST_PROBABILITY = 1e-15
+# The metrics of a classifier's scores, which only a binary one has.
+SCORE_METRICS = ("log_loss", "roc_auc", "average_precision")
 
 
 def _squared_error(prediction: Column, target: Column) -> Column:
@@ -27,8 +29,13 @@ def mean_squared_error(prediction: Column, target: Column) -> Column:
     return F.avg(_squared_error(prediction, target))
 
 
+def variance(values: Column | str) -> Column:
+    """The population variance. It is exactly 0 for equal values, where merging partitions would leave a residue."""
+    return F.when(F.min(values) < F.max(values), F.var_pop(values)).otherwise(0.0)
+
+
 def r2_score(prediction: Column, target: Column) -> Column:
-    return 1 - F.try_divide(mean_squared_error(prediction, target), F.var_pop(target))
+    return 1 - F.try_divide(mean_squared_error(prediction, target), variance(target))
 
 
 def weighted_mean_squared_error(prediction: Column, target: Column) -> Column:
@@ -55,22 +62,6 @@ def _share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def _hits(prediction: Column, target: Column) -> Column:
-    return F.count_if((prediction == 1) & (target == 1))
-
-
-# For predicted classes. Precision, recall and F1 take class 1 as the positive one.
-CLASSIFIER_METRICS: Mapping[str, Metric] = {
-    "example_count": REGRESSION_METRICS["example_count"],
-    "accuracy_score": lambda prediction, target: F.avg((prediction == target).cast("int")),
-    "precision_score": lambda prediction, target: _share(_hits(prediction, target), F.count_if(prediction == 1)),
-    "recall_score": lambda prediction, target: _share(_hits(prediction, target), F.count_if(target == 1)),
-    "f1_score": lambda prediction, target: _share(
-        2 * _hits(prediction, target), F.count_if(prediction == 1) + F.count_if(target == 1)
-    ),
-}
-
-
 def usable_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all the columns hold finite numbers."""
     return rows.where(reduce(and_, map(is_finite, columns)))
@@ -154,3 +145,31 @@ def score_report(rows: DataFrame, by: Sequence[str], score: str = "score", targe
         F.try_divide(F.sum(negatives * (tp - positives / 2)), pairs).alias("roc_auc"),
         F.try_divide(F.sum(positives * (tp / (tp + fp))), F.sum(positives)).alias("average_precision"),
     )
+
+
+def classifier_metrics(
+    rows: DataFrame, model: str, prediction: str = "prediction", target: str = "target", score: str | None = "score"
+) -> DataFrame:
+    """One row per ``model`` that has a classified example, with ``metrics``: a map from metric name to value.
+
+    A model is binary if all its classes are 0 or 1. Its precision, recall and F1 are then those of class 1, and it
+    also has the metrics of its ``score``, which are null without scores. Any other model's precision, recall and F1
+    are means over its classes, each weighted by its number of targets.
+    """
+    support, is_binary = F.col("tp") + F.col("fn"), F.bool_and(F.col("class_label").isin(0, 1))
+
+    def overall(name: str) -> Column:
+        of_class_one = F.max(F.when(F.col("class_label") == 1, F.col(name)).otherwise(0.0))
+        return F.when(is_binary, of_class_one).otherwise(F.sum(F.col(name) * support) / F.sum(support))
+
+    def as_map(values: Mapping[str, Column]) -> Column:
+        return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+
+    values = {"example_count": F.sum(support).cast("double"), "accuracy": F.max("accuracy")}
+    values |= {name: overall(name) for name in ("precision_score", "recall_score", "f1_score")}
+    classes = class_report(rows, [model], prediction, target).groupBy(model)
+    summary = classes.agg(is_binary.alias("is_binary"), as_map(values).alias("metrics"))
+    scored = rows.select(model, target, (F.col(score) if score else F.lit(None)).cast("double").alias("_score"))
+    both = summary.join(score_report(scored, [model], "_score", target), model, "left")
+    with_scores = F.map_concat("metrics", as_map({name: F.col(name) for name in SCORE_METRICS}))
+    return both.select(model, F.when(F.col("is_binary"), with_scores).otherwise(F.col("metrics")).alias("metrics"))

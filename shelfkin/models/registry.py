@@ -13,6 +13,12 @@ from shelfkin.sources.tables import Warehouse
 # The stage from which each environment takes its model.
 ENVIRONMENT_STAGES = {"dev": "Staging", "staging": "Staging", "prod": "Production"}
 ARCHIVED = "Archived"
+# The topic of the notes in which validations record their outcome.
+VALIDATION = "validation"
+
+
+class ValidationError(RuntimeError):
+    """A model version has failed a validation in the mode ``enabled``."""
 
 
 def stage_of(environment: str) -> str:
@@ -25,11 +31,12 @@ class ModelVersions:
     """The versions of one named model in a warehouse."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
-            raise ValueError(f"Not a model name: {name!r}")
+        if not name:
+            raise ValueError("A model name must not be empty")
         self.name = name
         self._spark = warehouse.spark
-        self._root = f"{warehouse.root}/registered-models/{name}"
+        folder = name if re.fullmatch(r"[A-Za-z0-9][\w.-]*", name) else f"~{uuid.uuid5(uuid.NAMESPACE_URL, name).hex}"
+        self._root = f"{warehouse.root}/registered-models/{folder}"
         self._versions = Journal(self._spark, f"{self._root}/versions")
         self._stages = Journal(self._spark, f"{self._root}/stages")
 
@@ -55,9 +62,13 @@ class ModelVersions:
         return {int(version): stage for version, stage in self._stages.latest()[1].items()}
 
     def deploy(self, version: int, environment: str) -> None:
-        """Move a version to the environment's stage, and archive the one that was there."""
+        """Move a version to the environment's stage, and archive the one that was there.
+
+        A version whose last validation in the mode ``enabled`` failed is refused.
+        """
         stage = stage_of(environment)
-        self.location(version)
+        if self.latest_note(version, VALIDATION).get("blocked"):
+            raise ValidationError(f"Version {version} of model {self.name} has failed validation")
         number, before = self._stages.latest()
         after = {other: ARCHIVED if held == stage else held for other, held in before.items()}
         self._stages.add({**after, str(version): stage}, after=number)

@@ -16,15 +16,16 @@ from shelfkin.runtime import materialize, scratch_folder, spread
 from shelfkin.search.neighbours import nearest_others, nearest_others_by_dimension
 from shelfkin.search.recommend import SIMILAR_ITEMS
 from shelfkin.search.rules import MatchRule
-from shelfkin.sources.stop_words import spark_stop_words
+from shelfkin.sources.stop_words import spark_stop_words, tokenized
+from shelfkin.sources.tables import Warehouse
 from shelfkin.sources.vector_files import export_vectors, read_vector_files
 
 
 def text_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing as the mean of its known word vectors, or as the unknown word if it has none."""
     inputs = Inputs(spark, data_dir)
-    tokens = text.tokenize("text", inputs.stop_words)
-    listings = spread(inputs.listings()).select(F.col("id").alias("listing_id"), tokens.alias("tokens"))
+    listings = tokenized(spread(inputs.listings()), "tokens", "text", inputs.stop_words)
+    listings = listings.select(F.col("id").alias("listing_id"), "tokens")
     return inputs.word_vectors.embed(listings, "tokens", fallback_word=UNKNOWN_WORD).drop("tokens")
 
 
@@ -42,6 +43,13 @@ def pool_token_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_states(Inputs(spark, data_dir).table("token_states"), "text_id", "token_pos", "hidden_state")
 
 
+def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a pre-trained transformer's state for every token of every cleaned listing, and pool them per listing."""
+    inputs, states = Inputs(spark, data_dir), Warehouse.scratch(spark).table("token_states")
+    states.replace(inputs.encoder.token_states(spread(inputs.listings()), "id", text.clean("text")))
+    return pool_states(states.read(), "id", "token_pos", "hidden_state").withColumnRenamed("id", "listing_id")
+
+
 def unit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the model with its vector's length and direction."""
     table = Inputs(spark, data_dir).table("word_vectors")

@@ -31,6 +31,15 @@ FARE_RULES = (
     Rule("rmse_gain", "root_mean_squared_error", 0.05, "gain"),
     Rule("mae_relative_gain", "mean_absolute_error", 0.3, "relative_gain"),
 )
+CLASSIFIER_RULES = (
+    *(
+        Rule(metric, metric, 0.7, higher_is_better=True, decimals=6)
+        for metric in ("accuracy", "precision_score", "recall_score", "f1_score")
+    ),
+    Rule("log_loss", "log_loss", 0.5, decimals=6),
+    Rule("roc_auc", "roc_auc", 0.8, higher_is_better=True, decimals=6),
+)
+RULE_COLUMNS = "rule_name string, observed double, bound double, passed boolean, status string"
 
 
 def weighted_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +92,17 @@ def fare_model_release(
 def _rule_table(spark: SparkSession, outcome: validation.Validation, versions: ModelVersions) -> DataFrame:
     deployed = versions.deployed(ENVIRONMENT) == max(versions.numbers())
     rows = [(*astuple(result), outcome.status, deployed) for result in outcome.results]
-    schema = "rule_name string, observed double, bound double, passed boolean, status string, deployed boolean"
-    return local_frame(spark, rows, schema)
+    return local_frame(spark, rows, f"{RULE_COLUMNS}, deployed boolean")
+
+
+def validate_classifier(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = CLASSIFIER_RULES, mode: str = "dry_run"
+) -> DataFrame:
+    """The outcome of each validation rule for each logged classifier, be it binary or not."""
+    logged = Inputs(spark, data_dir).table("classifier_evals")
+    outcomes = validation.validate_logged_models(Warehouse.scratch(spark), logged, "classifier", rules, mode)
+    rows = [(name, *astuple(result), found.status) for name, found in outcomes.items() for result in found.results]
+    return local_frame(spark, rows, f"model_name string, {RULE_COLUMNS}")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,24 @@ CLASSIFIER_SCORE_METRICS = """
                  avg(target) OVER (PARTITION BY model_name ORDER BY score DESC) AS precision_from
           FROM classifier_evals WHERE target IN (0, 1) AND score BETWEEN 0 AND 1)
     GROUP BY model_name"""
+
+_OVERALL = ", ".join(
+    f"if(is_binary, max(if(class_label = 1, {name}, 0)), sum({name} * (tp + fn)) / sum(tp + fn)) AS {name}"
+    for name in ("precision_score", "recall_score", "f1_score")
+)
+
+VALIDATE_CLASSIFIER = f"""
+    WITH models AS (
+        SELECT model_name, bool_and(class_label IN (0, 1)) AS is_binary, max(accuracy) AS accuracy, {_OVERALL}
+        FROM ({CLASSIFICATION_METRICS}) GROUP BY model_name),
+    observations AS (
+        SELECT model_name, is_binary,
+               unnest(['accuracy', 'precision_score', 'recall_score', 'f1_score', 'log_loss', 'roc_auc']) AS rule_name,
+               unnest([accuracy, precision_score, recall_score, f1_score, log_loss, roc_auc]) AS observed,
+               unnest([0.7, 0.7, 0.7, 0.7, 0.5, 0.8])::DOUBLE AS bound
+        FROM models LEFT JOIN ({CLASSIFIER_SCORE_METRICS}) USING (model_name)),
+    checked AS (
+        SELECT * EXCLUDE is_binary,
+               coalesce(if(rule_name = 'log_loss', -1, 1) * (round(observed, 6) - bound) >= 0, false) AS passed
+        FROM observations WHERE is_binary OR rule_name NOT IN ('log_loss', 'roc_auc'))
+    SELECT *, if(bool_and(passed) OVER (PARTITION BY model_name), 'SUCCESS', 'FAILURE') AS status FROM checked"""

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.features.products import TOKENS, catalogue, with_tokens
+from shelfkin.models.encoder import Encoder
 from shelfkin.operators.pooling import WordVectors
 from shelfkin.runtime import spread
 from shelfkin.search.representations import Representation, representation
 from shelfkin.sources.schemas import TABLE_SCHEMAS
-from shelfkin.sources.stop_words import stop_word_set
+from shelfkin.sources.stop_words import StopList, stop_list
 
 # The time with which the ready-made queries stamp their predictions, unless they are given another.
 RUN_TIME = "2022-04-01 11:00:00"
@@ -34,16 +35,21 @@ class Inputs:
         return self.spark.read.load(self.path(name), "parquet", TABLE_SCHEMAS.get(name))
 
     @cached_property
-    def stop_words(self) -> frozenset[str]:
-        return stop_word_set(self.table("stop_words"))
+    def stop_words(self) -> StopList:
+        return stop_list(self.table("stop_words"))
 
     @cached_property
     def word_vectors(self) -> WordVectors:
         return WordVectors(self.table("word_vectors"))
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder.from_table(self.table("encoder_files"))
+
     def representation(self, name: str) -> Representation:
         vectors = self.word_vectors if name == "word_vectors" else None
-        return representation(name, stop_words=self.stop_words, word_vectors=vectors)
+        encoder = self.encoder if name == "encoder" else None
+        return representation(name, stop_words=self.stop_words, word_vectors=vectors, encoder=encoder)
 
     def texts(self, table: str, key: str, text: str, *columns: str) -> DataFrame:
         """The rows that have a text, as ``(id, text, *columns)``."""

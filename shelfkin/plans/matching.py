@@ -8,11 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfkin.features.products import token_features
+from shelfkin.jobs.features import write_features
+from shelfkin.jobs.matching import TextTable, match_tables
 from shelfkin.plans.inputs import Inputs
 from shelfkin.runtime import measure, spread
 from shelfkin.search.index import SearchIndex
+from shelfkin.search.representations import representation
 from shelfkin.search.rules import MatchRule
 from shelfkin.search.texts import pair_scores, text_matrix, top_matches, with_matched_text
+from shelfkin.sources.stop_words import stop_list
 from shelfkin.sources.tables import Warehouse
 
 PAIR_METHODS = ("bow", "tfidf", "word_vectors")
@@ -55,6 +60,25 @@ def pair_distance(spark: SparkSession, data_dir: str, methods: Sequence[str] = P
     return scores.select("pair_id", "method", F.round("score", 6).alias("distance"))
 
 
+def encoder_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cosine within each text pair between a pre-trained transformer's first-token vectors."""
+    return _score_pairs(Inputs(spark, data_dir), ["encoder"], "cosine").drop("method")
+
+
+def match_text_tables(
+    spark: SparkSession, data_dir: str, filter_words: Sequence[str] = ("small", "large", "mini")
+) -> DataFrame:
+    """Each listing's three best products by mean word vectors, from a stored ORC table; rank 0 if it has none."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    features = write_features(warehouse, inputs.path("invoice_lines"), "products", token_features(inputs.stop_words))
+    listings = TextTable(warehouse.link("listings", inputs.path("listings")), "listing_id", "body")
+    products = TextTable(features.name, "stock_code", "description")
+    unwanted = stop_list(inputs.table("stop_words"), filter_words)
+    method = representation("word_vectors", stop_words=unwanted, word_vectors=inputs.word_vectors)
+    table = match_tables(warehouse, listings, products, "matches", method, output_format="orc")
+    return table.read().toDF("listing_id", "match_rank", "stock_code", "description", "score")
+
+
 def query_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search query's three best listings by TF-IDF cosine, with their text."""
     inputs = Inputs(spark, data_dir)

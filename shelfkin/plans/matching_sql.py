@@ -5,14 +5,23 @@ from shelfkin.plans.inputs_sql import (
     LISTINGS,
     SEARCHES,
     best,
+    cosine,
+    latest_descriptions,
+    mean_vectors,
     nearest_others,
     term_counts,
     text_vectors,
     tfidf,
+    with_tokens,
     with_unit_vector,
 )
 
 
+def _filtered_vectors(source: str) -> str:
+    kept = "list_filter(tokens, lambda t: t NOT IN ('small', 'large', 'mini'))"
+    return mean_vectors(f"SELECT * REPLACE ({kept} AS tokens) FROM ({with_tokens(source)})", "'unk'")
+
+
 def _one_corpus(queries: str, corpus: str) -> str:
     return f"""
     SELECT * REPLACE ({{'asks': true, 'key': id}} AS id) FROM ({queries})
@@ -128,3 +137,11 @@ INDEX_SEARCH_EUCLIDEAN = f"""
 TFIDF_INDEX_SEARCH = f"""
     SELECT query_id, match_rank, match_id AS listing_id, score
     FROM ({best(_cosines(_FROZEN_WEIGHTS), 3, "score >= 0.8")})"""
+
+_LISTING_PRODUCT_SCORES = f"""
+    SELECT a.id AS query_id, b.id AS match_id, b.text AS description, {cosine()} AS score
+    FROM ({_filtered_vectors(LISTINGS)}) a, ({_filtered_vectors(latest_descriptions())}) b"""
+
+MATCH_TEXT_TABLES = f"""
+    SELECT id AS listing_id, coalesce(match_rank, 0) AS match_rank, match_id AS stock_code, description, score
+    FROM ({LISTINGS}) LEFT JOIN ({best(_LISTING_PRODUCT_SCORES, 3, "score >= 0.8")}) ON id = query_id"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.features.products import PRODUCT_KEY, TOKENS, product_codes, token_features, token_lookup
@@ -125,8 +125,14 @@ def daily_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output table of a whole daily run: features, training, deployment and similar products."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     table = products.run_daily(warehouse, ENVIRONMENT, inputs.path("invoice_lines"), stop_words=inputs.stop_words)
-    return table.read().select(
+    return daily_results(table.read())
+
+
+def daily_results(stored: DataFrame, *details: Column | str) -> DataFrame:
+    """The rows that a daily run has stored, with each product's matches as two parallel lists."""
+    return stored.select(
         "stock_code",
+        *details,
         TOKENS,
         "known_tokens",
         "prediction",
@@ -137,7 +143,7 @@ def daily_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_token_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product embeddings from plain word tokens, MLlib's stop words and its default training."""
+    """Product embeddings from plain word tokens, MLlib's stop words and a single quick pass of training."""
     lines = Inputs(spark, data_dir).table("invoice_lines")
     return experiments.embed_plain_words(Warehouse.scratch(spark), lines, "plain_words").read()
 

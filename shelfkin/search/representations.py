@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfkin.functions.text import clean, tokenize
+from shelfkin.functions.text import clean
 from shelfkin.models.encoder import Encoder
 from shelfkin.operators.pooling import UNKNOWN_WORD, WordVectors
 from shelfkin.operators.terms import count_terms, count_vector, vocabulary, weighted_vectors
 from shelfkin.runtime import Sized, materialize, measure
-from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS
+from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS, StopList, tokenized
 from shelfkin.sources.storage import Folder
 
 SETTINGS_FILE = "representation.json"
@@ -41,23 +43,32 @@ class Representation(ABC):
     def settings(self) -> dict[str, Any]:
         """The name and plain parameters, as they are stored."""
 
-    def _table(self) -> Sized | None:
-        return None
+    def _parts(self) -> dict[str, Any]:
+        """What may be too large for the settings, by name. The tables among them are stored beside the settings."""
+        return {}
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store everything that :func:`load_representation` needs in a new folder."""
-        folder, table = Folder(spark, location), self._table()
-        if table is not None:
-            table.frame.write.parquet(folder / "table")
+        folder = Folder(spark, location)
+        for name, part in self._parts().items():
+            if isinstance(part, Sized):
+                part.frame.write.parquet(folder / name)
         folder.write_text(SETTINGS_FILE, json.dumps(self.settings()))
 
 
+def _described(stop_words: StopList) -> list[str] | int:
+    """The words themselves, or a checksum of those in a table."""
+    if isinstance(stop_words, Sized):
+        return stop_words.frame.agg(F.bit_xor(F.xxhash64("stopword"))).first()[0]
+    return sorted(stop_words)
+
+
 @dataclass(frozen=True)
 class TermWeights(Representation):
     """Sparse vectors of n-gram counts or, with ``use_idf``, of TF-IDF weights at unit length."""
 
     use_idf: bool
-    stop_words: frozenset[str]
+    stop_words: StopList
     ngram_range: tuple[int, int] = (1, 1)
     min_doc_freq: int = 1
     known: Sized | None = None
@@ -68,7 +79,8 @@ class TermWeights(Representation):
         return self.use_idf or self.min_doc_freq > 1
 
     def _corpus(self, texts: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return texts.select("id", *keep, count_terms("text", self.stop_words, self.ngram_range).alias("terms"))
+        tokens = tokenized(texts, "_tokens", "text", self.stop_words)
+        return tokens.select("id", *keep, count_terms("_tokens", self.ngram_range).alias("terms"))
 
     def embed(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         if not self.learns:
@@ -87,13 +99,13 @@ class TermWeights(Representation):
     def settings(self) -> dict[str, Any]:
         return {
             "name": "tfidf" if self.use_idf else "bow",
-            "stop_words": sorted(self.stop_words),
+            "stop_words": _described(self.stop_words),
             "ngram_range": list(self.ngram_range),
             "min_doc_freq": self.min_doc_freq,
         }
 
-    def _table(self) -> Sized | None:
-        return self.known
+    def _parts(self) -> dict[str, Any]:
+        return {"table": self.known, "stop_words": self.stop_words}
 
 
 @dataclass(frozen=True)
@@ -101,17 +113,18 @@ class MeanWordVectors(Representation):
     """The mean vector of a text's known tokens, or the vector of ``unk`` if it has none."""
 
     word_vectors: WordVectors
-    stop_words: frozenset[str]
+    stop_words: StopList
 
     def embed(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        tokens = texts.select("id", *keep, tokenize("text", self.stop_words).alias("_tokens"))
+        tokens = tokenized(texts, "_tokens", "text", self.stop_words).select("id", *keep, "_tokens")
         return self.word_vectors.embed(tokens, "_tokens", fallback_word=UNKNOWN_WORD).select("id", *keep, "vector")
 
     def settings(self) -> dict[str, Any]:
-        return {"name": "word_vectors", "stop_words": sorted(self.stop_words), "dimension": self.word_vectors.dimension}
+        stop_words = _described(self.stop_words)
+        return {"name": "word_vectors", "stop_words": stop_words, "dimension": self.word_vectors.dimension}
 
-    def _table(self) -> Sized | None:
-        return self.word_vectors.table
+    def _parts(self) -> dict[str, Any]:
+        return {"table": self.word_vectors.table, "stop_words": self.stop_words}
 
 
 @dataclass(frozen=True)
@@ -124,23 +137,30 @@ class EncoderStates(Representation):
         return self.encoder.embed(texts, clean("text")).select("id", *keep, "vector")
 
     def settings(self) -> dict[str, Any]:
-        return {"name": "encoder", "encoder": asdict(self.encoder)}
+        files = hashlib.sha256(self.encoder.model + self.encoder.tokenizer).hexdigest()
+        options = {"pooling": self.encoder.pooling, "max_tokens": self.encoder.max_tokens}
+        return {"name": "encoder", "files": files, "options": options}
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        self.encoder.write(Folder(spark, location))
+        super().save(spark, location)
 
 
 def representation(
     name: str,
     *,
-    stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
+    stop_words: StopList = DEFAULT_STOP_WORDS,
     ngram_range: Sequence[int] = (1, 1),
     min_doc_freq: int = 1,
     word_vectors: WordVectors | None = None,
     encoder: Encoder | None = None,
 ) -> Representation:
     """``bow``, ``tfidf``, ``word_vectors`` (from word2vec, GloVe or fastText) or ``encoder``."""
+    stop_words = stop_words if isinstance(stop_words, Sized) else frozenset(stop_words)
     if name in ("bow", "tfidf"):
-        return TermWeights(name == "tfidf", frozenset(stop_words), tuple(ngram_range), min_doc_freq)
+        return TermWeights(name == "tfidf", stop_words, tuple(ngram_range), min_doc_freq)
     if name == "word_vectors" and word_vectors is not None:
-        return MeanWordVectors(word_vectors, frozenset(stop_words))
+        return MeanWordVectors(word_vectors, stop_words)
     if name == "encoder" and encoder is not None:
         return EncoderStates(encoder)
     if name in ("word_vectors", "encoder"):
@@ -152,8 +172,10 @@ def load_representation(spark: SparkSession, location: str) -> Representation:
     folder = Folder(spark, location)
     settings = json.loads(folder.read_text(SETTINGS_FILE))
     if settings["name"] == "encoder":
-        return EncoderStates(Encoder(**settings["encoder"]))
-    table = measure(spark.read.parquet(folder / "table")) if folder.exists("table") else None
+        return EncoderStates(Encoder.from_folder(folder, **settings["options"]))
+    tables = {name: measure(spark.read.parquet(folder / name)) for name in folder.names() if name != SETTINGS_FILE}
+    settings["stop_words"] = tables.get("stop_words", settings["stop_words"])
     if settings["name"] == "word_vectors":
-        return MeanWordVectors(WordVectors(table, settings["dimension"]), frozenset(settings["stop_words"]))
-    return replace(representation(**settings), known=table)
+        word_vectors = WordVectors(tables["table"], settings.pop("dimension"))
+        return representation(**settings, word_vectors=word_vectors)
+    return replace(representation(**settings), known=tables.get("table"))

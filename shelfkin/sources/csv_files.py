@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,26 +10,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfkin.functions.times import parse_iso_time
+from shelfkin.sources.text_files import read_lines
 
 # RFC 4180 quoting: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 MISSING_VALUE = "NA"
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 # The types that a column may turn out to have, the narrowest first.
 INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.TimestampType())
 
 
-def text_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in columns])
+def _fields(width: int) -> Column:
+    return F.from_csv("line_text", F.lit(", ".join(f"field{at} string" for at in range(width))), CSV_OPTIONS)
 
 
-def read_text_csv(spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Read files with a header line, keeping every field as text.
+def csv_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(file_name, line_no, *columns)`` for numbered lines of CSV files, keeping every field as text.
 
-    Fields map by position to ``columns``, which default to the header's names. Empty and missing fields are null;
-    surplus fields and blank lines are dropped.
+    Line 1 of each file is its header, whatever it holds, and lines of nothing but spaces are dropped. Every other
+    line is read on its own: fields map by position, empty and missing ones are null, and surplus ones are dropped.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=text_schema(columns) if columns else None)
+    data = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
+    parsed = data.select("file_name", "line_no", F.inline(F.array(_fields(len(columns)))))
+    return parsed.toDF("file_name", "line_no", *columns)
+
+
+def header_names(lines: DataFrame) -> list[str | None]:
+    """The names in the widest header of numbered lines, and of equally wide ones in that of the first file."""
+    header = lines.where(F.col("line_no") == 1).orderBy(F.size(F.split("line_text", ",")).desc(), "file_name").first()
+    return [name or None for name in next(csv.reader([header.line_text]))] if header else []
 
 
 def parse(text: Column, kind: T.DataType) -> Column:
@@ -58,24 +68,34 @@ def infer_types(fields: DataFrame) -> list[T.DataType]:
 
 
 def read_dataset(
-    spark: SparkSession, path: str | list[str], file_format: str = "csv", index_column: str = "row_index"
+    spark: SparkSession,
+    path: str | list[str],
+    file_format: str = "csv",
+    schema: T.StructType | None = None,
+    index_column: str = "row_index",
 ) -> DataFrame:
-    """Combine the files of a dataset into one typed table.
+    """Combine the files of a dataset into one typed table. ``NA`` and values that do not fit their column are null.
 
-    CSV columns take their names from the header and their types from the content; an unnamed first column is
-    called ``index_column``. ``NA`` and values that do not fit their column are null.
+    With a ``schema``, each field goes by position straight from its text to its type, so no value depends on any
+    other row or file. Without one, CSV columns take their names from the header and their types from the content,
+    and an unnamed first column is called ``index_column``.
     """
     if file_format == "parquet":
-        return spark.read.load(path, format="parquet")
+        rows = spark.read.load(path, format="parquet")
+        return rows if schema is None else _conform(rows, schema)
     if file_format != "csv":
         raise ValueError(f"Unsupported file format {file_format!r}; use 'csv' or 'parquet'")
-    raw = read_text_csv(spark, path).withColumnRenamed("_c0", index_column)
-    fields = raw.select([F.nullif(raw[f"`{name}`"], F.lit(MISSING_VALUE)).alias(name) for name in raw.columns])
-    typed = zip(fields.columns, infer_types(fields))
-    return fields.select([parse(fields[f"`{name}`"], kind).alias(name) for name, kind in typed])
+    lines = read_lines(spark, path)
+    names = schema.names if schema else header_names(lines)
+    places = [f"field{at}" for at in range(len(names))]
+    fields = csv_rows(lines, places).select([F.nullif(place, F.lit(MISSING_VALUE)).alias(place) for place in places])
+    if schema is None:
+        names = [name or (f"_c{at}" if at else index_column) for at, name in enumerate(names)]
+        schema = T.StructType(list(map(T.StructField, names, infer_types(fields))))
+    return _conform(fields, schema)
 
 
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give the columns, by position, the names and types of ``schema``. What does not fit becomes null."""
 
     def convert(position: int, wanted: T.DataType) -> Column:

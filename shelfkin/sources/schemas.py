@@ -47,4 +47,5 @@ TABLE_SCHEMAS = {
     "token_states": _schema(text_id=_LONG, token_pos=_INT, token=_TEXT, hidden_state=_FLOATS),
     "regression_evals": _schema(eval_id=_LONG, target=_DOUBLE, prediction=_DOUBLE, baseline_prediction=_DOUBLE),
     "classifier_evals": _schema(eval_id=_LONG, model_name=_TEXT, target=_INT, prediction=_INT, score=_DOUBLE),
+    "encoder_files": _schema(file_name=_TEXT, content=T.BinaryType()),
 }

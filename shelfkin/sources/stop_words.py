@@ -7,11 +7,18 @@ from collections.abc import Iterable
 from functools import cache
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A stop list is configuration that becomes part of the query plan, so its length is checked.
-MAX_STOP_WORDS = 20_000
+from shelfkin.functions.text import tokenize, without_words
+from shelfkin.operators.joins import balanced_join
+from shelfkin.runtime import Setting, Sized, local_frame, materialize
+
+# A stop list of up to this many words becomes part of the query plan. A longer one stays a table and is joined.
+INLINE_WORDS = Setting("spark.shelfkin.inlineWords", 20_000)
+
+StopList = Iterable[str] | Sized
+"""The words themselves, or a table with a ``stopword`` column."""
 
 # The customary list of common English words.
 COMMON_ENGLISH_WORDS = """
@@ -37,11 +44,28 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("stopword"))
 
 
-def stop_word_set(table: DataFrame, extra_words: Iterable[str] = ()) -> frozenset[str]:
+def stop_list(table: DataFrame, extra_words: Iterable[str] = ()) -> StopList:
     """The words in a table's ``stopword`` column together with ``extra_words``."""
-    rows = table.select("stopword").dropna().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        rows = table.select("stopword").dropna().distinct().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list may have at most {MAX_STOP_WORDS} distinct words")
-    return frozenset(row.stopword for row in rows).union(extra_words)
+    spark, words = table.sparkSession, table.select("stopword").dropna()
+    rows = words.take(INLINE_WORDS.of(spark) + 1)
+    if len(rows) <= INLINE_WORDS.of(spark):
+        return frozenset(row.stopword for row in rows).union(extra_words)
+    return materialize(words.union(local_frame(spark, zip(extra_words), "stopword string")).distinct())
+
+
+def tokenized(rows: DataFrame, name: str, text: Column | str, stop_words: StopList) -> DataFrame:
+    """Add the column ``name``: the tokens of a raw text without the stop words, in order and with repeats."""
+    return without_stop_words(rows, name, tokenize(text), stop_words)
+
+
+def without_stop_words(rows: DataFrame, name: str, tokens: Column, stop_words: StopList) -> DataFrame:
+    """Add the column ``name``: a token list without the stop words."""
+    if not isinstance(stop_words, Sized):
+        return rows.withColumn(name, without_words(tokens, stop_words))
+    # Lists that happen to share a hash pool their hits, which does no harm, since all of those are stop words.
+    keyed = rows.withColumn(name, tokens).withColumn("_list", F.xxhash64(name))
+    used = keyed.select("_list", F.explode_outer(name).alias("stopword"))
+    hits = balanced_join(used, stop_words, ["stopword"], "left_semi").groupBy("_list")
+    marked = balanced_join(keyed, hits.agg(F.collect_set("stopword").alias("_hits")), ["_list"], "left")
+    kept = F.filter(name, lambda token: ~F.array_contains("_hits", token).eqNullSafe(True))
+    return marked.withColumn(name, kept).drop("_list", "_hits")

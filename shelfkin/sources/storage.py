@@ -8,6 +8,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -48,27 +50,36 @@ class Folder:
         if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):
             raise FileExistsError(f"Cannot create {self / new_name}; has another writer done so?")
 
+    def join(self, parts: Sequence[str], name: str) -> None:
+        """Create a file from others, end to end. A single part is moved; several are streamed through a buffer."""
+        if len(parts) == 1:
+            self.move(parts[0], name)
+            return
+        with self._creating(name) as target:
+            for part in parts:
+                with closing(self._system.open(self._path(part))) as source:
+                    source.transferTo(target)
+
     def read_text(self, name: str) -> str:
         return self.read_bytes(name).decode()
 
     def read_bytes(self, name: str) -> bytes:
-        stream = self._system.open(self._path(name))
-        try:
+        with closing(self._system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all. Fails if it exists."""
-        pending = f"_pending-{uuid.uuid4().hex}"
-        stream = self._system.create(self._path(pending), False)
-        try:
+        with self._creating(name) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    @contextmanager
+    def _creating(self, name: str) -> Iterator[Any]:
+        """A stream to a file that appears whole or not at all. Fails if it exists."""
+        pending = f"_pending-{uuid.uuid4().hex}"
+        with closing(self._system.create(self._path(pending), False)) as stream:
+            yield stream
         self.move(pending, name)
 
 

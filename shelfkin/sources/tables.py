@@ -1,4 +1,4 @@
-"""Named Parquet tables that a failed write cannot damage.
+"""Named tables that a failed write cannot damage.
 
 Spark's own overwrite deletes the old files before the new ones exist. Here every write goes to a new folder, a
 journal entry then says which folders make up the table, and the catalogue entry is pointed at them.
@@ -22,6 +22,9 @@ from shelfkin.sources.storage import Folder, Journal
 
 # The partition column of appendable tables: the number of the table version that added the row.
 SEGMENT = "segment"
+# The partition column of tables that are cut by a hash of their key. It is no part of their rows.
+BUCKET = "key_bucket"
+FILE_FORMATS = ("parquet", "orc", "json")
 TABLE_NAME = re.compile(r"(?:(?P<database>[a-z]\w*)\.)?(?P<table>[a-z]\w*)", re.ASCII | re.IGNORECASE)
 
 
@@ -46,6 +49,10 @@ class Snapshot:
     properties: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
 
+    @property
+    def file_format(self) -> str:
+        return self.properties.get("format", "parquet")
+
     def only(self, partitions: Iterable[str]) -> Snapshot:
         return replace(self, folders={value: self.folders[value] for value in partitions if value in self.folders})
 
@@ -89,17 +96,21 @@ class Table:
         snapshot = snapshot or self._required_snapshot()
         if not snapshot.folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in snapshot.schema]
-            return self.spark.range(0).select(nulls)
+            return self.spark.range(0).select(nulls).drop(BUCKET)
         reader = self.spark.read.schema(snapshot.schema).option("basePath", self._data.location)
         paths = [self._data / folder for folder in snapshot.folders.values()]
-        return reader.parquet(*paths).select(snapshot.schema.names)
+        return reader.load(paths, snapshot.file_format).to(snapshot.schema).drop(BUCKET)
 
     def replace(
-        self, rows: DataFrame, partition_column: str | None = None, properties: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        partition_column: str | None = None,
+        properties: Mapping[str, Any] | None = None,
+        file_format: str = "parquet",
     ) -> None:
-        """Make ``rows`` the table's whole content, whatever it held before."""
-        current = self.snapshot()
-        self.commit(replace(self.stage(rows, partition_column), properties=properties or {}), current)
+        """Make ``rows`` the table's whole content, whatever it held before and in whichever format."""
+        current, staged = self.snapshot(), self.stage(rows, partition_column, file_format)
+        self.commit(replace(staged, properties={**(properties or {}), **staged.properties}), current)
 
     def create(self, rows: DataFrame, partition_column: str | None = None) -> None:
         """Like :meth:`replace`, but fail if the table exists."""
@@ -117,16 +128,18 @@ class Table:
         current = self._required_snapshot()
         self.commit(replace(self.stage_segment(self.read(current), current), properties=current.properties), current)
 
-    def stage(self, rows: DataFrame, partition_column: str | None = None) -> Snapshot:
+    def stage(self, rows: DataFrame, partition_column: str | None = None, file_format: str = "parquet") -> Snapshot:
         """Write rows to a new folder that is not yet part of the table."""
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        schema = rows.schema.toNullable()
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"Unsupported file format {file_format!r}; choose from {FILE_FORMATS}")
+        self._listed_properties()
+        folder, schema = f"write_id=w{uuid.uuid4().hex}", rows.schema.toNullable()
+        properties = {} if file_format == "parquet" else {"format": file_format}
+        rows.write.save(self._data / folder, file_format, partitionBy=partition_column)
         if partition_column is None:
-            rows.write.parquet(self._data / folder)
-            return Snapshot(schema, None, {"": folder})
-        rows.write.partitionBy(partition_column).parquet(self._data / folder)
+            return Snapshot(schema, None, {"": folder}, properties)
         folders = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._data.names(folder)}
-        return Snapshot(schema, partition_column, folders)
+        return Snapshot(schema, partition_column, folders, properties)
 
     def stage_segment(self, rows: DataFrame, current: Snapshot | None) -> Snapshot:
         """Stage rows as the next partition of a table that grows by appending."""
@@ -165,7 +178,7 @@ class Table:
 
     def drop(self) -> None:
         """Take the table out of the catalogue and mark it as gone. Its files stay."""
-        if self._is_listed():
+        if self._listed_properties():
             self.spark.sql(f"DROP TABLE {self._identifier}")
         if self.exists():
             self._journal.add({})
@@ -183,27 +196,25 @@ class Table:
         return current
 
     def _listed_entry(self) -> dict[str, Any]:
-        """The journal entry that the catalogue shows at present; empty if it shows none of this table's."""
-        if not self._is_listed():
+        """The journal entry that the catalogue shows at present; empty if it shows none."""
+        version = self._listed_properties().get("shelfkin.version")
+        return self._journal.entry(int(version)) if version else {}
+
+    def _listed_properties(self) -> dict[str, str]:
+        """What the catalogue says about this table, if anything. Fails if the name belongs to another table."""
+        if not self.spark.catalog.tableExists(self._identifier):
             return {}
         listed = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
         if listed.get("shelfkin.table") != self._mark:
-            return {}
-        return self._journal.entry(int(listed["shelfkin.version"]))
-
-    def _is_listed(self) -> bool:
-        """Whether the catalogue has the name. A managed table is refused, as replacing it would delete its files."""
-        if not self.spark.catalog.tableExists(self._identifier):
-            return False
-        if self.spark.catalog.getTable(self._identifier).tableType != "EXTERNAL":
-            raise ValueError(f"The name {self.name} is taken by a managed table or a view")
-        return True
+            raise ValueError(f"The name {self.name} is taken by a view, a managed table or one stored elsewhere")
+        return listed
 
     def _publish(self, snapshot: Snapshot, listed: Mapping[str, Any]) -> None:
         """Point an external catalogue table at the snapshot, changing only what differs from the listed entry."""
         sql, column = self.spark.sql, snapshot.partition_column
         same_layout = (listed.get("schema"), listed.get("partition_column")) == (snapshot.schema.jsonValue(), column)
-        if same_layout and listed["folders"].keys() <= snapshot.folders.keys():
+        same_format = listed.get("properties", {}).get("format") == snapshot.properties.get("format")
+        if same_layout and same_format and listed["folders"].keys() <= snapshot.folders.keys():
             known = listed["folders"]
         else:
             known = {} if column else snapshot.folders
@@ -212,9 +223,10 @@ class Table:
                 f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {_quoted(self.location.rpartition('/')[0])}"
             )
             sql(
-                f"CREATE TABLE {self._identifier} ({snapshot.schema.toDDL()}) USING parquet "
+                f"CREATE TABLE {self._identifier} ({snapshot.schema.toDDL()}) USING {snapshot.file_format} "
                 + (f"PARTITIONED BY (`{column}`) " if column else "")
-                + f"LOCATION {_quoted(self._data / known.get('', '_partitions'))}"
+                + f"LOCATION {_quoted(self._data / known.get('', '_partitions'))} "
+                + f"TBLPROPERTIES ('shelfkin.table' = '{self._mark}')"
             )
 
         added = []

@@ -18,35 +18,39 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def with_row_numbers(scan: DataFrame, name: str) -> DataFrame:
-    """Add ``file_name`` to a plain scan of files with distinct names, and number each file's rows from 1.
+def located(scan: DataFrame) -> DataFrame:
+    """A plain text scan, of files or of a stream of them, with the file and split that each line comes from."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    return scan.select(source_file_name().alias("file_name"), split, F.col("value").alias("line_text"))
 
-    Large files are read in parallel splits, each shifted by the row counts of those before it, so nothing is
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line_text)`` for :func:`located` lines, counting each file's from 1.
+
+    Large files are read in parallel splits, each shifted by the line counts of those before it, so nothing is
     sorted. The scan is stored first, because another scan might be split differently.
     """
-    places = {"_split": F.col("_metadata.file_block_start"), "_serial": F.monotonically_increasing_id()}
-    stored = materialize(scan.withColumns({"file_name": source_file_name(), **places}))
-    rows = stored.frame
-    splits = rows.groupBy("file_name", "_split").agg(F.min("_serial").alias("first"), F.count("*").alias("rows"))
-    earlier = F.sum("rows").over(Window.partitionBy("file_name").orderBy("_split")) - F.col("rows")
-    shifts = splits.select("file_name", "_split", (earlier + 1 - F.col("first")).alias("_shift"))
-    numbered = balanced_join(stored, shifts, ["file_name", "_split"])
-    return numbered.select("file_name", (F.col("_serial") + F.col("_shift")).alias(name), *scan.columns)
+    stored = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    splits = stored.frame.groupBy("split").agg(F.min("serial").alias("first"), F.count("*").alias("rows"))
+    in_order = Window.partitionBy("split.file_path").orderBy("split.file_block_start")
+    shift = F.sum("rows").over(in_order) - F.col("rows") + 1 - F.col("first")
+    shifted = balanced_join(stored, splits.select("split", shift.alias("shift")), ["split"])
+    return shifted.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    return with_row_numbers(spark.read.text(path), "line_no").withColumnRenamed("value", "line_text")
+    return numbered(located(spark.read.text(path)))
 
 
 def write_lines(lines: DataFrame, location: str) -> None:
     """Write one UTF-8 file per ``file_name`` into a new folder, in ``line_no`` order.
 
-    Files are written in parallel. Each streams through a sort that spills, so none has to fit in memory.
+    Lines are formatted, sorted and written in parallel ranges. A file's finished parts are put end to end last.
     """
     folder = Folder(lines.sparkSession, location)
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
     writer = ordered.select("file_name", "line_text").write.options(maxRecordsPerFile=0, compression="none")
     writer.partitionBy("file_name").text(folder / "_parts")
     for partition in folder.names("_parts"):
-        (part,) = folder.names(f"_parts/{partition}")
-        folder.move(f"_parts/{partition}/{part}", unquote(partition.removeprefix("file_name=")))
+        parts = sorted(folder.names(f"_parts/{partition}"), key=lambda name: int(name.split("-")[1]))
+        folder.join([f"_parts/{partition}/{part}" for part in parts], unquote(partition.removeprefix("file_name=")))

@@ -8,9 +8,12 @@ from shelfkin.functions.times import instant
 from shelfkin.jobs import imports
 from shelfkin.sources.csv_files import read_dataset
 from shelfkin.sources.text_files import read_lines
+from shelfkin.sources.vector_files import export_vectors
+from shelfkin.streaming.invoices import import_arriving_invoices
+from shelfkin.streaming.runner import StreamRun
 from tests.awkward_tables import INVOICE_HEADER, TRIP_HEADER
 from tests.comparison import rows_of
-from tests.conftest import session_settings
+from tests.conftest import UNMERGED_TASKS, session_settings
 
 
 def folder_with(parent: Path, files: dict[str, list[str]], name: str = "delivered") -> str:
@@ -69,6 +72,32 @@ def test_trips_get_their_declared_types_whatever_the_content(warehouse, tmp_path
         imports.import_trips(warehouse, path, "trips", "xlsx")
 
 
+def test_the_first_line_is_the_header_even_if_it_is_blank(warehouse, tmp_path):
+    path = folder_with(tmp_path, {"a.csv": ["", "1,A", "\t", "  "]})
+    invoices = imports.import_invoices(warehouse, path, "invoices").read()
+    assert rows_of(invoices.select("invoice_no", "stock_code")) == [("\t", None), ("1", "A")]
+    assert rows_of(imports.import_trips(warehouse, path, "trips").read().select("row_index")) == [(None,), (1,)]
+
+    streamed = warehouse.table("streamed")
+    import_arriving_invoices(path, streamed, StreamRun(str(tmp_path / "progress"))).awaitTermination()
+    assert rows_of(streamed.read().select("line_no", "invoice_no", "stock_code")) == [(2, "1", "A"), (3, "\t", None)]
+
+
+def test_a_trip_does_not_depend_on_other_rows_or_files(warehouse, tmp_path):
+    long_lines = [TRIP_HEADER, "1,,,1,2,10001.0,9007199254740993", "2,,,1,2,10001.0,1.5", "3,,,1,2,7,2.5"]
+    path = folder_with(tmp_path, {"a.csv": [",short,header" + " " * 500, "0,,,1,2,3,4"], "b.csv": long_lines})
+    zips = imports.import_trips(warehouse, path, "trips").read().select("row_index", "pickup_zip", "dropoff_zip")
+    assert rows_of(zips) == [(0, 3, 4), (1, None, 9007199254740993), (2, None, None), (3, 7, None)]
+
+
+def test_an_export_is_sorted_in_several_tasks(spark, tmp_path):
+    vectors = spark.range(300).selectExpr("concat('w', id) AS word", "array(id) AS vector")
+    with session_settings(spark, UNMERGED_TASKS):
+        exported = Path(export_vectors(vectors, 1, str(tmp_path / "export")))
+    assert exported.read_text().splitlines() == ["300 1", *sorted(f"w{number} {number}.0" for number in range(300))]
+    assert len(list(exported.parent.glob("_parts/*/part-*"))) > 3
+
+
 def test_bad_vector_lines_are_reported_by_file(warehouse, tmp_path):
     files = {"good.txt": ["9 2", "a 1 2 ", "a 3 4", "b 1", "c 1 1e99", " 1 2"], "headless.txt": ["a 1 2", "b 3 4"]}
     table = imports.import_vectors(warehouse, "vectors", headed_path=folder_with(tmp_path, files))

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from shelfkin.features.trips import PICKUP_TIME, split_trips, valid_trips
 from shelfkin.functions.times import hour, instant
 from shelfkin.jobs import fares
-from shelfkin.jobs.validation import Rule, ValidationError, predictions_of, validate_model
+from shelfkin.jobs.validation import Rule, ValidationError, predictions_of, validate_logged_models, validate_model
 from shelfkin.models import metrics
 from shelfkin.models.adapters import LoggedModel, PythonModel
 from shelfkin.models.fares import LinearFareModel, TariffModel, TripEncoder
 from shelfkin.models.packaging import PackagedModel
 from shelfkin.models.registry import ModelVersions
 from shelfkin.models.word_vectors import WordVectorModel
-from shelfkin.plans.evaluation import fare_model_release
+from shelfkin.plans import evaluation
+from shelfkin.plans.evaluation import CLASSIFIER_RULES, fare_model_release
 from shelfkin.plans.inputs import Inputs
-from shelfkin.plans.trips import TARIFF
+from shelfkin.plans.trips import TARIFF, trip_feature_vectors
 from shelfkin.runtime import Sized, local_frame
 from tests.comparison import rows_of
 
@@ -166,8 +167,45 @@ def test_the_release_query_measures_the_gain_over_the_tariff(spark, warehouse, t
 
 def test_classifiers_can_be_validated_too(spark, versions):
     rows = local_frame(spark, [(1, 1), (1, 0), (0, 0), (0, 0), (None, 1)], "target int, prediction int")
-    rules = [
-        Rule(name, name, 0.6, higher_is_better=True) for name in ("accuracy_score", "precision_score", "recall_score")
-    ]
-    outcome = validate_model(versions, 2, rows, rules, "dry_run", metrics=metrics.CLASSIFIER_METRICS)
+    rules = [Rule(name, name, 0.6, higher_is_better=True) for name in ("accuracy", "precision_score", "recall_score")]
+    outcome = validate_model(versions, 2, rows, rules, "dry_run", model_type="classifier")
     assert [(result.observed, result.passed) for result in outcome.results] == [(0.75, True), (1, True), (0.5, False)]
+
+
+def test_a_classifier_of_many_classes_is_judged_on_all_of_them(spark, versions):
+    rows = local_frame(spark, [(2, 2, 2), (3, 3, 2), (4, 4, 4), (4, 4, 4)], "a int, b int, c int")
+    rules = [*CLASSIFIER_RULES, Rule("better", "precision_score", 0.3, "gain", higher_is_better=True)]
+    predictions = rows.toDF("target", "prediction", "baseline_prediction")
+    outcome = validate_model(versions, 2, predictions, rules, "enabled", model_type="classifier")
+    assert [result.observed for result in outcome.results] == [1, 1, 1, 1, 0.375]
+
+
+def test_logged_classifiers_are_recorded_and_blocked_one_by_one(spark, warehouse):
+    rows = [("sharp", 1, 1, 0.9), ("sharp", 0, 0, 0.2), ("no scores!", 1, 1, None), ("no scores!", 0, 0, None)]
+    logged = local_frame(spark, rows, "model_name string, target int, prediction int, score double")
+    assert validate_logged_models(warehouse, logged, "classifier", CLASSIFIER_RULES, "disabled") == {}
+    with pytest.raises(ValidationError, match="no scores! failed validation. Rules not met: log_loss, roc_auc"):
+        validate_logged_models(warehouse, logged, "classifier", CLASSIFIER_RULES, "enabled")
+    ModelVersions(warehouse, "sharp").deploy(1, "prod")
+    assert "roc_auc" in ModelVersions(warehouse, "sharp").latest_note(1, "validation")["report"]
+    with pytest.raises(ValidationError):
+        ModelVersions(warehouse, "no scores!").deploy(1, "prod")
+
+
+def test_a_column_that_is_constant_across_files_has_no_spread(spark, tmp_path):
+    rows = spark.range(2 * 1048, numPartitions=2)
+    evals = rows.selectExpr("id AS eval_id", "7.7D AS target", "id / 9 AS prediction", "1D AS baseline_prediction")
+    evals.write.parquet(f"{tmp_path}/regression_evals.parquet")
+    ride = rows.selectExpr(
+        "id AS trip_id",
+        "timestamp_seconds(60 * id) AS tpep_pickup_datetime",
+        "timestamp_seconds(61 * id) AS tpep_dropoff_datetime",
+        *("7.7D AS trip_distance", "7.7D AS fare_amount", "1L AS pickup_zip", "1L AS dropoff_zip"),
+        "now() AS received_at",
+    )
+    ride.write.parquet(f"{tmp_path}/taxi_trips.parquet")
+
+    for query in (evaluation.regression_metrics, evaluation.compare_models, evaluation.validate_model):
+        assert [row[1] for row in query(spark, str(tmp_path)).collect() if row[0].startswith("r2")] == [None]
+    assert rows_of(trip_feature_vectors(spark, str(tmp_path)).select(F.element_at("features", -2)).distinct()) == [(0,)]
+    assert set(LinearFareModel.fit(ride).weights.values()) == {0}

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfkin.features.purchases import most_recent, purchases
-from shelfkin.plans import embeddings, invoices, matching, text, trips
+from shelfkin.plans import embeddings, invoices, matching, recommendations, text, trips
 from shelfkin.plans.inputs import Inputs
 
 
@@ -64,3 +64,13 @@ def test_a_large_matrix_is_not_ranked(spark, tiny_dir, as_if_large, plan_of):
 @pytest.mark.parametrize("query", [matching.similarity_matrix, matching.query_top_matches, text.bag_of_words])
 def test_large_inputs_meet_neither_in_a_cross_join_nor_in_one_task(spark, tiny_dir, as_if_large, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan_of(query(spark, tiny_dir)))
+
+
+@pytest.mark.parametrize(
+    ("query", "fact_key"),
+    [(trips.fare_training_set_asof, "trip_id"), (recommendations.recommendation_hit_rate, "line_id")],
+)
+def test_large_fact_tables_are_not_copied(spark, awkward_dir, as_if_large, stored_columns, query, fact_key):
+    query(spark, awkward_dir)
+    # Only each customer's last few purchases, which carry their recency, may be stored.
+    assert stored_columns and all(fact_key not in columns or "recency" in columns for columns in stored_columns)

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfkin.features import trips
-from shelfkin.features.products import token_features
+from shelfkin.features.products import InvoiceColumns, token_features
 from shelfkin.features.store import FeatureLookup, TableKey, merge, with_features
 from shelfkin.functions.times import instant
 from shelfkin.jobs.features import write_features
 from shelfkin.runtime import local_frame
 from shelfkin.sources.storage import Journal
-from shelfkin.sources.tables import Warehouse
+from shelfkin.sources.tables import BUCKET, Warehouse
 from tests.comparison import assert_same_rows, rows_of
 
 KEY = TableKey(("key",))
@@ -80,6 +80,25 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     assert warehouse.read(f"{warehouse.database}.theirs").count() == 3
 
 
+def test_an_external_table_of_the_same_name_is_refused_before_anything_is_written(spark, warehouse, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    name, table = warehouse.link("features", str(tmp_path / "theirs")), warehouse.table("features")
+    for write in (lambda: merge(table, keyed(spark, (1, "a", 1)), KEY), table.drop):
+        with pytest.raises(ValueError, match="is taken"):
+            write()
+    assert rows_of(spark.table(name)) == [(0,), (1,), (2,)] and table.unused_folders() == []
+
+
+def test_a_table_can_change_its_file_format(spark, warehouse):
+    table, rows = warehouse.table("things"), spark.range(2).selectExpr("id", "array(named_struct('a', id)) AS nested")
+    for file_format in ("orc", "json", "parquet"):
+        table.replace(rows, file_format=file_format)
+        assert rows_of(table.read()) == rows_of(spark.table(table.name)) == rows_of(rows)
+        assert all(name.endswith(file_format) for name in table.read().inputFiles())
+    with pytest.raises(ValueError, match="Unsupported"):
+        table.replace(rows, file_format="xlsx")
+
+
 def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
     table = warehouse.table("things")
     table.replace(spark.range(1))
@@ -108,6 +127,23 @@ def test_merging_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert [table.snapshot().folders[part] == before[part] for part in "ab"] == [True, False]
 
 
+def test_one_changed_row_rewrites_one_bucket(spark, warehouse):
+    table, rows = warehouse.table("features"), [(key, "a", 1) for key in range(100)]
+    merge(table, keyed(spark, *rows), KEY)
+    before, rows[7] = table.snapshot().folders, (7, "a", None)
+    merge(table, keyed(spark, *rows), KEY)
+    assert len(before) > 4 and len(table.snapshot().folders.items() - before.items()) == 1
+    assert rows_of(table.read()) == rows
+
+
+def test_token_features_come_from_lines_under_any_column_names(spark, warehouse):
+    schema = "InvoiceNo string, StockCode int, Description string, Quantity string, InvoiceDate string"
+    local_frame(spark, [("7", 4711, "A RED Mug", "6", "12/1/21 8:26")], schema).createOrReplaceTempView("own_lines")
+    definition = token_features(columns=InvoiceColumns("StockCode", "Description", order=(), time="InvoiceDate"))
+    table = write_features(warehouse, "own_lines", "features", definition, start="2021-12-01", end="2022-01-01")
+    assert rows_of(table.read()) == [("4711", "A RED Mug", ["red", "mug"])]
+
+
 @pytest.mark.parametrize(
     ("change", "key", "message"),
     [
@@ -123,7 +159,7 @@ def test_a_refused_or_failed_merge_changes_nothing(spark, warehouse, change, key
     merge(table, keyed(spark, (1, "a", 1)), KEY)
     with pytest.raises(Exception, match=message):
         merge(table, change(keyed(spark, (1, "a", 2))), key)
-    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1, "a", 1)]
+    assert rows_of(table.read()) == rows_of(spark.table(table.name).drop(BUCKET)) == [(1, "a", 1)]
 
 
 def test_a_merge_stopped_just_before_its_commit_can_be_rerun(spark, warehouse, monkeypatch):
