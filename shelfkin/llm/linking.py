@@ -6,8 +6,8 @@
 3. A task compares the bucket mates within a *tile* of bounded size, and returns only a spanning forest. Most pools
    are one tile. A crowded pool is dealt into tiles twice, differently, which connects a family of near copies with
    work in proportion to its size.
-4. Members of a crowded pool that are still outside its largest component meet all others, block by block. So no
-   link that could join two components is left untested.
+4. Members of a crowded pool that are still outside its largest component are *strays*. Unless an exact bound rules
+   them out, they meet all other members, block by block. So no link that could join two components is left untested.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ ITEM_BYTES = 8192
 
 Matcher = Callable[[int, list[int]], Iterable[int]]
 """Given places in a tile, those of the others that are similar to the one."""
+Bound = Callable[[DataFrame], DataFrame]
+"""Given rows of ``(node, content)``, nodes that cannot be similar to any other among them."""
 
 
 class Comparison:
@@ -51,7 +53,7 @@ class Comparison:
         raise NotImplementedError
 
 
-def with_roots(items: Sized, contents: DataFrame, comparison: Comparison) -> DataFrame:
+def with_roots(items: Sized, contents: DataFrame, comparison: Comparison, loners: Bound | None = None) -> DataFrame:
     """Add to each item ``root``, the lowest node that chains of copies and confirmed links lead to.
 
     ``items`` has ``node``, a flat struct; ``digest``, which is null for items that link with nothing; ``size`` in
@@ -63,7 +65,7 @@ def with_roots(items: Sized, contents: DataFrame, comparison: Comparison) -> Dat
     traced = traced.withColumn("original", F.coalesce("original", "node"))
 
     members = _pool_members(traced.where("node = original"))
-    components = _components(members, _only_wanted(contents, members), comparison)
+    components = _components(members, _only_wanted(contents, members), comparison, loners)
     rooted = balanced_join(traced, measure(components).renamed("original", "root"), ["original"], "left")
     return rooted.select(*items.frame.columns, F.coalesce("root", "original").alias("root"))
 
@@ -101,7 +103,7 @@ def _seat(row: Column, column: Column, side: Column) -> Column:
     return F.struct(row.alias("row"), column.alias("column"), side.cast("int").alias("side"))
 
 
-def _components(members: Sized, contents: DataFrame, comparison: Comparison) -> DataFrame:
+def _components(members: Sized, contents: DataFrame, comparison: Comparison, loners: Bound | None) -> DataFrame:
     def links(seated: DataFrame) -> DataFrame:
         return _confirmed_links(contents.join(seated.hint(shuffle_strategy(members)), "node"), comparison)
 
@@ -115,7 +117,11 @@ def _components(members: Sized, contents: DataFrame, comparison: Comparison) ->
         return components
 
     crowd = measured_join(balanced_join(members, crowded, ["pool"], "left_semi"), measure(components), ["node"], "left")
-    unsettled = store(_seat_strays(store(crowd.withColumn("root", F.coalesce("root", "node")))))
+    crowd = store(crowd.withColumn("root", F.coalesce("root", "node")))
+    unsettled = store(_seat_strays(crowd))
+    if unsettled.rows and loners:
+        ruled_out = store(loners(measured_join(contents, unsettled.select("node"), ["node"], "left_semi")))
+        unsettled = store(_seat_strays(store(measured_join(crowd.frame, ruled_out, ["node"], "left_anti"))))
     if not unsettled.rows:
         return components
     return connected_components(components.union(links(unsettled.frame)), "node", "root")

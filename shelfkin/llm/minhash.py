@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -150,4 +151,25 @@ def _rooted(docs: DataFrame, rule: NearDuplicateRule, key: str, text: str) -> Da
 
     contents = docs.select(document_key(key, text), text).toDF("node", "content")
     signed = contents.select("node", F.octet_length("content").alias("size"), minhash_bands("content").alias("sketch"))
-    return with_roots(store(signed.select("node", "size", "sketch.*")), contents, rule)
+    return with_roots(store(signed.select("node", "size", "sketch.*")), contents, rule, partial(_loners, rule=rule))
+
+
+def _loners(contents: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """The documents with so many shingles that no other has that they cannot reach the threshold.
+
+    This settles the crowds that form around a shared passage with one count, however large they are.
+    """
+
+    @sliced_function("array<bigint>")
+    def shingle_sets(texts: pa.Array) -> pa.Array:
+        sets = rule.prepare(texts)
+        return to_lists(np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets])
+
+    sets = contents.select("node", F.xxhash64("node").alias("label"), shingle_sets("content").alias("shingles"))
+    sets = store(sets).frame
+    uses = sets.select("label", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = uses.agg(F.min("label").alias("label"), F.count("*").alias("uses")).where("uses = 1").groupBy("label")
+    # Should two documents share a label, they count as one here, and neither is ruled out.
+    owners = sets.groupBy("label").agg(F.min(F.struct("node", F.size("shingles").alias("size"))), F.count("*"))
+    counted = measured_join(owners.toDF("label", "owner", "owners").where("owners = 1"), private.count(), ["label"])
+    return counted.where(F.col("count") > (1 - rule.threshold + 1e-6) * F.col("owner.size")).select("owner.node")
