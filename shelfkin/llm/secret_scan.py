@@ -120,12 +120,17 @@ def _candidates(text: str, detectors: Sequence[Detector]) -> Column:
         found = [[] for _ in range(len(texts))]
         # One automaton rules out most texts; only the others are searched for positions.
         for row in np.flatnonzero(pc.match_substring_regex(texts, any_pattern).fill_null(False)):
-            content = texts[row].as_py()
-            found[row] = [
-                (start, number, end, secret, looks_random(secret))
-                for number, detector in enumerate(detectors)
-                for start, end, secret in detector.matches(content)
-            ]
+            found[row] = list(_matches(texts[row].as_py(), detectors))
         return pa.array(found, pa.list_(_CANDIDATE))
 
     return secret_candidates(text)
+
+
+def _matches(text: str, detectors: Sequence[Detector]) -> Iterator[tuple[int, int, int, str, bool]]:
+    """The candidates in order. One that need not be reported is left out where an earlier one covers it."""
+    found = ((start, number, *rest) for number, kind in enumerate(detectors) for start, *rest in kind.matches(text))
+    covered = 0
+    for start, number, end, secret in sorted(found):
+        if detectors[number].always_reported or end > covered:
+            covered = max(covered, end)
+            yield start, number, end, secret, looks_random(secret)
