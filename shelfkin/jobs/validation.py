@@ -96,8 +96,8 @@ def compare_classifiers(predictions: DataFrame, target: str = "target") -> Compa
         return F.col(name) if name in predictions.columns else F.lit(None)
 
     roles = F.lit("candidate"), column("prediction"), column("score"), F.lit("baseline"), column(BASELINE), F.lit(None)
-    stacked = predictions.select(target, F.stack(F.lit(2), *roles)).toDF("target", "role", "prediction", "score")
-    found = dict(classifier_metrics(stacked, "role").collect())
+    stacked = predictions.select(target, F.stack(F.lit(2), *roles)).toDF("target", "model", "prediction", "score")
+    found = dict(classifier_metrics(stacked, "model").collect())
     return [(name, value, found.get("baseline", {}).get(name)) for name, value in sorted(found["candidate"].items())]
 
 

@@ -30,16 +30,19 @@ def measured_join(left: DataFrame, right: DataFrame | Sized, keys: Sequence[str]
 
 
 def balanced_join(
-    left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner"
+    left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` equi-join in which no key overloads a task.
 
     A side is broadcast if its measured size allows. Otherwise both sides are shuffled, and each key with too many
-    pairs of rows is cut into a grid of tasks. ``left`` is never copied; its keys are read once more to count them.
+    pairs of rows is cut into a grid of tasks. To count them, the keys of ``left`` are read once more; only a
+    ``costly`` one, such as the result of a search, is stored instead.
     """
-    keys, right, rows = list(keys), materialize(right), frame_of(left)
+    keys, right = list(keys), materialize(right)
     if right.broadcastable:
-        return measured_join(rows, right, keys, how)
+        return measured_join(frame_of(left), right, keys, how)
+    left = materialize(left) if costly else left
+    rows = frame_of(left)
     if how == "inner" and isinstance(left, Sized) and left.broadcastable:
         return F.broadcast(rows).join(right.frame, keys)
 

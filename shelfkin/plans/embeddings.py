@@ -86,7 +86,7 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = nearest_others_by_dimension(usable, SIMILAR_ITEMS)
     for side in ("query", "match"):
         own = usable.select(F.col("id").alias(f"{side}_id"), F.col("vector").alias(f"{side}_vector"))
-        matches = balanced_join(matches, own, [f"{side}_id"])
+        matches = balanced_join(matches, own, [f"{side}_id"], costly=True)
     return matches.select(
         F.col("query_id").alias("vec_id"),
         "match_rank",

@@ -137,7 +137,7 @@ class SearchIndex:
         matches = self._corpus.nearest(asked) if recall is None else self._corpus.nearest_approximately(asked, recall)
         matches = matches.withColumnRenamed("match_id", ties)
         if details := [name for name in columns if name != ties]:
-            matches = balanced_join(matches, stored(ties, *details), [ties])
+            matches = balanced_join(matches, stored(ties, *details), [ties], costly=True)
         return matches.select("query_id", "match_rank", *columns, "score")
 
     def _in_cells(self, entries: Sized, state: dict[str, Any]) -> DataFrame:

@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.arrays import flatten, to_vectors
 from shelfkin.operators.joins import balanced_join
 from shelfkin.operators.ordering import first_per_group
+from shelfkin.operators.rows import digest
 from shelfkin.runtime import Sized, batch_function, materialize, ship_with_tasks
 from shelfkin.search.rules import MatchRule
 
@@ -35,14 +36,9 @@ def applies_to(rule: MatchRule) -> bool:
     return rule.metric == "cosine" and rule.threshold is not None and not rule.accepts(0.0)
 
 
-def _content() -> Column:
-    """A 128-bit digest that copies of a vector share."""
-    return F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
-
-
 def _distinct_vectors(side: Sized) -> Sized:
     with_terms = side.frame.where(F.size("vector") > 0)
-    return materialize(with_terms.select(_content().alias("content"), "vector").dropDuplicates(["content"]))
+    return materialize(with_terms.select(digest("vector").alias("content"), "vector").dropDuplicates(["content"]))
 
 
 def _postings(vectors: Sized, side: str, floor: float) -> DataFrame:
@@ -107,7 +103,7 @@ def _similar_contents(asked: Sized, held: Sized, rule: MatchRule) -> DataFrame:
     pairs = meetings.where(hopeful).select("asked", "held").distinct()
 
     for side, vectors in (("asked", asked), ("held", held)):
-        pairs = balanced_join(pairs, vectors.renamed(side, f"{side}_vector"), [side])
+        pairs = balanced_join(pairs, vectors.renamed(side, f"{side}_vector"), [side], costly=side == "asked")
     score = batch_function("double")(_cosines)("asked_vector", "held_vector")
     scored = pairs.select(
         "asked", "held", (score if rule.decimals is None else F.round(score, rule.decimals)).alias("score")
@@ -126,13 +122,13 @@ def candidate_matches(queries: Sized, corpus: Sized, rule: MatchRule) -> DataFra
     scored = _similar_contents(held if queries is corpus else _distinct_vectors(queries), held, rule)
 
     # Ties go to the lowest ids, so of many copies only the first few can ever be matches.
-    copies = corpus.frame.select(_content().alias("held"), F.col("id").alias("match_id"))
+    copies = corpus.frame.select(digest("vector").alias("held"), F.col("id").alias("match_id"))
     if rule.limit is not None:
         copies = first_per_group(copies, ["held"], ["match_id"], rule.needed, "place").drop("place")
-    matches = balanced_join(scored, copies, ["held"]).drop("held")
+    matches = balanced_join(scored, copies, ["held"], costly=True).drop("held")
     if rule.limit is not None:
         matches = first_per_group(matches, ["asked"], rule.order(), rule.needed, "place").drop("place")
 
-    askers = queries.spread().select(_content().alias("asked"), F.col("id").alias("query_id"))
+    askers = queries.spread().select(digest("vector").alias("asked"), F.col("id").alias("query_id"))
     expanded = balanced_join(askers, matches, ["asked"]).select("query_id", "match_id", "score")
     return expanded.where(F.col("query_id") != F.col("match_id")) if rule.exclude_self else expanded

@@ -113,7 +113,7 @@ def hit_rates(
 
     offered = nearest(tastes(evidence, known, ["customer_id", "method"]), known, rule)
     offered = offered.select("query_id.*", F.col("match_id").alias("stock_code"))
-    hits = balanced_join(offered, held_out.select(*purchase), purchase, "left_semi")
+    hits = measured_join(offered, held_out.select(*purchase), purchase, "left_semi")
     methods = F.explode(F.array(F.lit("history"), F.lit("recent"))).alias("method")
     totals = latest.frame.agg(F.count_if(F.col("recency") == 2).alias("customers")).select(methods, "customers")
     return (

@@ -60,7 +60,8 @@ def top_matches(
 def with_matched_text(matches: DataFrame, corpus: DataFrame | Sized) -> DataFrame:
     """Add each match's raw ``text``. Doing this last keeps long texts out of the search."""
     texts = corpus.select(F.col("id").alias("match_id"), "text")
-    return balanced_join(matches, texts, ["match_id"]).select("query_id", "match_rank", "match_id", "text", "score")
+    labelled = balanced_join(matches, texts, ["match_id"], costly=True)
+    return labelled.select("query_id", "match_rank", "match_id", "text", "score")
 
 
 def pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
