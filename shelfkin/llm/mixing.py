@@ -104,6 +104,11 @@ def _rate(max_copies: int) -> Column:
     return F.when(exponent < math.log(max_copies), F.exp(exponent)).otherwise(float(max_copies))
 
 
+def _exact_sum(values: Column) -> Column:
+    """A sum that does not depend on the order in which tasks finish, so that reruns agree to the last digit."""
+    return F.sum(values.cast("decimal(38, 12)")).cast("double")
+
+
 def _fit_tilts(histogram: Sized, sources: DataFrame, max_copies: int) -> Sized:
     """Add ``tilt`` by Newton's method on the dual, whose Hessian is diagonal. Each step is one grouped aggregation.
 
@@ -117,8 +122,8 @@ def _fit_tilts(histogram: Sized, sources: DataFrame, max_copies: int) -> Sized:
     state = store(sources.withColumns({"tilt": start, "low": never, "high": always}))
 
     tokens = F.col("documents") * size * _rate(max_copies)
-    gradient = (F.sum(tokens) - target).alias("gradient")
-    curvature = F.sum(F.when(_rate(max_copies) < max_copies, tokens * size)).alias("curvature")
+    gradient = (_exact_sum(tokens) - target).alias("gradient")
+    curvature = _exact_sum(F.when(_rate(max_copies) < max_copies, tokens * size)).alias("curvature")
     is_solved, is_over = F.abs("gradient") <= F.greatest(TOLERANCE * target, F.lit(0.5)), F.col("gradient") > 0
     low, high = F.when(is_over, F.col("low")).otherwise(tilt), F.when(is_over, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide("gradient", "curvature")

@@ -65,7 +65,9 @@ def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", seed: in
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")
     working = set_aside(rows, key=key)
-    numbered = with_position(working.withColumn("tie", row_hash(working)), ["key", "tie"], "number")
+    # The partition only spreads exact copies, among which the order makes no difference.
+    ordered = working.withColumns({"tie": row_hash(working), "origin": F.spark_partition_id()})
+    numbered = with_position(ordered, ["key", "tie", "origin"], "number")
     shuffle = Shuffle(numbered.rows, seed)
 
     @batch_function("bigint")
