@@ -64,7 +64,7 @@ def fit_centres(rows: Sized, rule: MatchRule, earlier: np.ndarray | None = None,
 
     ``rows`` has ``id`` and ``vector`` and is not empty. The ``earlier`` centres of a growing corpus keep their places
     and numbers, and are joined by as many new ones as the growth calls for. Executors assign and average the rows;
-    only the centres pass through the driver.
+    only the centres are collected.
     """
     luck = draw("id", 1)
     dimension = len(rows.frame.first().vector) if earlier is None else earlier.shape[1]

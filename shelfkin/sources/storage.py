@@ -51,14 +51,24 @@ class Folder:
             raise FileExistsError(f"Cannot create {self / new_name}; has another writer done so?")
 
     def join(self, parts: Sequence[str], name: str) -> None:
-        """Create a file from others, end to end. A single part is moved; several are streamed through a buffer."""
+        """Create a file from others of one folder, end to end.
+
+        A file system that can link their blocks, as HDFS can, moves no data. Elsewhere they stream through a buffer.
+        """
         if len(parts) == 1:
             self.move(parts[0], name)
-            return
-        with self._creating(name) as target:
-            for part in parts:
-                with closing(self._system.open(self._path(part))) as source:
-                    source.transferTo(target)
+        elif self._system.hasPathCapability(self._path(""), "fs.capability.paths.concat"):
+            joined = f"{parts[0]}.joined"
+            paths = self.spark.sparkContext._gateway.new_array(self._path_class, len(parts))
+            paths[:] = list(map(self._path, parts))
+            self._system.create(self._path(joined), False).close()
+            self._system.concat(self._path(joined), paths)
+            self.move(joined, name)
+        else:
+            with self._creating(name) as target:
+                for part in parts:
+                    with closing(self._system.open(self._path(part))) as source:
+                        source.transferTo(target)
 
     def read_text(self, name: str) -> str:
         return self.read_bytes(name).decode()

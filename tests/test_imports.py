@@ -7,6 +7,7 @@ import pytest
 from shelfkin.functions.times import instant
 from shelfkin.jobs import imports
 from shelfkin.sources.csv_files import read_dataset
+from shelfkin.sources.storage import Folder
 from shelfkin.sources.text_files import read_lines
 from shelfkin.sources.vector_files import export_vectors
 from shelfkin.streaming.invoices import import_arriving_invoices
@@ -98,6 +99,14 @@ def test_an_export_is_sorted_in_several_tasks(spark, tmp_path):
     assert len(list(exported.parent.glob("_parts/*/part-*"))) > 3
 
 
+def test_parts_are_joined_by_the_file_system_where_it_can(spark, tmp_path):
+    folder = Folder(spark, folder_with(tmp_path, {"a": ["1"], "b": ["2", "3"]}))
+    # The local file system can do so once its checksums are out of the way.
+    folder._system = folder._system.getRawFileSystem()
+    folder.join(["b", "a"], "both")
+    assert folder.read_text("both") == "2\n3\n1\n"
+
+
 def test_bad_vector_lines_are_reported_by_file(warehouse, tmp_path):
     files = {"good.txt": ["9 2", "a 1 2 ", "a 3 4", "b 1", "c 1 1e99", " 1 2"], "headless.txt": ["a 1 2", "b 3 4"]}
     table = imports.import_vectors(warehouse, "vectors", headed_path=folder_with(tmp_path, files))
