@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.arrays import flatten
 from shelfkin.llm.batches import row_spans, sliced_function
+from shelfkin.llm.buckets import shared_entries
 from shelfkin.llm.documents import store
 from shelfkin.operators.components import connected_components
 from shelfkin.operators.joins import balanced_join, measured_join, shuffle_strategy
@@ -64,26 +65,29 @@ def with_roots(items: Sized, contents: DataFrame, comparison: Comparison, loners
     traced = balanced_join(items, store(copies), ["digest"], "left")
     traced = traced.withColumn("original", F.coalesce("original", "node"))
 
-    members = _pool_members(traced.where("node = original"))
+    members = _pool_members(traced.where("node = original"), items)
     components = _components(members, _only_wanted(contents, members), comparison, loners)
     rooted = balanced_join(traced, measure(components).renamed("original", "root"), ["original"], "left")
     return rooted.select(*items.frame.columns, F.coalesce("root", "original").alias("root"))
 
 
-def _pool_members(items: DataFrame) -> Sized:
-    """``(pool, node, load, buckets)``: the shared buckets of an item in each pool, and its share of a block."""
-    entries = items.select("node", "size", F.posexplode("keys"))
-    entries = entries.select("node", "size", F.xxhash64("pos", "col").alias("bucket"))
-    label = F.xxhash64("node")
-    buckets = entries.groupBy("bucket").agg(F.min(label).alias("pool"), F.count("*").alias("count"))
-    shared = balanced_join(entries, store(buckets.where("count > 1").drop("count")), ["bucket"])
-    load = (1 + F.max("size") / ITEM_BYTES) / BLOCK_ITEMS.of(items.sparkSession)
-    return store(shared.groupBy("pool", "node").agg(load.alias("load"), F.collect_set("bucket").alias("buckets")))
+def _pool_members(originals: DataFrame, items: Sized) -> Sized:
+    """``(pool, node, label, load, buckets)``: the shared buckets of an item in each pool, and its share of a block.
+
+    The many entries of the hash tables carry only a short label of their node. Should two nodes have the same label,
+    both are seated and compared.
+    """
+    label = F.xxhash64("node").alias("label")
+    shared = shared_entries(originals.select(label, "keys"), items.rows).groupBy(F.col("lowest").alias("pool"), "label")
+    pools = store(shared.agg(F.collect_set("bucket").alias("buckets")))
+    load = (1 + F.col("size") / ITEM_BYTES) / BLOCK_ITEMS.of(originals.sparkSession)
+    members = measured_join(items.frame.select("node", label, load.alias("load")), pools, ["label"])
+    return store(members.distinct())
 
 
 def _only_wanted(contents: DataFrame, members: Sized) -> DataFrame:
     """Keep contents without a bucket mate out of the shuffle, if a list of the others is small enough to send."""
-    labels = measure(members.frame.select(F.xxhash64("node").alias("label")))
+    labels = measure(members.frame.select("label"))
     if not labels.broadcastable:
         return contents
     return contents.join(F.broadcast(labels.frame), F.xxhash64("node") == F.col("label"), "left_semi")
