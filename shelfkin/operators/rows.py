@@ -16,12 +16,16 @@ from shelfkin.functions.times import Moment, instant
 SKETCH_BITS = 14
 
 
+def _column(name: str) -> Column:
+    """A column by its exact name, even one with a dot."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _is_present(rows: DataFrame) -> dict[str, Column]:
     """Per column, whether it holds a value. NaN is none."""
-    return {
-        name: F.isnotnull(name) & ~F.isnan(name) if kind in ("float", "double") else F.isnotnull(name)
-        for name, kind in rows.dtypes
-    }
+    present = {name: _column(name).isNotNull() for name in rows.columns}
+    floating = (name for name, kind in rows.dtypes if kind in ("float", "double"))
+    return present | {name: present[name] & ~F.isnan(_column(name)) for name in floating}
 
 
 def is_complete(rows: DataFrame) -> Column:
@@ -36,7 +40,7 @@ def digest(value: Column | str) -> Column:
 
 def row_hash(rows: DataFrame) -> Column:
     """A hash of all of a row's values. Maps and variants, which Spark cannot hash, count by their text."""
-    columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)
+    columns = ((_column(name), kind) for name, kind in rows.dtypes)
     return F.xxhash64(*(value.cast("string") if re.search("map<|variant", kind) else value for value, kind in columns))
 
 
