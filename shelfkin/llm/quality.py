@@ -110,19 +110,23 @@ def fit_classifier(
     base_log_odds = math.log((good.sum() + 1) / (len(good) - good.sum() + 1))
     if len(np.unique(good)) < 2:
         return QualityClassifier(np.zeros(STATISTICS + WORD_BINS), base_log_odds, base_log_odds)
-    return QualityClassifier(*_logistic_regression(to_matrix(examples["features"]), good, penalty), base_log_odds)
+    features = to_matrix(examples["features"], np.float32)
+    return QualityClassifier(*_logistic_regression(features, good, penalty), base_log_odds)
 
 
 def _logistic_regression(features: np.ndarray, good: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and intercept by Newton's method. Statistics are standardised; word bins already have unit length."""
-    centre, scale = features.mean(axis=0), np.ones(features.shape[1])
+    centre, scale = features.mean(axis=0, dtype=np.float64), np.ones(features.shape[1])
     scale[:STATISTICS] = np.maximum(features[:, :STATISTICS].std(axis=0), 0.05)
-    design = np.column_stack([(features - centre) / scale, np.ones(len(good))])
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(features.shape[1] + 1)
     for _ in range(50):
-        chance = 0.5 + 0.5 * np.tanh(design @ weights / 2)
-        curvature = (design.T * (chance * (1 - chance))) @ design + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (chance - good) + penalty * weights)
+        gradient, curvature = penalty * weights, penalty * np.eye(len(weights))
+        for rows in np.array_split(np.arange(len(good)), len(good) // 1000 + 1):
+            design = np.column_stack([(features[rows] - centre) / scale, np.ones(len(rows))])
+            chance = 0.5 + 0.5 * np.tanh(design @ weights / 2)
+            gradient += design.T @ (chance - good[rows])
+            curvature += (design.T * (chance * (1 - chance))) @ design
+        step = np.linalg.solve(curvature, gradient)
         weights -= step
         if np.abs(step).max() < 1e-8:
             break
