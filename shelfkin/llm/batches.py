@@ -18,6 +18,8 @@ ship_with_tasks(__name__)
 
 # Working arrays are many times larger than the text they describe, so a task takes about this much text at a time.
 SLICE_BYTES = 2 << 20
+# The golden ratio in 64 bits: an odd multiplier that makes a hash depend on the order of its parts.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def sliced_function(
@@ -54,29 +56,14 @@ def random_words(seed: int, count: int) -> np.ndarray:
     return scramble(scramble(np.array([seed % 2**64], np.uint64)) + np.arange(1, count + 1, dtype=np.uint64))
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
-
-
-def index_words(
-    word_lists: pa.Array, normalise: Callable[[pa.Array], pa.Array]
-) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For every word its row and its place in a lexicon; and the lexicon, in which each spelling is normalised once.
-
-    Words that are empty after normalising are left out.
-    """
-    rows, words = flatten(word_lists)
-    encoded = pc.dictionary_encode(words)
-    places, lexicon = encoded.indices.to_numpy(), normalise(encoded.dictionary)
-    present = (pc.binary_length(lexicon).to_numpy() > 0)[places]
-    return rows[present], places[present], lexicon
-
-
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every word of every text its row and its hash. Words end at ASCII white space, and A to Z count as a to z."""
-    rows, places, lexicon = index_words(pc.ascii_split_whitespace(texts), pc.ascii_lower)
-    return rows, hash_strings(lexicon)[places]
+    rows, words = flatten(pc.ascii_split_whitespace(texts))
+    encoded = pc.dictionary_encode(words)
+    places, lexicon = encoded.indices.to_numpy(), pc.ascii_lower(encoded.dictionary).cast(pa.large_binary())
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lexicon.to_numpy(zero_copy_only=False)), np.uint64, len(lexicon))
+    is_word = (pc.binary_length(lexicon).to_numpy() > 0)[places]
+    return rows[is_word], hashes[places[is_word]]
 
 
 def row_spans(rows: np.ndarray, row_count: int) -> Iterator[slice]:

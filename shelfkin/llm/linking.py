@@ -54,11 +54,14 @@ class Comparison:
         raise NotImplementedError
 
 
-def with_roots(items: Sized, contents: DataFrame, comparison: Comparison, loners: Bound | None = None) -> DataFrame:
+def with_roots(
+    items: Sized, read: Callable[[DataFrame], DataFrame], comparison: Comparison, loners: Bound | None = None
+) -> DataFrame:
     """Add to each item ``root``, the lowest node that chains of copies and confirmed links lead to.
 
     ``items`` has ``node``, a flat struct; ``digest``, which is null for items that link with nothing; ``size`` in
-    bytes; and ``keys``, the item's bucket in each hash table. ``contents`` has ``node`` and the string ``content``.
+    bytes; and ``keys``, the item's bucket in each hash table. ``read`` is called once, with the nodes that have a
+    bucket mate, and returns their ``(node, content)``.
     """
     copies = items.frame.where("digest IS NOT NULL").groupBy("digest")
     copies = copies.agg(F.min("node").alias("original"), F.count("*").alias("count")).where("count > 1").drop("count")
@@ -66,13 +69,13 @@ def with_roots(items: Sized, contents: DataFrame, comparison: Comparison, loners
     traced = traced.withColumn("original", F.coalesce("original", "node"))
 
     members = _pool_members(traced.where("node = original"), items)
-    components = _components(members, _only_wanted(contents, members), comparison, loners)
+    components = _components(members, store(read(members.frame.select("node"))).frame, comparison, loners)
     rooted = balanced_join(traced, measure(components).renamed("original", "root"), ["original"], "left")
     return rooted.select(*items.frame.columns, F.coalesce("root", "original").alias("root"))
 
 
 def _pool_members(originals: DataFrame, items: Sized) -> Sized:
-    """``(pool, node, label, load, buckets)``: the shared buckets of an item in each pool, and its share of a block.
+    """``(pool, node, load, buckets)``: the shared buckets of an item in each pool, and its share of a block.
 
     The many entries of the hash tables carry only a short label of their node. Should two nodes have the same label,
     both are seated and compared.
@@ -82,15 +85,7 @@ def _pool_members(originals: DataFrame, items: Sized) -> Sized:
     pools = store(shared.agg(F.collect_set("bucket").alias("buckets")))
     load = (1 + F.col("size") / ITEM_BYTES) / BLOCK_ITEMS.of(originals.sparkSession)
     members = measured_join(items.frame.select("node", label, load.alias("load")), pools, ["label"])
-    return store(members.distinct())
-
-
-def _only_wanted(contents: DataFrame, members: Sized) -> DataFrame:
-    """Keep contents without a bucket mate out of the shuffle, if a list of the others is small enough to send."""
-    labels = measure(members.frame.select("label"))
-    if not labels.broadcastable:
-        return contents
-    return contents.join(F.broadcast(labels.frame), F.xxhash64("node") == F.col("label"), "left_semi")
+    return store(members.drop("label").distinct())
 
 
 def _blocks(load: Column, count: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.arrays import to_lists
-from shelfkin.llm.batches import hash_words, random_words, row_spans, scramble, sliced_function
+from shelfkin.llm.batches import GOLDEN_RATIO, hash_words, random_words, row_spans, scramble, sliced_function
 from shelfkin.llm.documents import document_key, restore, set_aside, store, without_repeated_rows
 from shelfkin.llm.linking import Comparison, Matcher, with_roots
 from shelfkin.operators.joins import measured_join
@@ -25,8 +25,6 @@ ship_with_tasks(__name__)
 
 # Shingles are permuted this many at a time, so that their table of shifts stays in the processor's cache.
 _SHINGLES_AT_ONCE = 1024
-# An odd number, the golden ratio in 64 bits, that makes a shingle's hash depend on the order of its words.
-_WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -78,7 +76,7 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     count = max(len(words) - width + 1, 1)
     hashes = words[:count]
     for offset in range(1, min(width, len(words))):
-        hashes = hashes * _WORD_STEP + words[offset : offset + count]
+        hashes = hashes * GOLDEN_RATIO + words[offset : offset + count]
     hashes = np.sort(hashes)
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
@@ -151,7 +149,8 @@ def _rooted(docs: DataFrame, rule: NearDuplicateRule, key: str, text: str) -> Da
 
     contents = docs.select(document_key(key, text), text).toDF("node", "content")
     signed = contents.select("node", F.octet_length("content").alias("size"), minhash_bands("content").alias("sketch"))
-    return with_roots(store(signed.select("node", "size", "sketch.*")), contents, rule, partial(_loners, rule=rule))
+    read = partial(measured_join, contents, keys=["node"], how="left_semi")
+    return with_roots(store(signed.select("node", "size", "sketch.*")), read, rule, partial(_loners, rule=rule))
 
 
 def _loners(contents: DataFrame, rule: NearDuplicateRule) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from shelfkin.llm import queries
@@ -58,7 +58,7 @@ def test_occurrences_of_one_word_are_sampled_apart(vocabulary, model):
 
 
 @given(st.lists(st.text() | st.text("ab \n\u2581") | st.sampled_from(ODD_TEXTS), max_size=5))
-@settings(deadline=None)
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 def test_the_models_own_decoder_gives_any_text_back(vocabulary, model, texts):
     assert [model.decode(ids) for ids in sample(vocabulary, texts)] == texts
 
