@@ -178,7 +178,8 @@ def _rated(
     docs: DataFrame, classifier: QualityClassifier, site: Sequence[Column | str], key: str, text: str
 ) -> DataFrame:
     def posterior(prior_log_odds: Column | float) -> Column:
-        return F.coalesce(1 / (1 + F.exp(-F.col("evidence") - prior_log_odds)), F.lit(0.0))
+        """At nine decimals, so that arithmetic noise decides no tie with the threshold."""
+        return F.coalesce(F.round(1 / (1 + F.exp(-F.col("evidence") - prior_log_odds)), 9), F.lit(0.0))
 
     scored = docs.select(document_key(key, text), lineage(site), classifier.evidence(text))
     scored = scored.toDF("document", "lineage", "evidence")
