@@ -17,7 +17,7 @@ from shelfkin.runtime import batch_function, ship_with_tasks
 ship_with_tasks(__name__)
 
 # Working arrays are many times larger than the text they describe, so a task takes about this much text at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # The golden ratio in 64 bits: an odd multiplier that makes a hash depend on the order of its parts.
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -163,35 +163,36 @@ class _Lattice:
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, word_bounds: np.ndarray, alpha: float):
-        starts, lengths, pieces = _matching_pieces(vocabulary, data, word_bounds)
-        nodes = starts + lengths - 1
-        spanning = np.cumsum(np.bincount(starts, minlength=len(data)) - np.bincount(nodes, minlength=len(data)))
-        self.is_cut = np.r_[True, spanning == 0]
+        edges, spanning = [], np.zeros(len(data), np.int16)
+        for starts, length, pieces in _matching_pieces(vocabulary, data, word_bounds):
+            spanning[starts] += 1
+            spanning[starts + length - 1] -= 1
+            edges.append((starts + length - 1) << 32 | (255 - length) << 24 | pieces)
+        self.is_cut = np.r_[True, np.cumsum(spanning) == 0]
         cuts = np.flatnonzero(self.is_cut)
         depths = np.arange(len(data)) - np.repeat(cuts[:-1], np.diff(cuts))
 
-        # Edges are ordered by the depth of their node in its stretch, then by node, and the longest comes first.
-        turns = np.empty(len(data), np.int64)
-        turns[np.argsort(depths)] = np.arange(len(data))
-        order = np.argsort(turns[nodes] * (len(vocabulary.trie) + 1) - lengths)
-        starts, nodes, self.lengths, self.pieces = starts[order], nodes[order], lengths[order], pieces[order]
-        firsts = run_starts(nodes)
-        self.first_edge = np.empty(len(data), np.int64)
-        self.first_edge[nodes[firsts]] = firsts
-        chances = self._filter_forward(starts, nodes, depths[nodes], alpha * vocabulary.log_probabilities[self.pieces])
-        self.thresholds = _accumulate_runs(chances, firsts)
-
-    def _filter_forward(
-        self, starts: np.ndarray, nodes: np.ndarray, depths: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """For each edge, the chance that a path which reaches its node has come through it."""
-        reached = np.zeros(len(self.first_edge))
-        for first, last in pairwise([*run_starts(depths), len(nodes)]):
-            layer = slice(first, last)
-            weights[layer] += np.where(self.is_cut[starts[layer]], 0, reached[starts[layer] - 1])
-            runs = run_starts(nodes[layer])
-            reached[nodes[layer][runs]] = np.logaddexp.reduceat(weights[layer], runs)
-        return np.exp(weights - reached[nodes])
+        # Node, length and piece share one number, so a plain sort lists each node's edges with the longest first.
+        edges = np.concatenate(edges)
+        edges.sort()
+        self.first_edge = np.r_[0, np.cumsum(np.bincount(edges >> 32))]
+        self.lengths, self.pieces = 255 - (edges >> 24).astype(np.uint8), edges.astype(np.int32) & 0xFFFFFF
+        self.thresholds = np.empty(len(edges))
+        self._filter_forward(depths, alpha * vocabulary.log_probabilities)
+
+    def _filter_forward(self, depths: np.ndarray, weights: np.ndarray) -> None:
+        """Give each edge the chance that a path to its node comes through it or an earlier edge of that node."""
+        reachable = np.flatnonzero(np.diff(self.first_edge))
+        reached, order = np.zeros(len(depths)), np.sort(depths[reachable] << 32 | reachable)
+        for nodes in np.split(order & 0xFFFFFFFF, run_starts(order >> 32)[1:]):
+            sizes = self.first_edge[nodes + 1] - self.first_edge[nodes]
+            firsts = np.cumsum(sizes) - sizes
+            edges = np.repeat(self.first_edge[nodes] - firsts, sizes) + np.arange(sizes.sum())
+            # A stretch's last node is never given a weight, so the next stretch starts from nothing.
+            paths = weights[self.pieces[edges]] + reached[np.repeat(nodes, sizes) - self.lengths[edges]]
+            totals = np.logaddexp.reduceat(paths, firsts)
+            reached[nodes] = np.where(self.is_cut[nodes + 1], 0, totals)
+            self.thresholds[edges] = _accumulate_runs(np.exp(paths - np.repeat(totals, sizes)), firsts, sizes)
 
     def sample_backward(self, nodes: np.ndarray, places: np.ndarray, streams: np.ndarray, drawn: np.ndarray) -> None:
         """Walk from the end of each stretch to its start, noting in ``drawn`` the piece that ends at each place."""
@@ -208,39 +209,37 @@ class _Lattice:
             nodes, places, streams = (nodes - steps)[going], (places - steps)[going], streams[going]
 
 
-def _matching_pieces(vocabulary: Vocabulary, data: np.ndarray, word_bounds: np.ndarray) -> list[np.ndarray]:
-    """Start, length and id of every piece that fits inside a word, and of the bytes of characters without a piece."""
+def _matching_pieces(
+    vocabulary: Vocabulary, data: np.ndarray, word_bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """By length, the starts and ids of the pieces that fit inside a word; then the bytes of characters without one."""
     goes_on = np.ones(len(data) + 1, bool)
     goes_on[word_bounds] = False
     begins_character = np.r_[data & 0xC0 != 0x80, True]
     characters = np.flatnonzero(begins_character)
     has_piece = np.zeros(len(data), bool)
 
-    found, starts, prefixes = [], characters[:-1], np.zeros(len(characters) - 1, np.int64)
+    starts, prefixes = characters[:-1], np.zeros(len(characters) - 1, np.int64)
     for length, (steps, ids) in enumerate(vocabulary.trie, 1):
         prefixes = positions_in(pa.array(256 * prefixes + data[starts + length - 1]), steps)
         pieces = np.append(ids, np.int32(-1))[prefixes]
         whole = np.flatnonzero(pieces >= 0)
         matches = starts[whole]
-        found.append((matches, np.full(len(matches), length, np.int16), pieces[whole]))
+        yield matches, length, pieces[whole]
         if length <= 4:
             has_piece[matches[_UTF8_LENGTHS[data[matches] >> 4] == length]] = True
         alive = np.flatnonzero((prefixes >= 0) & goes_on[starts + length])
         starts, prefixes = starts[alive], prefixes[alive]
 
     loose = np.flatnonzero(~np.repeat(has_piece[characters[:-1]], np.diff(characters)))
-    found.append((loose, np.ones(len(loose), np.int16), vocabulary.byte_pieces[data[loose]]))
-    return [np.concatenate(column) for column in zip(*found)]
+    yield loose, 1, vocabulary.byte_pieces[data[loose]]
 
 
-def _accumulate_runs(chances: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+def _accumulate_runs(chances: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Running sums that restart with each run, so that rounding never depends on other runs. Each ends on 1."""
-    sizes = np.diff(firsts, append=len(chances))
     lasts = firsts + sizes - 1
-    for step in count(1):
-        firsts, sizes = firsts[sizes > step], sizes[sizes > step]
-        if not len(firsts):
-            break
-        chances[firsts + step] += chances[firsts + step - 1]
+    for step in range(1, sizes.max()):
+        later = firsts[sizes > step] + step
+        chances[later] += chances[later - 1]
     chances[lasts] = 1
     return chances
