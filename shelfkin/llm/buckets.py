@@ -38,7 +38,7 @@ def shared_entries(items: DataFrame, item_count: int) -> DataFrame:
             keys = to_matrix(batch["keys"], np.int64)
             buckets, labels = keys ^ np.arange(keys.shape[1]) << 32, batch["label"].to_numpy()[:, None]
             tallies, places = _merged(np.stack(np.broadcast_arrays(buckets, labels, 1), axis=-1).reshape(-1, 3))
-            numbers = ((places >> 32) * ranges >> 32).view(np.int64)
+            numbers = ((places >> 32) * ranges >> 32).astype(np.int32)
             starts = run_starts(numbers)
             parts = [part.tobytes() for part in np.split(tallies, starts[1:])]
             yield pa.record_batch({"range": numbers[starts], "tallies": parts})
@@ -47,7 +47,9 @@ def shared_entries(items: DataFrame, item_count: int) -> DataFrame:
         tallies, _ = _merged(raw_bytes(contiguous(parts["tallies"]))[0].view(np.int64).reshape(-1, 3))
         return pa.table(list(tallies[tallies[:, 2] > 1].T), ["bucket", "lowest", "count"])
 
-    by_range = items.select("label", "keys").mapInArrow(tally_by_range, "range bigint, tallies binary").groupBy("range")
+    tallies = items.select("label", "keys").mapInArrow(tally_by_range, "range int, tallies binary")
+    tasks = min(ranges, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_range = tallies.repartitionById(tasks, "range").groupBy("range")
     shared = store(by_range.applyInArrow(shared_in_range, "bucket bigint, lowest bigint, count bigint"))
     entries = items.select("label", F.posexplode("keys").alias("table", "key"))
     bucket = F.col("key").bitwiseXOR(F.shiftleft(F.col("table").cast("bigint"), 32))
