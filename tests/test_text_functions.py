@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfkin.functions import text
 from shelfkin.plans import inputs_sql
 from shelfkin.runtime import local_frame
-from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS, MAX_STOP_WORDS, spark_stop_words, stop_word_set
+from shelfkin.sources.stop_words import DEFAULT_STOP_WORDS, INLINE_WORDS, spark_stop_words, stop_list, tokenized
 
 FRAGMENTS = [*"ab.Z9<>&;-_/@?^+()' \t\n\r\x1c\x85\xa0　​é你٣İK😀", "&quot", "&nbsp", "http://", ".com"]
 MESSY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=40, max_size=60)
@@ -87,8 +87,9 @@ def test_tally_counts_within_a_row(spark):
 
 def test_stop_lists(spark):
     table = local_frame(spark, [("a",), ("a",), (None,), ("B ",)], "stopword string")
-    assert stop_word_set(table, ["extra"]) == {"a", "B ", "extra"}
+    assert stop_list(table, ["extra"]) == {"a", "B ", "extra"}
     assert len(DEFAULT_STOP_WORDS) == 149
     assert spark_stop_words() == set(inputs_sql.SPARK_STOP_WORDS)
-    with pytest.raises(ValueError, match="at most"):
-        stop_word_set(spark.range(MAX_STOP_WORDS + 1).selectExpr("string(id) AS stopword"))
+    long_list = stop_list(spark.range(INLINE_WORDS.default + 1).selectExpr("string(id) AS stopword"), ["extra"])
+    rows = local_frame(spark, [("mug 7 extra 20000 mug 20001",)], "body string")
+    assert tokenized(rows, "tokens", "body", long_list).first().tokens == ["mug", "mug", "20001"]
