@@ -17,6 +17,10 @@ from shelfkin.runtime import BROADCAST_BYTES, TASK_ROWS, Sized, frame_of, materi
 # Keys are hashed to this many slots, and a slot is split as far as its heaviest key needs. So the table of splits
 # has a fixed bound, however many keys are heavy.
 KEY_SLOTS = 1 << 20
+# A row of a key bitmap takes this many bytes for its number and its 64 bits.
+BITMAP_ROW_BYTES = 16
+# With more keys than this for each row, a bitmap rules out too little to be worth sending.
+BITMAP_ROW_KEYS = 32
 
 
 def key_slot(key_hash: Column | str) -> Column:
@@ -29,6 +33,30 @@ def measured_join(left: DataFrame, right: DataFrame | Sized, keys: Sequence[str]
     return left.join(right.frame.hint("broadcast" if right.broadcastable else shuffle_strategy(right)), list(keys), how)
 
 
+def selective_join(left: DataFrame, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`measured_join`, for a ``left`` that is cheap to read again and of which many rows have no partner.
+
+    If ``right`` is too large to broadcast, a bitmap of its hashed keys is sent instead, within the same limit. Only
+    rows whose bit is set are shuffled. The others have no partner, and are dropped or passed on where they are.
+    """
+    keys, right = list(keys), materialize(right)
+    words = min(right.rows, BROADCAST_BYTES.of(left.sparkSession) // BITMAP_ROW_BYTES)
+    if right.broadcastable or right.rows > BITMAP_ROW_KEYS * words:
+        return measured_join(left, right, keys, how)
+
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    by_word = _with_key_types(right.frame, left, keys).groupBy(word.alias("_bitmap_word"))
+    bitmap = F.broadcast(materialize(by_word.agg(F.bit_or(bit).alias("_bitmap_bits"))).frame)
+    is_marked = (word == F.col("_bitmap_word")) & (bit.bitwiseAND(F.col("_bitmap_bits")) != 0)
+
+    joined = measured_join(left.join(bitmap, is_marked, "left_semi"), right, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(left.join(bitmap, is_marked, "left_anti"), allowMissingColumns=True)
+
+
 def balanced_join(
     left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
@@ -70,8 +98,8 @@ def head_and_tail_join(rows: DataFrame, known: Sized, key: str, frequency: str,
     if not fitting:
         return balanced_join(rows, known, [key], how)
 
-    frequent, rare = F.broadcast(known.frame.where(level >= fitting[-1])), known.frame.where(level < fitting[-1])
-    tail = rows.join(frequent, key, "left_anti").join(rare.hint(shuffle_strategy(known)), key, how)
+    frequent = F.broadcast(known.frame.where(level >= fitting[-1]))
+    tail = selective_join(rows.join(frequent, key, "left_anti"), known.where(level < fitting[-1]), [key], how)
     return rows.join(frequent, key).unionByName(tail)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.text import ngrams, tokenize
+from shelfkin.operators import joins
 from shelfkin.operators.components import connected_components
-from shelfkin.operators.joins import balanced_join, latest_at
+from shelfkin.operators.joins import balanced_join, head_and_tail_join, latest_at, selective_join
 from shelfkin.operators.ordering import running_totals, with_position
 from shelfkin.operators.pooling import WordVectors, mean_item_vectors
 from shelfkin.operators.projection import project_2d
@@ -45,6 +46,31 @@ def test_balanced_join_spreads_even_exact_copies(spark, as_if_large):
         assert largest_share(balanced_join(copies, local_frame(spark, [(1, "x")], "key int, b string"), ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key", ["key", "struct(key AS id, 'x' AS tag)"], ids=["plain", "nested"])
+def test_selective_join_equals_a_plain_join(spark, how, key):
+    left = skewed(spark, 300, "a").selectExpr("a", f"{key} AS key")
+    right = skewed(spark, 16, "b").withColumn("key", F.col("key").cast("int")).selectExpr(f"{key} AS key", "b")
+    with session_settings(spark, {BROADCAST_BYTES.key: "32"}):
+        assert_same_rows(selective_join(left, right, ["key"], how), left.join(right, "key", how))
+
+
+def test_selective_join_shuffles_few_rows_without_a_partner(spark, monkeypatch):
+    shuffled, join = [], joins.measured_join
+    monkeypatch.setattr(joins, "measured_join", lambda left, *rest: shuffled.append(left) or join(left, *rest))
+    with session_settings(spark, {BROADCAST_BYTES.key: "1000"}):
+        assert selective_join(spark.range(5000), spark.range(0, 5000, 25), ["id"], "left_anti").count() == 4800
+    assert 200 <= shuffled[0].count() < 600
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_head_and_tail_join_equals_a_plain_join(spark, how):
+    rows = skewed(spark, 300, "a")
+    known = materialize(rows.where("key < 20").groupBy("key").count())
+    with session_settings(spark, {BROADCAST_BYTES.key: "64"}):
+        assert_same_rows(head_and_tail_join(rows, known, "key", "count", how), rows.join(known.frame, "key", how))
+
+
 def test_latest_at_equals_a_search_through_the_history(spark):
     draw, start = random.Random(1), datetime(2022, 1, 1, tzinfo=UTC)
     moments = [start + timedelta(hours=6 * step) for step in range(40)]
