@@ -1,7 +1,8 @@
 """Finding the hash buckets that hold more than one item.
 
 Every item lies in a bucket of each of a dozen or more tables, and nearly all of those buckets hold nothing else. So
-the entries are counted in packed form: a task tallies its own, and sends one row to each range of buckets.
+the entries travel once and in packed form: a task sends one row of them to each range of buckets. Of a crowded bucket
+it sends only a tally, and the members look their bucket up afterwards.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ ship_with_tasks(__name__)
 
 # There is a range of buckets for every so many items.
 RANGE_ITEMS = 30_000
+# A bucket with more members than this is crowded.
+CROWD = 32
 
 
 def shared_entries(items: DataFrame, item_count: int) -> DataFrame:
@@ -33,33 +37,63 @@ def shared_entries(items: DataFrame, item_count: int) -> DataFrame:
     """
     items, ranges = items.where(F.size("keys") > 0), item_count // RANGE_ITEMS + 8
 
-    def tally_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = to_matrix(batch["keys"], np.int64)
             buckets, labels = keys ^ np.arange(keys.shape[1]) << 32, batch["label"].to_numpy()[:, None]
-            tallies, places = _merged(np.stack(np.broadcast_arrays(buckets, labels, 1), axis=-1).reshape(-1, 3))
-            numbers = ((places >> 32) * ranges >> 32).astype(np.int32)
-            starts = run_starts(numbers)
-            parts = [part.tobytes() for part in np.split(tallies, starts[1:])]
-            yield pa.record_batch({"range": numbers[starts], "tallies": parts})
+            entries = np.stack(np.broadcast_arrays(buckets, labels, 1), axis=-1).reshape(-1, 3)
+            entries, tallies, runs = _tallied(entries)
+            is_crowded = tallies[:, 2] > CROWD
+            yield from _packed(entries[np.repeat(~is_crowded, runs), :2], ranges)
+            yield from _packed(tallies[is_crowded], ranges)
 
     def shared_in_range(parts: pa.Table) -> pa.Table:
-        tallies, _ = _merged(raw_bytes(contiguous(parts["tallies"]))[0].view(np.int64).reshape(-1, 3))
-        return pa.table(list(tallies[tallies[:, 2] > 1].T), ["bucket", "lowest", "count"])
+        """The members of the shared buckets, except that a crowded one gets a single row."""
+        untallied = np.pad(_unpacked(parts, 2), ((0, 0), (0, 1)), constant_values=1)
+        entries, tallies, runs = _tallied(np.concatenate([untallied, _unpacked(parts, 3)]))
+        is_crowded = tallies[:, 2] > CROWD
+        is_listed = (tallies[:, 2] > 1) & ~is_crowded
+        their_buckets = np.repeat(tallies[is_listed, 1:], runs[is_listed], axis=0)
+        members = np.column_stack([entries[np.repeat(is_listed, runs), :2], their_buckets])
+        rows = np.concatenate([members, tallies[is_crowded][:, [0, 1, 1, 2]]])
+        return pa.table(list(rows.T), ["bucket", "label", "lowest", "count"])
 
-    tallies = items.select("label", "keys").mapInArrow(tally_by_range, "range int, tallies binary")
+    packed = items.select("label", "keys").mapInArrow(pack_by_range, "range int, width int, numbers binary")
     tasks = min(ranges, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    by_range = tallies.repartitionById(tasks, "range").groupBy("range")
-    shared = store(by_range.applyInArrow(shared_in_range, "bucket bigint, lowest bigint, count bigint"))
+    by_range = packed.repartitionById(tasks, "range").groupBy("range")
+    shared = store(by_range.applyInArrow(shared_in_range, "bucket bigint, label bigint, lowest bigint, count bigint"))
+    crowded = store(shared.frame.where(F.col("count") > CROWD).drop("label"))
+    if not crowded.rows:
+        return shared.frame
+
     entries = items.select("label", F.posexplode("keys").alias("table", "key"))
     bucket = F.col("key").bitwiseXOR(F.shiftleft(F.col("table").cast("bigint"), 32))
-    return head_and_tail_join(entries.select(bucket.alias("bucket"), "label"), shared, "bucket", "count")
+    in_crowds = head_and_tail_join(entries.select(bucket.alias("bucket"), "label"), crowded, "bucket", "count")
+    return shared.frame.where(F.col("count") <= CROWD).unionByName(in_crowds)
+
+
+def _tallied(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort rows of ``(bucket, label, count)`` by scrambled bucket.
+
+    Also returns one tally of ``(bucket, lowest label, count)`` for each bucket, and how many rows it sums up.
+    """
+    entries = entries.take(np.argsort(scramble(entries[:, 0].view(np.uint64))), axis=0)
+    buckets, labels, counts = entries.T
+    starts = run_starts(buckets)
+    tallies = buckets[starts], np.minimum.reduceat(labels, starts), np.add.reduceat(counts, starts)
+    return entries, np.column_stack(tallies), np.diff(starts, append=len(entries))
+
+
+def _packed(rows: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
+    """``(range, width, numbers)``: rows that are sorted by scrambled bucket, as one run of bytes for each range."""
+    if len(rows):
+        places = ((scramble(rows[:, 0].view(np.uint64)) >> 32) * ranges >> 32).astype(np.int32)
+        starts = run_starts(places)
+        parts = [part.tobytes() for part in np.split(rows, starts[1:])]
+        widths = np.full(len(starts), rows.shape[1], np.int32)
+        yield pa.record_batch({"range": places[starts], "width": widths, "numbers": parts})
 
 
-def _merged(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of ``(bucket, lowest label, count)`` per bucket, in order of evenly spread places; and those places."""
-    places = scramble(tallies[:, 0].view(np.uint64))
-    order = np.argsort(places)
-    (buckets, labels, counts), starts = tallies.take(order, axis=0).T, run_starts(places[order])
-    merged = buckets[starts], np.minimum.reduceat(labels, starts), np.add.reduceat(counts, starts)
-    return np.column_stack(merged), places[order[starts]]
+def _unpacked(parts: pa.Table, width: int) -> np.ndarray:
+    numbers = contiguous(parts.filter(pc.equal(parts["width"], width))["numbers"])
+    return raw_bytes(numbers)[0].view(np.int64).reshape(-1, width)
