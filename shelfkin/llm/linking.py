@@ -26,7 +26,7 @@ from shelfkin.llm.batches import row_spans, sliced_function
 from shelfkin.llm.buckets import shared_entries
 from shelfkin.llm.documents import store
 from shelfkin.operators.components import connected_components
-from shelfkin.operators.joins import balanced_join, measured_join, shuffle_strategy
+from shelfkin.operators.joins import balanced_join, measured_join, selective_join, shuffle_strategy
 from shelfkin.runtime import Setting, Sized, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -84,7 +84,7 @@ def _pool_members(originals: DataFrame, items: Sized) -> Sized:
     shared = shared_entries(originals.select(label, "keys"), items.rows).groupBy(F.col("lowest").alias("pool"), "label")
     pools = store(shared.agg(F.collect_set("bucket").alias("buckets")))
     load = (1 + F.col("size") / ITEM_BYTES) / BLOCK_ITEMS.of(originals.sparkSession)
-    members = measured_join(items.frame.select("node", label, load.alias("load")), pools, ["label"])
+    members = selective_join(items.frame.select("node", label, load.alias("load")), pools, ["label"])
     return store(members.drop("label").distinct())
 
 
@@ -119,7 +119,7 @@ def _components(members: Sized, contents: DataFrame, comparison: Comparison, lon
     crowd = store(crowd.withColumn("root", F.coalesce("root", "node")))
     unsettled = store(_seat_strays(crowd))
     if unsettled.rows and loners:
-        ruled_out = store(loners(measured_join(contents, unsettled.select("node"), ["node"], "left_semi")))
+        ruled_out = store(loners(selective_join(contents, unsettled.select("node"), ["node"], "left_semi")))
         unsettled = store(_seat_strays(store(measured_join(crowd.frame, ruled_out, ["node"], "left_anti"))))
     if not unsettled.rows:
         return components

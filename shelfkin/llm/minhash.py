@@ -18,7 +18,7 @@ from shelfkin.arrays import to_lists
 from shelfkin.llm.batches import GOLDEN_RATIO, hash_words, random_words, row_spans, scramble, sliced_function
 from shelfkin.llm.documents import document_key, restore, set_aside, store, without_repeated_rows
 from shelfkin.llm.linking import Comparison, Matcher, with_roots
-from shelfkin.operators.joins import measured_join
+from shelfkin.operators.joins import measured_join, selective_join
 from shelfkin.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -130,7 +130,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each document that :func:`near_duplicates` keeps, with all its columns under any names."""
     dropped = store(_rooted(docs, rule, key, text).where("node != root").select("node"))
-    rows = measured_join(set_aside(docs, node=document_key(key, text)), dropped, ["node"], "left_anti")
+    rows = selective_join(set_aside(docs, node=document_key(key, text)), dropped, ["node"], "left_anti")
     return without_repeated_rows(restore(rows, docs), key, text)
 
 
@@ -149,7 +149,7 @@ def _rooted(docs: DataFrame, rule: NearDuplicateRule, key: str, text: str) -> Da
 
     contents = docs.select(document_key(key, text), text).toDF("node", "content")
     signed = contents.select("node", F.octet_length("content").alias("size"), minhash_bands("content").alias("sketch"))
-    read = partial(measured_join, contents, keys=["node"], how="left_semi")
+    read = partial(selective_join, contents, keys=["node"], how="left_semi")
     return with_roots(store(signed.select("node", "size", "sketch.*")), read, rule, partial(_loners, rule=rule))
 
 

@@ -16,7 +16,7 @@ from shelfkin.arrays import run_starts, to_matrix, to_vectors
 from shelfkin.llm.batches import hash_words, raw_bytes, row_spans, sliced_function
 from shelfkin.llm.documents import document_key, restore, set_aside, store
 from shelfkin.llm.shrinkage import lineage, nested_posteriors, posterior_mean
-from shelfkin.operators.joins import balanced_join, measured_join
+from shelfkin.operators.joins import balanced_join, measured_join, selective_join
 from shelfkin.operators.splits import random_rows
 from shelfkin.runtime import ship_with_tasks
 
@@ -171,7 +171,7 @@ def keep_good_documents(
     rejected = _rated(docs, classifier, site, key, text).where(F.col("quality") < threshold)
     rows = set_aside(docs, document=document_key(key, text), lineage=lineage(site))
     identity = ["document", "lineage"]
-    return restore(measured_join(rows, store(rejected.select(identity)), identity, "left_anti"), docs)
+    return restore(selective_join(rows, store(rejected.select(identity)), identity, "left_anti"), docs)
 
 
 def _rated(
