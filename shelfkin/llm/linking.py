@@ -54,24 +54,24 @@ class Comparison:
         raise NotImplementedError
 
 
-def with_roots(
+def followers(
     items: Sized, read: Callable[[DataFrame], DataFrame], comparison: Comparison, loners: Bound | None = None
 ) -> DataFrame:
-    """Add to each item ``root``, the lowest node that chains of copies and confirmed links lead to.
+    """``(node, root)`` for each node that chains of copies and confirmed links lead to a lower one, and the lowest.
 
     ``items`` has ``node``, a flat struct; ``digest``, which is null for items that link with nothing; ``size`` in
     bytes; and ``keys``, the item's bucket in each hash table. ``read`` is called once, with the nodes that have a
     bucket mate, and returns their ``(node, content)``.
     """
-    copies = items.frame.where("digest IS NOT NULL").groupBy("digest")
-    copies = copies.agg(F.min("node").alias("original"), F.count("*").alias("count")).where("count > 1").drop("count")
-    traced = balanced_join(items, store(copies), ["digest"], "left")
-    traced = traced.withColumn("original", F.coalesce("original", "node"))
+    digests = items.select("node", "digest").where(F.isnotnull("digest"))
+    groups = digests.frame.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("count"))
+    traced = balanced_join(digests, store(groups.where("count > 1").drop("count")), ["digest"])
+    copies = store(traced.where("node != original").select("node", "original").distinct())
 
-    members = _pool_members(traced.where("node = original"), items)
+    members = _pool_members(selective_join(items.frame, copies.select("node"), ["node"], "left_anti"), items)
     components = _components(members, store(read(members.frame.select("node"))).frame, comparison, loners)
-    rooted = balanced_join(traced, measure(components).renamed("original", "root"), ["original"], "left")
-    return rooted.select(*items.frame.columns, F.coalesce("root", "original").alias("root"))
+    rooted = balanced_join(copies, measure(components).renamed("original", "root"), ["original"], "left")
+    return rooted.select("node", F.coalesce("root", "original").alias("root")).union(components)
 
 
 def _pool_members(originals: DataFrame, items: Sized) -> Sized:

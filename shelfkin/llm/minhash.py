@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from shelfkin.arrays import to_lists
 from shelfkin.llm.batches import GOLDEN_RATIO, hash_words, random_words, row_spans, scramble, sliced_function
 from shelfkin.llm.documents import document_key, restore, set_aside, store, without_repeated_rows
-from shelfkin.llm.linking import Comparison, Matcher, with_roots
+from shelfkin.llm.linking import Comparison, Matcher, followers
 from shelfkin.operators.joins import measured_join, selective_join
-from shelfkin.runtime import ship_with_tasks
+from shelfkin.runtime import Sized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -117,11 +117,12 @@ def near_duplicates(
     A null, empty or blank text has no shingles, links with nothing and is kept. Null ids rank after all others.
     Repeated rows get the same result, other columns play no part, and no rows give no rows.
     """
-    return _rooted(docs, rule, key, text).select(
+    sketches, duplicates = _sketch_and_link(docs, rule, key, text)
+    return measured_join(sketches.frame, store(duplicates), ["node"], "left").select(
         F.col("node.id").alias(key),
         "n_shingles",
-        F.col("root.id").alias("component_id"),
-        (F.col("node") == F.col("root")).alias("kept"),
+        F.coalesce("root", "node")["id"].alias("component_id"),
+        F.isnull("root").alias("kept"),
     )
 
 
@@ -129,12 +130,15 @@ def drop_near_duplicates(
     docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of each document that :func:`near_duplicates` keeps, with all its columns under any names."""
-    dropped = store(_rooted(docs, rule, key, text).where("node != root").select("node"))
+    _, duplicates = _sketch_and_link(docs, rule, key, text)
+    dropped = store(duplicates.select("node"))
     rows = selective_join(set_aside(docs, node=document_key(key, text)), dropped, ["node"], "left_anti")
     return without_repeated_rows(restore(rows, docs), key, text)
 
 
-def _rooted(docs: DataFrame, rule: NearDuplicateRule, key: str, text: str) -> DataFrame:
+def _sketch_and_link(docs: DataFrame, rule: NearDuplicateRule, key: str, text: str) -> tuple[Sized, DataFrame]:
+    """A sketch of every row, and ``(node, root)`` for the documents that are not the lowest of their group."""
+
     @sliced_function("struct<n_shingles: bigint, digest: binary, keys: array<bigint>>")
     def minhash_bands(texts: pa.Array) -> pa.Array:
         sets = rule.prepare(texts)
@@ -149,8 +153,9 @@ def _rooted(docs: DataFrame, rule: NearDuplicateRule, key: str, text: str) -> Da
 
     contents = docs.select(document_key(key, text), text).toDF("node", "content")
     signed = contents.select("node", F.octet_length("content").alias("size"), minhash_bands("content").alias("sketch"))
+    sketches = store(signed.select("node", "size", "sketch.*"))
     read = partial(selective_join, contents, keys=["node"], how="left_semi")
-    return with_roots(store(signed.select("node", "size", "sketch.*")), read, rule, partial(_loners, rule=rule))
+    return sketches, followers(sketches, read, rule, partial(_loners, rule=rule))
 
 
 def _loners(contents: DataFrame, rule: NearDuplicateRule) -> DataFrame:
