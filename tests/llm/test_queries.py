@@ -9,7 +9,9 @@ import corpus_pipeline
 from shelfkin.llm import queries, queries_sql
 from shelfkin.llm.pieces import decode
 from shelfkin.plans.inputs import Inputs
+from shelfkin.runtime import BROADCAST_BYTES
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.conftest import session_settings
 from tests.llm.corpus import assert_clashing_columns_survive, documents, with_clashing_columns, words_of
 
 MORE_COLUMNS = "lang string, source string, n_chars bigint"
@@ -71,6 +73,17 @@ def test_the_pipeline_ends_in_pieces_that_spell_lines_of_good_documents(spark, t
     assert not copies.keys() & set(run_sql("SELECT doc_id FROM labels WHERE quality = 0", tiny_dir)[0].to_pylist())
 
 
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.filter_quality, corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents]
+)
+def test_filters_keep_the_same_rows_when_only_a_bitmap_can_be_broadcast(spark, tiny_dir, plans_of, stage):
+    docs = Inputs(spark, tiny_dir).table("documents")
+    expected = rows_of(stage(spark, docs, tiny_dir))
+    with session_settings(spark, {BROADCAST_BYTES.key: "256"}):
+        filtered = stage(spark, docs, tiny_dir)
+        assert rows_of(filtered) == expected and "_bitmap_bits" in plans_of(filtered)
+
+
 @pytest.mark.parametrize(
     ("stage", "expected"),
     [
