@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline on the generated tables."""
 
+import random
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from shelfkin.plans.inputs import Inputs
 from shelfkin.runtime import BROADCAST_BYTES
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.conftest import session_settings
-from tests.llm.corpus import assert_clashing_columns_survive, documents, with_clashing_columns, words_of
+from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, with_clashing_columns, words_of
 
 MORE_COLUMNS = "lang string, source string, n_chars bigint"
 
@@ -73,6 +74,16 @@ def test_the_pipeline_ends_in_pieces_that_spell_lines_of_good_documents(spark, t
     assert not copies.keys() & set(run_sql("SELECT doc_id FROM labels WHERE quality = 0", tiny_dir)[0].to_pylist())
 
 
+def test_a_copy_with_a_small_edit_in_each_short_line_loses_all_its_lines(spark, tiny_dir):
+    # Made-up lines, and a copy in which the first word of each is replaced.
+    draw = random.Random(0)
+    endings = [prose(draw, 7) for _ in range(30)]
+    original, copy = ("\n".join(f"{word} {ending}" for ending in endings) for word in ("these", "other"))
+    docs = documents(spark, [(1, original, "en", "a", len(original)), (2, copy, "en", "a", len(copy))], MORE_COLUMNS)
+    kept = corpus_pipeline.deduplicate_lines(spark, docs, tiny_dir)
+    assert rows_of(kept) == [(1, original, "en", "a", len(original))]
+
+
 @pytest.mark.parametrize(
     "stage", [corpus_pipeline.filter_quality, corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents]
 )
