@@ -2,8 +2,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
-from contextlib import chdir, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import chdir, contextmanager, suppress
 from pathlib import Path
 
 import pytest
@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.local.dir": str(folder / "local"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
@@ -73,6 +74,22 @@ def stored_columns(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list
     return stored
 
 
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession) -> Callable[[], int]:
+    """A function that gives the size of the shuffle files that a test has on disk."""
+    folders = os.environ.get("SPARK_LOCAL_DIRS", spark.conf.get("spark.local.dir")).split(",")
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("blockmgr-*/*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    earlier = sizes()
+    return lambda: sum(size for path, size in sizes().items() if path not in earlier)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}")
