@@ -3,9 +3,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from shelfkin.search.neighbours import nearest_others
+from shelfkin.runtime import TILE_ROWS
+from shelfkin.search.neighbours import nearest, nearest_others
 from shelfkin.search.rules import MatchRule
 from tests.comparison import rows_of
+from tests.conftest import session_settings
 from tests.test_neighbours import brute_force, dense
 
 
@@ -15,3 +17,10 @@ def test_vectors_that_no_bound_separates_are_not_copied_for_each_tile(spark, as_
     found = nearest_others(dense(spark, points), rule)
     assert rows_of(found) == brute_force(points, points, replace(rule, exclude_self=True))
     assert shuffled_bytes() < 10 * points.nbytes
+
+
+def test_a_query_that_is_dealt_to_an_empty_tile_keeps_its_matches(spark, as_if_large):
+    points, rule = np.random.default_rng(1).normal(size=(60, 4)), MatchRule("euclidean", threshold=None)
+    with session_settings(spark, {TILE_ROWS.key: "1"}):
+        found = nearest(dense(spark, points[:30]), dense(spark, points[45:]), rule)
+        assert rows_of(found) == brute_force(points[:30], points[45:], rule)
