@@ -1,9 +1,10 @@
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfkin.runtime import materialize, measure, scratch_folder, shared_folder, spread
+from shelfkin.runtime import materialize, measure, scratch_folder, shared_folder, small_batches, spread
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -36,3 +37,16 @@ def test_only_small_inputs_are_spread(spark):
     large = spark.range(100, numPartitions=cores + 1)
     assert spread(large) is large
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_large_rows_reach_python_one_by_one_until_the_session_is_restored(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    def batch_sizes():
+        rows = spark.range(0, 4, 1, 1).select(F.repeat(F.col("id").cast("string"), 2 << 20))
+        return [row[0] for row in rows.mapInArrow(sizes, "rows bigint").collect()]
+
+    with small_batches(spark):
+        assert batch_sizes() == [1, 1, 1, 1]
+    assert batch_sizes() == [4]
