@@ -1,9 +1,11 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfkin.runtime import TILE_ROWS
+from shelfkin.search import cells
 from shelfkin.search.neighbours import nearest, nearest_others
 from shelfkin.search.rules import MatchRule
 from tests.comparison import rows_of
@@ -24,3 +26,24 @@ def test_a_query_that_is_dealt_to_an_empty_tile_keeps_its_matches(spark, as_if_l
     with session_settings(spark, {TILE_ROWS.key: "1"}):
         found = nearest(dense(spark, points[:30]), dense(spark, points[45:]), rule)
         assert rows_of(found) == brute_force(points[:30], points[45:], rule)
+
+
+def test_the_matches_of_a_query_without_copies_are_shuffled_once(spark, as_if_large, shuffled_bytes):
+    points, rule = np.random.default_rng(2).normal(size=(300, 3)), MatchRule(limit=299, threshold=None)
+    found = rows_of(nearest_others(dense(spark, points), rule))
+    assert found == brute_force(points, points, replace(rule, exclude_self=True))
+    assert shuffled_bytes() < 30 * len(found)
+
+
+def test_a_stray_member_does_not_draw_queries_to_its_whole_cell():
+    random, centres, homes = np.random.default_rng(3), 10 * np.eye(4), np.arange(400) % 4
+    members, queries = centres[homes] + random.normal(size=(2, 400, 4)) / 4
+    members[:4] = centres[[1, 2, 3, 0]]
+    gaps = np.linalg.norm(members - centres[homes], axis=1)
+    layout = cells._Layout(centres, gaps[:4], np.zeros(4, int), np.ones(4, int))
+    queries, met = queries[homes == 0], np.zeros((100, 400), int)
+    placed, rule = pa.table({"cell": homes, "gap": gaps}), MatchRule("euclidean", threshold=2)
+    for visitors, rows in cells._meetings(queries, np.full(100, rule.floor), placed, layout, rule):
+        met[np.ix_(visitors, rows)] += 1
+    assert (met[np.linalg.norm(queries[:, None] - members, axis=2) <= 2] == 1).all()
+    assert met.sum(axis=1).max() <= 103
