@@ -20,7 +20,7 @@ from shelfkin.models.packaging import PackagedModel
 from shelfkin.models.registry import ModelVersions, stage_of
 from shelfkin.models.skip_gram import SkipGram, train_skip_gram
 from shelfkin.models.word_vectors import WordVectorModel
-from shelfkin.operators.rows import stamp
+from shelfkin.operators.rows import digest, stamp
 from shelfkin.runtime import materialize
 from shelfkin.search.neighbours import match_lists
 from shelfkin.search.recommend import SIMILAR_ITEMS, refresh_similar_items, similar_items
@@ -92,8 +92,9 @@ def store_similar_products(
     items = stored.select(F.col("stock_code").alias("id"), F.col("prediction").alias("vector"))
     if incremental and previous and previous.properties.get("rule") == asdict(rule):
         old = table.read(previous)
-        both = old.select(F.col("stock_code").alias("id"), "prediction").join(items.frame, "id", "full")
-        changed = both.where(~F.col("prediction").eqNullSafe(F.col("vector")))
+        before = old.select(F.col("stock_code").alias("id"), digest("prediction").alias("before"))
+        both = before.join(items.frame.select("id", digest("vector").alias("after")), "id", "full")
+        changed = both.where(~F.col("before").eqNullSafe(F.col("after")))
         old_matches = listed_matches(old).toDF("query_id", "match_rank", "match_id", "score")
         matches = refresh_similar_items(old_matches.where(F.col("match_rank") > 0), items, changed, rule)
     else:

@@ -1,13 +1,18 @@
+import re
+
+import numpy as np
+
 from shelfkin.features.purchases import most_recent, purchases
+from shelfkin.jobs.products import listed_matches, store_similar_products
 from shelfkin.runtime import local_frame
 from shelfkin.search.neighbours import match_lists
-from shelfkin.search.recommend import candidates, recommend
+from shelfkin.search.recommend import SIMILAR_ITEMS, candidates, recommend, refresh_similar_items
 from shelfkin.sources.schemas import TABLE_SCHEMAS
 from shelfkin.streaming.invoices import maintain_recent_recommendations
 from shelfkin.streaming.runner import StreamRun, read_stream
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.conftest import AS_IF_LARGE, session_settings
-from tests.test_neighbours import clustered, dense
+from tests.test_neighbours import brute_force, clustered, dense
 
 
 def test_a_stream_prepares_a_large_catalogue_once(spark, warehouse, stored_columns, tmp_path):
@@ -26,3 +31,28 @@ def test_a_stream_prepares_a_large_catalogue_once(spark, warehouse, stored_colum
         table.read().select("customer_id", "recommendations"),
         match_lists(expected, "customer_id", "stock_code", "recommendations"),
     )
+
+
+def test_a_refresh_finds_the_changed_products_without_shuffling_vectors(
+    spark, warehouse, shuffled_bytes, monkeypatch, capsys
+):
+    points, table = np.random.default_rng(0).normal(size=(200, 1000)), warehouse.table("similar")
+
+    def store():
+        products = dense(spark, points).repartition(spark.sparkContext.defaultParallelism)
+        products = products.toDF("stock_code", "prediction").localCheckpoint()
+        before = shuffled_bytes()
+        store_similar_products(table, products, incremental=True)
+        return shuffled_bytes() - before
+
+    def explained_refresh(old_matches, items, changed, rule):
+        changed.explain("formatted")
+        return refresh_similar_items(old_matches, items, changed, rule)
+
+    monkeypatch.setattr("shelfkin.jobs.products.refresh_similar_items", explained_refresh)
+    store()
+    points[7, -1] += 30
+    size, shuffled = store(), re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not re.search("vector#|prediction#", "".join(shuffled))
+    assert size < points.nbytes / 2
+    assert rows_of(listed_matches(table.read())) == brute_force(points, points, SIMILAR_ITEMS)
